@@ -18,6 +18,8 @@ _MARK = "'"
 _AFTER_QUOTE = r'(?:[^"\\]++|\\.)*+"?'
 # Outside strings, only the spellings of infinity hold a capital I.
 _BARE_INFINITY = rf'^(?:[^"I]++|"{_AFTER_QUOTE})*+I'
+# What follows a value outside any string: the start of the next name, or the end of the text.
+_VALUE_END = r'(?=, ?"[A-Za-z]|\}\z)'
 
 
 def _parse(text: Column, object_type: str, allow_nan: bool) -> Column:
@@ -60,12 +62,12 @@ def members(text: Column, allow_nan: bool = False) -> Column:
     """
 
     def last_of_each_name(entries: Column) -> Column:
-        names = entries["key"]
+        names, count = entries["key"], F.size(entries)
         last = F.filter(
             entries,
-            lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"]),
+            lambda entry, at: ~F.array_contains(F.slice(names, at + 2, count), entry["key"]),
         )
-        return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last)
+        return F.when(F.size(F.array_distinct(names)) == count, entries).otherwise(last)
 
     entries = F.map_entries(_parse(text, "map<string, string>", allow_nan))
     return F.transform(
@@ -74,6 +76,17 @@ def members(text: Column, allow_nan: bool = False) -> Column:
     )
 
 
+def shape(text: Column) -> Column:
+    """The text with its simple values blanked out, so that texts of one sender become equal.
+
+    Names and the types of all values stay, and the shape is well formed exactly if the text is.
+    """
+    number = rf": ?-?(?:0|[1-9]\d{{0,30}}+)(?:(\.)\d{{1,30}}+)?{_VALUE_END}"
+    plain_string = rf': ?"[-\w:. ]*+"{_VALUE_END}'
+    # Around the captured point, if there is one, this spells 1.0 or 10.
+    return F.regexp_replace(F.regexp_replace(text, number, r":1$1\0"), plain_string, ':""')
+
+
 def as_text(token: Column) -> Column:
     """The text of a quoted value; null for any other token."""
     return F.when(token.startswith(_MARK), F.substr(token, F.lit(2)))

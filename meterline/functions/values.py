@@ -1,5 +1,6 @@
-"""Small helpers for missing numbers, whole numbers and lists of names."""
+"""Small helpers for missing numbers, constants and lists of names."""
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,8 @@ def nan_as_null(rows: DataFrame) -> DataFrame:
     Meters write NaN for a missing number, but Spark orders NaN above all numbers, so it would
     pass a test such as ``fare_amount > 0``.
     """
-    return rows.withColumns(
-        {name: F.expr(f"nanvl(`{name}`, NULL)") for name in floating_columns(rows)}
-    )
+    values = {name: f"nanvl(`{name}`, NULL) AS `{name}`" for name in floating_columns(rows)}
+    return rows.selectExpr(*(values.get(name, f"`{name}`") for name in rows.columns))
 
 
 def cut_toward_zero(column: str) -> Column:
@@ -27,6 +27,11 @@ def cut_toward_zero(column: str) -> Column:
     return F.expr(f"{column} - {column} % 1")
 
 
+def constant(values: list, sql_type: str) -> Column:
+    """A list as one literal. ``F.lit`` would send each element to the JVM in a call of its own."""
+    return F.from_json(F.lit(json.dumps(values)), sql_type)
+
+
 def first_name_where(conditions: Mapping[str, str]) -> Column:
     """The first name whose SQL condition is true, or null."""
     branches = " ".join(f"WHEN {test} THEN '{name}'" for name, test in conditions.items())

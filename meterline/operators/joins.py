@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.session import shuffle_partitions
+from meterline.operators.skew import hot_key_splits
 from meterline.sources.scratch import materialize
 
 BROADCAST_ROWS_SETTING = "spark.meterline.broadcastRows"
 BROADCAST_ROWS = 500_000
 
-_BUCKETS_PER_TASK = 16
 _IDS_PER_RANGE = 2**20
 _MOST_RANGES = 64
 
@@ -50,23 +49,11 @@ def sized_join(
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over several tasks.
 
-    Rows are counted by hash bucket of their key, which takes a scan of the keys but hardly any
-    shuffle. A bucket gets one salt for each quarter of a task's fair share that it holds, and only
-    the lookup rows of such buckets are copied, once for each salt.
+    Only the lookup rows of hot keys are copied, once for each task that gets a part of the key.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK)).alias("_bucket")
-    sizes = materialize(rows.groupBy(bucket).count())
-    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
-    # At most 4 * tasks buckets can exceed a quarter share.
-    hot = sizes.select("_bucket", F.ceil(share * 4 * tasks).alias("_salts")).where("_salts > 1")
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.select("*", bucket).join(F.broadcast(hot), "_bucket", "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_bucket", "_salts")
-
-    left = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
-    right = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    splits = hot_key_splits(rows, keys)
+    left = rows.withColumn("_salt", F.spark_partition_id() % splits)
+    right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -83,4 +70,5 @@ def within_ranges_of(rows: DataFrame, column: str) -> Column:
     ranges = by_range.agg(*extremes).drop("_range").take(_MOST_RANGES + 1)
     if len(ranges) > _MOST_RANGES:
         ranges = [known.agg(*extremes).first()]
-    return F.expr(" OR ".join(f"{column} BETWEEN {low} AND {high}" for low, high in ranges) or "false")
+    tests = [f"{column} BETWEEN {low} AND {high}" for low, high in ranges]
+    return F.expr(" OR ".join(tests) or "false")

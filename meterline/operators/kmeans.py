@@ -5,15 +5,20 @@ clusters than asked. Here every step is one aggregation that advances all starts
 centres leave the cluster: ``starts * k`` rows, whatever the number of points.
 """
 
-import json
+import math
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from meterline.functions.values import exponential_lot
+from meterline.functions.values import constant, exponential_lot
 
 Centres = list[list[float]]
 
+# The search ends when a step lowers the summed cost of all starts by less than this share.
+MIN_GAIN = 0.005
+
+_CENTRES_TYPE = "array<array<double>>"
+
 
 def kmeans(
     points: DataFrame, vector: str, size: int, k: int, starts: int = 8, max_steps: int = 30
@@ -23,34 +28,36 @@ def kmeans(
     ``vector`` is an array of ``size`` doubles. There are ``k`` non-empty clusters, fewer only if
     there are fewer different vectors. ``points`` is read once per step, so it should be stored.
     """
-    centres: list[Centres] = [[[0.0] * size] for _ in range(starts)]
-    former_members = None
-    for step in range(max_steps):
-        used = centres
-        clusters = _describe_clusters(points, vector, size, used, step)
-        members = [[cluster.members for cluster in found] for found in clusters]
-        if members == former_members:
+    proposed: list[Centres] = [[[0.0] * size] for _ in range(starts)]
+    former_cost = math.inf
+    for step in range(k + max_steps):
+        centres = proposed
+        clusters = _describe_clusters(points, vector, size, centres, step)
+        proposed = [_next_centres(found, k) for found in clusters]
+        cost = sum(map(_cost, clusters))
+        is_growing = sum(map(len, proposed)) > sum(map(len, clusters))
+        if not is_growing and cost >= (1 - MIN_GAIN) * former_cost:
             break
-        centres, former_members = [_next_centres(found, k) for found in clusters], members
+        former_cost = cost
 
-    def merit(start: int) -> tuple[int, float]:
-        return len(clusters[start]), -round(sum(cluster.cost for cluster in clusters[start]), 9)
-
-    best = max(range(starts), key=merit)
+    best = max(range(starts), key=lambda start: (len(clusters[start]), -_cost(clusters[start])))
     means = {cluster.cluster: cluster.mean for cluster in clusters[best]}
-    by_number = _literal([means.get(number) for number in range(k)], "array<array<double>>")
-    assigned = points.withColumn("cluster", _nearest(vector, _literal(used[best], "array<array<double>>"))["cluster"])
-    distance = F.sqrt(_squared_distance(vector, F.get(by_number, "cluster")))
-    return assigned.withColumn("centre_distance", distance)
+    model = {
+        "centres": constant(centres[best], _CENTRES_TYPE),
+        "means": constant([means.get(number) for number in range(k)], _CENTRES_TYPE),
+    }
+    assigned = points.withColumns(model).selectExpr("*", f"{_nearest(vector)}.cluster AS cluster")
+    distance = f"sqrt({_squared_distance(vector, 'means[cluster]')}) AS centre_distance"
+    return assigned.selectExpr(*points.columns, "cluster", distance)
 
 
 def _describe_clusters(
     points: DataFrame, vector: str, size: int, centres: list[Centres], step: int
 ) -> list[list[Row]]:
-    """For each start, the clusters that its centres attract points to."""
-    all_centres = _literal(centres, "array<array<array<double>>>")
-    assigned = points.select(vector, F.posexplode(all_centres).alias("start", "centres")).select(
-        vector, "start", F.inline(F.array(_nearest(vector, F.col("centres"))))
+    """For each start, the ``mean``, ``cost`` and a ``candidate`` centre of each of its clusters."""
+    each_start = F.posexplode(constant(centres, f"array<{_CENTRES_TYPE}>"))
+    assigned = points.select(vector, each_start.alias("start", "centres")).selectExpr(
+        vector, "start", f"inline(array({_nearest(vector)}))"
     )
     means = ", ".join(f"avg({vector}[{index}])" for index in range(size))
     lot = f"{exponential_lot(f'{step}, start, {vector}')} / cost"
@@ -58,7 +65,6 @@ def _describe_clusters(
         # Equal points get their exact value as their mean, so that none of them looks off-centre.
         F.expr(f"IF(min({vector}) = max({vector}), min({vector}), array({means})) AS mean"),
         F.expr("sum(cost) AS cost"),
-        F.expr(f"struct(count(*), bit_xor(xxhash64({vector}))) AS members"),
         F.expr(f"min(IF(cost > 0, struct({lot} AS lot, {vector} AS point), NULL)) AS candidate"),
     )
     rows = sorted(described.collect(), key=lambda row: row.cluster)
@@ -72,18 +78,17 @@ def _next_centres(clusters: list[Row], k: int) -> Centres:
     return [*centres, min(candidates).point] if candidates and len(centres) < k else centres
 
 
-def _nearest(vector: str, centres: Column) -> Column:
-    def option(centre: Column, number: Column) -> Column:
-        return F.struct(_squared_distance(vector, centre).alias("cost"), number.alias("cluster"))
-
-    return F.array_min(F.transform(centres, option))
+def _cost(clusters: list[Row]) -> float:
+    """Rounded, so that the order in which tasks finish cannot decide between equal divisions."""
+    return round(sum(cluster.cost for cluster in clusters), 9)
 
 
-def _squared_distance(vector: str, centre: Column) -> Column:
-    differences = F.zip_with(vector, centre, lambda a, b: a - b)
-    return F.aggregate(differences, F.lit(0.0), lambda total, part: total + part * part)
+def _nearest(vector: str) -> str:
+    """SQL for the number of the nearest of ``centres``, and the squared distance to it."""
+    option = f"struct({_squared_distance(vector, 'centre')} AS cost, number AS cluster)"
+    return f"array_min(transform(centres, (centre, number) -> {option}))"
 
 
-def _literal(value: list, sql_type: str) -> Column:
-    """``F.lit`` would send every number to the JVM in a call of its own."""
-    return F.from_json(F.lit(json.dumps(value)), sql_type)
+def _squared_distance(left: str, right: str) -> str:
+    squares = f"zip_with({left}, {right}, (a, b) -> (a - b) * (a - b))"
+    return f"aggregate({squares}, 0D, (total, square) -> total + square)"

@@ -67,4 +67,6 @@ def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
 
 def _with_carry(sliced: DataFrame, parts: DataFrame, carried: list[str]) -> DataFrame:
     carry = parts.selectExpr(*_PART, *carried, "count(*) OVER (PARTITION BY _group) AS _slices")
-    return sliced.join(F.broadcast(carry.where("_slices > 1")), _PART, "left")
+    # A table that fits one slice has nothing to carry, and the optimizer then drops the join.
+    spanning = carry.where("_slices > 1" if sliced.rdd.getNumPartitions() > 1 else "false")
+    return sliced.join(F.broadcast(spanning), _PART, "left")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.operators.skew import hot_key_splits
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int, rank: str
@@ -15,10 +17,21 @@ def top_per_key(
     shuffle too. Each map task thus sends at most ``count`` rows of a key, however hot the key is.
     Unlike an aggregate over a struct of the row, this lets unused columns be pruned from the scan.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(f"{rank} <= {count}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, place).where(f"{rank} <= {count}")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Each key's first row in ``order``. Rows that tie must be copies, or the choice is open."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def sorted_first_per_key(rows: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
+    """``first_per_key`` sorted by ``key``, at the price of one shuffle instead of two.
+
+    A shuffle by ranges of the key both brings a key's rows together and sorts the table. Nothing is
+    thinned out ahead of such a shuffle, so hot keys are reduced to their first row beforehand.
+    """
+    is_hot = hot_key_splits(rows, [key]) > 1
+    balanced = rows.where(~is_hot).union(first_per_key(rows.where(is_hot), [key], order))
+    return first_per_key(balanced.repartitionByRange(key), [key], order).sortWithinPartitions(key)

@@ -4,17 +4,19 @@ The trips are read once and reduced to routes. The location rule allows at most
 iterations that follow cost the same however many trips there are.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.functions.values import constant
 from meterline.plans.analytics.traffic import route_statistics
+from meterline.plans.cleaning.rules import MAX_ZONE_ID
 from meterline.schemas import ROUTE
 from meterline.session import shuffle_partitions
 from meterline.sources.scratch import materialize
 
 FOLLOW_CHANCE = 0.85
-SCORE_TOLERANCE = 1e-10
-_STEPS_PER_CHECK = 8
+# The walk has settled when one step moves less than this share of all cars.
+SETTLED = 1e-10
 
 MIN_LEG_TRIPS = 3
 # A path's cost is one integer: its time in half seconds, which is exact for medians of whole
@@ -27,45 +29,35 @@ def long_run_shares(cleaned: DataFrame) -> DataFrame:
     """The PageRank of each zone: where a car that keeps following observed trips ends up.
 
     With ``FOLLOW_CHANCE`` the car takes one of its zone's departing trips; otherwise, and always
-    from a zone without departures, it jumps to any zone. Jumps pass through an extra node, 0, which
-    makes a step of the walk a single join. That node's share is divided out at the end.
+    from a zone without departures, it jumps to any zone. The routes stay spread by destination, so
+    a step of the walk needs no shuffle. Only the scores, one number per zone, go out and come back.
     """
-    moves = materialize(_moves(materialize(cleaned.groupBy(*ROUTE).count())))
-    shares = moves.where("source = 0").selectExpr("target AS zone", "chance AS share")
-    while True:
-        former = shares
-        for _ in range(_STEPS_PER_CHECK):
-            shares = (
-                moves.join(F.broadcast(shares), F.expr("source = zone"))
-                .groupBy(F.col("target").alias("zone"))
-                .agg(F.expr("sum(share * chance) AS share"))
-            )
-        shares = materialize(shares)
-        both = shares.join(former.withColumnRenamed("share", "former"), "zone")
-        if both.where(f"abs(share - former) > {SCORE_TOLERANCE} * share").isEmpty():
-            break
-    zones = shares.where("zone != 0")
-    score = F.col("share") / zones.agg(F.sum("share")).scalar()
-    return zones.select(F.col("zone").alias("locationid"), score.alias("score"))
+    zones = materialize(_arrivals_by_zone(cleaned))
+    followed = F.expr("aggregate(arrivals, 0D, (sum, a) -> sum + a.chance * scores[a.source])")
+    scores: dict[int, float] = {}
+    moved = 1.0
+    while moved >= SETTLED:
+        step = zones.withColumn("scores", _by_zone(scores)).select("locationid", followed)
+        arrived = dict(step.collect())
+        jumped = 1 - sum(arrived.values())
+        former, scores = scores, {zone: arrived[zone] + jumped / len(arrived) for zone in arrived}
+        moved = sum(abs(score - former.get(zone, 0.0)) for zone, score in scores.items())
+    return zones.select("locationid", _by_zone(scores)[F.col("locationid")].alias("score"))
 
 
-def _moves(routes: DataFrame) -> DataFrame:
-    """The ``chance`` of each move from a ``source`` to a ``target``, those of node 0 included."""
-    follow = f"{FOLLOW_CHANCE}D"
-    trips = routes.selectExpr(
-        "pulocationid AS source",
-        "dolocationid AS target",
-        f"{follow} * count / sum(count) OVER (PARTITION BY pulocationid) AS chance",
+def _arrivals_by_zone(cleaned: DataFrame) -> DataFrame:
+    """Every zone with its ``arrivals``: the ``chance`` that a car in each ``source`` goes there."""
+    chance = f"{FOLLOW_CHANCE}D * count / sum(count) OVER (PARTITION BY pulocationid) AS chance"
+    routes = cleaned.groupBy(*ROUTE).count().selectExpr(*ROUTE, chance)
+    ends = routes.selectExpr(
+        """stack(2, dolocationid, struct(pulocationid AS source, chance), pulocationid, NULL)
+            AS (locationid, arrival)"""
     )
-    zones = (
-        routes.selectExpr("stack(3, pulocationid, true, dolocationid, false, 0L, true) AS (zone, left)")
-        .groupBy("zone")
-        .agg(F.bool_or("left").alias("has_departures"))
-    )
-    take_offs = zones.selectExpr("zone", "0L", f"IF(has_departures, 1 - {follow}, 1D)")
-    real = zones.where("zone != 0")
-    landings = real.select(F.lit(0), "zone", F.try_divide(F.lit(FOLLOW_CHANCE), real.agg(F.count("*")).scalar()))
-    return trips.union(take_offs).union(landings)
+    return ends.groupBy("locationid").agg(F.sort_array(F.collect_list("arrival")).alias("arrivals"))
+
+
+def _by_zone(scores: dict[int, float]) -> Column:
+    return constant([scores.get(zone, 0.0) for zone in range(MAX_ZONE_ID + 1)], "array<double>")
 
 
 def fastest_paths(cleaned: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from meterline.plans.messages.gate import kept_messages, stamp_ingestion
 from meterline.schemas import BOOLEAN, CLEANED, MESSAGE_KEY, RAW, SEND_ORDER, layout
 from meterline.sources import files
 from meterline.sources.keyed_table import KeyedTable
-from meterline.sources.scratch import cached
+from meterline.sources.scratch import materialize
 from meterline.sources.tables import read_parquet
 
 
@@ -46,20 +46,17 @@ class IncrementalCleanedTable:
         that failed midway is simply run again, and one that finished changes nothing when repeated.
         """
         known = self._known_rows()
-        with (
-            cached(stamp_ingestion(kept_messages(messages))) as kept,
-            cached(_fresh_rows(kept, known)) as fresh,
-        ):
-            if fresh.isEmpty():
-                return
-            combined = known.unionByName(fresh)
-            fallbacks = rules.decide_fallbacks(combined)
-            if fallbacks == rules.decide_fallbacks(known):
-                self.trips.upsert(_table_rows(_new_first_rows(fresh, known), fallbacks))
-            else:
-                # The new rows switch a rule on or off for the whole table.
-                self._rebuild(combined, fallbacks)
-            files.append_once(fresh.drop("is_new"), self.arrivals_path, str(self.trips.version()))
+        fresh = materialize(_fresh_rows(messages, known))
+        if fresh.isEmpty():
+            return
+        combined = known.unionByName(fresh)
+        fallbacks = rules.decide_fallbacks(combined)
+        if fallbacks == rules.decide_fallbacks(known):
+            self.trips.upsert(_table_rows(_new_first_rows(fresh, known), fallbacks))
+        else:
+            # The new rows switch a rule on or off for the whole table.
+            self._rebuild(combined, fallbacks)
+        files.append_once(fresh.drop("is_new"), self.arrivals_path, str(self.trips.version()))
 
     def _known_rows(self) -> DataFrame:
         arrivals = read_parquet(self.spark, RAW, self.arrivals_path)
@@ -71,9 +68,11 @@ class IncrementalCleanedTable:
         self.trips.replace(_table_rows(rules.first_rows(rows), fallbacks).where("NOT is_removed"))
 
 
-def _fresh_rows(kept: DataFrame, known: DataFrame) -> DataFrame:
-    unknown = kept.join(landed_positions(known, near=kept), list(MESSAGE_KEY), "left_anti")
-    return unknown.selectExpr(*RAW.names, "true AS is_new")
+def _fresh_rows(messages: DataFrame, known: DataFrame) -> DataFrame:
+    """The kept messages that have not landed. Those that have are not even decoded."""
+    landed = landed_positions(known, near=messages)
+    unknown = messages.join(landed, list(MESSAGE_KEY), "left_anti")
+    return stamp_ingestion(kept_messages(unknown)).withColumn("is_new", F.lit(True))
 
 
 def _new_first_rows(fresh: DataFrame, known: DataFrame) -> DataFrame:
@@ -90,6 +89,5 @@ def _new_first_rows(fresh: DataFrame, known: DataFrame) -> DataFrame:
 
 def _table_rows(first_rows: DataFrame, fallbacks: rules.Fallbacks) -> DataFrame:
     """Repaired first rows. One that fails a rule stays as a mark that its trip is removed."""
-    repairs = {name: F.expr(sql) for name, sql in rules.repairs().items()}
-    is_removed = F.col("failed_rule").isNotNull()
-    return rules.judge(first_rows, fallbacks).withColumns({**repairs, "is_removed": is_removed})
+    repaired = rules.repair(rules.judge(first_rows, fallbacks))
+    return repaired.withColumn("is_removed", F.expr(f"NOT {rules.ACCEPTED}"))

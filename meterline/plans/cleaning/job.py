@@ -4,16 +4,17 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.errors import JobError
 from meterline.functions.times import utc_now
 from meterline.plans.cleaning import rules
 from meterline.plans.cleaning.rejects import rejected_rows
-from meterline.plans.cleaning.report import cleaning_report
+from meterline.plans.cleaning.report import cleaning_report, report_sections
 from meterline.plans.profiling.columns import column_profile
 from meterline.schemas import RAW
-from meterline.sources.scratch import cached
+from meterline.sources import files
 from meterline.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
@@ -43,12 +44,8 @@ class CleaningReport:
         return self.summary[0].cleaned_rows
 
     def __str__(self) -> str:
-        lines = []
-        for section in fields(self):
-            lines.append(f"{section.name}:")
-            for row in getattr(self, section.name):
-                lines.append("  " + "  ".join(f"{key}={value}" for key, value in row.asDict().items()))
-        return "\n".join(lines)
+        names = (section.name for section in fields(self))
+        return "\n\n".join(f"{name}\n{_text_table(getattr(self, name))}" for name in names)
 
 
 def run_cleaning(
@@ -61,28 +58,44 @@ def run_cleaning(
 
     Raw files of older layouts are accepted. If no row survives, nothing is written and
     ``NothingSurvived`` is raised, so that a broken input cannot wipe a good table.
+
+    The rows are shuffled once and never cached: the report is tallied while they are written.
     """
+    files.require_apart(spark, cleaned_path, raw_paths)
     raw = read_parquet(spark, RAW, *raw_paths)
-    profile = column_profile(raw).first()
+    profile = column_profile(raw).first().asDict()
     fallbacks = rules.decide_fallbacks(raw)
+    if fallbacks != rules.ALL_RULES and not rules.has_survivor(raw, fallbacks):
+        effect = cleaning_report(raw, rules.first_rows(rules.judge(raw, fallbacks))).first()
+        report = CleaningReport(**profile, **effect.asDict())
+        log.info("Cleaning report\n%s", report)
+        raise NothingSurvived(f"all {report.rows_in} raw rows were removed; nothing was written")
     if fallbacks.no_times:
         log.warning("No trip has both times; skipping the duration and speed rules")
     if fallbacks.no_payment:
         log.warning("No trip has a payment type; skipping the payment rule")
 
-    with cached(rules.judge(rules.first_rows(raw), fallbacks)) as judged:
-        effect = cleaning_report(raw, judged, consistent_totals).first()
-        report = CleaningReport(**profile.asDict(), **effect.asDict())
-        log.info("Cleaning report\n%s", report)
-        if report.rows_out == 0:
-            raise NothingSurvived(f"all {report.rows_in} raw rows were removed; nothing was written")
-        cleaned = rules.repair(judged.where("failed_rule IS NULL"), consistent_totals)
-        stamped = cleaned.withColumn("processed_at", utc_now())
-        stamped.orderBy("trip_id").write.parquet(cleaned_path, mode="overwrite")
+    ids = next(column for column in profile["missing"] if column.column_name == "trip_id")
+    with_id = ids.total_rows - ids.null_rows
+    sections = report_sections(f"{ids.total_rows}L", f"{with_id}L", consistent_totals)
+    tally = Observation()
+    judged = rules.judge(rules.sorted_first_rows(raw), fallbacks)
+    repaired = rules.repair(judged.observe(tally, *map(F.expr, sections)), consistent_totals)
+    cleaned = rules.accepted(repaired).withColumn("processed_at", utc_now())
+    cleaned.write.parquet(cleaned_path, mode="overwrite", compression="snappy")
+
+    report = CleaningReport(**profile, **tally.get)
+    log.info("Cleaning report\n%s", report)
     return report
 
 
 def write_rejects(spark: SparkSession, raw_paths: Sequence[str], quarantine_path: str) -> None:
-    """Overwrite ``quarantine_path`` with the rows that the cleaning removes, and their rules."""
+    """Write the rows that the cleaning removes, with their rules, to a new folder."""
     raw = read_parquet(spark, RAW, *raw_paths, addressed=True)
-    rejected_rows(raw).write.parquet(quarantine_path, mode="overwrite")
+    files.publish_parquet(rejected_rows(raw), quarantine_path)
+
+
+def _text_table(rows: list[Row]) -> str:
+    cells = [list(rows[0].asDict()), *([str(value) for value in row] for row in rows)]
+    widths = [max(map(len, column)) for column in zip(*cells)]
+    return "\n".join("  ".join(map(str.rjust, line, widths)) for line in cells)

@@ -11,6 +11,7 @@ from meterline.plans.cleaning.tables import cleaned_trips
 from meterline.schemas import CLEANED, RAW, TEXT, layout
 from meterline.sources.scratch import scratch_folder
 from meterline.sources.tables import no_rows, read_parquet, read_table, table_path
+from meterline.sources.topics import message_topic
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +94,7 @@ def incremental_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "raw_trips")
     table = IncrementalCleanedTable(raw, scratch_folder(spark, "incremental"))
     table.create_if_missing()
-    table.merge(read_table(spark, data_dir, "trip_messages"))
+    table.merge(message_topic(data_dir).read(spark))
     return table.read().drop("ingestion_time")
 
 

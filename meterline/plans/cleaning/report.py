@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from meterline.functions.values import array_of_rows
 from meterline.plans.cleaning.rules import (
+    ACCEPTED,
     HIGH_QUALITY,
     LAST_OFFICIAL_ZONE,
     MAX_MINUTES,
     MAX_SPEED_MPH,
-    ROW_RULES,
     RULE_NAMES,
     left_after,
     repairs,
@@ -29,36 +29,37 @@ WARNINGS = {
 DESCRIBED_METRICS = ("trip_distance", "fare_amount", "total_amount")
 
 
-def cleaning_report(raw: DataFrame, judged: DataFrame, consistent_totals: bool = False) -> DataFrame:
-    """One row with four small tables as arrays: ``funnel``, ``warnings``, ``summary``, ``metrics``.
+def report_sections(rows_in: str, with_id: str, consistent_totals: bool = False) -> list[str]:
+    """SQL aggregates over judged first rows: ``funnel``, ``warnings``, ``summary`` and ``metrics``.
 
-    ``judged`` holds the judged first rows of ``raw``. The rows that the two id rules remove are
-    never shuffled: their numbers follow from plain counts. Reading one section with
-    ``inline(funnel)`` computes only that section.
+    Each is a small table held in an array. The rows that the two id rules remove need not be seen:
+    their numbers follow from the SQL values ``rows_in``, for all raw rows, and ``with_id``.
     """
-    counts = judged.selectExpr(
-        *(f"count_if({left_after(rule)}) AS after_{rule}" for rule in ("duplicate", *ROW_RULES)),
-        f"count_if(failed_rule IS NULL AND {HIGH_QUALITY}) AS high_quality",
+    return [
+        f"{_funnel(rows_in, with_id)} AS funnel",
         f"{_warnings()} AS warnings",
+        f"{_summary(rows_in)} AS summary",
         f"{_metrics(consistent_totals)} AS metrics",
-    ).withColumns(
-        {
-            "after_start": raw.selectExpr("count(*)").scalar(),
-            "after_null_trip_id": raw.selectExpr("count(trip_id)").scalar(),
-        }
-    )
-    return counts.selectExpr(
-        f"{_funnel()} AS funnel", "warnings", f"{_summary()} AS summary", "metrics"
+    ]
+
+
+def cleaning_report(raw: DataFrame, judged: DataFrame) -> DataFrame:
+    """One row of the ``report_sections``, from ``raw`` and its ``judged`` first rows.
+
+    Reading one section, as with ``inline(funnel)``, computes only that section.
+    """
+    sections = report_sections("(SELECT count(*) FROM {raw})", "(SELECT count(trip_id) FROM {raw})")
+    return raw.sparkSession.sql(
+        f"SELECT {', '.join(sections)} FROM {{judged}}", raw=raw, judged=judged
     )
 
 
-def _funnel() -> str:
-    steps = ("start", *RULE_NAMES)
+def _funnel(rows_in: str, with_id: str) -> str:
+    left = [rows_in, with_id, *(f"count_if({left_after(rule)})" for rule in RULE_NAMES[1:])]
     return array_of_rows(
         f"""{step} AS step, '{rule}' AS rule_name,
-            after_{steps[max(step - 1, 0)]} - after_{rule} AS rows_removed,
-            after_{rule} AS rows_left"""
-        for step, rule in enumerate(steps)
+            {left[max(step - 1, 0)]} - {left[step]} AS rows_removed, {left[step]} AS rows_left"""
+        for step, rule in enumerate(("start", *RULE_NAMES))
     )
 
 
@@ -69,18 +70,18 @@ def _warnings() -> str:
     )
 
 
-def _summary() -> str:
-    kept = f"after_{RULE_NAMES[-1]}"
-    row = f"""after_start AS original_rows, {kept} AS cleaned_rows,
-        after_start - {kept} AS removed_rows,
-        try_divide(100D * (after_start - {kept}), after_start) AS removal_pct,
-        high_quality AS high_quality_rows, {kept} - high_quality AS low_quality_rows"""
+def _summary(rows_in: str) -> str:
+    kept, high_quality = f"count_if({ACCEPTED})", f"count_if({ACCEPTED} AND {HIGH_QUALITY})"
+    row = f"""{rows_in} AS original_rows, {kept} AS cleaned_rows,
+        {rows_in} - {kept} AS removed_rows,
+        try_divide(100D * ({rows_in} - {kept}), {rows_in}) AS removal_pct,
+        {high_quality} AS high_quality_rows, {kept} - {high_quality} AS low_quality_rows"""
     return array_of_rows([row])
 
 
 def _metrics(consistent_totals: bool) -> str:
     def describe(metric: str) -> str:
-        value = f"IF(failed_rule IS NULL, {repairs(consistent_totals).get(metric, metric)}, NULL)"
+        value = f"IF({ACCEPTED}, {repairs(consistent_totals).get(metric, metric)}, NULL)"
         return f"""'{metric}' AS metric, count({value}) AS value_count, avg({value}) AS mean_value,
             stddev_samp({value}) AS stddev_value,
             min({value}) AS min_value, max({value}) AS max_value"""

@@ -10,7 +10,6 @@ A source that never had times or payment types would lose all its rows, so the r
 are skipped for such a table; see ``Fallbacks``.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.times import whole_seconds
 from meterline.functions.values import failures, first_name_where, nan_as_null
-from meterline.operators.ranking import first_per_key
+from meterline.operators.ranking import first_per_key, sorted_first_per_key
 from meterline.schemas import CLEANED, FEES, LANDING_ORDER
 
 # Limits of a plausible trip.
@@ -45,6 +44,7 @@ ROW_RULES = {
 RULE_NAMES = ("null_trip_id", "duplicate", *ROW_RULES)
 TIME_RULES = ("duration", "speed", "too_long")
 HAS_BOTH_TIMES = "pickup_ts IS NOT NULL AND dropoff_ts IS NOT NULL"
+ACCEPTED = "failed_rule IS NULL"
 REPAIRED_FEES = tuple(fee for fee in FEES if fee != "cbd_congestion_fee")
 
 _WITNESSES = 8
@@ -76,9 +76,13 @@ ALL_RULES = Fallbacks()
 def clean(
     raw: DataFrame, fallbacks: Fallbacks | None = None, consistent_totals: bool = False
 ) -> DataFrame:
-    """The cleaned trips, after one shuffle by ``trip_id`` of just the columns that are used."""
-    fallbacks = fallbacks or decide_fallbacks(raw)
-    return repair(passing(first_rows(raw), fallbacks), consistent_totals)
+    """The cleaned trips, after one shuffle by ``trip_id``.
+
+    Rows are judged and repaired ahead of that shuffle. It thus carries only a verdict and the
+    columns that the caller goes on to use, and not all those that the rules and the total need.
+    """
+    repaired = repair(judge(raw, fallbacks or decide_fallbacks(raw)), consistent_totals)
+    return accepted(first_rows(repaired))
 
 
 def first_rows(raw: DataFrame) -> DataFrame:
@@ -86,6 +90,11 @@ def first_rows(raw: DataFrame) -> DataFrame:
     return first_per_key(raw.where("trip_id IS NOT NULL"), ["trip_id"], LANDING_ORDER)
 
 
+def sorted_first_rows(raw: DataFrame) -> DataFrame:
+    """``first_rows`` in the order of their ids."""
+    return sorted_first_per_key(raw.where("trip_id IS NOT NULL"), "trip_id", LANDING_ORDER)
+
+
 def measure(rows: DataFrame, fallbacks: Fallbacks = ALL_RULES) -> DataFrame:
     """Turn NaN into null, and add the duration and speed that the row rules test."""
     rows = nan_as_null(rows)
@@ -97,20 +106,18 @@ def measure(rows: DataFrame, fallbacks: Fallbacks = ALL_RULES) -> DataFrame:
     return rows.withColumns({"trip_duration_minutes": minutes, "avg_speed_mph": speed})
 
 
-def passing(rows: DataFrame, fallbacks: Fallbacks = ALL_RULES) -> DataFrame:
-    """The measured rows that pass the row rules. Each row is judged alone, so streams work too."""
-    return measure(rows, fallbacks).where(" AND ".join(fallbacks.row_rules.values()))
-
+def judge(rows: DataFrame, fallbacks: Fallbacks = ALL_RULES) -> DataFrame:
+    """All rows, measured and with ``failed_rule``: the first row rule they fail, or null.
 
-def judge(rows: DataFrame, fallbacks: Fallbacks) -> DataFrame:
-    """All rows, measured and with ``failed_rule``: the first row rule they fail, or null."""
+    Each row is judged alone, so streams work too.
+    """
     failed_rule = first_name_where(failures(fallbacks.row_rules))
     return measure(rows, fallbacks).withColumn("failed_rule", failed_rule)
 
 
 def judge_first_rows(raw: DataFrame) -> DataFrame:
     """The first row of each trip id, unrepaired, with the ``failed_rule`` that removes it."""
-    return judge(first_rows(raw), decide_fallbacks(raw))
+    return first_rows(judge(raw, decide_fallbacks(raw)))
 
 
 def left_after(rule: str) -> str:
@@ -144,31 +151,42 @@ def repairs(consistent_totals: bool = False) -> dict[str, str]:
 
 
 def repair(measured: DataFrame, consistent_totals: bool = False) -> DataFrame:
-    """Apply the repairs to measured rows and put them into the cleaned layout."""
+    """Apply the ``repairs`` to measured rows; all other columns stay."""
     values = {name: name for name in measured.columns} | repairs(consistent_totals)
-    return measured.selectExpr(
-        *(f"{values[name]} AS {name}" for name in CLEANED.names if name in values)
-    )
+    return measured.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
+
+
+def accepted(repaired: DataFrame) -> DataFrame:
+    """Those of the judged and repaired rows that fail no rule, in the cleaned layout."""
+    present = set(repaired.columns)
+    return repaired.where(ACCEPTED).selectExpr(*(name for name in CLEANED.names if name in present))
 
 
 def decide_fallbacks(raw: DataFrame) -> Fallbacks:
     """Find out, exactly, which rules the table as a whole is excused from."""
-    if _any_first_row(raw, passing):
+    if has_survivor(raw, ALL_RULES):
         return ALL_RULES
-    if _any_first_row(raw, lambda rows: rows.where(HAS_BOTH_TIMES)):
+    if _any_first_row(raw, HAS_BOTH_TIMES):
         return Fallbacks(no_payment=True)
-    paid = _any_first_row(raw, lambda rows: passing(rows, Fallbacks(no_times=True)))
-    return Fallbacks(no_times=True, no_payment=not paid)
+    return Fallbacks(no_times=True, no_payment=not has_survivor(raw, Fallbacks(no_times=True)))
+
+
+def has_survivor(raw: DataFrame, fallbacks: Fallbacks) -> bool:
+    """Whether the cleaning would keep any row. This is nearly always known without a shuffle."""
+    return _any_first_row(judge(raw, fallbacks), ACCEPTED)
 
 
-def _any_first_row(raw: DataFrame, matching: Callable[[DataFrame], DataFrame]) -> bool:
-    """Whether the row-by-row filter ``matching`` keeps the first row of any trip id.
+def _any_first_row(rows: DataFrame, condition: str) -> bool:
+    """Whether the first row of any trip id meets a SQL ``condition``.
 
-    One example is proof. So the ids of a few matching rows are looked up first, which Parquet
-    answers from a few row groups. Only if none of them holds is the whole table ranked.
+    One example is proof. So a few matching rows are tested for being the first of their id, which
+    Parquet answers from a few row groups. Only if none of them is, the whole table is ranked.
     """
-    examples = matching(raw.where("trip_id IS NOT NULL")).select("trip_id").take(_WITNESSES)
-    if not examples:
-        return False
-    witnesses = raw.where(F.col("trip_id").isin([row.trip_id for row in examples]))
-    return any(not matching(first_rows(rows)).isEmpty() for rows in (witnesses, raw))
+    position = f"STRING(struct({', '.join(LANDING_ORDER)})) AS position"
+    matching = rows.where(f"trip_id IS NOT NULL AND {condition}")
+    examples = matching.selectExpr("trip_id", position).take(_WITNESSES)
+    for example in examples:
+        same_id = rows.where(f"trip_id = {example.trip_id}")
+        if same_id.orderBy(*LANDING_ORDER).selectExpr("trip_id", position).first() in examples:
+            return True
+    return bool(examples) and not first_rows(rows).where(condition).isEmpty()

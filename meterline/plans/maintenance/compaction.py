@@ -27,8 +27,7 @@ def run_compaction(
     Only the dates that are written are replaced, so ``dates`` can redo some days and leave the
     rest alone. The job fails if a day's written rows differ in number from its input.
     """
-    if target_path.rstrip("/") in (path.rstrip("/") for path in raw_paths):
-        raise JobError("a raw folder cannot be compacted onto itself")
+    files.require_apart(spark, target_path, raw_paths)
     raw = read_parquet(spark, RAW, *raw_paths, addressed=True)
     dated = raw.withColumn("pickup_date", F.expr("DATE(pickup_ts)"))
     if dates is not None:
@@ -47,7 +46,8 @@ def run_compaction(
     written = read_parquet(spark, RAW_BY_DAY, target_path)
     wrong = dated.groupBy("pickup_date").count().subtract(written.groupBy("pickup_date").count())
     if example := wrong.first():
-        raise JobError(f"{example.pickup_date} should have {example['count']} rows in {target_path}")
+        pickup_date, row_count = example
+        raise JobError(f"{pickup_date} should have {row_count} rows in {target_path}")
 
 
 def day_summary(by_day: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from meterline.plans.maintenance import backfill, compaction, corrections
 from meterline.schemas import RAW
 from meterline.sources.scratch import scratch_folder
 from meterline.sources.tables import read_parquet, read_table, table_path
+from meterline.sources.topics import message_topic
 from meterline.sources.trip_store import FolderTripStore, stored_trips
 
 
@@ -29,5 +30,5 @@ def store_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each trip's last message into a copy of the keyed table, and tell what happened to it."""
     store = FolderTripStore(spark, scratch_folder(spark, "store"))
     store.put(nan_as_null(stored_trips(spark, data_dir)))
-    actions = corrections.merge_latest(store, read_table(spark, data_dir, "trip_messages"))
+    actions = corrections.merge_latest(store, message_topic(data_dir).read(spark))
     return store.read().join(actions, "trip_id", "left").fillna({"merge_action": "unchanged"})

@@ -34,18 +34,25 @@ def field_usage(messages: DataFrame) -> DataFrame:
 
     The decoder ignores unknown fields and nulls wrongly typed ones, so only this shows that a
     sender has changed. ``declared`` tells whether the name belongs to the wire format.
+
+    Payloads come in few shapes. They are counted by shape first, and each shape is parsed once.
     """
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    fields = messages.select("kafka_timestamp", F.inline(strict_json.members(text, allow_nan=True)))
+    shapes = messages.groupBy(strict_json.shape(text).alias("shape")).agg(
+        F.count("*").alias("messages"),
+        F.min("kafka_timestamp").alias("first_seen"),
+        F.max("kafka_timestamp").alias("last_seen"),
+    )
+    fields = shapes.select("*", F.inline(strict_json.members(F.col("shape"), allow_nan=True)))
     return (
         fields.groupBy(
             F.col("name").alias("field_name"),
             strict_json.token_type(F.col("token")).alias("json_type"),
         )
         .agg(
-            F.count("*").alias("messages"),
-            F.min("kafka_timestamp").alias("first_seen"),
-            F.max("kafka_timestamp").alias("last_seen"),
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .withColumn("declared", F.col("field_name").isin(*FIELD_TYPES))
     )

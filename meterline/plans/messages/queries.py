@@ -5,20 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from meterline.functions.payload import decode_payloads
 from meterline.plans.messages import audits
 from meterline.schemas import DECODED
-from meterline.sources.tables import read_table
+from meterline.sources.topics import message_topic
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as typed trip columns with its position in the topic; none is dropped."""
-    decoded = decode_payloads(read_table(spark, data_dir, "trip_messages"))
+    decoded = decode_payloads(message_topic(data_dir).read(spark))
     return decoded.selectExpr(*DECODED.names, "well_formed")
 
 
 def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages of each partition have, or lack, their trip id as their key."""
-    return audits.audit_keys(read_table(spark, data_dir, "trip_messages"))
+    return audits.audit_keys(message_topic(data_dir).read(spark))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and value types that messages really carry, against the declared ones."""
-    return audits.field_usage(read_table(spark, data_dir, "trip_messages"))
+    return audits.field_usage(message_topic(data_dir).read(spark))

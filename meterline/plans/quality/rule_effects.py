@@ -22,7 +22,7 @@ REPAIR_NEEDS = {
 
 def _survivors(raw: DataFrame) -> DataFrame:
     """The rows that the cleaning keeps, with their values before repair."""
-    return rules.passing(rules.first_rows(raw), rules.decide_fallbacks(raw))
+    return rules.judge_first_rows(raw).where(rules.ACCEPTED)
 
 
 def repairs_by_vendor(raw: DataFrame) -> DataFrame:
@@ -58,13 +58,9 @@ def rule_combinations(raw: DataFrame) -> DataFrame:
 
     A combination of a single rule is what relaxing that rule would win back.
     """
-    failed = failures(rules.ROW_RULES)
-    flags = (F.expr(f"{test} AS fails_{name}") for name, test in failed.items())
-    combinations = rules.measure(rules.first_rows(raw)).groupBy(*flags).count()
-    names = all_names_where({name: f"fails_{name}" for name in failed})
-    return combinations.select(
-        F.coalesce(names, F.lit("none")).alias("failed_rules"), F.col("count").alias("trips")
-    )
+    failed_rules = F.coalesce(all_names_where(failures(rules.ROW_RULES)), F.lit("none"))
+    tested = rules.measure(raw).withColumn("failed_rules", failed_rules)
+    return rules.first_rows(tested).groupBy("failed_rules").agg(F.count("*").alias("trips"))
 
 
 def daily_scorecard(raw: DataFrame) -> DataFrame:
@@ -84,8 +80,8 @@ def daily_scorecard(raw: DataFrame) -> DataFrame:
         .agg(
             F.expr("-count(*) AS by_duplicate"),
             *(F.expr(f"count_if(failed_rule = '{rule}') AS by_{rule}") for rule in rules.ROW_RULES),
-            F.expr("count_if(failed_rule IS NULL) AS accepted_rows"),
-            F.expr(f"count_if(failed_rule IS NULL AND {rules.HIGH_QUALITY}) AS high_quality_rows"),
+            F.expr(f"count_if({rules.ACCEPTED}) AS accepted_rows"),
+            F.expr(f"count_if({rules.ACCEPTED} AND {rules.HIGH_QUALITY}) AS high_quality_rows"),
         )
     )
     parts = landed.unionByName(judged, allowMissingColumns=True)

@@ -1,6 +1,6 @@
 """Trip ids: the rows of the history counted from 1 by file name, then position in the file."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.operators.joins import broadcast_if_small
@@ -25,10 +25,18 @@ class TripNumbering:
 
     def __init__(self, history: DataFrame, positions_per_block: int = POSITIONS_PER_BLOCK):
         self._history = history.withColumn("block", F.expr(f"source_row DIV {positions_per_block}"))
-        sizes = self._history.groupBy(*_BLOCK_KEY).agg(F.count("*").alias("size"))
+        sizes = self._history.groupBy(*_BLOCK_KEY).agg(
+            F.count("*").alias("size"),
+            F.min("source_row").alias("first_row"),
+            F.max("source_row").alias("last_row"),
+        )
         self.blocks = materialize(
             running_totals(sizes, [], _BLOCK_KEY, ["size"]).selectExpr(
-                *_BLOCK_KEY, "running_size - size + 1 AS first_id", "running_size AS last_id"
+                *_BLOCK_KEY,
+                "first_row",
+                "last_row",
+                "running_size - size + 1 AS first_id",
+                "running_size AS last_id",
             )
         )
         self._block_count, self.trips = self.blocks.selectExpr(
@@ -36,14 +44,13 @@ class TripNumbering:
         ).first()
 
     def rows(self, first_id: int = 1, last_id: int | None = None) -> DataFrame:
-        """The history with ``trip_id``. Given an id range, only the files that hold it are read."""
+        """The history with ``trip_id``. Given a range of ids, only its blocks are read."""
         last_id = self.trips if last_id is None else last_id
         history, blocks = self._history, self.blocks
         if (first_id, last_id) != (1, self.trips):
             blocks = blocks.where(f"last_id >= {first_id} AND first_id <= {last_id}")
-            first_file, last_file = blocks.agg(F.min("source_file"), F.max("source_file")).first()
-            history = history.where(F.col("source_file").between(first_file, last_file))
-        starts = broadcast_if_small(blocks.drop("last_id"), self._block_count)
+            history = history.where(_within(blocks))
+        starts = broadcast_if_small(blocks.select(*_BLOCK_KEY, "first_id"), self._block_count)
         place = F.row_number().over(Window.partitionBy(*_BLOCK_KEY).orderBy("source_row"))
         return (
             history.join(starts, _BLOCK_KEY)
@@ -51,3 +58,18 @@ class TripNumbering:
             .where(f"trip_id BETWEEN {first_id} AND {last_id}")
             .drop("block", "first_id")
         )
+
+
+def _within(blocks: DataFrame) -> Column:
+    """A filter for the rows of consecutive ``blocks``, in a form by which Parquet can skip."""
+    first, last = blocks.selectExpr(
+        "min(struct(source_file, first_row))", "max(struct(source_file, last_row))"
+    ).first()
+    if first is None:
+        return F.lit(False)
+    file, row = F.col("source_file"), F.col("source_row")
+    return (
+        file.between(first.source_file, last.source_file)
+        & ((file > first.source_file) | (row >= first.first_row))
+        & ((file < last.source_file) | (row <= last.last_row))
+    )

@@ -9,7 +9,7 @@ from meterline.plans.replay.round_trip import check_round_trip
 from meterline.schemas import BIGINT, BYTES, HISTORY, TEXT, layout
 from meterline.sources import files
 from meterline.sources.scratch import scratch_folder
-from meterline.sources.tables import read_parquet, read_table
+from meterline.sources.tables import read_parquet, read_table, spread_small_file, table_path
 from meterline.sources.topics import FolderTopic
 
 _PUBLISHED = layout(
@@ -68,8 +68,9 @@ def replay_resend_lost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every historical trip as it comes back from being encoded and decoded."""
-    output_path = scratch_folder(spark, "round-trip")
-    check_round_trip(read_table(spark, data_dir, "trip_history"), output_path)
+    path, output_path = table_path(data_dir, "trip_history"), scratch_folder(spark, "round-trip")
+    history = spread_small_file(read_parquet(spark, HISTORY, path), path, "source_row")
+    check_round_trip(history, output_path)
     return read_parquet(spark, HISTORY, output_path)
 
 
@@ -80,4 +81,4 @@ def _replay(spark: SparkSession, data_dir: str, saved_state: str | None) -> Data
         files.write_text(spark, progress_path, saved_state)
     run_replay(read_table(spark, data_dir, "trip_history"), topic, progress_path)
     as_text = {name: F.col(name).cast("string") for name in ("msg_key", "msg_value")}
-    return topic.read(spark, _PUBLISHED).withColumns(as_text)
+    return read_parquet(spark, _PUBLISHED, topic.path).withColumns(as_text)

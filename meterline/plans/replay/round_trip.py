@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterline.functions.payload import decode_payloads, encode_payload
 from meterline.functions.values import nan_as_null
 from meterline.schemas import BOOLEAN, HISTORY, METER_TIME_NAMES, TRIP_TYPES, layout
+from meterline.sources import files
 from meterline.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
@@ -28,8 +29,8 @@ def round_trip(history: DataFrame) -> DataFrame:
 
 
 def check_round_trip(history: DataFrame, output_path: str) -> int:
-    """Overwrite ``output_path`` with the decoded rows, and report how many came back different."""
-    round_trip(history).write.parquet(output_path, mode="overwrite")
+    """Write the decoded rows to a new folder, and report how many came back different."""
+    files.publish_parquet(round_trip(history), output_path)
     written = read_parquet(history.sparkSession, layout(changed=BOOLEAN), output_path)
     changed = written.where("changed").count()
     log.log(logging.ERROR if changed else logging.INFO, "%d trips came back different", changed)

@@ -4,7 +4,7 @@ Like Structured Streaming's own checkpoints, publishing relies on an atomic rena
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -33,6 +33,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes of a file; None for a folder or a missing path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
+
+
+def require_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
+    """Refuse an ``output`` that is, holds or lies in an input, which replacing it would damage."""
+
+    def full_name(path: str) -> str:
+        file_system, location = _locate(spark, path)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    target = full_name(output)
+    for source in map(full_name, inputs):
+        if source.startswith(target) or target.startswith(source):
+            raise JobError(f"the output {target} overlaps the input {source}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
@@ -78,13 +97,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 @contextmanager
 def staged_folder(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a hidden folder to fill, which becomes ``path`` only if the block succeeds.
+    """Yield a new hidden folder to fill, which becomes ``path`` only if the block succeeds.
 
-    A failed attempt leaves its hidden folder behind, where no reader sees it.
+    Nothing is ever replaced. A failed attempt leaves its hidden folder, which no reader sees.
     """
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise JobError(f"{path} exists already")
     staging = _hidden_sibling(path)
     yield staging
-    file_system, location = _locate(spark, path)
     if file_system.exists(location) or not file_system.rename(_locate(spark, staging)[1], location):
         raise JobError(f"could not publish {path}; is another job writing to the same table?")
 

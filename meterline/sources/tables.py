@@ -1,4 +1,4 @@
-"""Batch readers. Each declares its schema, so no file is opened to plan a query."""
+"""Readers of Parquet tables. Each declares its schema, so no file is opened to plan a query."""
 
 from functools import reduce
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline import schemas
+from meterline.sources import files
 
 # The tables of a data folder; each is the Parquet file or folder ``<name>.parquet``.
 TABLE_SCHEMAS = {
@@ -21,6 +22,12 @@ TABLE_SCHEMAS = {
     "taxi_zones": schemas.ZONES,
 }
 
+# Without a limit in files, one batch of a stream takes this much Parquet for each core.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+# Spark gives a task at least 4 MB of Parquet, but parsing or writing JSON is worth one from 200 kB.
+_SCAN_TASK_BYTES = 4 * 2**20
+_JSON_TASK_BYTES = 200_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -49,9 +56,32 @@ def read_parquet(
     return reduce(lambda left, right: left.union(right), parts)
 
 
+def stream_parquet(
+    spark: SparkSession, schema: StructType, path: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A growing Parquet folder as a stream, from its oldest file on, in batches of bounded size."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
+def spread_small_file(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Ahead of work on JSON, share out by ``key`` a lone file that would leave most cores idle.
+
+    Folders and large files come in enough tasks as they are, and are never shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = files.file_size(rows.sparkSession, path) or 0
+    tasks = min(size // _JSON_TASK_BYTES, cores)
+    return rows.repartition(tasks, key) if tasks > 2 * max(size // _SCAN_TASK_BYTES, 1) else rows
+
+
 def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
     """Plain files of the 20 trip columns as a history; each row is placed by its file position."""
-    return spark.read.schema(schemas.TRIP).parquet(path).select(
+    trips = spark.read.schema(schemas.TRIP).parquet(path)
+    return trips.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.row_index").alias("source_row"),
         *schemas.TRIP_TYPES,

@@ -8,18 +8,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from meterline.errors import JobError
 from meterline.functions.times import utc_clock, utc_now
 from meterline.schemas import MESSAGES
 from meterline.sources import files
-from meterline.sources.tables import read_parquet, table_path
+from meterline.sources.tables import read_parquet, spread_small_file, stream_parquet, table_path
 
 KAFKA_SCHEME = "kafka://"
 MESSAGES_PER_BATCH = 1000
-# Without a limit in files, a batch read from a folder takes this much Parquet for each core.
-BYTES_PER_CORE = 256 * 2**20
 
 
 @dataclass(frozen=True)
@@ -31,17 +28,15 @@ class FolderTopic:
     name: str = "trips"
     partitions: int = 3
 
-    def read(self, spark: SparkSession, schema: StructType = MESSAGES) -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
         """Everything the topic holds now."""
-        return read_parquet(spark, schema, self.path)
+        messages = read_parquet(spark, MESSAGES, self.path)
+        return spread_small_file(messages, self.path, "kafka_offset")
 
-    def stream(self, spark: SparkSession, schema: StructType = MESSAGES) -> DataFrame:
+    def stream(self, spark: SparkSession) -> DataFrame:
         """The topic from its oldest file on, in batches of bounded size."""
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-        if self.files_per_batch:
-            return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
-        batch_bytes = BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(self.path)
+        messages = stream_parquet(spark, MESSAGES, self.path, self.files_per_batch)
+        return spread_small_file(messages, self.path, "kafka_offset")
 
     def create(self, spark: SparkSession) -> None:
         files.make_folder(spark, self.path)

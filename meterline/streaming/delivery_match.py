@@ -9,8 +9,8 @@ from meterline.plans.replay.deliveries import BATCH_KEY, REPORT_KEY
 from meterline.schemas import BIGINT, BOOLEAN, BYTES, DELIVERY_REPORTS, layout
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.scratch import cached
-from meterline.sources.tables import read_parquet
-from meterline.sources.topics import FolderTopic, Topic
+from meterline.sources.tables import read_parquet, stream_parquet
+from meterline.sources.topics import Topic
 from meterline.streaming.runner import append_batch, run_stream
 
 TOLERANCE_SECONDS = 60
@@ -46,7 +46,7 @@ class DeliveryMatch:
     def follow(
         self, topic: Topic, reports_path: str, checkpoint: str, interval: str | None = None
     ) -> None:
-        reports = FolderTopic(reports_path).stream(self.spark, DELIVERY_REPORTS)
+        reports = stream_parquet(self.spark, DELIVERY_REPORTS, reports_path)
         sends = reports.select(
             *REPORT_KEY,
             microseconds("sent_at").alias("moment"),

@@ -45,17 +45,15 @@ def run_ingest(
     """
     sinks = [folder_sink(spark, raw_path, _landed_rows)]
     if quarantine_path:
-        sinks.append(folder_sink(spark, quarantine_path, _dropped_messages))
+        sinks.append(folder_sink(spark, quarantine_path, _set_aside))
     if progress_path:
         sinks.append(_progress_sink(spark, progress_path))
     if store:
         sinks.append(_store_sink(store))
     if preview:
         sinks.append(_log_preview)
-    decoded = decode_payloads(topic.stream(spark))
-    if not (quarantine_path or preview):
-        decoded = decoded.selectExpr(*DECODED.names)
-    run_stream(decoded, sinks, checkpoint, "ingest", interval)
+    judged = decode_payloads(topic.stream(spark)).withColumn("reason", gate.drop_reason())
+    run_stream(judged if preview else _lighten(judged), sinks, checkpoint, "ingest", interval)
 
 
 def run_store_load(
@@ -71,11 +69,9 @@ def run_store_load(
     A trip takes the values of its earliest message, whichever batch brings it. Messages that do
     not fit the table go to ``refused_path`` and hold nothing up.
     """
-    decoded = decode_payloads(topic.stream(spark))
-    # Only the refused messages need their payload while the batch is held for both sinks.
-    slim = decoded.withColumn("msg_value", F.when(gate.refusal_reason().isNotNull(), F.col("msg_value")))
-    sinks = [_store_sink(store), folder_sink(spark, refused_path, _refused_messages)]
-    run_stream(slim, sinks, checkpoint, "store load", interval)
+    judged = decode_payloads(topic.stream(spark)).withColumn("reason", gate.refusal_reason())
+    sinks = [_store_sink(store), folder_sink(spark, refused_path, _set_aside)]
+    run_stream(_lighten(judged), sinks, checkpoint, "store load", interval)
 
 
 def progress_totals(progress_log: DataFrame) -> DataFrame:
@@ -94,17 +90,18 @@ def destinations(raw: DataFrame, stored: DataFrame) -> DataFrame:
     return landed.join(kept, "trip_id", "full").fillna({"raw_rows": 0, "in_store": False})
 
 
-def _landed_rows(decoded: DataFrame) -> DataFrame:
-    return gate.stamp_ingestion(decoded.where(gate.PASSES_GATE))
+def _lighten(judged: DataFrame) -> DataFrame:
+    """A batch is held for all its sinks, but only messages that are set aside need their bytes."""
+    return judged.withColumns(
+        {name: F.expr(f"IF(reason IS NULL, NULL, {name})") for name in ("msg_key", "msg_value")}
+    )
 
 
-def _dropped_messages(decoded: DataFrame) -> DataFrame:
-    dropped = decoded.where(f"({gate.PASSES_GATE}) IS NOT TRUE")
-    return dropped.withColumn("reason", gate.drop_reason()).selectExpr(*SET_ASIDE.names)
+def _landed_rows(judged: DataFrame) -> DataFrame:
+    return gate.stamp_ingestion(judged.where("reason IS NULL"))
 
 
-def _refused_messages(decoded: DataFrame) -> DataFrame:
-    judged = decoded.withColumn("reason", gate.refusal_reason())
+def _set_aside(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NOT NULL").selectExpr(*SET_ASIDE.names)
 
 
@@ -121,12 +118,12 @@ def _progress_sink(spark: SparkSession, folder: str) -> Sink:
     """Unlike a listener, a sink is part of the batch: its record can be neither lost nor doubled."""
     files.make_folder(spark, folder)
 
-    def record(decoded: DataFrame, batch_id: int) -> None:
-        counts = decoded.selectExpr(
+    def record(judged: DataFrame, batch_id: int) -> None:
+        counts = judged.selectExpr(
             f"{batch_id}L AS batch_id",
             "count(*) AS input_rows",
-            f"count_if({gate.PASSES_GATE}) AS written_rows",
-            f"count(*) - count_if({gate.PASSES_GATE}) AS dropped_rows",
+            "count_if(reason IS NULL) AS written_rows",
+            "count(reason) AS dropped_rows",
         )
         append_batch(counts.withColumn("logged_at", utc_now()), folder, batch_id)
 

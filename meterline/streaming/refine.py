@@ -19,19 +19,27 @@ STREAM_CLEANED = StructType([field for field in CLEANED if field.name != "ingest
 
 
 def run_stream_cleaning(
-    spark: SparkSession, topic: Topic, output_path: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    topic: Topic,
+    output_path: str,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> None:
     """Append each kept message that passes the row rules, repaired and stamped ``processed_at``.
 
     Messages are judged one by one, so repeats stay and no rule is ever skipped.
     """
-    cleaned = rules.repair(rules.passing(kept_messages(topic.stream(spark))))
-    sink = folder_sink(spark, output_path, lambda batch: batch.withColumn("processed_at", utc_now()))
+    cleaned = rules.accepted(rules.repair(rules.judge(kept_messages(topic.stream(spark)))))
+    sink = folder_sink(spark, output_path, lambda rows: rows.withColumn("processed_at", utc_now()))
     run_stream(cleaned, [sink], checkpoint, "cleaning", interval)
 
 
 def run_dedup(
-    spark: SparkSession, topic: Topic, output_path: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    topic: Topic,
+    output_path: str,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> None:
     """Append the first kept message of each trip to ``output_path``, however late a repeat comes.
 
@@ -47,7 +55,8 @@ def run_dedup(
             append_batch(firsts, output_path, batch_id)
             return
         with cached(firsts):
-            seen = read_parquet(spark, DECODED, output_path).where(within_ranges_of(firsts, "trip_id"))
+            nearby = within_ranges_of(firsts, "trip_id")
+            seen = read_parquet(spark, DECODED, output_path).where(nearby)
             append_batch(firsts.join(seen, "trip_id", "left_anti"), output_path, batch_id)
 
     run_stream(kept_messages(topic.stream(spark)), [append_unseen], checkpoint, "dedup", interval)
