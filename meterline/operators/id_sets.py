@@ -1,7 +1,7 @@
 """Sets of integer ids as 64-bit words.
 
-Bit ``b`` of word ``w`` stands for the id ``64 * w + b``. Ids are issued in sequence, so folding them
-into words removes repeats and shrinks the rows up to 64 times before anything is shuffled.
+Bit ``b`` of word ``w`` stands for the id ``64 * w + b``. Ids are issued in sequence, so folding
+them into words removes repeats and shrinks the rows up to 64 times before anything is shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -31,7 +31,12 @@ def range_words(ranges: DataFrame, first: str, last: str) -> DataFrame:
 
 
 def absent_ranges(rows: DataFrame, column: str) -> DataFrame:
-    """``gap_start`` and ``gap_end`` of each run of integers missing between the ids of ``column``."""
+    """``gap_start`` and ``gap_end`` of each run of integers missing between the ids of a column.
+
+    A run of present ids starts at a set bit whose lower neighbour is clear, and ends at one whose
+    upper neighbour is. Each start is paired with the end before it, which for a word's first start
+    is the ``top`` id of the previous word.
+    """
 
     def ids_at(bits: str) -> str:
         return f"transform(filter(sequence(0, 63), b -> getbit({bits}, b) = 1), b -> word * 64 + b)"

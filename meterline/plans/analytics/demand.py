@@ -18,15 +18,14 @@ def hourly_balance(cleaned: DataFrame) -> DataFrame:
         """stack(2, pulocationid, pickup_ts, true, dolocationid, dropoff_ts, false)
             AS (locationid, moment, is_pickup)"""
     )
-    return (
-        ends.groupBy("locationid", hour_start("moment").alias("hour_start"))
-        .agg(F.expr("count_if(is_pickup) AS pickups"), F.expr("count_if(NOT is_pickup) AS dropoffs"))
-        .withColumn("net_inflow", F.expr("dropoffs - pickups"))
+    hours = ends.groupBy("locationid", hour_start("moment").alias("hour_start")).agg(
+        F.expr("count_if(is_pickup) AS pickups"), F.expr("count_if(NOT is_pickup) AS dropoffs")
     )
+    return hours.withColumn("net_inflow", F.expr("dropoffs - pickups"))
 
 
 def daily_trend(cleaned: DataFrame) -> DataFrame:
-    """Each zone's daily pickups beside those of the seven calendar days before; idle days count 0."""
+    """Each zone's daily pickups beside those of the seven days before; idle days count 0."""
     days = (
         cleaned.where(HAS_BOTH_TIMES)
         .groupBy("pulocationid", F.expr("DATE(pickup_ts) AS pickup_date"))
@@ -56,9 +55,10 @@ def daily_peaks(cleaned: DataFrame) -> DataFrame:
         ) AS (instant, change)"""
     )
     instants = events.where("change != 0").groupBy("instant").agg(F.sum("change").alias("change"))
+    within_minute = Window.partitionBy("service_date", "minute").orderBy("instant")
     rises = instants.selectExpr(
         "*", "DATE(instant) AS service_date", "hour(instant) * 60 + minute(instant) AS minute"
-    ).selectExpr("*", "sum(change) OVER (PARTITION BY service_date, minute ORDER BY instant) AS rise")
+    ).withColumn("rise", F.sum("change").over(within_minute))
     minutes = rises.groupBy("service_date", "minute").agg(
         F.expr("sum(change) AS change"),
         F.expr("max(rise) AS rise"),

@@ -48,8 +48,8 @@ def weekly_speed_pattern(cleaned: DataFrame) -> DataFrame:
     trips = cleaned.where(f"{HAS_BOTH_TIMES} AND is_high_quality").selectExpr(
         "*", "weekday(pickup_ts) + 1 AS day_of_week", "hour(pickup_ts) AS hour_of_day"
     )
-    miles, minutes = F.sum("trip_distance"), F.sum("trip_duration_minutes")
-    speeds = rank_values(trips, keys, "avg_speed_mph", miles.alias("miles"), minutes.alias("minutes"))
+    sums = (F.sum("trip_distance").alias("miles"), F.sum("trip_duration_minutes").alias("minutes"))
+    speeds = rank_values(trips, keys, "avg_speed_mph", *sums)
     return speeds.groupBy(*keys).agg(
         F.expr("sum(rows) AS trips"),
         F.expr("60 * sum(miles) / sum(minutes) AS overall_mph"),

@@ -41,7 +41,7 @@ def audit_ids(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     (found,) = audit.where("table_name = 'cleaned'").collect()
     if found.null_ids or found.repeated_ids:
         raise JobError(
-            f"the cleaned table has {found.null_ids} null and {found.repeated_ids} repeated trip ids"
+            f"the cleaned table has {found.null_ids} null and {found.repeated_ids} repeated ids"
         )
     return audit
 

@@ -30,7 +30,8 @@ def backfill_rows(legacy: DataFrame, landed: DataFrame) -> DataFrame:
     Missing times are recovered from their text. No quality rule applies.
     """
     recovered = {
-        typed: F.coalesce(typed, parse_time(F.trim(text))) for text, typed in LANDED_TIME_NAMES.items()
+        typed: F.coalesce(typed, parse_time(F.trim(text)))
+        for text, typed in LANDED_TIME_NAMES.items()
     }
     missing = first_per_key(legacy, MESSAGE_KEY, ["ingestion_time"]).join(
         landed_positions(landed, near=legacy), list(MESSAGE_KEY), "left_anti"

@@ -27,7 +27,7 @@ def compact_raw_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each trip's last message into a copy of the keyed table, and tell what happened to it."""
+    """Merge each trip's last message into a copy of the keyed table, and tell what it did."""
     store = FolderTripStore(spark, scratch_folder(spark, "store"))
     store.put(nan_as_null(stored_trips(spark, data_dir)))
     actions = corrections.merge_latest(store, message_topic(data_dir).read(spark))

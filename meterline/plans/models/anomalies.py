@@ -55,17 +55,18 @@ def score_trips(cleaned: DataFrame) -> DataFrame:
 
     columns = [f"{aspect}_z" for aspect in ASPECTS]
     largest = f"greatest({', '.join(f'abs({z})' for z in columns)})"
+    main_reason = first_name_where({name: f"abs({name}_z) = {largest}" for name in ASPECTS})
     return trips.select(
         "trip_id",
         F.expr(f"sqrt({' + '.join(f'{z} * {z}' for z in columns)}) AS anomaly_score"),
-        first_name_where({name: f"abs({name}_z) = {largest}" for name in ASPECTS}).alias("main_reason"),
+        main_reason.alias("main_reason"),
         *columns,
     )
 
 
 def _peer_groups(trips: DataFrame) -> DataFrame:
     rows = array_of_rows(
-        f"'{aspect}' AS aspect, {aspect}.peers AS peers, {aspect}.value AS value" for aspect in ASPECTS
+        f"'{name}' AS aspect, {name}.peers AS peers, {name}.value AS value" for name in ASPECTS
     )
     return (
         trips.selectExpr(f"inline({rows})")

@@ -31,9 +31,8 @@ class DurationModel:
             f"IF({PLAUSIBLE}, 1D, {SUSPECT_WEIGHT}D) AS w",
         )
         terms = {"n": "w", "x": "w * x", "y": "w * y", "xx": "w * x * x", "xy": "w * x * y"}
-        cells = materialize(
-            examples.groupBy(*FACTORS).agg(*(F.expr(f"sum({sql}) AS {name}") for name, sql in terms.items()))
-        )
+        sums = (F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
+        cells = materialize(examples.groupBy(*FACTORS).agg(*sums))
         n, x, y, xx, xy = cells.agg(*(F.sum(name) for name in terms)).first()
         self.is_trained = n is not None
         self.effects: dict[str, DataFrame] = {}

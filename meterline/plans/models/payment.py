@@ -7,12 +7,15 @@ from meterline.sources.scratch import materialize
 
 # What a meter's record gives away about the payment, most telling first. Each is true, false or
 # unknown, and is read from unrepaired values.
-SIGNALS = {
-    "tip is recorded, as only cards do": "tip_amount != 0",
-    "riders and tariff are missing, as on booked trips": "passenger_count IS NULL AND ratecodeid IS NULL",
-    "fare was paid back": "fare_amount < 0",
-    "tariff is the standard one": "ratecodeid = 1",
-}
+SIGNALS = (
+    # Only card payments record a tip.
+    "tip_amount != 0",
+    # Booked trips lack riders and tariff.
+    "passenger_count IS NULL AND ratecodeid IS NULL",
+    # A fare is paid back after a dispute.
+    "fare_amount < 0",
+    "ratecodeid = 1",
+)
 MIN_SUPPORT = 10
 
 
@@ -45,9 +48,9 @@ class PaymentModel:
             table = F.broadcast(self.decisions.toDF(f"pattern_{used}", f"decision_{used}"))
             scored = scored.join(table, F.expr(f"pattern_{used} = left(signals, {used})"), "left")
             decisions.append(f"decision_{used}")
-        return scored.selectExpr(*trips.columns, f"coalesce({', '.join(decisions)}) AS predicted_type")
+        return scored.select(*trips.columns, F.coalesce(*decisions).alias("predicted_type"))
 
 
 def _pattern() -> Column:
     """One character for each signal."""
-    return F.concat(*(F.expr(f"coalesce(STRING(INT({test})), '?')") for test in SIGNALS.values()))
+    return F.concat(*(F.expr(f"coalesce(STRING(INT({test})), '?')") for test in SIGNALS))

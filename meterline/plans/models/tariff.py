@@ -12,15 +12,18 @@ SMALLEST_PRICE = 0.000001
 
 
 def fit_tariffs(cleaned: DataFrame) -> DataFrame:
-    """Per rate code, the least-squares fit of fare = base + per_mile * miles + per_minute * minutes.
+    """Per rate code, fit fare = base + per_mile * miles + per_minute * minutes by least squares.
 
     One pass gathers means and covariances, from which the normal equations are solved in closed
     form. The prices are null where miles and minutes cannot be told apart.
     """
-    trips = cleaned.where(
+    usable = cleaned.where(
         f"""is_high_quality AND ratecodeid IS NOT NULL
             AND trip_duration_minutes <= {RUNAWAY_MINUTES} AND fare_amount <= {RUNAWAY_FARE}"""
-    ).selectExpr("ratecodeid", "trip_distance AS x", "trip_duration_minutes AS t", "fare_amount AS y")
+    )
+    trips = usable.selectExpr(
+        "ratecodeid", "trip_distance AS x", "trip_duration_minutes AS t", "fare_amount AS y"
+    )
     moments = trips.groupBy("ratecodeid").agg(
         F.count("*").alias("trips"),
         F.expr("min(x) < max(x) AND min(t) < max(t) AS both_vary"),

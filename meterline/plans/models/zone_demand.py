@@ -19,7 +19,7 @@ PRIOR_PICKUPS = 200
 
 
 def _count_pickups(history: DataFrame, zones: DataFrame, period: str) -> DataFrame:
-    """``pickups`` per listed zone and ``period``. Counting first keeps hot zones out of the join."""
+    """``pickups`` per listed zone and ``period``, counted first so that no zone skews the join."""
     timed = history.where("tpep_pickup_datetime IS NOT NULL")
     counts = timed.groupBy(F.col("pulocationid").alias("locationid"), F.expr(period)).agg(
         F.count("*").alias("pickups")
@@ -33,9 +33,9 @@ def cluster_zones(history: DataFrame, zones: DataFrame, clusters: int = 4) -> Da
     A cluster is named after its lowest zone. ``centre_distance`` tells how typical a zone is of it.
     """
     hours = _count_pickups(history, zones, "hour(tpep_pickup_datetime) AS hour")
-    shares = ", ".join(f"sum(IF(hour = {hour}, pickups, 0)) / sum(pickups)" for hour in range(HOURS))
+    shares = (f"sum(IF(hour = {hour}, pickups, 0)) / sum(pickups)" for hour in range(HOURS))
     profiles = hours.groupBy("locationid").agg(
-        F.expr("sum(pickups) AS pickups"), F.expr(f"array({shares}) AS profile")
+        F.expr("sum(pickups) AS pickups"), F.expr(f"array({', '.join(shares)}) AS profile")
     )
     busy = materialize(profiles.where(f"pickups >= {MIN_PICKUPS}"))
     assigned = kmeans(busy, "profile", HOURS, clusters)
@@ -54,7 +54,8 @@ def forecast_week(history: DataFrame, zones: DataFrame, first_day: date) -> Data
     """
     start, end = first_day - timedelta(HISTORY_DAYS), first_day + timedelta(7)
     period = history.where(
-        f"tpep_pickup_datetime >= TIMESTAMP_NTZ '{start}' AND tpep_pickup_datetime < TIMESTAMP_NTZ '{end}'"
+        f"""tpep_pickup_datetime >= TIMESTAMP_NTZ '{start}'
+            AND tpep_pickup_datetime < TIMESTAMP_NTZ '{end}'"""
     )
     daily = materialize(_count_pickups(period, zones, "DATE(tpep_pickup_datetime) AS day"))
     expected = _weekday_means(daily.where(F.col("day") < first_day))

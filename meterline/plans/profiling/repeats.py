@@ -54,5 +54,6 @@ def explain_repeats(raw: DataFrame) -> DataFrame:
     compared = versions.groupBy(*repeated.columns).agg(
         F.count("*").alias("versions"), all_names_where(varies).alias("differing_columns")
     )
-    cause = first_name_where(CAUSES).alias("cause")
-    return compared.select("trip_id", "row_count", "messages", "versions", cause, "differing_columns")
+    return compared.withColumn("cause", first_name_where(CAUSES)).select(
+        "trip_id", "row_count", "messages", "versions", "cause", "differing_columns"
+    )

@@ -33,6 +33,7 @@ def column_cardinality(rows: DataFrame) -> DataFrame:
         for name in names
     )
     per_lane = hashed.groupBy(_lane(rows)).agg(F.expr(summaries).alias("summaries"))
+    every_column = rows.sparkSession.tvf.explode(F.lit(names)).toDF("column_name")
     return (
         per_lane.select(F.inline("summaries"))
         .groupBy("column_name")
@@ -40,7 +41,7 @@ def column_cardinality(rows: DataFrame) -> DataFrame:
             F.sum("filled_rows").alias("filled_rows"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
         )
-        .join(rows.sparkSession.tvf.explode(F.lit(names)).toDF("column_name"), "column_name", "right")
+        .join(every_column, "column_name", "right")
         .fillna(0)
     )
 

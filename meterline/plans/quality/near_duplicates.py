@@ -32,7 +32,8 @@ def group_near_duplicates(cleaned: DataFrame, tolerance_seconds: int = 60) -> Da
         microseconds("pickup_ts").alias("x"),
         microseconds("dropoff_ts").alias("y"),
     )
-    cell = f"struct(struct({', '.join(SAME_RIDE)}) AS ride, x DIV {width} AS cx, y DIV {width} AS cy)"
+    ride = f"struct({', '.join(SAME_RIDE)})"
+    cell = f"struct({ride} AS ride, x DIV {width} AS cx, y DIV {width} AS cy)"
     with cached(trips):
         points = materialize(
             _with_company(trips, width).selectExpr("trip_id", "x", "y", f"{cell} AS cell")
@@ -89,5 +90,6 @@ def _linked_cells(points: DataFrame, width: int) -> DataFrame:
             "host_high": F.max(F.expr("IF(is_visitor, NULL, high)")).over(so_far),
         }
     )
-    linked = swept.where(f"is_visitor AND host_low <= high + {width} AND host_high >= low - {width}")
+    within_reach = f"host_low <= high + {width} AND host_high >= low - {width}"
+    linked = swept.where(f"is_visitor AND {within_reach}")
     return linked.selectExpr("cell AS a", "host AS b").distinct()

@@ -102,7 +102,7 @@ def daily_scorecard(raw: DataFrame) -> DataFrame:
 
 
 def unofficial_zones(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips and revenue of each zone id that passes the location rule but is not an official one."""
+    """Trips and revenue of each zone id that passes the location rule but is not official."""
     ends = cleaned.selectExpr(
         "stack(2, 'pickup', pulocationid, 'dropoff', dolocationid) AS (trip_end, locationid)",
         "total_amount",

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.values import all_names_where, cut_toward_zero, nan_as_null
+from meterline.functions.values import (
+    all_names_where,
+    cut_toward_zero,
+    first_name_where,
+    nan_as_null,
+)
 from meterline.operators.id_sets import absent_ranges, id_words, range_words
 from meterline.plans.cleaning.rules import first_rows
 from meterline.plans.replay.numbering import TripNumbering
@@ -20,16 +25,22 @@ def disagreements(stored: DataFrame, raw: DataFrame) -> DataFrame:
     landed = nan_as_null(first_rows(raw)).withColumns(whole).alias("landed")
     kept = nan_as_null(stored).withColumnsRenamed(LANDED_TIME_NAMES).alias("kept")
     differs = {name: f"NOT landed.{name} <=> kept.{name}" for name in sorted(LANDED_TRIP_COLUMNS)}
-    status = """CASE WHEN kept.trip_id IS NULL THEN 'raw_only'
-        WHEN landed.trip_id IS NULL THEN 'store_only' ELSE 'different' END"""
+    status = first_name_where(
+        {
+            "raw_only": "kept.trip_id IS NULL",
+            "store_only": "landed.trip_id IS NULL",
+            "different": " OR ".join(differs.values()),
+        }
+    )
+    in_both = F.expr("landed.trip_id = kept.trip_id")
     return (
-        landed.join(kept, F.expr("landed.trip_id = kept.trip_id"), "full")
-        .where(" OR ".join(["NOT landed.trip_id <=> kept.trip_id", *differs.values()]))
+        landed.join(kept, in_both, "full")
         .select(
             F.expr("coalesce(landed.trip_id, kept.trip_id) AS trip_id"),
-            F.expr(status).alias("status"),
-            F.when(F.expr(status) == "different", all_names_where(differs)).alias("differing_columns"),
+            status.alias("status"),
+            F.when(in_both, all_names_where(differs)).alias("differing_columns"),
         )
+        .where("status IS NOT NULL")
     )
 
 

@@ -17,8 +17,9 @@ def partition_lag(messages: DataFrame, raw: DataFrame) -> DataFrame:
         raw.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("landed_offset"))
     )
     waits = "landed_offset IS NULL OR kafka_offset > landed_offset"
+    positions = messages.select(*SEND_ORDER)
     return (
-        sized_join(messages.select(*SEND_ORDER), landed, landed.count(), ["kafka_partition"], "left")
+        sized_join(positions, landed, landed.count(), ["kafka_partition"], "left")
         # A partition whose messages have all expired still gets its row.
         .unionByName(landed, allowMissingColumns=True)
         .groupBy("kafka_partition")

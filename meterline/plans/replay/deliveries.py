@@ -56,7 +56,8 @@ def batch_outcomes(reports: DataFrame) -> DataFrame:
 def run_summaries(reports: DataFrame, states: DataFrame) -> DataFrame:
     """Per run, its totals and ``unsaved``: the confirmed sends above the id that the run saved."""
     saved = states.select("run_id", saved_trip_id(F.col("state_json")).alias("saved_id"))
-    sends = lookup_join(_identified_sends(reports), saved, ["run_id"], "left").fillna({"saved_id": 0})
+    joined = lookup_join(_identified_sends(reports), saved, ["run_id"], "left")
+    sends = joined.fillna({"saved_id": 0})
     return sends.groupBy("run_id").agg(
         F.expr("count(DISTINCT batch_no) AS batches"),
         F.expr("count(*) AS sent"),
@@ -85,7 +86,9 @@ def next_batches(states: DataFrame, history: DataFrame, batch_size: int = BATCH_
         f"next_first_id + least(remaining, {batch_size}) - 1 AS next_last_id",
     )
     places = numbering.rows().selectExpr(
-        "trip_id AS next_first_id", "source_file AS next_source_file", "source_row AS next_source_row"
+        "trip_id AS next_first_id",
+        "source_file AS next_source_file",
+        "source_row AS next_source_row",
     )
     wanted = places.join(positions.select("next_first_id").distinct(), "next_first_id", "left_semi")
     return lookup_join(positions, wanted, ["next_first_id"], "left").select(
@@ -94,7 +97,7 @@ def next_batches(states: DataFrame, history: DataFrame, batch_size: int = BATCH_
 
 
 def lost_trips(reports: DataFrame) -> DataFrame:
-    """Ids that only ever failed and lie below the highest confirmed id, so no restart sends them."""
+    """Ids that only ever failed and lie below the highest confirmed one: no restart sends them."""
     highest_confirmed = reports.where("error_text IS NULL").agg(F.max(key_number("msg_key")))
     return (
         _identified_sends(reports)

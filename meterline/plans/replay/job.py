@@ -1,9 +1,10 @@
 """The replay: publish the history as keyed JSON messages, and go on after a stop."""
 
 import logging
+import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.payload import encode_payload
@@ -20,6 +21,8 @@ TRIPS_PER_CORE = 2_000_000
 
 @dataclass(frozen=True)
 class ReplayReport:
+    """What one run has sent, and where the replay as a whole stands after it."""
+
     records_sent: int
     batches: int
     last_trip_id: int
@@ -33,45 +36,61 @@ def run_replay(
     batch_size: int = BATCH_SIZE,
     batches_per_commit: int | None = None,
     stop_after_batches: int | None = None,
+    pause_seconds: float = 0,
 ) -> ReplayReport:
     """Publish the trips after the saved id. A finished replay sends nothing.
 
     A run counts its batches from 1. Many batches are published together by one parallel write,
     and the progress file is saved only after every message of that write is confirmed, so it never
     skips a trip. An unconfirmed write stops the run with an error.
+
+    By default the replay goes as fast as the cluster allows. For a steady feed of a live topic,
+    publish one batch per commit and pause between them.
     """
     spark = history.sparkSession
-    if batches_per_commit is None:
-        batches_per_commit = max(1, TRIPS_PER_CORE * spark.sparkContext.defaultParallelism // batch_size)
-    if batch_size < 1 or batches_per_commit < 1:
+    if batch_size < 1 or (batches_per_commit is not None and batches_per_commit < 1):
         raise ValueError("batch_size and batches_per_commit must be positive")
+    cluster_load = TRIPS_PER_CORE * spark.sparkContext.defaultParallelism
+    trips_per_commit = batch_size * (batches_per_commit or max(cluster_load // batch_size, 1))
 
     topic.create(spark)
     numbering = TripNumbering(history)
-    saved_id = max(load_progress(spark, progress_path), 0)
-    start_id = topic.published_through(spark, saved_id)
-    if start_id > saved_id:
-        log.warning("Trips %d to %d are already in the topic", saved_id + 1, start_id)
-        save_progress(spark, progress_path, start_id)
-    end_id = numbering.trips
+    start_id, end_id = _resume_point(spark, topic, progress_path), numbering.trips
     if stop_after_batches is not None:
         end_id = min(end_id, start_id + stop_after_batches * batch_size)
+    batch_no = F.expr(f"(trip_id - {start_id} - 1) DIV {batch_size} + 1")
 
     last_id = start_id
     while last_id < end_id:
-        first_id, last_id = last_id + 1, min(last_id + batches_per_commit * batch_size, end_id)
-        batch_no = F.expr(f"(trip_id - {start_id} - 1) DIV {batch_size} + 1")
+        first_id, last_id = last_id + 1, min(last_id + trips_per_commit, end_id)
         trips = numbering.rows(first_id, last_id).withColumn("batch_no", batch_no)
         topic.publish(trip_messages(trips, "batch_no"), first_id, last_id)
         save_progress(spark, progress_path, last_id)
         log.info("Confirmed trips %d to %d of %d", first_id, last_id, numbering.trips)
+        if last_id < end_id:
+            time.sleep(pause_seconds)
 
     sent = last_id - start_id
-    report = ReplayReport(sent, -(-sent // batch_size), last_id, max(numbering.trips - last_id, 0))
+    report = ReplayReport(
+        records_sent=sent,
+        batches=(sent + batch_size - 1) // batch_size,
+        last_trip_id=last_id,
+        remaining=max(numbering.trips - last_id, 0),
+    )
     log.info("%s", report)
     return report
 
 
+def _resume_point(spark: SparkSession, topic: Topic, progress_path: str) -> int:
+    """The saved id, moved past any trips that were published just before a stop."""
+    saved_id = max(load_progress(spark, progress_path), 0)
+    published_id = topic.published_through(spark, saved_id)
+    if published_id > saved_id:
+        log.warning("Trips %d to %d are already in the topic", saved_id + 1, published_id)
+        save_progress(spark, progress_path, published_id)
+    return published_id
+
+
 def trip_messages(trips: DataFrame, *extra_columns: str) -> DataFrame:
     """Numbered history rows as ``msg_key`` and ``msg_value``, with the place they came from."""
     return trips.select(

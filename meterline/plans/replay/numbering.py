@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.errors import JobError
 from meterline.operators.joins import broadcast_if_small
 from meterline.operators.ordered import running_totals
 from meterline.sources.scratch import materialize
@@ -39,9 +40,11 @@ class TripNumbering:
                 "running_size AS last_id",
             )
         )
-        self._block_count, self.trips = self.blocks.selectExpr(
-            "count(*)", "coalesce(max(last_id), 0)"
+        self._block_count, placed_blocks, self.trips = self.blocks.selectExpr(
+            "count(*)", "count(source_file, block)", "coalesce(max(last_id), 0)"
         ).first()
+        if placed_blocks < self._block_count:
+            raise JobError("some rows of the history have no source_file or source_row")
 
     def rows(self, first_id: int = 1, last_id: int | None = None) -> DataFrame:
         """The history with ``trip_id``. Given a range of ids, only its blocks are read."""

@@ -19,7 +19,7 @@ def open_session(
     name: str = "meterline", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

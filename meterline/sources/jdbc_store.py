@@ -64,7 +64,8 @@ class JdbcTripStore:
 
     def create_if_missing(self) -> None:
         types = _SQL_TYPES | _DIALECT_TYPES.get(self.url.split(":")[1], {})
-        for table, schema in ((self.table, STORE), (self.origin, _ORIGIN), (self.staging, _STAGING)):
+        schemas = {self.table: STORE, self.origin: _ORIGIN, self.staging: _STAGING}
+        for table, schema in schemas.items():
             # A task that is run again may stage its rows twice, so staging has no key.
             key = "" if table == self.staging else " PRIMARY KEY"
             columns = ", ".join(f"{field.name} {types[field.dataType]}" for field in schema[1:])
@@ -94,7 +95,7 @@ class JdbcTripStore:
         )
 
     def insert_first(self, trips: DataFrame) -> None:
-        """Insert, all or none, those of ``trips`` that are new or were sent before the stored row."""
+        """Insert, all or none, the ``trips`` that are new or were sent before the stored row."""
         self._stage(trips)
         overtaken = f"""
             SELECT trip_id FROM (

@@ -52,8 +52,9 @@ class KeyedTable:
 
     def read_near(self, rows: DataFrame, column: str, before: int | None = None) -> DataFrame:
         """Like ``read``, but skip what cannot match ``rows`` on the integer ``column``."""
-        stored = self.read(before)
-        return stored.where(within_ranges_of(rows, column)) if self._live_folders(before) else stored
+        if not self._live_folders(before):
+            return no_rows(self.spark, self.schema)
+        return self.read(before).where(within_ranges_of(rows, column))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows``, which must be unique by key, or let them replace the stored ones.

@@ -38,7 +38,7 @@ class FolderTripStore:
         self.table.upsert(trips.withColumns(unplaced))
 
     def insert_first(self, trips: DataFrame) -> None:
-        """Insert, all or none, those of ``trips`` that are new or were sent before the stored row."""
+        """Insert, all or none, the ``trips`` that are new or were sent before the stored row."""
         if self.table.version() is None:
             self.table.upsert(trips)
             return
@@ -72,4 +72,6 @@ def open_store(
 def stored_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of a data folder, be it a ``FolderTripStore`` or a plain Parquet export."""
     store = FolderTripStore(spark, table_path(data_dir, "trip_store"))
-    return read_table(spark, data_dir, "trip_store") if store.table.version() is None else store.read()
+    if store.table.version() is None:
+        return read_table(spark, data_dir, "trip_store")
+    return store.read()

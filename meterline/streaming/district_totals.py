@@ -87,9 +87,10 @@ class DistrictTotals:
             F.expr(f"sum(IF({outsized}, sign, 0)) AS outsized_trips"),
             F.expr(f"sum(IF({outsized}, sign * fare, 0D)) AS outsized_fares"),
         )
-        steps = by_zone.join(self.districts, "pulocationid", "left").withColumn("moved", F.lit(True))
         return (
-            steps.unionByName(self.totals.read(before=batch_id), allowMissingColumns=True)
+            by_zone.join(self.districts, "pulocationid", "left")
+            .withColumn("moved", F.lit(True))
+            .unionByName(self.totals.read(before=batch_id), allowMissingColumns=True)
             .groupBy(*_GROUP)
             .agg(
                 F.expr("sum(trips) AS trips"),

@@ -115,7 +115,7 @@ def _store_sink(store: TripStore) -> Sink:
 
 
 def _progress_sink(spark: SparkSession, folder: str) -> Sink:
-    """Unlike a listener, a sink is part of the batch: its record can be neither lost nor doubled."""
+    """Unlike a listener, a sink is part of the batch: its record is never lost or doubled."""
     files.make_folder(spark, folder)
 
     def record(judged: DataFrame, batch_id: int) -> None:

@@ -58,7 +58,7 @@ def run_stream(
 
 
 def supervise(query: StreamingQuery) -> None:
-    """Wait for a query and log its batches. An interrupt or an error stops it before it is raised."""
+    """Wait for a query and log its batches. An interrupt or error stops it and is raised."""
     reported, finished = -1, False
     try:
         while not finished:

@@ -44,14 +44,14 @@ class ZoneWindows:
             .agg(F.count("*").alias("messages"), F.sum("fare_amount").alias("fare_sum"))
             .withColumn("window_start", F.col("window.start"))
         )
-        run_stream(totals, [_upsert_into(self.table)], checkpoint, "zone windows", interval, "update")
+        run_stream(totals, [_upsert_into(self.table)], checkpoint, "zones", interval, "update")
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
 class RejectAlerts:
-    """Per ten minutes of sending, how many messages the ingest drops, and whether that is too many."""
+    """Per ten minutes of sending, the messages that the ingest drops, and if they are too many."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = layout(
@@ -116,9 +116,8 @@ class SendSessions:
         """Join the at most 1,440 spans of each day, then the two per day that touch a midnight."""
         spans = self.table.read().withColumn("day", F.expr("DATE(minute)"))
         daily = _join_spans(spans, ["kafka_partition", "day"]).drop("day")
-        near_midnight = F.expr(
-            f"DATE(session_start - INTERVAL {SESSION_GAP}) < DATE(session_end + INTERVAL {SESSION_GAP})"
-        )
+        gap = f"INTERVAL {SESSION_GAP}"
+        near_midnight = F.expr(f"DATE(session_start - {gap}) < DATE(session_end + {gap})")
         overnight = _join_spans(daily.where(near_midnight), ["kafka_partition"])
         return daily.where(~near_midnight).unionByName(overnight)
 

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from meterline.catalog import expected_sql
 
@@ -26,15 +25,14 @@ def expected(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, expected_sql(name))
 
 
-def assert_same_table(result: DataFrame, wanted: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, wanted: pa.Table) -> None:
     """Same columns, types and rows, in any row order. JSON payloads are compared by content."""
-    actual = result.toArrow()
     assert actual.schema.names == wanted.schema.names
     assert actual.schema.types == wanted.schema.types
     assert actual.num_rows == wanted.num_rows
-    for actual_row, wanted_row in zip(_sorted_rows(actual), _sorted_rows(wanted)):
-        unequal = [name for name in actual_row if not _same(name, actual_row[name], wanted_row[name])]
-        assert not unequal, f"{unequal} differ:\n{actual_row}\n{wanted_row}"
+    for row, wanted_row in zip(_sorted_rows(actual), _sorted_rows(wanted)):
+        unequal = [name for name in row if not _same(name, row[name], wanted_row[name])]
+        assert not unequal, f"{unequal} differ:\n{row}\n{wanted_row}"
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:

@@ -1,12 +1,12 @@
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
-from meterline.operators.joins import BROADCAST_ROWS_SETTING
 from meterline.session import open_session
 from tests.hostile import write_hostile_tables, write_tables
+from tests.sessions import AS_IF_LARGE, session_with
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -14,36 +14,24 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": str(scratch)}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(scratch),
+        "spark.driver.memory": "4g",
+        # Small tables never repay optimised machine code, but they often repeat a plan.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+    }
     session = open_session("meterline tests", "local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
-@pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
-    """Change settings of the session for one test."""
-    former = {}
-
-    def change(key: str, value: object) -> None:
-        former.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in former.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
-
-
-@pytest.fixture
-def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Take the paths of a large table: nothing small enough to broadcast, and many partitions."""
-    configure(BROADCAST_ROWS_SETTING, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+@pytest.fixture(scope="session")
+def large(spark: SparkSession) -> SparkSession:
+    """A session that takes the paths of a large table."""
+    return session_with(spark, AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +47,9 @@ def hostile_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "hostile", "empty"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -16,6 +16,8 @@ from meterline.sources.tables import TABLE_SCHEMAS
 from tests.rows import NAN, at, message, payload, raw_row, report, trip, write
 
 HOT_ID = 7
+DISTRICTS = {1: "Øst", 2: "Øst", 3: "øst", 4: "", 5: None, 264: None, 1000: "Far"}
+ODD_KEYS = [None, b"", b" 7", b"7\n", b"7.0", b"007", b"9" * 19, b"\xff"]
 OLD_LOADER = StructType(
     [
         StructField(field.name, FloatType() if field.dataType == schemas.DOUBLE else field.dataType)
@@ -26,12 +28,13 @@ OLD_LOADER = StructType(
 FILE_SCHEMAS = {name: schema for name, schema in TABLE_SCHEMAS.items() if name != "cleaned_trips"}
 FILE_SCHEMAS["legacy_trips"] = OLD_LOADER
 
+LONG_FLAGS = ["Infinity", "🚕" * 10, "x" * 11]
 ODD_VALUES = {
     "vendorid": [None, 0, 2**40],
     "passenger_count": [None, NAN, 0.0, -0.0, -2.0, 1.5, -0.5, 3e10],
     "trip_distance": [None, NAN, 0.0, -1.5, 0.09, 0.1, 200.0, 200.5, 50.0],
     "ratecodeid": [None, NAN, 99.0, 2.5],
-    "store_and_fwd_flag": [None, "", " N", "true", "Não", 'a"b\\}', "🚕" * 10, "x" * 11, "Infinity"],
+    "store_and_fwd_flag": [None, "", " N", "true", "Não", 'a"b\\}', *LONG_FLAGS],
     "pulocationid": [None, 0, -1, 264, 265, 999, 1000],
     "dolocationid": [None, 0, 263, 264, 500, 4096],
     "payment_type": [None, None, 0, 3, 4, 9],
@@ -109,8 +112,8 @@ def write_hostile_tables(folder: Path, seed: int = 0) -> str:
         delivery_reports=_reports(rng),
         replay_states=[{"run_id": run, "state_json": text} for run, text in enumerate(STATES, 2)],
         taxi_zones=[
-            {"locationid": zone, "district": district, "zone_name": district and f"{district} Yards"}
-            for zone, district in {1: "Øst", 2: "Øst", 3: "øst", 4: "", 5: None, 264: None, 1000: "Far"}.items()
+            {"locationid": zone, "district": name, "zone_name": name and f"{name} Yards"}
+            for zone, name in DISTRICTS.items()
         ],
     )
 
@@ -173,7 +176,8 @@ def _history(rng: random.Random) -> list[dict]:
     files = rng.choices(["a", "B", "a/b", "", "é", "Ｎ", "🚕"], [6, 1, 1, 1, 1, 1, 1], k=600)
     places = rng.sample([*range(-50, 700), *range(2**40, 2**40 + 50)], 600)
     return [
-        {"source_file": file, "source_row": place, **_trip(rng)} for file, place in zip(files, places)
+        {"source_file": file, "source_row": place, **_trip(rng)}
+        for file, place in zip(files, places)
     ]
 
 
@@ -185,7 +189,7 @@ def _messages(rng: random.Random) -> list[dict]:
         row = message(trip_id, offset, **_position(offset))
         row["msg_value"] = rng.choice(PAYLOAD_DAMAGE)(value) if rng.random() < 0.25 else value
         if rng.random() < 0.15:
-            row["msg_key"] = rng.choice([None, b"", b" 7", b"7\n", b"7.0", b"007", b"9" * 19, b"\xff"])
+            row["msg_key"] = rng.choice(ODD_KEYS)
         rows.append(row)
     return [*rows, message(1, 5, kafka_partition=9)]
 

@@ -1,25 +1,41 @@
 """Every query with an exact result against its independent statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from meterline.catalog import QUERIES, sql_files
 from tests.compare import assert_same_table, expected
-
-pytestmark = pytest.mark.parametrize("name", [name for name in QUERIES if name in sql_files()])
-
-
-def test_sample_tables(spark, sample_dir, name):
-    assert_same_table(QUERIES[name](spark, sample_dir), expected(sample_dir, name))
-
-
-def test_hostile_tables_on_large_plans_in_another_time_zone(
-    spark, hostile_dir, as_if_large, configure, name
-):
-    configure("spark.sql.session.timeZone", "America/New_York")
-    wanted = expected(hostile_dir, name)
-    assert wanted.num_rows > 0
-    assert_same_table(QUERIES[name](spark, hostile_dir), wanted)
-
-
-def test_empty_tables(spark, empty_dir, name):
-    assert_same_table(QUERIES[name](spark, empty_dir), expected(empty_dir, name))
+from tests.sessions import AS_IF_LARGE, session_with
+
+SETTINGS = {
+    "sample": {},
+    "hostile": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"},
+    "empty": {},
+}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, started side by side: on small tables each keeps only one core busy."""
+
+    def run(name, session, folder):
+        return QUERIES[name](session, folder).toArrow(), expected(folder, name)
+
+    pool, started = ThreadPoolExecutor(max_workers=6), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+            session = session_with(spark, SETTINGS[tables])
+            folder = request.getfixturevalue(f"{tables}_dir")
+            started[name, tables] = pool.submit(run, name, session, folder)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in sql_files()])
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_query_equals_its_sql(results, name, tables):
+    actual, wanted = results[name, tables].result()
+    assert wanted.num_rows > 0 or tables != "hostile"
+    assert_same_table(actual, wanted)
