@@ -1,13 +1,14 @@
 """The replay: publish the history as keyed JSON messages, and go on after a stop."""
 
 import logging
-import time
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.payload import encode_payload
+from meterline.interrupts import deferred_interrupt
 from meterline.plans.replay.numbering import TripNumbering
 from meterline.sources.progress import load_progress, save_progress
 from meterline.sources.topics import Topic
@@ -42,7 +43,8 @@ def run_replay(
 
     A run counts its batches from 1. Many batches are published together by one parallel write,
     and the progress file is saved only after every message of that write is confirmed, so it never
-    skips a trip. An unconfirmed write stops the run with an error.
+    skips a trip. An unconfirmed write stops the run with an error, and an interrupt stops it once
+    the write under way is saved.
 
     By default the replay goes as fast as the cluster allows. For a steady feed of a live topic,
     publish one batch per commit and pause between them.
@@ -61,23 +63,23 @@ def run_replay(
     batch_no = F.expr(f"(trip_id - {start_id} - 1) DIV {batch_size} + 1")
 
     last_id = start_id
-    while last_id < end_id:
-        first_id, last_id = last_id + 1, min(last_id + trips_per_commit, end_id)
-        trips = numbering.rows(first_id, last_id).withColumn("batch_no", batch_no)
-        topic.publish(trip_messages(trips, "batch_no"), first_id, last_id)
-        save_progress(spark, progress_path, last_id)
-        log.info("Confirmed trips %d to %d of %d", first_id, last_id, numbering.trips)
-        if last_id < end_id:
-            time.sleep(pause_seconds)
-
-    sent = last_id - start_id
-    report = ReplayReport(
-        records_sent=sent,
-        batches=(sent + batch_size - 1) // batch_size,
-        last_trip_id=last_id,
-        remaining=max(numbering.trips - last_id, 0),
-    )
-    log.info("%s", report)
+    with deferred_interrupt() as interrupted:
+        while last_id < end_id and not interrupted():
+            first_id, last_id = last_id + 1, min(last_id + trips_per_commit, end_id)
+            trips = numbering.rows(first_id, last_id).withColumn("batch_no", batch_no)
+            topic.publish(trip_messages(trips, "batch_no"), first_id, last_id)
+            save_progress(spark, progress_path, last_id)
+            log.info("Confirmed trips %d to %d of %d", first_id, last_id, numbering.trips)
+            if last_id < end_id:
+                sleep(pause_seconds)
+
+        report = ReplayReport(
+            records_sent=last_id - start_id,
+            batches=(last_id - start_id + batch_size - 1) // batch_size,
+            last_trip_id=last_id,
+            remaining=max(numbering.trips - last_id, 0),
+        )
+        log.info("%s", report)
     return report
 
 

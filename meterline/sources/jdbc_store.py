@@ -8,7 +8,7 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from meterline.errors import JobError
 from meterline.functions.values import floating_columns
@@ -33,6 +33,8 @@ _DIALECT_TYPES = {
     "mysql": {TIME: "DATETIME(6)"},
     "mariadb": {TIME: "DATETIME(6)"},
 }
+# Spark hands Derby a missing text as a CLOB, which no other type of column accepts.
+_DIALECT_STAGING_TYPES = {"derby": {TEXT: "CLOB"}}
 
 _STAGED_EARLIER = """
     s.kafka_timestamp < o.kafka_timestamp OR s.kafka_timestamp = o.kafka_timestamp AND (
@@ -61,16 +63,20 @@ class JdbcTripStore:
         self.spark, self.url, self.batch_size = spark, url, batch_size
         self.table, self.staging, self.origin = table, f"{table}_staging", f"{table}_origin"
         self.options = dict(options or {})
+        dialect = url.split(":")[1]
+        self._types = _SQL_TYPES | _DIALECT_TYPES.get(dialect, {})
+        self._staging_types = self._types | _DIALECT_STAGING_TYPES.get(dialect, {})
 
     def create_if_missing(self) -> None:
-        types = _SQL_TYPES | _DIALECT_TYPES.get(self.url.split(":")[1], {})
-        schemas = {self.table: STORE, self.origin: _ORIGIN, self.staging: _STAGING}
-        for table, schema in schemas.items():
+        for table, schema, types, key in (
+            (self.table, STORE, self._types, "PRIMARY KEY"),
+            (self.origin, _ORIGIN, self._types, "PRIMARY KEY"),
             # A task that is run again may stage its rows twice, so staging has no key.
-            key = "" if table == self.staging else " PRIMARY KEY"
+            (self.staging, _STAGING, self._staging_types, ""),
+        ):
             columns = ", ".join(f"{field.name} {types[field.dataType]}" for field in schema[1:])
             if not self._has_table(table):
-                self._execute(f"CREATE TABLE {table} (trip_id BIGINT NOT NULL{key}, {columns})")
+                self._execute(f"CREATE TABLE {table} (trip_id BIGINT NOT NULL {key}, {columns})")
 
     def read(self) -> DataFrame:
         """The table, read by all cores in ranges of ``trip_id``."""
@@ -120,9 +126,14 @@ class JdbcTripStore:
         )
 
     def _insert_unstored(self, target: str, schema: StructType) -> str:
-        columns = ", ".join(schema.names)
+        def staged(field: StructField) -> str:
+            wanted = self._types[field.dataType]
+            same_type = self._staging_types[field.dataType] == wanted
+            return field.name if same_type else f"CAST({field.name} AS {wanted})"
+
         return f"""
-            INSERT INTO {target} ({columns}) SELECT DISTINCT {columns} FROM {self.staging} s
+            INSERT INTO {target} ({", ".join(schema.names)})
+            SELECT DISTINCT {", ".join(map(staged, schema))} FROM {self.staging} s
             WHERE NOT EXISTS (SELECT 1 FROM {self.table} t WHERE t.trip_id = s.trip_id)"""
 
     def _has_table(self, table: str) -> bool:

@@ -10,7 +10,7 @@ from meterline.functions.payload import decode_payloads
 from meterline.functions.times import utc_now
 from meterline.operators.ranking import first_per_key
 from meterline.plans.messages import gate
-from meterline.schemas import BIGINT, DECODED, MESSAGES, SEND_ORDER, TEXT, TIME, layout
+from meterline.schemas import BIGINT, MESSAGES, SEND_ORDER, TEXT, TIME, layout
 from meterline.sources import files
 from meterline.sources.topics import Topic
 from meterline.sources.trip_store import TripStore

@@ -11,6 +11,7 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from meterline.interrupts import deferred_interrupt
 from meterline.session import session_defaults
 from meterline.sources import files
 from meterline.sources.scratch import cached
@@ -20,7 +21,7 @@ log = logging.getLogger(__name__)
 Sink = Callable[[DataFrame, int], None]
 
 TRIGGER_INTERVAL = "10 seconds"
-REPORT_EVERY_SECONDS = 30
+_POLL_SECONDS = 5
 
 # Late messages are never dropped, so state only grows and belongs on disk rather than on the heap.
 _STATE_SETTINGS = {
@@ -59,23 +60,31 @@ def run_stream(
 
 def supervise(query: StreamingQuery) -> None:
     """Wait for a query and log its batches. An interrupt or error stops it and is raised."""
-    reported, finished = -1, False
-    try:
-        while not finished:
-            finished = query.awaitTermination(REPORT_EVERY_SECONDS)
-            for batch in query.recentProgress:
-                if batch.batchId > reported and batch.numInputRows:
-                    reported = batch.batchId
-                    log.info(
-                        "%s: batch %d read %d rows at %s in %d ms",
-                        query.name,
-                        batch.batchId,
-                        batch.numInputRows,
-                        batch.timestamp,
-                        batch.batchDuration,
-                    )
-    finally:
-        query.stop()
+    logged, finished = -1, False
+    with deferred_interrupt() as interrupted:
+        try:
+            while not (finished or interrupted()):
+                finished = query.awaitTermination(_POLL_SECONDS)
+                logged = _log_batches(query, after=logged)
+        finally:
+            query.stop()
+
+
+def _log_batches(query: StreamingQuery, after: int) -> int:
+    """Log the batches with input whose id is above ``after``; return the highest id so far."""
+    batches = [
+        batch for batch in query.recentProgress if batch.batchId > after and batch.numInputRows
+    ]
+    for batch in batches:
+        log.info(
+            "%s: batch %d read %d rows at %s in %d ms",
+            query.name,
+            batch.batchId,
+            batch.numInputRows,
+            batch.timestamp,
+            batch.batchDuration,
+        )
+    return max((batch.batchId for batch in batches), default=after)
 
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:

@@ -14,12 +14,13 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
+    # Small tables never repay optimised machine code, but they often repeat a plan.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(scratch),
         "spark.driver.memory": "4g",
-        # Small tables never repay optimised machine code, but they often repeat a plan.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={scratch}",
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = open_session("meterline tests", "local[*]", settings)
@@ -28,7 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture
 def large(spark: SparkSession) -> SparkSession:
     """A session that takes the paths of a large table."""
     return session_with(spark, AS_IF_LARGE)

@@ -1,6 +1,8 @@
 """Builders for the small tables of the tests. Every trip, message and error text is made up."""
 
 import json
+import os
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -15,6 +17,7 @@ from meterline.schemas import METER_TIME_NAMES
 
 NAN = float("nan")
 START = datetime(2025, 1, 6, 10)
+_AN_HOUR_AGO = time.time() - 3600
 
 
 def at(seconds: float = 0, **more: float) -> datetime:
@@ -90,10 +93,15 @@ def frame(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFram
     return spark.createDataFrame(table(rows, schema), schema)
 
 
-def write(path: Path, rows: list[dict], schema: StructType) -> str:
-    """Write one Parquet file and return its path."""
+def write(
+    path: Path, rows: list[dict], schema: StructType, arrival: int | None = None, **options: str
+) -> str:
+    """Write one Parquet file and return its path. A stream reads files in order of ``arrival``."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table(rows, schema), path)
+    pq.write_table(table(rows, schema), path, **options)
+    if arrival is not None:
+        modified = _AN_HOUR_AGO + arrival
+        os.utime(path, (modified, modified))
     return str(path)
 
 
