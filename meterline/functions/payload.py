@@ -23,6 +23,11 @@ FIELD_TYPES = {
 }
 
 
+def column_name(field: str) -> str:
+    """The column into which a payload field is decoded."""
+    return LANDED_TIME_NAMES.get(field, field.lower())
+
+
 def key_number(key: str) -> Column:
     """A binary message key as a number; null unless it is 1 to 18 ASCII digits and nothing else."""
     digits = F.col(key).cast("string")
@@ -65,7 +70,7 @@ def decode_payloads(messages: DataFrame, columns: Collection[str] | None = None)
     fields = {
         name: kind
         for name, kind in FIELD_TYPES.items()
-        if columns is None or _column_name(name) in columns
+        if columns is None or column_name(name) in columns
     }
     text = F.col("_text")
     typed = ", ".join(f"_typed.{name}" for name in fields)
@@ -84,15 +89,11 @@ def decode_payloads(messages: DataFrame, columns: Collection[str] | None = None)
     )
 
 
-def _column_name(field: str) -> str:
-    return LANDED_TIME_NAMES.get(field, field.lower())
-
-
 def _finished_column(field: str, kind: DataType) -> Column:
     if kind == TIME:
-        return parse_time(F.col(f"_fields.{field}")).alias(_column_name(field))
+        return parse_time(F.col(f"_fields.{field}")).alias(column_name(field))
     value = f"nanvl(_fields.{field}, NULL)" if kind == DOUBLE else f"_fields.{field}"
-    return F.expr(f"{value} AS {_column_name(field)}")
+    return F.expr(f"{value} AS {column_name(field)}")
 
 
 def _typed_parse(text: Column, fields: dict[str, DataType]) -> Column:

@@ -11,12 +11,13 @@ from meterline.operators.ordered import with_previous
 from meterline.session import shuffle_partitions
 
 
-def id_words(rows: DataFrame, column: str, bits: str = "bits") -> DataFrame:
-    """The non-null ids of ``column`` as rows of ``word`` and ``bits``."""
+def id_words(rows: DataFrame, column: str, **sets: str) -> DataFrame:
+    """One row per ``word``, with the bits of each set: the ids of the rows that meet its test."""
+    bit = f"shiftleft(1L, INT({column} & 63))"
     return (
         rows.where(F.col(column).isNotNull())
         .groupBy(F.shiftright(column, 6).alias("word"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, INT({column} & 63))) AS {bits}"))
+        .agg(*(F.expr(f"bit_or(IF({test}, {bit}, 0)) AS {name}") for name, test in sets.items()))
     )
 
 
@@ -41,7 +42,8 @@ def absent_ranges(rows: DataFrame, column: str) -> DataFrame:
     def ids_at(bits: str) -> str:
         return f"transform(filter(sequence(0, 63), b -> getbit({bits}, b) = 1), b -> word * 64 + b)"
 
-    words = id_words(rows, column).withColumn("top", F.expr("word * 64 + (length(bin(bits)) - 1)"))
+    top = F.expr("word * 64 + (length(bin(bits)) - 1)")
+    words = id_words(rows, column, bits="true").withColumn("top", top)
     runs = with_previous(words, [], "top").selectExpr(
         f"{ids_at('bits & ~(bits << 1)')} AS run_start",
         f"array_prepend({ids_at('bits & ~(bits >>> 1)')}, previous_top) AS previous_end",

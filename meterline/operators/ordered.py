@@ -8,7 +8,7 @@ each slice: only the groups at its two ends can reach into other slices.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.sources.scratch import materialize
@@ -43,17 +43,22 @@ def running_totals(
     )
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Add ``previous_<column>``, the next lower value in the group; null for the lowest.
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], column: str, order: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``previous_<column>``, its highest value among the group's earlier rows, or null.
 
-    Rows must be unique by keys and column. Without keys, all rows form one group.
+    Without an ``order`` the column is its own, which gives the next lower value. Rows must be
+    unique by keys and order. Without keys, all rows form one group.
     """
-    sliced = _slices(rows, keys, [column])
-    parts = sliced.groupBy(*_PART).agg(F.max(column).alias("_last"))
-    carried = ["lag(_last) OVER (PARTITION BY _group ORDER BY _slice) AS _before"]
-    local = F.lag(column).over(Window.partitionBy(*_PART).orderBy(column))
-    return _with_carry(sliced, parts, carried).select(
-        *rows.columns, F.coalesce(local, F.col("_before")).alias(f"previous_{column}")
+    order = order or [column]
+    sliced = _slices(rows, keys, order)
+    parts = sliced.groupBy(*_PART).agg(F.max(column).alias(column))
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    carried = f"max({column}) OVER (PARTITION BY _group ORDER BY _slice {earlier}) AS _before"
+    local = f"PARTITION BY _group, _slice ORDER BY {', '.join(order)} {earlier}"
+    return _with_carry(sliced, parts, [carried]).selectExpr(
+        *rows.columns, f"greatest(_before, max({column}) OVER ({local})) AS previous_{column}"
     )
 
 

@@ -4,26 +4,60 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.times import hour_start
+from meterline.operators.ordered import with_previous
 from meterline.operators.ranking import first_per_key
 from meterline.plans.cleaning.rules import HAS_BOTH_TIMES
 
 # A surge is a day with at least this many pickups, and this many times the prior week's mean.
 SURGE_MIN_TRIPS = 10
 SURGE_FACTOR = 3
+IDLE_MINUTES = (5, 15, 60)
 
 
-def hourly_balance(cleaned: DataFrame) -> DataFrame:
-    """Per zone and clock hour, its pickups and dropoffs, and the cars that it gains."""
-    ends = cleaned.where(HAS_BOTH_TIMES).selectExpr(
+def _trip_ends(cleaned: DataFrame) -> DataFrame:
+    """Two rows for each timed trip: the zone and ``moment`` of its pickup and of its dropoff."""
+    return cleaned.where(HAS_BOTH_TIMES).selectExpr(
         """stack(2, pulocationid, pickup_ts, true, dolocationid, dropoff_ts, false)
             AS (locationid, moment, is_pickup)"""
     )
+
+
+def hourly_balance(cleaned: DataFrame) -> DataFrame:
+    """Per zone and clock hour, its pickups and dropoffs, and the cars that it gains."""
+    ends = _trip_ends(cleaned)
     hours = ends.groupBy("locationid", hour_start("moment").alias("hour_start")).agg(
         F.expr("count_if(is_pickup) AS pickups"), F.expr("count_if(NOT is_pickup) AS dropoffs")
     )
     return hours.withColumn("net_inflow", F.expr("dropoffs - pickups"))
 
 
+def pickups_after_dropoffs(cleaned: DataFrame) -> DataFrame:
+    """Per zone, how many pickups come within each of ``IDLE_MINUTES`` after a dropoff there.
+
+    The others need a car that drives in empty or has waited longer. This is an as-of join without
+    pairs: both kinds of event are sorted together, and each looks back to the latest dropoff.
+    """
+    instants = (
+        _trip_ends(cleaned)
+        .groupBy("locationid", "moment")
+        .agg(
+            F.expr("count_if(is_pickup) AS pickups"),
+            F.expr("max(IF(is_pickup, NULL, moment)) AS dropoff"),
+        )
+    )
+    idle = "moment - coalesce(dropoff, previous_dropoff)"
+    served = (
+        F.expr(f"sum(IF({idle} <= INTERVAL {limit} MINUTES, pickups, 0)) AS within_{limit}_minutes")
+        for limit in IDLE_MINUTES
+    )
+    return (
+        with_previous(instants, ["locationid"], "dropoff", ["moment"])
+        .where("pickups > 0")
+        .groupBy("locationid")
+        .agg(F.sum("pickups").alias("pickups"), *served)
+    )
+
+
 def daily_trend(cleaned: DataFrame) -> DataFrame:
     """Each zone's daily pickups beside those of the seven days before; idle days count 0."""
     days = (

@@ -29,6 +29,11 @@ def zone_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.hourly_balance(cleaned_trips(spark, data_dir))
 
 
+def zone_car_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each zone's pickups follow soon after a dropoff that freed a car there."""
+    return demand.pickups_after_dropoffs(cleaned_trips(spark, data_dir))
+
+
 def daily_zone_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's daily pickups against its previous week, with surges flagged."""
     return demand.daily_trend(cleaned_trips(spark, data_dir))

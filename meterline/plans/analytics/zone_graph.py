@@ -16,7 +16,7 @@ from meterline.sources.scratch import materialize
 
 FOLLOW_CHANCE = 0.85
 # The walk has settled when one step moves less than this share of all cars.
-SETTLED = 1e-10
+SETTLED = 1e-12
 
 MIN_LEG_TRIPS = 3
 # A path's cost is one integer: its time in half seconds, which is exact for medians of whole

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.functions.payload import decode_payloads
-from meterline.plans.messages import audits
+from meterline.plans.messages import audits, salvage
 from meterline.schemas import DECODED
 from meterline.sources.topics import message_topic
 
@@ -22,3 +22,8 @@ def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and value types that messages really carry, against the declared ones."""
     return audits.field_usage(message_topic(data_dir).read(spark))
+
+
+def salvage_dropped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dropped messages that a lenient reading wins back, as rows for the raw table."""
+    return salvage.salvage_messages(message_topic(data_dir).read(spark))

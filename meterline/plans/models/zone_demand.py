@@ -14,6 +14,8 @@ MIN_PICKUPS = 20
 HISTORY_DAYS = 56
 # A day with less than this share of the busiest day's pickups is an outage or a wrong date.
 MIN_DAY_SHARE = 0.05
+# How far a count may lie from the median of its weekday: a tenth, plus what chance explains.
+_LEEWAY = "(0.1D * usual + 4 * sqrt(usual + 1))"
 # A zone's own weekly rhythm counts as much as the city's once it has this many pickups.
 PRIOR_PICKUPS = 200
 
@@ -48,9 +50,11 @@ def cluster_zones(history: DataFrame, zones: DataFrame, clusters: int = 4) -> Da
 def forecast_week(history: DataFrame, zones: DataFrame, first_day: date) -> DataFrame:
     """Forecast every listed zone's pickups for seven days, beside the actual ones where known.
 
-    Only the eight weeks before ``first_day`` are learned from. A zone's pickups are divided over
-    the weekdays by its own rhythm, drawn toward the city's while the zone has few. The forecast is
-    the median of a Poisson count with that mean, which has the least absolute error.
+    Only the eight weeks before ``first_day`` are learned from. Days on which the whole city was
+    unusual, as in a storm, are left out, and the surges of single zones are cut back. A zone's
+    pickups are then divided over the weekdays by its own rhythm, drawn toward the city's while the
+    zone has few. The forecast is the median of a Poisson count with that mean, which has the least
+    absolute error.
     """
     start, end = first_day - timedelta(HISTORY_DAYS), first_day + timedelta(7)
     period = history.where(
@@ -74,21 +78,38 @@ def forecast_week(history: DataFrame, zones: DataFrame, first_day: date) -> Data
     )
 
 
-def _weekday_means(past: DataFrame) -> DataFrame:
-    """The expected pickups, ``mean``, of each zone with a past on each weekday."""
+def _ordinary_days(past: DataFrame) -> DataFrame:
+    """The days worth learning from, with the city's ``pickups`` and their weekday's ``days``."""
     city = past.groupBy("day").agg(F.sum("pickups").alias("pickups"))
-    busiest = city.agg(F.max("pickups")).scalar()
-    usable = materialize(city.where(F.col("pickups") >= MIN_DAY_SHARE * busiest))
-    rhythm = usable.groupBy(F.weekday("day").alias("weekday")).agg(
-        F.count("*").alias("days"), F.sum("pickups").alias("city_pickups")
+    in_service = city.where(F.col("pickups") >= MIN_DAY_SHARE * city.agg(F.max("pickups")).scalar())
+    same_weekday = "OVER (PARTITION BY weekday(day))"
+    usual = f"percentile_disc(0.5) WITHIN GROUP (ORDER BY pickups DESC) {same_weekday} AS usual"
+    return (
+        in_service.selectExpr("*", usual)
+        .where(f"abs(pickups - usual) <= {_LEEWAY}")
+        .selectExpr("day", "weekday(day) AS weekday", "pickups", f"count(*) {same_weekday} AS days")
     )
-    overall = usable.selectExpr("struct(count(*) AS days, sum(pickups) AS pickups)").scalar()
 
-    by_weekday = ", ".join(f"sum(IF(weekday(day) = {weekday}, pickups, 0))" for weekday in range(7))
+
+def _weekday_means(past: DataFrame) -> DataFrame:
+    """The expected pickups, ``mean``, of each zone with a past on each weekday."""
+    ordinary = materialize(_ordinary_days(past))
+    rhythm = ordinary.groupBy("weekday", "days").agg(F.sum("pickups").alias("city_pickups"))
+    overall = ordinary.selectExpr("struct(count(*) AS days, sum(pickups) AS pickups)").scalar()
+
+    # At most eight counts each, highest first; the days without pickups would follow as zeros.
+    weekdays = (
+        past.join(ordinary.drop("pickups"), "day")
+        .groupBy("locationid", "weekday", "days")
+        .agg(F.expr("sort_array(collect_list(pickups), false) AS counts"))
+        .withColumn("usual", F.expr("coalesce(get(counts, INT((days - 1) DIV 2)), 0)"))
+    )
+    calm = f"aggregate(counts, 0D, (sum, count) -> sum + least(count, usual + {_LEEWAY}))"
+    by_weekday = ", ".join(f"sum(IF(weekday = {weekday}, calm, 0))" for weekday in range(7))
     own = (
-        past.join(usable.select("day"), "day")
+        weekdays.withColumn("calm", F.expr(calm))
         .groupBy("locationid")
-        .agg(F.expr("sum(pickups) AS total"), F.expr(f"array({by_weekday}) AS by_weekday"))
+        .agg(F.expr("sum(calm) AS total"), F.expr(f"array({by_weekday}) AS by_weekday"))
         .selectExpr("locationid", "total", "posexplode(by_weekday) AS (weekday, own)")
     )
     share = f"(own + {PRIOR_PICKUPS} * city_pickups / overall.pickups) / (total + {PRIOR_PICKUPS})"

@@ -29,6 +29,11 @@ def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_effects.rule_combinations(read_table(spark, data_dir, "raw_trips"))
 
 
+def limit_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips and revenue that stricter or looser limits of speed and duration would keep."""
+    return rule_effects.outcomes_by_limits(read_table(spark, data_dir, "raw_trips"))
+
+
 def daily_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's and vendor's raw data is rejected, and chiefly why."""
     return rule_effects.daily_scorecard(read_table(spark, data_dir, "raw_trips"))

@@ -1,14 +1,20 @@
 """Where the cleaning rules and repairs take effect."""
 
+from itertools import product, starmap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.values import all_names_where, failures, first_name_where
+from meterline.functions.values import all_names_where, array_of_rows, failures, first_name_where
 from meterline.plans.cleaning import rules
 
 # Totals that differ by no more than half a cent agree.
 TOTAL_TOLERANCE = 0.005
 
+# Limits to weigh against those of the cleaning, which are among them.
+TRIAL_SPEEDS_MPH = (60, 80, 100, 150, 200)
+TRIAL_MINUTES = (120, 360, 720, 1440, 2880)
+
 REPAIR_NEEDS = {
     "times_swapped": "dropoff_ts < pickup_ts",
     "passengers_negative": "passenger_count < 0",
@@ -63,6 +69,24 @@ def rule_combinations(raw: DataFrame) -> DataFrame:
     return rules.first_rows(tested).groupBy("failed_rules").agg(F.count("*").alias("trips"))
 
 
+def outcomes_by_limits(raw: DataFrame) -> DataFrame:
+    """The trips and revenue that the cleaning would keep under each pair of trial limits.
+
+    All pairs are tallied in one pass. The other rules apply as usual, with none skipped.
+    """
+    fixed = (test for rule, test in rules.ROW_RULES.items() if rule not in ("speed", "too_long"))
+    measured = rules.measure(raw).withColumn("passes_fixed", F.expr(" AND ".join(fixed)))
+    candidates = rules.first_rows(rules.repair(measured)).where("passes_fixed")
+
+    def outcome(speed: int, minutes: int) -> str:
+        kept = f"avg_speed_mph <= {speed} AND trip_duration_minutes <= {minutes}"
+        return f"""{speed} AS max_speed_mph, {minutes} AS max_minutes, count_if({kept}) AS trips,
+            coalesce(sum(IF({kept}, total_amount, NULL)), 0D) AS revenue"""
+
+    outcomes = starmap(outcome, product(TRIAL_SPEEDS_MPH, TRIAL_MINUTES))
+    return candidates.selectExpr(f"inline({array_of_rows(outcomes)})")
+
+
 def daily_scorecard(raw: DataFrame) -> DataFrame:
     """Per landing day and vendor, the share of raw rows removed and the rule that removed most.
 

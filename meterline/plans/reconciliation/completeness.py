@@ -1,73 +1,84 @@
-"""Which trips have arrived where."""
+"""Which trips have arrived where.
+
+The ids of a historical file are consecutive, so its rows need no numbering to be traced: its ranges
+of ids are intersected with the ids found in the other tables, 64 at a time.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.values import (
-    all_names_where,
-    cut_toward_zero,
-    first_name_where,
-    nan_as_null,
-)
+from meterline.functions.payload import decode_payloads, key_number
 from meterline.operators.id_sets import absent_ranges, id_words, range_words
-from meterline.plans.cleaning.rules import first_rows
+from meterline.plans.cleaning.rules import ACCEPTED, judge_first_rows
+from meterline.plans.messages.gate import GATE_COLUMNS, PASSES_GATE
 from meterline.plans.replay.numbering import TripNumbering
-from meterline.schemas import LANDED_TIME_NAMES, LANDED_TRIP_COLUMNS
 
+# How far a trip can have come, furthest first: its first raw row was kept or removed; it is in the
+# topic, where the ingest's gate takes or drops it; a send of it was confirmed, or has failed.
+FATES = ("cleaned", "rejected", "waiting", "dropped", "vanished", "send_failed")
 
-def disagreements(stored: DataFrame, raw: DataFrame) -> DataFrame:
-    """The trips whose first raw row and stored row differ, or of which only one exists.
 
-    NaN counts as null. Riders and rate code are compared as the whole numbers that the keyed table
-    keeps. Both sides are unique by id before they are joined.
-    """
-    whole = {name: cut_toward_zero(name) for name in ("passenger_count", "ratecodeid")}
-    landed = nan_as_null(first_rows(raw)).withColumns(whole).alias("landed")
-    kept = nan_as_null(stored).withColumnsRenamed(LANDED_TIME_NAMES).alias("kept")
-    differs = {name: f"NOT landed.{name} <=> kept.{name}" for name in sorted(LANDED_TRIP_COLUMNS)}
-    status = first_name_where(
-        {
-            "raw_only": "kept.trip_id IS NULL",
-            "store_only": "landed.trip_id IS NULL",
-            "different": " OR ".join(differs.values()),
-        }
+def file_completeness(history: DataFrame, raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per historical file, how many of its trips are in the raw table, the store or neither."""
+    sightings = raw.selectExpr("trip_id", "true AS is_raw").union(
+        stored.selectExpr("trip_id", "false")
     )
-    in_both = F.expr("landed.trip_id = kept.trip_id")
+    found = id_words(sightings, "trip_id", raw_bits="is_raw", store_bits="NOT is_raw")
     return (
-        landed.join(kept, in_both, "full")
-        .select(
-            F.expr("coalesce(landed.trip_id, kept.trip_id) AS trip_id"),
-            status.alias("status"),
-            F.when(in_both, all_names_where(differs)).alias("differing_columns"),
+        _file_words(history, found)
+        .groupBy("source_file")
+        .agg(
+            F.expr("sum(bit_count(bits)) AS source_rows"),
+            F.expr("min(first_id) AS first_trip_id"),
+            F.expr("max(last_id) AS last_trip_id"),
+            F.expr("sum(bit_count(bits & raw_bits)) AS in_raw"),
+            F.expr("sum(bit_count(bits & store_bits)) AS in_store"),
+            F.expr("sum(bit_count(bits & ~(raw_bits | store_bits))) AS in_neither"),
         )
-        .where("status IS NOT NULL")
     )
 
 
-def file_completeness(history: DataFrame, raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per historical file, how many of its trips are in the raw table, the keyed table or neither.
+def file_fates(
+    history: DataFrame, reports: DataFrame, messages: DataFrame, raw: DataFrame
+) -> DataFrame:
+    """Per historical file, its trips by the first of ``FATES`` that applies, or as ``untraced``.
 
-    A file's ids are consecutive, so its rows need no numbering: its id ranges are intersected with
-    the landed ids, 64 at a time.
+    A message stands for the trip in its payload or, if that cannot be read, for the one in its key.
     """
-    blocks = TripNumbering(history.select("source_file", "source_row")).blocks
-    words = (
-        range_words(blocks, "first_id", "last_id")
-        .join(id_words(raw, "trip_id", "raw_bits"), "word", "left")
-        .join(id_words(stored, "trip_id", "store_bits"), "word", "left")
-        .fillna(0, ["raw_bits", "store_bits"])
+    sightings = (
+        judge_first_rows(raw).select("trip_id", F.expr(f"IF({ACCEPTED}, 'cleaned', 'rejected')")),
+        decode_payloads(messages, GATE_COLUMNS).select(
+            F.coalesce("trip_id", key_number("msg_key")),
+            F.expr(f"IF({PASSES_GATE}, 'waiting', 'dropped')"),
+        ),
+        reports.select(
+            key_number("msg_key"), F.expr("IF(error_text IS NULL, 'vanished', 'send_failed')")
+        ),
     )
-    return words.groupBy("source_file").agg(
-        F.expr("sum(bit_count(bits)) AS source_rows"),
-        F.expr("min(first_id) AS first_trip_id"),
-        F.expr("max(last_id) AS last_trip_id"),
-        F.expr("sum(bit_count(bits & raw_bits)) AS in_raw"),
-        F.expr("sum(bit_count(bits & store_bits)) AS in_store"),
-        F.expr("sum(bit_count(bits & ~(raw_bits | store_bits))) AS in_neither"),
+    found = id_words(
+        reduce(lambda left, right: left.union(right), sightings).toDF("trip_id", "fate"),
+        "trip_id",
+        **{fate: f"fate = '{fate}'" for fate in FATES},
     )
+    counts, unexplained = {"source_rows": "bits"}, "bits"
+    for fate in FATES:
+        counts[fate] = f"{unexplained} & {fate}"
+        unexplained += f" & ~{fate}"
+    counts["untraced"] = unexplained
+    sums = (F.expr(f"sum(bit_count({bits})) AS {name}") for name, bits in counts.items())
+    return _file_words(history, found).groupBy("source_file").agg(*sums)
 
 
 def missing_ids(trips: DataFrame) -> DataFrame:
     """The runs of ids absent between the lowest and the highest; ids are issued without gaps."""
     size = F.expr("try_add(try_subtract(gap_end, gap_start), 1)")
     return absent_ranges(trips, "trip_id").withColumn("missing_ids", size)
+
+
+def _file_words(history: DataFrame, found: DataFrame) -> DataFrame:
+    """The ids of each file as ``bits``, word by word beside the sets of ``found``."""
+    blocks = TripNumbering(history.select("source_file", "source_row")).blocks
+    words = range_words(blocks, "first_id", "last_id")
+    return words.join(found, "word", "left").fillna(0, found.columns)

@@ -2,15 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.plans.reconciliation import completeness, timeliness
+from meterline.plans.reconciliation import agreement, completeness, timeliness
 from meterline.sources.tables import read_table
+from meterline.sources.topics import message_topic
 from meterline.sources.trip_store import stored_trips
 
 
 def reconcile_store_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips on which the keyed table and the raw folder disagree, and in which columns."""
     raw = read_table(spark, data_dir, "raw_trips")
-    return completeness.disagreements(stored_trips(spark, data_dir), raw)
+    return agreement.disagreements(stored_trips(spark, data_dir), raw)
+
+
+def reconcile_history_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that landed with other values than the history holds, and in which columns."""
+    history = read_table(spark, data_dir, "trip_history")
+    return agreement.changed_since_history(history, read_table(spark, data_dir, "raw_trips"))
 
 
 def source_file_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +27,16 @@ def source_file_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.file_completeness(history, raw, stored_trips(spark, data_dir))
 
 
+def source_file_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which stage, from sending to cleaning, the trips of each historical file have ended."""
+    return completeness.file_fates(
+        read_table(spark, data_dir, "trip_history"),
+        read_table(spark, data_dir, "delivery_reports"),
+        message_topic(data_dir).read(spark),
+        read_table(spark, data_dir, "raw_trips"),
+    )
+
+
 def missing_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of trip ids that never reached the raw table."""
     return completeness.missing_ids(read_table(spark, data_dir, "raw_trips"))
@@ -34,3 +51,13 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each day's messages took from the topic to the raw folder."""
     return timeliness.daily_latency(read_table(spark, data_dir, "raw_trips"))
+
+
+def message_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the timestamps of each partition step back, and so what a watermark would drop."""
+    return timeliness.disorder_by_partition(read_table(spark, data_dir, "trip_messages"))
+
+
+def resend_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their first message trips come again, and so how long ids must be kept."""
+    return timeliness.resend_delays(read_table(spark, data_dir, "raw_trips"))

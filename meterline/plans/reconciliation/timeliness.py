@@ -1,15 +1,19 @@
-"""How far, and by how long, the raw folder is behind the topic."""
+"""How late things come: the raw folder after the topic, and messages after each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.times import MICROS_PER_SECOND, microseconds_between
-from meterline.operators.joins import sized_join
+from meterline.operators.joins import lookup_join, sized_join
+from meterline.operators.ordered import with_previous
 from meterline.operators.percentiles import percentile_of, rank_values
 from meterline.operators.ranking import first_per_key
 from meterline.schemas import MESSAGE_KEY, SEND_ORDER
 from meterline.sources.scratch import materialize
 
+# Spans that are worth considering for a watermark.
+DELAYS = {"minute": "1 MINUTE", "hour": "1 HOUR", "day": "1 DAY", "week": "7 DAYS"}
+
 
 def partition_lag(messages: DataFrame, raw: DataFrame) -> DataFrame:
     """Per partition of either table, the messages above the highest offset that has landed."""
@@ -50,3 +54,46 @@ def daily_latency(raw: DataFrame) -> DataFrame:
             F.max("delay").alias("max_seconds"),
         )
     )
+
+
+def disorder_by_partition(messages: DataFrame) -> DataFrame:
+    """Per partition, the messages stamped earlier than one at a lower offset, and by how much.
+
+    ``over_<span>`` is the number of messages that a watermark of that span could drop as late.
+    """
+    positions = messages.select(*SEND_ORDER)
+    ordered = with_previous(positions, ["kafka_partition"], "kafka_timestamp", ["kafka_offset"])
+    return ordered.groupBy("kafka_partition").agg(
+        F.count("*").alias("messages"),
+        F.expr("count_if(kafka_timestamp < previous_kafka_timestamp) AS out_of_order"),
+        *_delay_profile("kafka_timestamp", "previous_kafka_timestamp"),
+    )
+
+
+def resend_delays(raw: DataFrame) -> DataFrame:
+    """Per day of sending, the messages that repeat a trip, by the time since its first message.
+
+    ``over_<span>`` is the number of repeats that would get past a memory of ids of that span.
+    """
+    sends = materialize(raw.where("trip_id IS NOT NULL").select("trip_id", *SEND_ORDER).distinct())
+    position = F.struct(*SEND_ORDER)
+    resent = (
+        sends.groupBy("trip_id")
+        .agg(F.min(position).alias("first_send"), F.count("*").alias("sends"))
+        .where("sends > 1")
+    )
+    repeats = lookup_join(sends, resent, ["trip_id"]).where(position > F.col("first_send"))
+    return repeats.groupBy(F.expr("DATE(kafka_timestamp) AS message_date")).agg(
+        F.count("*").alias("resends"),
+        *_delay_profile("first_send.kafka_timestamp", "kafka_timestamp"),
+    )
+
+
+def _delay_profile(start: str, end: str) -> list[Column]:
+    """Aggregates for how often ``end`` is over each of ``DELAYS`` after ``start``, and the most."""
+    longest = F.max(F.greatest(microseconds_between(start, end), F.lit(0))) / MICROS_PER_SECOND
+    counts = (
+        F.expr(f"count_if({end} - {start} > INTERVAL {span}) AS over_{name}")
+        for name, span in DELAYS.items()
+    )
+    return [*counts, longest.alias("max_seconds")]

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from time import sleep
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.payload import encode_payload
@@ -60,7 +60,7 @@ def run_replay(
     start_id, end_id = _resume_point(spark, topic, progress_path), numbering.trips
     if stop_after_batches is not None:
         end_id = min(end_id, start_id + stop_after_batches * batch_size)
-    batch_no = F.expr(f"(trip_id - {start_id} - 1) DIV {batch_size} + 1")
+    batch_no = batch_number(start_id, batch_size)
 
     last_id = start_id
     with deferred_interrupt() as interrupted:
@@ -93,6 +93,11 @@ def _resume_point(spark: SparkSession, topic: Topic, progress_path: str) -> int:
     return published_id
 
 
+def batch_number(after_id: int, batch_size: int) -> Column:
+    """The batch, counted from 1, in which a run that starts after ``after_id`` sends a trip."""
+    return F.expr(f"(trip_id - {after_id} - 1) DIV {batch_size} + 1")
+
+
 def trip_messages(trips: DataFrame, *extra_columns: str) -> DataFrame:
     """Numbered history rows as ``msg_key`` and ``msg_value``, with the place they came from."""
     return trips.select(

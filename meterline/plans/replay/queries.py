@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.plans.replay import deliveries
+from meterline.plans.replay import deliveries, preview
 from meterline.plans.replay.job import run_replay
 from meterline.plans.replay.round_trip import check_round_trip
 from meterline.schemas import BIGINT, BYTES, HISTORY, TEXT, layout
@@ -41,6 +41,16 @@ def replay_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, newest.state_json if newest else None)
 
 
+def replay_batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches that a full replay would send, with their id ranges and what remains."""
+    return preview.planned_batches(read_table(spark, data_dir, "trip_history"))
+
+
+def replay_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten messages of a replay beside their source values, for a look by eye."""
+    return preview.first_messages(read_table(spark, data_dir, "trip_history"))
+
+
 def replay_next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each saved state, the batch that a restart would send first and what remains."""
     states = read_table(spark, data_dir, "replay_states")

@@ -56,6 +56,14 @@ def store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def store_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that a load of the keyed table sets aside, each with its reason."""
+    table, refused, checkpoint = _new_folders(spark, "store", "refused", "checkpoint")
+    store = FolderTripStore(spark, table)
+    ingest.run_store_load(spark, message_topic(data_dir), store, refused, checkpoint)
+    return _list_set_aside(spark, refused)
+
+
 def topic_to_both_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each trip ends up when one stream feeds the raw folder and the keyed table."""
     raw, table, checkpoint = _new_folders(spark, "raw", "store", "checkpoint")

@@ -79,6 +79,7 @@ PAYLOAD_DAMAGE = [
             b'"store_and_fwd_flag": 1',
             b'"tpep_dropoff_datetime": "NaT"',
             b'"tpep_pickup_datetime": "2025-01-06"',
+            b'"tpep_pickup_datetime": "01/06/2025 09:59:00", "VendorID": 2.0',
             b'"meter": {"trip_id": 0}, "tags": [1, "a"], "shared": true',
         )
     ),

@@ -128,6 +128,22 @@ def test_the_forecast_does_not_look_at_its_own_week(spark, sample_dir):
     assert forecast(history) == forecast(past)
 
 
+def test_a_storm_and_a_surge_do_not_bend_the_forecast(spark):
+    def pickups(zone, days_ago):
+        usual = 400 + 50 * (days_ago % 7)
+        return usual // 3 if days_ago == 10 else usual * (2 if (zone, days_ago) == (1, 4) else 1)
+
+    counts = [(zone, ago, pickups(zone, ago)) for zone in range(1, 11) for ago in range(-6, 29)]
+    history = spark.createDataFrame(counts, "pulocationid bigint, ago int, n int").selectExpr(
+        "pulocationid",
+        f"to_timestamp_ntz(DATE '{models.FORECAST_START}' - ago) AS tpep_pickup_datetime",
+        "explode(sequence(1, n))",
+    )
+    found = forecast_week(history, spark.range(1, 11).toDF("locationid"), models.FORECAST_START)
+    for _, _, actual, forecast in tuples(found):
+        assert forecast == pytest.approx(actual, rel=0.07)
+
+
 def test_every_cleaned_trip_gets_a_finite_anomaly_score(large, data_dir):
     scores = tuples(models.trip_anomaly_scores(large, data_dir), "trip_id", "anomaly_score")
     trip_ids = expected(data_dir, "clean_trips")["trip_id"].to_pylist()
