@@ -24,7 +24,7 @@ def nan_as_null(rows: DataFrame) -> DataFrame:
 
 def cut_toward_zero(column: str) -> Column:
     """A double without its fraction; still a double, so it cannot overflow."""
-    return F.expr(f"{column} - {column} % 1")
+    return F.expr(f"nanvl({column} - {column} % 1, {column})")
 
 
 def constant(values: list, sql_type: str) -> Column:

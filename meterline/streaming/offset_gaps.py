@@ -48,9 +48,9 @@ class OffsetGaps:
     def apply_batch(self, positions: DataFrame, batch_id: int) -> None:
         marks = positions.selectExpr(
             "kafka_partition",
-            """stack(2, kafka_offset, kafka_timestamp, false, kafka_offset + 1, NULL, true)
+            """stack(2, kafka_offset, kafka_timestamp, false, try_add(kafka_offset, 1), NULL, true)
                 AS (kafka_offset, sent_at, follows_one)""",
-        )
+        ).where("kafka_offset IS NOT NULL")
         met = marks.groupBy(*MESSAGE_KEY).agg(
             F.max("sent_at").alias("sent_at"), F.bool_or("follows_one").alias("follows_one")
         )
