@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.functions.values import first_name_where
 from meterline.operators.joins import lookup_join
-from meterline.plans.cleaning.rules import Fallbacks, decide_fallbacks, judge
+from meterline.plans.cleaning.rules import decide_fallbacks, judge
 from meterline.schemas import LANDING_ORDER, RAW
 
 
-def rejected_rows(raw: DataFrame, fallbacks: Fallbacks | None = None) -> DataFrame:
+def rejected_rows(raw: DataFrame) -> DataFrame:
     """Every removed row, whole and unrepaired, with ``rule_name``: the first rule that it fails.
 
     ``raw`` must be read with its ``row_address``, because of several identical copies exactly one
     is the first. Numbering the rows of each id would put a hot id into one task. Instead a narrow
     aggregation finds the first row of each repeated id, and every row looks that up.
     """
-    identified = raw.where("trip_id IS NOT NULL")
     repeated = (
-        identified.groupBy("trip_id")
+        raw.where("trip_id IS NOT NULL")
+        .groupBy("trip_id")
         .agg(
             F.count("*").alias("rows"),
             F.min(F.struct(*LANDING_ORDER, "row_address"))["row_address"].alias("first_address"),
@@ -25,12 +26,11 @@ def rejected_rows(raw: DataFrame, fallbacks: Fallbacks | None = None) -> DataFra
         .where("rows > 1")
         .drop("rows")
     )
-    marked = lookup_join(identified, repeated, ["trip_id"], "left").selectExpr(
-        *RAW.names, "IF(row_address != first_address, 'duplicate', NULL) AS id_rule"
+    id_rule = first_name_where(
+        {"null_trip_id": "trip_id IS NULL", "duplicate": "row_address != first_address"}
     )
-    unidentified = raw.where("trip_id IS NULL").selectExpr(*RAW.names, "'null_trip_id' AS id_rule")
     return (
-        judge(marked.union(unidentified), fallbacks or decide_fallbacks(raw))
-        .selectExpr(*RAW.names, "coalesce(id_rule, failed_rule) AS rule_name")
+        judge(lookup_join(raw, repeated, ["trip_id"], "left"), decide_fallbacks(raw))
+        .select(*RAW.names, F.coalesce(id_rule, F.col("failed_rule")).alias("rule_name"))
         .where("rule_name IS NOT NULL")
     )

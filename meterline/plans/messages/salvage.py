@@ -29,25 +29,29 @@ def salvage_messages(messages: DataFrame) -> DataFrame:
     decoded = decode_payloads(messages).withColumn("reason", drop_reason())
     tokens = strict_json.field_tokens(F.expr("STRING(msg_value)"), FIELD_TYPES, allow_nan=True)
     # The generator keeps the closing filter from repeating the parse for each of its tests.
-    dropped = decoded.where("well_formed AND reason IS NOT NULL").withColumn(
-        "tokens", F.explode(F.array(tokens))
+    reread = decoded.where("well_formed AND reason IS NOT NULL").withColumn(
+        "lenient", F.explode(F.transform(F.array(tokens), _lenient_record))
     )
-    lenient = {
-        column_name(field): _lenient_value(F.col("tokens")[field], kind)
-        for field, kind in FIELD_TYPES.items()
-        if kind != TEXT
-    }
-    lenient["trip_id"] = F.coalesce(lenient["trip_id"], key_number("msg_key"))
-    reread = dropped.withColumns({f"lenient_{name}": value for name, value in lenient.items()})
-    won_back = {name: f"{name} IS NULL AND lenient_{name} IS NOT NULL" for name in sorted(lenient)}
+    names = sorted(reread.schema["lenient"].dataType.names)
+    won_back = {name: f"{name} IS NULL AND lenient.{name} IS NOT NULL" for name in names}
     return (
         reread.withColumn("salvaged_columns", all_names_where(won_back))
-        .withColumns({name: F.coalesce(name, f"lenient_{name}") for name in lenient})
+        .withColumns({name: F.coalesce(name, f"lenient.{name}") for name in names})
         .where(PASSES_GATE)
         .selectExpr(*DECODED.names, "reason", "salvaged_columns")
     )
 
 
+def _lenient_record(tokens: Column) -> Column:
+    values = {
+        column_name(field): _lenient_value(tokens[field], kind)
+        for field, kind in FIELD_TYPES.items()
+        if kind != TEXT
+    }
+    values["trip_id"] = F.coalesce(values["trip_id"], key_number("msg_key"))
+    return F.struct(*(value.alias(name) for name, value in values.items()))
+
+
 def _lenient_value(token: Column, kind: DataType) -> Column:
     text = strict_json.as_text(token)
     if kind == TIME:

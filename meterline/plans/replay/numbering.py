@@ -18,7 +18,8 @@ class TripNumbering:
 
     Each file is cut into blocks of consecutive positions, which bounds a block's rows however
     large the file is. A running total over the block sizes gives each block its first id, and rows
-    are then counted within their block only. The history itself is never sorted as a whole.
+    are then counted within their block only. The history itself is never sorted as a whole, and if
+    its positions have no gaps, as in plain files, it is not even shuffled.
 
     ``blocks`` has ``source_file``, ``block``, ``first_id`` and ``last_id``; ``trips`` is the number
     of rows, and so the highest id.
@@ -40,11 +41,15 @@ class TripNumbering:
                 "running_size AS last_id",
             )
         )
-        self._block_count, placed_blocks, self.trips = self.blocks.selectExpr(
-            "count(*)", "count(source_file, block)", "coalesce(max(last_id), 0)"
+        self._summary = self.blocks.selectExpr(
+            "count(*) AS blocks",
+            "coalesce(max(last_id), 0) AS trips",
+            "bool_or(source_file IS NULL OR block IS NULL) AS has_unplaced",
+            "bool_or(last_row - first_row != last_id - first_id) AS has_gaps",
         ).first()
-        if placed_blocks < self._block_count:
+        if self._summary.has_unplaced:
             raise JobError("some rows of the history have no source_file or source_row")
+        self.trips: int = self._summary.trips
 
     def rows(self, first_id: int = 1, last_id: int | None = None) -> DataFrame:
         """The history with ``trip_id``. Given a range of ids, only its blocks are read."""
@@ -53,13 +58,16 @@ class TripNumbering:
         if (first_id, last_id) != (1, self.trips):
             blocks = blocks.where(f"last_id >= {first_id} AND first_id <= {last_id}")
             history = history.where(_within(blocks))
-        starts = broadcast_if_small(blocks.select(*_BLOCK_KEY, "first_id"), self._block_count)
-        place = F.row_number().over(Window.partitionBy(*_BLOCK_KEY).orderBy("source_row"))
+        starts = blocks.select(*_BLOCK_KEY, "first_id", "first_row")
+        if self._summary.has_gaps:
+            place = F.row_number().over(Window.partitionBy(*_BLOCK_KEY).orderBy("source_row")) - 1
+        else:
+            place = F.col("source_row") - F.col("first_row")
         return (
-            history.join(starts, _BLOCK_KEY)
-            .withColumn("trip_id", F.col("first_id") + place - 1)
+            history.join(broadcast_if_small(starts, self._summary.blocks), _BLOCK_KEY)
+            .withColumn("trip_id", F.col("first_id") + place)
             .where(f"trip_id BETWEEN {first_id} AND {last_id}")
-            .drop("block", "first_id")
+            .drop("block", "first_id", "first_row")
         )
 
 

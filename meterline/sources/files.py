@@ -5,21 +5,27 @@ Like Structured Streaming's own checkpoints, publishing relies on an atomic rena
 
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.errors import JobError
 
+_PACKAGE = "org.apache.hadoop.fs"
+
 
 def _hadoop(spark: SparkSession, class_name: str) -> JavaObject:
-    return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+    return getattr(spark._jvm, f"{_PACKAGE}.{class_name}")
+
+
+def _settings(spark: SparkSession) -> JavaObject:
+    return spark._jsparkSession.sessionState().newHadoopConf()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = _hadoop(spark, "Path")(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    return location.getFileSystem(_settings(spark)), location
 
 
 def _hidden_sibling(path: str) -> str:
@@ -68,33 +74,37 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode("utf-8", errors="replace")
-    finally:
-        stream.close()
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode(errors="replace")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file so that a reader sees either its old or its new content."""
     file_system, location = _locate(spark, path)
+    settings = _settings(spark)
+    if not settings.get(f"fs.AbstractFileSystem.{file_system.getUri().getScheme()}.impl"):
+        # Such a store cannot rename over a file, but shows an upload only once it is complete.
+        _write_bytes(spark, file_system, location, text.encode())
+        return
     _, draft = _locate(spark, _hidden_sibling(path))
-    # A checksum file beside a local file would make it unreadable after an edit by hand.
-    writer = file_system.getRawFileSystem() if file_system.getScheme() == "file" else file_system
-    stream = writer.create(draft)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
+    _write_bytes(spark, file_system, draft, text.encode())
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
-    context = _hadoop(spark, "FileContext").getFileContext(
-        file_system.getUri(), file_system.getConf()
-    )
+    context = _hadoop(spark, "FileContext").getFileContext(file_system.getUri(), settings)
     context.rename(draft, location, options)
 
 
+def _write_bytes(
+    spark: SparkSession, file_system: JavaObject, location: JavaObject, content: bytes
+) -> None:
+    # A checksum file beside a local file would make it unreadable after an edit by hand.
+    if is_instance_of(spark.sparkContext._gateway, file_system, f"{_PACKAGE}.ChecksumFileSystem"):
+        file_system = file_system.getRawFileSystem()
+    with closing(file_system.create(location)) as stream:
+        stream.write(bytearray(content))
+
+
 @contextmanager
 def staged_folder(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a new hidden folder to fill, which becomes ``path`` only if the block succeeds.
@@ -116,13 +126,12 @@ def publish_parquet(rows: DataFrame, path: str, **options: str | int) -> None:
         rows.write.options(compression="snappy", **options).parquet(staging)
 
 
-def append_once(rows: DataFrame, folder: str, load: str) -> bool:
-    """Add ``rows`` to a Parquet folder as the partition ``load``, unless that is already there.
+def append_once(rows: DataFrame, folder: str, load: str) -> str:
+    """Add ``rows`` to a Parquet folder as the partition ``load``, and return its path.
 
-    A retry under the same name therefore adds nothing. Returns whether the rows were written.
+    If that partition is already there it stays as it is, so a retry adds nothing.
     """
     path = f"{folder}/load={load}"
-    if exists(rows.sparkSession, path):
-        return False
-    publish_parquet(rows, path)
-    return True
+    if not exists(rows.sparkSession, path):
+        publish_parquet(rows, path)
+    return path

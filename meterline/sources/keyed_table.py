@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,13 +16,21 @@ from meterline.sources import files
 from meterline.sources.tables import no_rows
 
 
+class _Folder(NamedTuple):
+    """A folder that stands for the writes ``first`` to ``last``; both are in its name."""
+
+    first: int
+    last: int
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """Numbered folders under ``path``, each either a ``snapshot`` or the ``changes`` to one.
+    """Numbered writes, each a new folder under ``path``. A key's row is that of its latest write.
 
-    Every write publishes one new folder atomically and touches no other, so it costs only its own
-    rows, a failure leaves the former table intact, and readers are never disturbed. A key's row is
-    the one in the highest-numbered folder. A table has one writer at a time.
+    A write is published atomically and touches no other folder. It thus costs only its own rows, a
+    failure leaves the former table intact, and readers are never disturbed. To keep the folders
+    few, every ``fan_in`` writes are merged into one, and every ``fan_in`` of those again: a row is
+    rewritten a handful of times in all, however long a stream runs. There is one writer at a time.
     """
 
     spark: SparkSession
@@ -29,89 +38,99 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     rows_per_file: int | None = None
-    compact_after: int = 200
+    fan_in: int = 16
 
     def version(self) -> int | None:
         """The number of the last write, or None before the first."""
-        folders = self._live_folders()
-        return _number(folders[-1]) if folders else None
+        return max((folder.last for folder in self._folders()), default=None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those the table had ``before`` a version was written."""
-        folders = self._live_folders(before)
-        rows = self._scan(folders[:1])
-        if len(folders) > 1:
-            # Only the changes are ranked. While they are small, Spark also spares the large
-            # oldest folder a shuffle.
-            changes = self._scan(folders[1:])
-            if len(folders) > 2:
-                changes = first_per_key(changes, self.key, [F.desc("_version")])
-            same_key = [rows[name].eqNullSafe(changes[name]) for name in self.key]
-            rows = rows.join(changes, same_key, "left_anti").union(changes)
-        return rows.drop("_version")
+        return self._latest_rows(self._live_folders(before), F.lit(True))
 
     def read_near(self, rows: DataFrame, column: str, before: int | None = None) -> DataFrame:
-        """Like ``read``, but skip what cannot match ``rows`` on the integer ``column``."""
-        if not self._live_folders(before):
+        """Like ``read``, but skip what cannot match ``rows`` on an integer ``column``.
+
+        The column must be one whose value never changes for a key.
+        """
+        folders = self._live_folders(before)
+        if not folders:
             return no_rows(self.spark, self.schema)
-        return self.read(before).where(within_ranges_of(rows, column))
+        return self._latest_rows(folders, within_ranges_of(rows, column))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows``, which must be unique by key, or let them replace the stored ones.
 
         A stream can pass its batch id as ``version``: a batch that is run again is then skipped.
         """
-        self._write(rows, "changes", version)
-        if len(self._live_folders()) > self.compact_after:
-            self.compact()
+        upcoming = self._next_version()
+        version = upcoming if version is None else version
+        if version < upcoming - 1:
+            raise JobError(f"{self.path} is past version {version}; is this another checkpoint?")
+        if version >= upcoming:
+            self._publish(rows, _Folder(version, version))
+        span = 1
+        while version and version % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        if span > 1:
+            self.compact(since=version - span + 1)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must be unique by key, the whole content."""
-        self._write(rows, "snapshot", None)
+        self._publish(rows, _Folder(0, self._next_version()))
 
-    def compact(self) -> None:
-        """Fold the changes into a snapshot in key order, which keeps reads and lookups fast."""
-        if len(self._live_folders()) > 1:
-            self._publish(self.read().orderBy(*self.key), self.version(), "snapshot")
+    def compact(self, since: int = 0) -> None:
+        """Merge all writes, or those ``since`` a version, into one folder in key order."""
+        folders = [folder for folder in self._live_folders() if folder.last >= since]
+        if len(folders) > 1:
+            merged = self._latest_rows(folders, F.lit(True)).orderBy(*self.key)
+            self._publish(merged, _Folder(folders[0].first, folders[-1].last))
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither a read nor a retry of the last write needs any more."""
         needed = {*self._live_folders(), *self._live_folders(before=self.version())}
-        return [f"{self.path}/{name}" for name in self._folders() if name not in needed]
+        return [self._path_of(folder) for folder in self._folders() if folder not in needed]
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
+    def _next_version(self) -> int:
         latest = self.version()
-        if version is None:
-            version = 0 if latest is None else latest + 1
-        if latest is not None and version < latest:
-            raise JobError(f"{self.path} is at version {latest}; it belongs to another checkpoint")
-        if version != latest:
-            self._publish(rows, version, kind)
-
-    def _publish(self, rows: DataFrame, version: int, kind: str) -> None:
-        files.publish_parquet(
-            rows.selectExpr(*self.schema.names, f"{version}L AS _version"),
-            f"{self.path}/{version:012}.{kind}",
-            **({"maxRecordsPerFile": self.rows_per_file} if self.rows_per_file else {}),
-        )
-
-    def _folders(self) -> list[str]:
-        return files.list_names(self.spark, self.path, "[0-9]*.{changes,snapshot}")
-
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The last snapshot and the changes after it."""
-        live: list[str] = []
-        for name in self._folders():
-            if before is None or _number(name) < before:
-                live = [name] if name.endswith(".snapshot") else [*live, name]
+        return 0 if latest is None else latest + 1
+
+    def _path_of(self, folder: _Folder) -> str:
+        return f"{self.path}/{folder.first:012}-{folder.last:012}"
+
+    def _folders(self) -> list[_Folder]:
+        names = files.list_names(self.spark, self.path, "[0-9]*[0-9]-[0-9]*[0-9]")
+        return [_Folder(*map(int, name.split("-"))) for name in names]
+
+    def _live_folders(self, before: int | None = None) -> list[_Folder]:
+        """The folders that no other stands for, oldest first."""
+        live: list[_Folder] = []
+        for folder in sorted(self._folders(), key=lambda folder: (folder.first, -folder.last)):
+            is_covered = bool(live) and folder.last <= live[-1].last
+            if not is_covered and (before is None or folder.last < before):
+                live.append(folder)
         return live
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _publish(self, rows: DataFrame, folder: _Folder) -> None:
+        stamped = rows.selectExpr(*self.schema.names, f"{folder.last}L AS _version")
+        options = {"maxRecordsPerFile": self.rows_per_file} if self.rows_per_file else {}
+        files.publish_parquet(stamped, self._path_of(folder), **options)
+
+    def _latest_rows(self, folders: list[_Folder], wanted: Column) -> DataFrame:
+        rows = self._scan(folders[:1]).where(wanted)
+        if len(folders) > 1:
+            # Only the changes are ranked. While they are small, Spark also spares the large
+            # oldest folder a shuffle.
+            changes = self._scan(folders[1:]).where(wanted)
+            same_key = [rows[name].eqNullSafe(changes[name]) for name in self.key]
+            unchanged = rows.join(changes, same_key, "left_anti")
+            if len(folders) > 2:
+                changes = first_per_key(changes, self.key, [F.desc("_version")])
+            rows = unchanged.union(changes)
+        return rows.drop("_version")
+
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
         schema = StructType([*self.schema, *layout(_version=BIGINT)])
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
-
-
-def _number(folder: str) -> int:
-    return int(folder.partition(".")[0])
+        return self.spark.read.schema(schema).parquet(*map(self._path_of, folders))

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.times import MICROS_PER_SECOND, microseconds
-from meterline.operators.joins import salted_join, within_ranges_of
+from meterline.operators.joins import salted_join
 from meterline.plans.replay.deliveries import BATCH_KEY, REPORT_KEY
 from meterline.schemas import BIGINT, BOOLEAN, BYTES, DELIVERY_REPORTS, layout
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.scratch import cached
-from meterline.sources.tables import read_parquet, stream_parquet
+from meterline.sources.tables import stream_parquet
 from meterline.sources.topics import Topic
-from meterline.streaming.runner import append_batch, run_stream
+from meterline.streaming.runner import run_stream
 
 TOLERANCE_SECONDS = 60
 
@@ -27,6 +27,7 @@ _SENDS = layout(
     seen=BOOLEAN,
 )
 _COVER = layout(msg_key=BYTES, slot=BIGINT, covered_from=BIGINT, covered_until=BIGINT)
+_COVER_KEY = ["slot", "msg_key"]
 
 
 class DeliveryMatch:
@@ -40,7 +41,8 @@ class DeliveryMatch:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.cover_path = spark, f"{path}/cover"
+        self.spark = spark
+        self.cover = KeyedTable(spark, f"{path}/cover", _COVER, _COVER_KEY)
         self.sends = KeyedTable(spark, f"{path}/sends", _SENDS, REPORT_KEY)
 
     def follow(
@@ -71,16 +73,9 @@ class DeliveryMatch:
         )
 
     def apply_batch(self, events: DataFrame, batch_id: int) -> None:
-        first_slot = f"(moment - {_REACH}) DIV {_SLOT_WIDTH}"
         with cached(events):
-            vouched = events.where("run_id IS NULL").selectExpr(
-                "msg_key",
-                f"""stack(2,
-                    {first_slot}, moment - {_REACH}, NULL,
-                    {first_slot} + 1, NULL, moment + {_REACH}
-                ) AS (slot, covered_from, covered_until)""",
-            )
-            append_batch(_merge_cover(vouched), self.cover_path, batch_id)
+            vouched = _vouched_spans(events.where("run_id IS NULL"))
+            self.cover.upsert(self._widened_cover(vouched, batch_id), batch_id)
 
             reported = events.where("run_id IS NOT NULL")
             reported = reported.withColumn("slot", F.expr(f"moment DIV {_SLOT_WIDTH}"))
@@ -88,14 +83,31 @@ class DeliveryMatch:
             with cached(reported.unionByName(waiting.drop("seen")).distinct()) as open_sends:
                 self.sends.upsert(self._look_up(open_sends), batch_id)
 
+    def _widened_cover(self, vouched: DataFrame, batch_id: int) -> DataFrame:
+        fresh = vouched.groupBy(*_COVER_KEY).agg(
+            F.min("vouched_from").alias("vouched_from"),
+            F.max("vouched_until").alias("vouched_until"),
+        )
+        stored = self.cover.read_near(vouched, "slot", before=batch_id)
+        return fresh.join(stored, _COVER_KEY, "left").selectExpr(
+            *_COVER_KEY,
+            "least(covered_from, vouched_from) AS covered_from",
+            "greatest(covered_until, vouched_until) AS covered_until",
+        )
+
     def _look_up(self, sends: DataFrame) -> DataFrame:
-        stored = read_parquet(self.spark, _COVER, self.cover_path)
-        cover = _merge_cover(stored.where(within_ranges_of(sends, "slot")))
+        cover = self.cover.read_near(sends, "slot")
         seen = F.expr("(moment >= covered_from OR moment <= covered_until) IS TRUE")
-        return salted_join(sends, cover, ["msg_key", "slot"], "left").withColumn("seen", seen)
+        return salted_join(sends, cover, _COVER_KEY, "left").withColumn("seen", seen)
 
 
-def _merge_cover(cover: DataFrame) -> DataFrame:
-    return cover.groupBy("msg_key", "slot").agg(
-        F.min("covered_from").alias("covered_from"), F.max("covered_until").alias("covered_until")
+def _vouched_spans(sightings: DataFrame) -> DataFrame:
+    """The two minutes around each message, as the end of one slot and the start of the next."""
+    last_slot = f"(moment + {_REACH}) DIV {_SLOT_WIDTH}"
+    return sightings.selectExpr(
+        "msg_key",
+        f"""stack(2,
+            {last_slot} - 1, moment - {_REACH}, NULL,
+            {last_slot}, NULL, moment + {_REACH}
+        ) AS (slot, vouched_from, vouched_until)""",
     )

@@ -1,15 +1,17 @@
 """Streams of better rows than the raw folder holds: cleaned trips, and each trip only once."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterline.functions.times import utc_now
-from meterline.operators.joins import within_ranges_of
 from meterline.operators.ranking import first_per_key
 from meterline.plans.cleaning import rules
 from meterline.plans.messages.gate import kept_messages
-from meterline.schemas import CLEANED, DECODED, SEND_ORDER
+from meterline.schemas import BIGINT, CLEANED, SEND_ORDER, layout
 from meterline.sources import files
+from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.scratch import cached
 from meterline.sources.tables import read_parquet
 from meterline.sources.topics import Topic
@@ -43,20 +45,18 @@ def run_dedup(
 ) -> None:
     """Append the first kept message of each trip to ``output_path``, however late a repeat comes.
 
-    The folder itself is the memory of what was seen. Unlike ``dropDuplicates``, that keeps no
-    second copy of every id in a state store, and a batch's repeats are thinned out before the
-    shuffle, so a trip that is resent in a loop cannot overload one task.
+    The ids seen so far are a keyed table beside the checkpoint. Unlike with ``dropDuplicates``, a
+    batch's repeats are thinned out before the shuffle, so a trip that is resent in a loop cannot
+    overload one task.
     """
     files.make_folder(spark, output_path)
+    seen = KeyedTable(spark, f"{checkpoint}/seen-ids", layout(trip_id=BIGINT), ["trip_id"])
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         firsts = first_per_key(batch, ["trip_id"], SEND_ORDER)
-        if not files.list_names(spark, output_path, "load=*"):
-            append_batch(firsts, output_path, batch_id)
-            return
-        with cached(firsts):
-            nearby = within_ranges_of(firsts, "trip_id")
-            seen = read_parquet(spark, DECODED, output_path).where(nearby)
-            append_batch(firsts.join(seen, "trip_id", "left_anti"), output_path, batch_id)
+        with cached(firsts) if batch_id > 0 else nullcontext():
+            known = seen.read_near(firsts, "trip_id", before=batch_id)
+            load = append_batch(firsts.join(known, "trip_id", "left_anti"), output_path, batch_id)
+        seen.upsert(read_parquet(spark, seen.schema, load), batch_id)
 
     run_stream(kept_messages(topic.stream(spark)), [append_unseen], checkpoint, "dedup", interval)

@@ -87,14 +87,14 @@ def _log_batches(query: StreamingQuery, after: int) -> int:
     return max((batch.batchId for batch in batches), default=after)
 
 
-def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """From inside a sink, add a batch's ``rows`` to a Parquet folder exactly once.
+def append_batch(rows: DataFrame, folder: str, batch_id: int) -> str:
+    """From inside a sink, add a batch's ``rows`` to a folder exactly once; return where they lie.
 
     The load is named by the stream's id too, which lives in its checkpoint. Several streams can
     thus share a folder, and one that starts over is not mistaken for a retry.
     """
     stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    files.append_once(rows, folder, f"{stream_id}-{batch_id:012}")
+    return files.append_once(rows, folder, f"{stream_id}-{batch_id:012}")
 
 
 def folder_sink(

@@ -1,5 +1,7 @@
 """The Parquet table that the streams update."""
 
+from pathlib import Path
+
 import pytest
 
 from meterline.errors import JobError
@@ -12,7 +14,7 @@ SCHEMA = layout(key=BIGINT, value=TEXT)
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=3)
+    return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], fan_in=3)
 
 
 def rows_of(table, *rows):
@@ -38,12 +40,28 @@ def test_a_version_is_written_once_and_never_after_a_higher_one(table):
     assert tuples(table.read()) == [(1, "first try")]
 
 
-def test_compaction_keeps_the_content_and_what_a_retry_reads(table):
-    for version in range(4):
+def test_merging_keeps_folders_few_and_spares_the_first_load(table):
+    def folders_read():
+        return sorted({Path(path).parent.name for path in table.read().inputFiles()})
+
+    for version in range(13):
         table.upsert(rows_of(table, (0, f"v{version}"), (version + 1, "own")))
-    assert all(".snapshot/" in path for path in table.read().inputFiles())
-    assert tuples(table.read()) == [(0, "v3"), *((key, "own") for key in range(1, 5))]
-    assert tuples(table.read(before=3))[0] == (0, "v2")
-    assert len(table.superseded_folders()) == 1
-    table.upsert(rows_of(table, (0, "v4")))
-    assert len(table.superseded_folders()) == 4
+    spans = [tuple(map(int, name.split("-"))) for name in folders_read()]
+    assert spans == [(0, 0), (1, 9), (10, 12)]
+    content = [(0, "v12"), *((key, "own") for key in range(1, 14))]
+    assert tuples(table.read()) == content
+
+    former = table.read(before=12)
+    assert tuples(former) == [(0, "v11"), *content[1:-1]]
+    needed = " ".join(former.inputFiles() + table.read().inputFiles())
+    superseded = table.superseded_folders()
+    assert len(superseded) == 12 and not any(folder in needed for folder in superseded)
+
+    table.compact()
+    assert len(folders_read()) == 1 and tuples(table.read()) == content
+
+
+def test_reading_near_a_batch_skips_distant_keys(table):
+    table.upsert(rows_of(table, (1, "a"), (10**9, "a")))
+    table.upsert(rows_of(table, (1, "b"), (10**12, "b")))
+    assert tuples(table.read_near(rows_of(table, (1, None), (2, None)), "key")) == [(1, "b")]

@@ -14,7 +14,7 @@ from meterline.plans.cleaning import rules
 from meterline.plans.messages.gate import kept_messages
 from meterline.plans.replay.numbering import TripNumbering
 from meterline.sources.scratch import scratch_folder, shared_folder
-from meterline.sources.tables import read_table
+from meterline.sources.tables import read_table, read_trip_files, table_path
 from tests.sessions import session_with
 
 
@@ -65,6 +65,11 @@ def test_a_lookup_is_pushed_down_to_parquet(spark, sample_dir):
     assert "EqualTo(trip_id,430)" in plan_of(QUERIES["trip_lookup"](spark, sample_dir))
 
 
+def test_files_without_gaps_are_numbered_without_a_shuffle(spark, sample_dir):
+    history = read_trip_files(spark, table_path(sample_dir, "trip_history"))
+    assert shuffles(TripNumbering(history).rows()) == []
+
+
 def test_a_resumed_replay_skips_the_files_and_rows_that_it_has_sent(spark, sample_dir):
     numbering = TripNumbering(read_table(spark, sample_dir, "trip_history"))
     plan = plan_of(numbering.rows(first_id=numbering.trips - 5))

@@ -10,10 +10,11 @@ from meterline.plans.replay import job
 from meterline.plans.replay.job import ReplayReport, run_replay
 from meterline.plans.replay.numbering import TripNumbering
 from meterline.schemas import HISTORY, TRIP
-from meterline.sources.progress import load_progress
+from meterline.sources.progress import load_progress, save_progress
 from meterline.sources.tables import read_parquet, read_table, read_trip_files
 from meterline.sources.topics import FolderTopic
 from tests.rows import frame, trip, tuples, write
+from tests.sessions import session_with
 
 TRIPS = 23
 
@@ -114,6 +115,16 @@ def test_a_corrupt_progress_file_means_starting_over(history, topic, progress, c
     assert json.loads(progress.read_text())["last_trip_id"] == TRIPS
 
 
+@pytest.mark.parametrize("settings", [{}, {"fs.AbstractFileSystem.file.impl": ""}])
+def test_a_saved_progress_file_can_be_replaced_and_edited_by_hand(spark, progress, settings):
+    session = session_with(spark, settings)
+    for trip_id in (5, 1500):
+        save_progress(session, str(progress), trip_id)
+    progress.write_text(progress.read_text().replace(": 1500", ": 7"))
+    assert load_progress(session, str(progress)) == 7
+    assert list(progress.parent.iterdir()) == [progress]
+
+
 def test_a_paced_replay_pauses_between_commits_only(history, topic, progress, monkeypatch):
     pauses = []
     monkeypatch.setattr(job, "sleep", pauses.append)
