@@ -50,8 +50,8 @@ _PAIRS = {"action": "append", "default": [], "type": _key_value, "metavar": "KEY
 
 # An option means the same in every command that takes it.
 OPTIONS = {
-    "history": {"help": "Parquet files of past trips"},
-    "plain-files": {**_SWITCH, "help": "place trips by file and position, not by their columns"},
+    "history": {"nargs": "+", "help": "Parquet files or folders of past trips"},
+    "plain-files": {**_SWITCH, "help": "the history has no source_file and source_row columns"},
     "topic": {"help": "kafka://host:port/name, or a folder of messages"},
     "topic-option": {**_PAIRS, "help": "passed to Spark's Kafka connector"},
     "progress": {"help": "the replay's progress file"},
@@ -297,8 +297,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _history(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.plain_files:
-        return read_trip_files(spark, args.history)
-    return read_parquet(spark, HISTORY, args.history)
+        return read_trip_files(spark, *args.history)
+    return read_parquet(spark, HISTORY, *args.history)
 
 
 def _topic(args: Namespace) -> Topic:

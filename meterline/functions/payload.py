@@ -52,7 +52,7 @@ def encode_payload() -> Column:
     has_infinity = " OR ".join(
         f"abs({name}) = double('inf')" for name, kind in TRIP_TYPES.items() if kind == DOUBLE
     )
-    unquoted = F.regexp_replace(text, r'(?<!_flag)":"(-?)Infinity"', r'":$1\1e999')
+    unquoted = F.regexp_replace(text, r'(?<!_flag)":"(?<sign>-?)Infinity"', '":${sign}1e999')
     return F.when(F.expr(has_infinity), unquoted).otherwise(text)
 
 

@@ -81,10 +81,10 @@ def shape(text: Column) -> Column:
 
     Names and the types of all values stay, and the shape is well formed exactly if the text is.
     """
-    number = rf": ?-?(?:0|[1-9]\d{{0,30}}+)(?:(\.)\d{{1,30}}+)?{_VALUE_END}"
+    number = rf": ?-?(?:0|[1-9]\d{{0,30}}+)(?:(?<point>\.)\d{{1,30}}+)?{_VALUE_END}"
     plain_string = rf': ?"[-\w:. ]*+"{_VALUE_END}'
-    # Around the captured point, if there is one, this spells 1.0 or 10.
-    return F.regexp_replace(F.regexp_replace(text, number, r":1$1\0"), plain_string, ':""')
+    # A decimal becomes 1.0 and an integer 10.
+    return F.regexp_replace(F.regexp_replace(text, number, ":1${point}0"), plain_string, ':""')
 
 
 def as_text(token: Column) -> Column:

@@ -71,7 +71,9 @@ def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
 
 
 def _with_carry(sliced: DataFrame, parts: DataFrame, carried: list[str]) -> DataFrame:
+    """Join the rows of groups that span slices with their carry, and give each slice a task."""
+    slices = max(sliced.rdd.getNumPartitions(), 1)
     carry = parts.selectExpr(*_PART, *carried, "count(*) OVER (PARTITION BY _group) AS _slices")
     # A table that fits one slice has nothing to carry, and the optimizer then drops the join.
-    spanning = carry.where("_slices > 1" if sliced.rdd.getNumPartitions() > 1 else "false")
-    return sliced.join(F.broadcast(spanning), _PART, "left")
+    spanning = carry.where("_slices > 1" if slices > 1 else "false")
+    return sliced.repartitionById(slices, "_slice").join(F.broadcast(spanning), _PART, "left")

@@ -1,11 +1,10 @@
 """A plausible range of speeds for each pickup zone."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.sources.scratch import materialize
+from meterline.sources.tables import union_all
 
 DEVIATIONS = 3
 # Keeps rounding errors from trimming a zone whose speeds are all equal.
@@ -42,7 +41,7 @@ def trimmed_speed_ranges(cleaned: DataFrame, max_passes: int = MAX_PASSES) -> Da
             "mph BETWEEN min_mph AND max_mph AND abs(mph - mean_mph) <= reach"
         )
         zones = _describe(kept)
-    return reduce(lambda left, right: left.union(right), settled, zones).drop("reach")
+    return union_all([zones, *settled]).drop("reach")
 
 
 def _describe(kept: DataFrame) -> DataFrame:

@@ -4,8 +4,6 @@ The ids of a historical file are consecutive, so its rows need no numbering to b
 of ids are intersected with the ids found in the other tables, 64 at a time.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from meterline.operators.id_sets import absent_ranges, id_words, range_words
 from meterline.plans.cleaning.rules import ACCEPTED, judge_first_rows
 from meterline.plans.messages.gate import GATE_COLUMNS, PASSES_GATE
 from meterline.plans.replay.numbering import TripNumbering
+from meterline.sources.tables import union_all
 
 # How far a trip can have come, furthest first: its first raw row was kept or removed; it is in the
 # topic, where the ingest's gate takes or drops it; a send of it was confirmed, or has failed.
@@ -57,11 +56,8 @@ def file_fates(
             key_number("msg_key"), F.expr("IF(error_text IS NULL, 'vanished', 'send_failed')")
         ),
     )
-    found = id_words(
-        reduce(lambda left, right: left.union(right), sightings).toDF("trip_id", "fate"),
-        "trip_id",
-        **{fate: f"fate = '{fate}'" for fate in FATES},
-    )
+    sets = {fate: f"fate = '{fate}'" for fate in FATES}
+    found = id_words(union_all(sightings).toDF("trip_id", "fate"), "trip_id", **sets)
     counts, unexplained = {"source_rows": "bits"}, "bits"
     for fate in FATES:
         counts[fate] = f"{unexplained} & {fate}"

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from meterline.errors import JobError
 from meterline.functions.values import floating_columns
 from meterline.schemas import BIGINT, DOUBLE, INT, POSITION_TYPES, STORE, TEXT, TIME, layout
+from meterline.sources.tables import conversions
 
 ROWS_PER_INSERT = 1000
 
@@ -89,7 +90,7 @@ class JdbcTripStore:
         rows = self.spark.read.jdbc(
             self.url, self.table, "trip_id", lowest, highest, tasks, properties=options
         )
-        return rows.select(*STORE.names).toDF(*STORE.names)
+        return rows.selectExpr(*conversions(rows, STORE))
 
     def put(self, trips: DataFrame) -> None:
         """Store ``trips``, unique by id, as they are; ``insert_first`` will leave them alone."""

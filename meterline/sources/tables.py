@@ -1,9 +1,9 @@
-"""Readers of Parquet tables. Each declares its schema, so no file is opened to plan a query."""
+"""Readers that hand out Parquet tables in their declared layouts."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline import schemas
@@ -52,8 +52,7 @@ def read_parquet(
     columns = schema.fieldNames()
     if addressed:
         columns.append("struct(_metadata.row_index, _metadata.file_path) AS row_address")
-    parts = (spark.read.schema(schema).parquet(path).selectExpr(*columns) for path in paths)
-    return reduce(lambda left, right: left.union(right), parts)
+    return union_all(spark.read.schema(schema).parquet(path).selectExpr(*columns) for path in paths)
 
 
 def stream_parquet(
@@ -78,14 +77,34 @@ def spread_small_file(rows: DataFrame, path: str, key: str) -> DataFrame:
     return rows.repartition(tasks, key) if tasks > 2 * max(size // _SCAN_TASK_BYTES, 1) else rows
 
 
-def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
-    """Plain files of the 20 trip columns as a history; each row is placed by its file position."""
-    trips = spark.read.schema(schemas.TRIP).parquet(path)
-    return trips.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.row_index").alias("source_row"),
-        *schemas.TRIP_TYPES,
-    )
+def read_trip_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Plain files of the 20 trip columns as a history; each row is placed by its file position.
+
+    Such files change their spelling, types and set of columns over the years, so each of ``paths``
+    is read in its own layout and then converted.
+    """
+
+    def read(path: str) -> DataFrame:
+        place = ("_metadata.file_path AS source_file", "_metadata.row_index AS source_row")
+        trips = spark.read.parquet(path)
+        return trips.selectExpr(*place, *conversions(trips, schemas.TRIP))
+
+    return union_all(map(read, paths))
+
+
+def conversions(rows: DataFrame, schema: StructType) -> list[str]:
+    """SQL that makes each column of ``schema`` from its namesake in ``rows``, or else null."""
+    present = {name.lower(): f"`{name}`" for name in rows.columns}
+    return [
+        f"try_cast({present.get(field.name, 'NULL')} AS {field.dataType.simpleString()})"
+        f" AS {field.name}"
+        for field in schema
+    ]
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of several tables whose columns stand in the same order."""
+    return reduce(lambda left, right: left.union(right), tables)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

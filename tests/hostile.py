@@ -16,6 +16,7 @@ from meterline.sources.tables import TABLE_SCHEMAS
 from tests.rows import NAN, at, message, payload, raw_row, report, trip, write
 
 HOT_ID = 7
+FILES_PER_TABLE = 3
 DISTRICTS = {1: "Øst", 2: "Øst", 3: "øst", 4: "", 5: None, 264: None, 1000: "Far"}
 ODD_KEYS = [None, b"", b" 7", b"7\n", b"7.0", b"007", b"9" * 19, b"\xff"]
 OLD_LOADER = StructType(
@@ -105,6 +106,7 @@ def write_hostile_tables(folder: Path, seed: int = 0) -> str:
     raw = _raw_rows(rng, range(1500))
     return write_tables(
         folder,
+        parts=FILES_PER_TABLE,
         trip_history=_history(rng),
         trip_messages=_messages(rng),
         raw_trips=raw,
@@ -119,10 +121,12 @@ def write_hostile_tables(folder: Path, seed: int = 0) -> str:
     )
 
 
-def write_tables(folder: Path, **rows: list[dict]) -> str:
-    """Write a data folder; the tables that are not given are empty."""
+def write_tables(folder: Path, parts: int = 1, **rows: list[dict]) -> str:
+    """Write a data folder with each table in so many files; those not given are empty."""
     for name, schema in FILE_SCHEMAS.items():
-        write(folder / f"{name}.parquet", rows.get(name, []), schema)
+        for part in range(parts):
+            path = folder / f"{name}.parquet" / f"{part}.parquet"
+            write(path, rows.get(name, [])[part::parts], schema, arrival=part)
     return str(folder)
 
 

@@ -1,14 +1,13 @@
 """A stream's final table must not depend on how its input is cut, ordered or interrupted."""
 
-import random
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterline.catalog import QUERIES
+from meterline.schemas import MESSAGES
 from meterline.sources import tables
 from meterline.sources.topics import FolderTopic
 from meterline.streaming import (
@@ -21,12 +20,10 @@ from meterline.streaming import (
 )
 from meterline.streaming.runner import run_stream
 from tests.compare import assert_same_table, expected
-from tests.hostile import FILE_SCHEMAS
+from tests.hostile import FILES_PER_TABLE
 from tests.rows import message, tuples, write
 from tests.sessions import session_with
 
-BATCHES = 3
-STREAMED_TABLES = ("trip_messages", "delivery_reports")
 EXACT = (
     "stream_delivery_match",
     "stream_district_totals",
@@ -51,22 +48,15 @@ def run_with_one_failure(stream, sinks, *arguments):
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         run_stream(stream, [*sinks, fail_once], *arguments)
     run_stream(stream, [*sinks, fail_once], *arguments)
-    assert next(batches) == BATCHES + 1
+    assert next(batches) == FILES_PER_TABLE + 1
 
 
 @pytest.fixture(scope="module")
-def results(spark, hostile_dir, tmp_path_factory):
-    """The queries on the hostile tables, arriving as batches of randomly mixed rows."""
-    folder, rng = tmp_path_factory.mktemp("batches"), random.Random(1)
-    for name, schema in FILE_SCHEMAS.items():
-        rows = pq.read_table(tables.table_path(hostile_dir, name)).to_pylist()
-        rng.shuffle(rows)
-        parts = BATCHES if name in STREAMED_TABLES else 1
-        for part in range(parts):
-            write(folder / f"{name}.parquet/{part}.parquet", rows[part::parts], schema, part)
+def results(spark, hostile_dir):
+    """The queries with one batch for each hostile file; those hold rows in random order."""
 
     def run(name):
-        return QUERIES[name](session_with(spark, {}), str(folder)).toArrow()
+        return QUERIES[name](session_with(spark, {}), hostile_dir).toArrow()
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
         patch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
@@ -90,7 +80,8 @@ def test_each_trip_is_passed_on_once_with_the_values_of_one_message(results, hos
 
 def test_the_log_counts_no_batch_twice(results, hostile_dir):
     (totals,) = expected(hostile_dir, "stream_progress_log").to_pylist()
-    assert results["stream_progress_log"].result().to_pylist() == [totals | {"batches": BATCHES}]
+    totals["batches"] = FILES_PER_TABLE
+    assert results["stream_progress_log"].result().to_pylist() == [totals]
 
 
 def test_a_correction_takes_back_a_huge_fare_to_the_cent_and_empties_its_group(spark, tmp_path):
@@ -100,7 +91,7 @@ def test_a_correction_takes_back_a_huge_fare_to_the_cent_and_empties_its_group(s
         [message(2, 3, fare_amount=0.01), message(3, 4, fare_amount=0.01)],
     ]
     for number, messages in enumerate(batches):
-        write(tmp_path / f"topic/{number}.parquet", messages, FILE_SCHEMAS["trip_messages"], number)
+        write(tmp_path / f"topic/{number}.parquet", messages, MESSAGES, arrival=number)
     zones = spark.createDataFrame([(1, "East"), (100, "West")], ["locationid", "district"])
     totals = district_totals.DistrictTotals(zones, str(tmp_path / "totals"))
     totals.follow(FolderTopic(str(tmp_path / "topic"), files_per_batch=1), str(tmp_path / "state"))

@@ -194,6 +194,19 @@ def test_old_files_are_widened_and_warned_about(spark, tmp_path, caplog):
     assert "skipping the payment rule" in caplog.text
 
 
+def test_a_raw_folder_with_zoned_times_and_narrow_columns_is_accepted(spark, tmp_path):
+    frame(spark, [raw_row(1, 0), raw_row(1, 1)], RAW).selectExpr(
+        "INT(trip_id) AS trip_id",
+        "INT(pulocationid) AS PULocationID",
+        "FLOAT(airport_fee) AS Airport_fee",
+        "TIMESTAMP(pickup_ts) AS pickup_ts",
+        "* EXCEPT (trip_id, pulocationid, airport_fee, pickup_ts, kafka_partition)",
+    ).write.parquet(str(tmp_path / "raw"))
+    run_cleaning(spark, [str(tmp_path / "raw")], str(tmp_path / "out"))
+    cleaned = spark.read.parquet(str(tmp_path / "out"))
+    assert tuples(cleaned, "kafka_offset", "pulocationid", "pickup_ts") == [(0, 100, at())]
+
+
 def test_rejects_are_written_whole_and_never_over_an_existing_folder(spark, tmp_path):
     rows = [raw_row(1, 0, extra=-1.0)] * 3
     raw, quarantine = [write(tmp_path / "raw.parquet", rows, RAW)], str(tmp_path / "rejects")

@@ -50,6 +50,12 @@ def test_running_totals_and_predecessors_carry_across_slices(session, rng):
     assert tuples(with_previous(table, ["key"], "at"), "key", "at", "previous_at") == previous
 
 
+def test_one_large_group_is_summed_by_all_tasks_alike(large):
+    summed = running_totals(a_third_on_key_zero(large), [], ["id"], ["key"])
+    tasks = tuples(summed.groupBy(F.spark_partition_id()).agg(F.count("running_key")))
+    assert len(tasks) == 8 and max(rows for _, rows in tasks) < 10_000
+
+
 def test_percentiles_equal_those_of_numpy(session, rng):
     rows = [(rng.choice(SKEWED_KEYS), round(rng.expovariate(0.1), 1)) for _ in range(700)]
     rows.append(("lone", 2.0))

@@ -3,17 +3,19 @@
 import json
 import signal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from meterline.errors import JobError
 from meterline.plans.replay import job
 from meterline.plans.replay.job import ReplayReport, run_replay
 from meterline.plans.replay.numbering import TripNumbering
-from meterline.schemas import HISTORY, TRIP
+from meterline.schemas import HISTORY
 from meterline.sources.progress import load_progress, save_progress
 from meterline.sources.tables import read_parquet, read_table, read_trip_files
 from meterline.sources.topics import FolderTopic
-from tests.rows import frame, trip, tuples, write
+from tests.rows import NAN, frame, trip, tuples, write
 from tests.sessions import session_with
 
 TRIPS = 23
@@ -48,11 +50,22 @@ def test_ids_count_the_rows_by_code_points_and_position(large, hostile_dir, firs
     assert tuples(numbered, "trip_id", "source_file", "source_row") == wanted
 
 
-def test_plain_files_are_numbered_in_the_order_of_their_rows(spark, tmp_path):
-    for name, fares in {"02": [4.0, 3.0], "01": [9.0, 7.0, 8.0]}.items():
-        write(tmp_path / f"{name}.parquet", [trip(fare_amount=fare) for fare in fares], TRIP)
-    numbered = TripNumbering(read_trip_files(spark, str(tmp_path))).rows()
-    assert tuples(numbered, "trip_id", "fare_amount") == list(enumerate([9, 7, 8, 4, 3], 1))
+def test_plain_files_of_any_vintage_are_numbered_in_the_order_of_their_rows(spark, tmp_path):
+    months = {
+        tmp_path / "02.parquet": {"VendorID": [1, 2], "passenger_count": [4, 3]},
+        tmp_path / "01.parquet": {"passenger_count": [9.0, 7.0], "payment_type": [1.0, NAN]},
+    }
+    for path, columns in months.items():
+        pq.write_table(pa.table(columns), path)
+    history = read_trip_files(spark, *map(str, months))
+    assert history.dtypes == frame(spark, [], HISTORY).dtypes
+    numbered = TripNumbering(history).rows()
+    assert tuples(numbered, "trip_id", "passenger_count", "vendorid", "payment_type") == [
+        (1, 9, None, 1),
+        (2, 7, None, None),
+        (3, 4, 1, None),
+        (4, 3, 2, None),
+    ]
 
 
 def test_rows_without_a_place_are_refused(spark):
