@@ -1,6 +1,6 @@
 """Trip ids: the rows of the history counted from 1 by file name, then position in the file."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from meterline.errors import JobError
@@ -8,7 +8,10 @@ from meterline.operators.joins import broadcast_if_small
 from meterline.operators.ordered import running_totals
 from meterline.sources.scratch import materialize
 
-POSITIONS_PER_BLOCK = 2**16
+# Small blocks load the tasks evenly. A large cluster numbers so many trips at a time that it needs
+# larger ones, or they would be too many to broadcast.
+MIN_BLOCK_POSITIONS = 4096
+BLOCK_POSITIONS_PER_CORE = 8
 
 _BLOCK_KEY = ["source_file", "block"]
 
@@ -25,8 +28,10 @@ class TripNumbering:
     of rows, and so the highest id.
     """
 
-    def __init__(self, history: DataFrame, positions_per_block: int = POSITIONS_PER_BLOCK):
-        self._history = history.withColumn("block", F.expr(f"source_row DIV {positions_per_block}"))
+    def __init__(self, history: DataFrame, positions_per_block: int | None = None):
+        cores = history.sparkSession.sparkContext.defaultParallelism
+        width = positions_per_block or max(MIN_BLOCK_POSITIONS, BLOCK_POSITIONS_PER_CORE * cores)
+        self._history = history.withColumn("block", F.expr(f"source_row DIV {width}"))
         sizes = self._history.groupBy(*_BLOCK_KEY).agg(
             F.count("*").alias("size"),
             F.min("source_row").alias("first_row"),
@@ -54,33 +59,33 @@ class TripNumbering:
     def rows(self, first_id: int = 1, last_id: int | None = None) -> DataFrame:
         """The history with ``trip_id``. Given a range of ids, only its blocks are read."""
         last_id = self.trips if last_id is None else last_id
-        history, blocks = self._history, self.blocks
+        history, blocks, block_count = self._history, self.blocks, self._summary.blocks
         if (first_id, last_id) != (1, self.trips):
             blocks = blocks.where(f"last_id >= {first_id} AND first_id <= {last_id}")
-            history = history.where(_within(blocks))
+            block_count, first, last = blocks.selectExpr(
+                "count(*)",
+                "min(struct(source_file AS file, first_row AS row))",
+                "max(struct(source_file AS file, last_row AS row))",
+            ).first()
+            history = history.where(_between(first, last) if block_count else "false")
         starts = blocks.select(*_BLOCK_KEY, "first_id", "first_row")
         if self._summary.has_gaps:
             place = F.row_number().over(Window.partitionBy(*_BLOCK_KEY).orderBy("source_row")) - 1
         else:
             place = F.col("source_row") - F.col("first_row")
         return (
-            history.join(broadcast_if_small(starts, self._summary.blocks), _BLOCK_KEY)
+            history.join(broadcast_if_small(starts, block_count), _BLOCK_KEY)
             .withColumn("trip_id", F.col("first_id") + place)
             .where(f"trip_id BETWEEN {first_id} AND {last_id}")
             .drop("block", "first_id", "first_row")
         )
 
 
-def _within(blocks: DataFrame) -> Column:
-    """A filter for the rows of consecutive ``blocks``, in a form by which Parquet can skip."""
-    first, last = blocks.selectExpr(
-        "min(struct(source_file, first_row))", "max(struct(source_file, last_row))"
-    ).first()
-    if first is None:
-        return F.lit(False)
+def _between(first: Row, last: Row) -> Column:
+    """A filter for the rows from one place to another, in a form by which Parquet can skip."""
     file, row = F.col("source_file"), F.col("source_row")
     return (
-        file.between(first.source_file, last.source_file)
-        & ((file > first.source_file) | (row >= first.first_row))
-        & ((file < last.source_file) | (row <= last.last_row))
+        file.between(first.file, last.file)
+        & ((file > first.file) | (row >= first.row))
+        & ((file < last.file) | (row <= last.row))
     )

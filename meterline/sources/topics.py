@@ -3,7 +3,8 @@
 Both hand out messages in the layout ``schemas.MESSAGES``, so no job knows which it is reading.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -65,10 +66,12 @@ class FolderTopic:
                 "timestamp_type": F.lit(0),
             }
         )
-        spark = messages.sparkSession
-        with files.staged_folder(spark, f"{self.path}/trips={first_id:019}-{last_id:019}") as draft:
-            envelope.write.parquet(draft)
-            _confirm(read_parquet(spark, MESSAGES, draft).count(), first_id, last_id)
+        segment = f"{self.path}/trips={first_id:019}-{last_id:019}"
+        with (
+            files.staged_folder(messages.sparkSession, segment) as draft,
+            _confirmed(envelope, first_id, last_id) as counted,
+        ):
+            counted.write.parquet(draft)
 
 
 @dataclass(frozen=True)
@@ -116,11 +119,9 @@ class KafkaTopic:
         return trip_id
 
     def publish(self, messages: DataFrame, first_id: int, last_id: int) -> None:
-        sent = Observation()
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
-        records = records.observe(sent, F.count("*").alias("messages"))
-        records.write.format("kafka").options(**self.write_options()).save()
-        _confirm(sent.get.get("messages", 0), first_id, last_id)
+        with _confirmed(records, first_id, last_id) as counted:
+            counted.write.format("kafka").options(**self.write_options()).mode("append").save()
 
 
 Topic = FolderTopic | KafkaTopic
@@ -159,6 +160,11 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def _confirm(confirmed: int, first_id: int, last_id: int) -> None:
+@contextmanager
+def _confirmed(messages: DataFrame, first_id: int, last_id: int) -> Iterator[DataFrame]:
+    """Yield ``messages`` to be written, and fail unless the write took one for each id."""
+    written = Observation()
+    yield messages.observe(written, F.count("*").alias("messages"))
+    confirmed = written.get.get("messages", 0)
     if confirmed != last_id - first_id + 1:
         raise JobError(f"{confirmed} messages were confirmed for trips {first_id} to {last_id}")

@@ -14,14 +14,13 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
-    # Small tables never repay optimised machine code, but they often repeat a plan.
+    # Small tables never repay optimised machine code.
     java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(scratch),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={scratch}",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = open_session("meterline tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
