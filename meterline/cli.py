@@ -30,7 +30,7 @@ from meterline.streaming.end_to_end import run_all_stages
 from meterline.streaming.ingest import run_ingest, run_store_load
 from meterline.streaming.offset_gaps import OffsetGaps
 from meterline.streaming.refine import run_dedup, run_stream_cleaning
-from meterline.streaming.runner import TRIGGER_INTERVAL
+from meterline.streaming.runner import TRIGGER_INTERVAL, LiveTable
 from meterline.streaming.windows import RejectAlerts, SendSessions, ZoneWindows
 
 log = logging.getLogger(__name__)
@@ -85,6 +85,7 @@ OPTIONS = {
     "rows": {"type": int, "default": 20, "help": "rows to show (%(default)s)"},
 }
 _STREAM = "topic-option intake-limit interval once"
+_WATCH = f"{_STREAM} rows"
 _STORE = "table store-option insert-size"
 
 _COMMANDS: dict[Command, tuple[list[str], list[str]]] = {}
@@ -214,42 +215,40 @@ def stream_dedup(spark: SparkSession, args: Namespace) -> None:
     run_dedup(spark, _topic(args), args.output, args.checkpoint, _interval(args))
 
 
-@command(needs="topic output checkpoint", takes=_STREAM)
+@command(needs="topic output checkpoint", takes=_WATCH)
 def watch_zones(spark: SparkSession, args: Namespace) -> None:
     """Keep demand and fares per pickup zone over sliding hours."""
-    ZoneWindows(spark, args.output).follow(_topic(args), args.checkpoint, _interval(args))
+    _watch(ZoneWindows(spark, args.output), args)
 
 
-@command(needs="topic zones output checkpoint", takes=_STREAM)
+@command(needs="topic zones output checkpoint", takes=_WATCH)
 def watch_districts(spark: SparkSession, args: Namespace) -> None:
     """Keep daily totals per district, in which corrected resends take effect."""
-    totals = DistrictTotals(read_parquet(spark, ZONES, args.zones), args.output)
-    totals.follow(_topic(args), args.checkpoint, _interval(args))
+    _watch(DistrictTotals(read_parquet(spark, ZONES, args.zones), args.output), args)
 
 
-@command(needs="topic output checkpoint", takes=_STREAM)
+@command(needs="topic output checkpoint", takes=_WATCH)
 def watch_rejects(spark: SparkSession, args: Namespace) -> None:
     """Warn when the ingest drops more than a tenth of the messages."""
-    RejectAlerts(spark, args.output).follow(_topic(args), args.checkpoint, _interval(args))
+    _watch(RejectAlerts(spark, args.output), args)
 
 
-@command(needs="topic output checkpoint", takes=_STREAM)
+@command(needs="topic output checkpoint", takes=_WATCH)
 def watch_bursts(spark: SparkSession, args: Namespace) -> None:
     """Keep the bursts in which messages reach each partition."""
-    SendSessions(spark, args.output).follow(_topic(args), args.checkpoint, _interval(args))
+    _watch(SendSessions(spark, args.output), args)
 
 
-@command(needs="topic output checkpoint", takes=_STREAM)
+@command(needs="topic output checkpoint", takes=_WATCH)
 def watch_gaps(spark: SparkSession, args: Namespace) -> None:
     """Keep the ranges of offsets that the topic has lost."""
-    OffsetGaps(spark, args.output).follow(_topic(args), args.checkpoint, _interval(args))
+    _watch(OffsetGaps(spark, args.output), args)
 
 
-@command(needs="topic reports output checkpoint", takes=_STREAM)
+@command(needs="topic reports output checkpoint", takes=_WATCH)
 def watch_deliveries(spark: SparkSession, args: Namespace) -> None:
     """Match the replay's delivery reports with what the topic holds."""
-    match = DeliveryMatch(spark, args.output)
-    match.follow(_topic(args), args.reports, args.checkpoint, _interval(args))
+    _watch(DeliveryMatch(spark, args.reports, args.output), args)
 
 
 @command(needs="name data", takes="output rows")
@@ -311,3 +310,9 @@ def _store(spark: SparkSession, args: Namespace) -> TripStore:
 
 def _interval(args: Namespace) -> str | None:
     return None if args.once else args.interval
+
+
+def _watch(table: LiveTable, args: Namespace) -> None:
+    """Follow the topic; a run that ends by itself then shows the table."""
+    table.follow(_topic(args), args.checkpoint, _interval(args))
+    table.read().show(args.rows, truncate=False)

@@ -3,7 +3,8 @@ WITH typed AS (
            if(regexp_full_match(token, '-?\d+'), try_cast(token AS BIGINT), NULL) AS whole,
            if(regexp_matches(token, '^-?\d'), try_cast(token AS DOUBLE), NULL) AS number,
            if(token LIKE '"%', json_extract_string(token, '$'), NULL) AS words,
-           if(regexp_full_match(words, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{1,6})?') AND words >= '0001',
+           if(regexp_full_match(words,
+               '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{1,6})?') AND words >= '0001',
               try_cast(words AS TIMESTAMP), NULL) AS moment
     FROM $payload_fields
 )

@@ -8,10 +8,12 @@ SELECT field_name,
             ELSE 'decimal' END AS json_type,
        count(*) AS messages, min(kafka_timestamp) AS first_seen, max(kafka_timestamp) AS last_seen,
        field_name IN (
-           'trip_id', 'VendorID', 'tpep_pickup_datetime', 'tpep_dropoff_datetime', 'passenger_count',
+           'trip_id', 'VendorID', 'tpep_pickup_datetime', 'tpep_dropoff_datetime',
+           'passenger_count',
            'trip_distance', 'RatecodeID', 'store_and_fwd_flag', 'PULocationID', 'DOLocationID',
            'payment_type', 'fare_amount', 'extra', 'mta_tax', 'tip_amount', 'tolls_amount',
-           'improvement_surcharge', 'total_amount', 'congestion_surcharge', 'Airport_fee', 'cbd_congestion_fee'
+           'improvement_surcharge', 'total_amount', 'congestion_surcharge', 'Airport_fee',
+           'cbd_congestion_fee'
        ) AS declared
 FROM $payload_fields
 GROUP BY ALL

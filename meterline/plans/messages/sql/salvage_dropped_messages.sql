@@ -31,9 +31,11 @@ WITH spelled AS (
         coalesce(m.mta_tax, found['mta_tax'].quoted) AS mta_tax,
         coalesce(m.tip_amount, found['tip_amount'].quoted) AS tip_amount,
         coalesce(m.tolls_amount, found['tolls_amount'].quoted) AS tolls_amount,
-        coalesce(m.improvement_surcharge, found['improvement_surcharge'].quoted) AS improvement_surcharge,
+        coalesce(m.improvement_surcharge,
+            found['improvement_surcharge'].quoted) AS improvement_surcharge,
         coalesce(m.total_amount, found['total_amount'].quoted) AS total_amount,
-        coalesce(m.congestion_surcharge, found['congestion_surcharge'].quoted) AS congestion_surcharge,
+        coalesce(m.congestion_surcharge,
+            found['congestion_surcharge'].quoted) AS congestion_surcharge,
         coalesce(m.airport_fee, found['airport_fee'].quoted) AS airport_fee,
         coalesce(m.cbd_congestion_fee, found['cbd_congestion_fee'].quoted) AS cbd_congestion_fee
     ), to_json(m) AS strict

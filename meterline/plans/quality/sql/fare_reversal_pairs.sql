@@ -1,6 +1,7 @@
 WITH ranked AS (
     SELECT *, abs(fare_amount) AS amount, row_number() OVER (
-        PARTITION BY vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid, fare_amount
+        PARTITION BY vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid,
+            dolocationid, fare_amount
         ORDER BY source_file, source_row
     ) AS k
     FROM trip_history WHERE NOT isnan(fare_amount)

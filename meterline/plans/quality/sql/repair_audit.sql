@@ -7,7 +7,8 @@ SELECT vendorid, count(*) AS trips,
        count(*) FILTER (list_count(fees) < 7) AS fee_missing,
        count(*) FILTER (congestion_surcharge < 0) AS congestion_negative
 FROM (
-    SELECT *, [extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, congestion_surcharge, airport_fee] AS fees
+    SELECT *, [extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+        congestion_surcharge, airport_fee] AS fees
     FROM $judged_rows WHERE step = 10
 )
 GROUP BY vendorid

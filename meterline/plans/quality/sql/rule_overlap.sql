@@ -1,5 +1,7 @@
 WITH firsts AS (
-    SELECT *, abs(epoch(date_trunc('second', dropoff_ts)) - epoch(date_trunc('second', pickup_ts))) / 60 AS taken
+    SELECT *,
+           abs(epoch(date_trunc('second', dropoff_ts)) - epoch(date_trunc('second', pickup_ts)))
+               / 60 AS taken
     FROM $judged_rows WHERE step > 2
 )
 SELECT coalesce(nullif(concat_ws(',',

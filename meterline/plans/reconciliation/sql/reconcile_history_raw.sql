@@ -2,12 +2,14 @@ WITH compared AS (
     SELECT trip_id, source_file, source_row, concat_ws(',',
         if(r.airport_fee IS DISTINCT FROM h.airport_fee, 'airport_fee', NULL),
         if(r.cbd_congestion_fee IS DISTINCT FROM h.cbd_congestion_fee, 'cbd_congestion_fee', NULL),
-        if(r.congestion_surcharge IS DISTINCT FROM h.congestion_surcharge, 'congestion_surcharge', NULL),
+        if(r.congestion_surcharge IS DISTINCT FROM h.congestion_surcharge, 'congestion_surcharge',
+            NULL),
         if(r.dolocationid IS DISTINCT FROM h.dolocationid, 'dolocationid', NULL),
         if(r.dropoff_ts IS DISTINCT FROM h.tpep_dropoff_datetime, 'dropoff_ts', NULL),
         if(r.extra IS DISTINCT FROM h.extra, 'extra', NULL),
         if(r.fare_amount IS DISTINCT FROM h.fare_amount, 'fare_amount', NULL),
-        if(r.improvement_surcharge IS DISTINCT FROM h.improvement_surcharge, 'improvement_surcharge', NULL),
+        if(r.improvement_surcharge IS DISTINCT FROM h.improvement_surcharge,
+            'improvement_surcharge', NULL),
         if(r.mta_tax IS DISTINCT FROM h.mta_tax, 'mta_tax', NULL),
         if(r.passenger_count IS DISTINCT FROM h.passenger_count, 'passenger_count', NULL),
         if(r.payment_type IS DISTINCT FROM h.payment_type, 'payment_type', NULL),

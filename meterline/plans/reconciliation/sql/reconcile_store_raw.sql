@@ -4,9 +4,11 @@ WITH both_sides AS (
              REPLACE (trunc(passenger_count) AS passenger_count, trunc(ratecodeid) AS ratecodeid)
     FROM $raw_values
     WHERE trip_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY kafka_timestamp, kafka_partition, kafka_offset, ingestion_time) = 1
+    QUALIFY row_number() OVER (PARTITION BY trip_id
+        ORDER BY kafka_timestamp, kafka_partition, kafka_offset, ingestion_time) = 1
     UNION ALL BY NAME
-    SELECT 'store_only' AS side, * RENAME (tpep_pickup_datetime AS pickup_ts, tpep_dropoff_datetime AS dropoff_ts)
+    SELECT 'store_only' AS side,
+           * RENAME (tpep_pickup_datetime AS pickup_ts, tpep_dropoff_datetime AS dropoff_ts)
     FROM $stored_values
 ), compared AS (
     UNPIVOT (
@@ -15,7 +17,8 @@ WITH both_sides AS (
         FROM both_sides GROUP BY trip_id
     ) ON COLUMNS(* EXCLUDE (trip_id, status)) INTO NAME column_name VALUE different
 )
-SELECT trip_id, status, string_agg(column_name, ',' ORDER BY column_name) FILTER (different > 1) AS differing_columns
+SELECT trip_id, status,
+       string_agg(column_name, ',' ORDER BY column_name) FILTER (different > 1) AS differing_columns
 FROM compared
 GROUP BY trip_id, status
 HAVING status != 'different' OR differing_columns IS NOT NULL

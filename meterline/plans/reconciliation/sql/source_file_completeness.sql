@@ -1,4 +1,5 @@
-SELECT source_file, count(*) AS source_rows, min(h.trip_id) AS first_trip_id, max(h.trip_id) AS last_trip_id,
+SELECT source_file, count(*) AS source_rows, min(h.trip_id) AS first_trip_id,
+       max(h.trip_id) AS last_trip_id,
        count(r.trip_id) AS in_raw, count(s.trip_id) AS in_store,
        count(*) FILTER (r.trip_id IS NULL AND s.trip_id IS NULL) AS in_neither
 FROM $numbered_history AS h

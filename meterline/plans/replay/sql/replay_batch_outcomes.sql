@@ -5,7 +5,9 @@ SELECT run_id, batch_no, count(*) AS sent,
        max(trip_id) FILTER (is_confirmed AND coalesce(trip_id < lowest_failed, true)) AS safe_id,
        confirmed = 0 AS aborted
 FROM (
-    SELECT *, min(trip_id) FILTER (NOT is_confirmed) OVER (PARTITION BY run_id, batch_no) AS lowest_failed
+    SELECT *,
+           min(trip_id) FILTER (NOT is_confirmed) OVER (PARTITION BY run_id, batch_no)
+               AS lowest_failed
     FROM $distinct_sends
 )
 GROUP BY run_id, batch_no

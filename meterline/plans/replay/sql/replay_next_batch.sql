@@ -1,5 +1,6 @@
 WITH trips AS (
-    SELECT trip_id, source_file, source_row, count(*) OVER (ORDER BY trip_id DESC) AS from_here FROM $numbered_history
+    SELECT trip_id, source_file, source_row, count(*) OVER (ORDER BY trip_id DESC) AS from_here
+    FROM $numbered_history
 ), states AS (
     SELECT run_id, saved IS NOT NULL AS readable, coalesce(saved, 0) AS last_trip_id FROM $saved_ids
 )

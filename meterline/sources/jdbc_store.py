@@ -16,6 +16,8 @@ from meterline.schemas import BIGINT, DOUBLE, INT, POSITION_TYPES, STORE, TEXT,
 from meterline.sources.tables import conversions
 
 ROWS_PER_INSERT = 1000
+# One connection for each core would overrun a database. The option numPartitions changes this.
+MAX_CONNECTIONS = 16
 
 _ORIGIN = layout(trip_id=BIGINT, **POSITION_TYPES)
 _STAGING = StructType([*STORE, *layout(**POSITION_TYPES)])
@@ -63,7 +65,7 @@ class JdbcTripStore:
             raise JobError(f"not a plain table name: {table!r}")
         self.spark, self.url, self.batch_size = spark, url, batch_size
         self.table, self.staging, self.origin = table, f"{table}_staging", f"{table}_origin"
-        self.options = dict(options or {})
+        self.options = {"numPartitions": str(MAX_CONNECTIONS), **(options or {})}
         dialect = url.split(":")[1]
         self._types = _SQL_TYPES | _DIALECT_TYPES.get(dialect, {})
         self._staging_types = self._types | _DIALECT_STAGING_TYPES.get(dialect, {})
@@ -80,12 +82,12 @@ class JdbcTripStore:
                 self._execute(f"CREATE TABLE {table} (trip_id BIGINT NOT NULL {key}, {columns})")
 
     def read(self) -> DataFrame:
-        """The table, read by all cores in ranges of ``trip_id``."""
+        """The table, read in parallel by ranges of ``trip_id``."""
         with self._transaction() as statement:
             result = statement.executeQuery(f"SELECT MIN(trip_id), MAX(trip_id) FROM {self.table}")
             result.next()
             lowest, highest = result.getLong(1), result.getLong(2)
-        tasks = self.spark.sparkContext.defaultParallelism
+        tasks = int(self.options["numPartitions"])
         options = {**self.options, "preferTimestampNTZ": "true"}
         rows = self.spark.read.jdbc(
             self.url, self.table, "trip_id", lowest, highest, tasks, properties=options

@@ -11,7 +11,7 @@ from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.scratch import cached
 from meterline.sources.tables import stream_parquet
 from meterline.sources.topics import Topic
-from meterline.streaming.runner import run_stream
+from meterline.streaming.runner import LiveTable, run_stream
 
 TOLERANCE_SECONDS = 60
 
@@ -30,7 +30,7 @@ _COVER = layout(msg_key=BYTES, slot=BIGINT, covered_from=BIGINT, covered_until=B
 _COVER_KEY = ["slot", "msg_key"]
 
 
-class DeliveryMatch:
+class DeliveryMatch(LiveTable):
     """Match each reported send with the messages of its key within a minute of it.
 
     A stream-stream join would pair every report of a key with every message of it, and could not
@@ -40,15 +40,13 @@ class DeliveryMatch:
     seen yet is looked up again whenever messages of its time arrive.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, reports_path: str, path: str):
+        self.spark, self.reports_path = spark, reports_path
         self.cover = KeyedTable(spark, f"{path}/cover", _COVER, _COVER_KEY)
         self.sends = KeyedTable(spark, f"{path}/sends", _SENDS, REPORT_KEY)
 
-    def follow(
-        self, topic: Topic, reports_path: str, checkpoint: str, interval: str | None = None
-    ) -> None:
-        reports = stream_parquet(self.spark, DELIVERY_REPORTS, reports_path)
+    def follow(self, topic: Topic, checkpoint: str, interval: str | None = None) -> None:
+        reports = stream_parquet(self.spark, DELIVERY_REPORTS, self.reports_path)
         sends = reports.select(
             *REPORT_KEY,
             microseconds("sent_at").alias("moment"),
@@ -57,7 +55,7 @@ class DeliveryMatch:
         messages = topic.stream(self.spark).where("msg_key IS NOT NULL")
         sightings = messages.select("msg_key", microseconds("kafka_timestamp").alias("moment"))
         events = sends.unionByName(sightings, allowMissingColumns=True)
-        run_stream(events, [self.apply_batch], checkpoint, "delivery match", interval)
+        run_stream(events, [self._apply_batch], checkpoint, "delivery match", interval)
 
     def read(self) -> DataFrame:
         """Per batch of the replay, its confirmed and its failed sends, seen in the topic or not."""
@@ -72,7 +70,7 @@ class DeliveryMatch:
             )
         )
 
-    def apply_batch(self, events: DataFrame, batch_id: int) -> None:
+    def _apply_batch(self, events: DataFrame, batch_id: int) -> None:
         with cached(events):
             vouched = _vouched_spans(events.where("run_id IS NULL"))
             self.cover.upsert(self._widened_cover(vouched, batch_id), batch_id)

@@ -9,7 +9,7 @@ from meterline.schemas import BIGINT, DATE, DOUBLE, POSITION_TYPES, SEND_ORDER,
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.scratch import cached
 from meterline.sources.topics import Topic
-from meterline.streaming.runner import run_stream
+from meterline.streaming.runner import LiveTable, run_stream
 
 # Adding a huge fare and taking it back would wipe out the cents of a sum, so fares from this size
 # on are summed apart, and their sum is dropped when the last of them has been corrected.
@@ -29,7 +29,7 @@ _TOTALS = layout(
 )
 
 
-class DistrictTotals:
+class DistrictTotals(LiveTable):
     """Trips and fares per pickup day and district, counting only each trip's last kept message.
 
     ``counted`` holds the figures with which each trip stands in the totals. A batch adds its newer
@@ -48,13 +48,13 @@ class DistrictTotals:
         columns = ["trip_id", *SEND_ORDER, "pickup_ts", "pulocationid", "fare_amount"]
         kept = kept_messages(topic.stream(self.spark), columns)
         figures = kept.withColumn("pickup_date", F.expr("DATE(pickup_ts)")).select(*_COUNTED.names)
-        run_stream(figures, [self.apply_batch], checkpoint, "district totals", interval)
+        run_stream(figures, [self._apply_batch], checkpoint, "district totals", interval)
 
     def read(self) -> DataFrame:
         filled = self.totals.read().where("trips > 0")
         return filled.selectExpr(*_GROUP, "trips", "usual_fares + outsized_fares AS fare_sum")
 
-    def apply_batch(self, figures: DataFrame, batch_id: int) -> None:
+    def _apply_batch(self, figures: DataFrame, batch_id: int) -> None:
         newest_first = [F.desc(name) for name in SEND_ORDER]
         with (
             cached(first_per_key(figures, ["trip_id"], newest_first)) as latest,

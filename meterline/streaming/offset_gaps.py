@@ -8,14 +8,14 @@ from meterline.schemas import BIGINT, BOOLEAN, INT, MESSAGE_KEY, SEND_ORDER, TIM
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.scratch import cached
 from meterline.sources.topics import Topic
-from meterline.streaming.runner import run_stream
+from meterline.streaming.runner import LiveTable, run_stream
 
 # For one offset: the timestamp of its message, if seen, and whether the one before it was seen.
 _BORDERS = layout(kafka_partition=INT, kafka_offset=BIGINT, sent_at=TIME, follows_one=BOOLEAN)
 _IS_OPEN = "(sent_at IS NOT NULL) != follows_one"
 
 
-class OffsetGaps:
+class OffsetGaps(LiveTable):
     """The runs of offsets that are absent between each partition's lowest and highest message.
 
     Only the borders of such runs are stored. Every message marks its own offset and the next; where
@@ -28,7 +28,7 @@ class OffsetGaps:
 
     def follow(self, topic: Topic, checkpoint: str, interval: str | None = None) -> None:
         positions = topic.stream(self.borders.spark).select(*SEND_ORDER)
-        run_stream(positions, [self.apply_batch], checkpoint, "offset gaps", interval)
+        run_stream(positions, [self._apply_batch], checkpoint, "offset gaps", interval)
 
     def read(self) -> DataFrame:
         """Each gap, with the timestamp of the message at which the partition ``resumed_at``."""
@@ -45,7 +45,7 @@ class OffsetGaps:
             )
         )
 
-    def apply_batch(self, positions: DataFrame, batch_id: int) -> None:
+    def _apply_batch(self, positions: DataFrame, batch_id: int) -> None:
         marks = positions.selectExpr(
             "kafka_partition",
             """stack(2, kafka_offset, kafka_timestamp, false, try_add(kafka_offset, 1), NULL, true)

@@ -1,6 +1,8 @@
 """The streaming jobs, each run over all messages of a data folder. Each returns its final table."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,7 @@ from meterline.streaming import end_to_end, ingest, recovery, refine
 from meterline.streaming.delivery_match import DeliveryMatch
 from meterline.streaming.district_totals import DistrictTotals
 from meterline.streaming.offset_gaps import OffsetGaps
+from meterline.streaming.runner import LiveTable
 from meterline.streaming.windows import RejectAlerts, SendSessions, ZoneWindows
 
 log = logging.getLogger(__name__)
@@ -99,50 +102,42 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_zone_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live demand and fares per pickup zone over sliding hours."""
-    table, checkpoint = _new_folders(spark, "zone-windows", "checkpoint")
-    windows = ZoneWindows(spark, table)
-    windows.follow(message_topic(data_dir), checkpoint)
-    return windows.read()
+    return _followed(spark, data_dir, partial(ZoneWindows, spark))
 
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of dropped messages per ten minutes, with an alert where it is high."""
-    table, checkpoint = _new_folders(spark, "reject-alerts", "checkpoint")
-    alerts = RejectAlerts(spark, table)
-    alerts.follow(message_topic(data_dir), checkpoint)
-    return alerts.read()
+    return _followed(spark, data_dir, partial(RejectAlerts, spark))
 
 
 def stream_send_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of messages in each partition, and so the silences between them."""
-    table, checkpoint = _new_folders(spark, "sessions", "checkpoint")
-    sessions = SendSessions(spark, table)
-    sessions.follow(message_topic(data_dir), checkpoint)
-    return sessions.read()
+    return _followed(spark, data_dir, partial(SendSessions, spark))
 
 
 def stream_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that each partition has lost."""
-    table, checkpoint = _new_folders(spark, "offset-gaps", "checkpoint")
-    gaps = OffsetGaps(spark, table)
-    gaps.follow(message_topic(data_dir), checkpoint)
-    return gaps.read()
+    return _followed(spark, data_dir, partial(OffsetGaps, spark))
 
 
 def stream_district_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running trips and fares per day and district, with corrected resends taking effect."""
-    table, checkpoint = _new_folders(spark, "district-totals", "checkpoint")
-    totals = DistrictTotals(read_table(spark, data_dir, "taxi_zones"), table)
-    totals.follow(message_topic(data_dir), checkpoint)
-    return totals.read()
+    zones = read_table(spark, data_dir, "taxi_zones")
+    return _followed(spark, data_dir, partial(DistrictTotals, zones))
 
 
 def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per replay batch, the confirmed sends that are missing and the failed ones that arrived."""
-    table, checkpoint = _new_folders(spark, "delivery-match", "checkpoint")
-    match = DeliveryMatch(spark, table)
-    match.follow(message_topic(data_dir), table_path(data_dir, "delivery_reports"), checkpoint)
-    return match.read()
+    reports_path = table_path(data_dir, "delivery_reports")
+    return _followed(spark, data_dir, partial(DeliveryMatch, spark, reports_path))
+
+
+def _followed(spark: SparkSession, data_dir: str, open_at: Callable[[str], LiveTable]) -> DataFrame:
+    """The content of a new live table after all messages of the data folder."""
+    path, checkpoint = _new_folders(spark, "table", "checkpoint")
+    table = open_at(path)
+    table.follow(message_topic(data_dir), checkpoint)
+    return table.read()
 
 
 def _new_folders(spark: SparkSession, *names: str) -> list[str]:

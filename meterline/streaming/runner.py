@@ -7,6 +7,7 @@ sink here gives the same table when it gets a batch twice, so each message takes
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +16,7 @@ from meterline.interrupts import deferred_interrupt
 from meterline.session import session_defaults
 from meterline.sources import files
 from meterline.sources.scratch import cached
+from meterline.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +34,16 @@ _STATE_SETTINGS = {
 }
 
 
+class LiveTable(Protocol):
+    """A table that a stream keeps up to date, and that can be read at any time."""
+
+    def follow(self, topic: Topic, checkpoint: str, interval: str | None = None) -> None:
+        """Take in the topic's messages; ``interval`` is as for ``run_stream``."""
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+
+
 def run_stream(
     stream: DataFrame,
     sinks: Sequence[Sink],

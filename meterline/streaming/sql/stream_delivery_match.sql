@@ -6,7 +6,8 @@ SELECT run_id, batch_no,
 FROM (
     SELECT *, EXISTS (
         SELECT 1 FROM trip_messages AS message
-        WHERE message.msg_key = send.msg_key AND abs(epoch_us(kafka_timestamp) - epoch_us(sent_at)) <= 60000000
+        WHERE message.msg_key = send.msg_key
+            AND abs(epoch_us(kafka_timestamp) - epoch_us(sent_at)) <= 60000000
     ) AS seen
     FROM $distinct_sends AS send
 )

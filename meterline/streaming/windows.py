@@ -16,7 +16,7 @@ from meterline.plans.messages.gate import GATE_COLUMNS, PASSES_GATE, kept_messag
 from meterline.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TIME, layout
 from meterline.sources.keyed_table import KeyedTable
 from meterline.sources.topics import Topic
-from meterline.streaming.runner import Sink, run_stream
+from meterline.streaming.runner import LiveTable, Sink, run_stream
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ def _upsert_into(table: KeyedTable) -> Sink:
     return lambda changed, _batch_id: table.upsert(changed)
 
 
-class ZoneWindows:
+class ZoneWindows(LiveTable):
     """Kept messages and their fares per pickup zone, over hours that start every 15 minutes."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -50,7 +50,7 @@ class ZoneWindows:
         return self.table.read()
 
 
-class RejectAlerts:
+class RejectAlerts(LiveTable):
     """Per ten minutes of sending, the messages that the ingest drops, and if they are too many."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -85,7 +85,7 @@ def _log_alerts(changed: DataFrame, _batch_id: int) -> None:
         log.warning("Too many messages were dropped in %d windows, last from %s", windows, newest)
 
 
-class SendSessions:
+class SendSessions(LiveTable):
     """The bursts in which messages reach each partition; a longer gap than a minute ends one.
 
     ``session_window`` would put all messages of a partition into one task. Instead the stream keeps

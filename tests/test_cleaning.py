@@ -12,7 +12,7 @@ from meterline.plans.cleaning.job import NothingSurvived, run_cleaning, write_re
 from meterline.plans.cleaning.rules import Fallbacks
 from meterline.plans.cleaning.tables import cleaned_trips
 from meterline.schemas import CLEANED, FEES, RAW
-from meterline.sources.tables import read_parquet, table_path
+from meterline.sources.tables import read_parquet, read_table, table_path
 from tests.compare import assert_same_table, expected
 from tests.hostile import OLD_LOADER, write_tables
 from tests.rows import NAN, at, frame, raw_row, tuples, write
@@ -97,6 +97,12 @@ def test_consistent_totals_equal_the_sum_of_the_stored_amounts(spark):
         assert row.total_amount == pytest.approx(row.fare_amount + sum(row[fee] for fee in FEES))
 
 
+def test_cleaning_a_consistently_cleaned_table_changes_nothing(spark, hostile_dir):
+    once = rules.clean(read_table(spark, hostile_dir, "raw_trips"), consistent_totals=True)
+    twice = rules.clean(once.select(*RAW.names), consistent_totals=True)
+    assert_same_table(twice.toArrow(), once.toArrow())
+
+
 def test_the_first_row_decides_for_its_id_in_any_input_order(spark):
     rows = [
         raw_row(1, 5, fare_amount=1.0),

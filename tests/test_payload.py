@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from meterline.functions.payload import FIELD_TYPES, decode_payloads, encode_payload
 from meterline.plans.messages.audits import field_usage
+from meterline.plans.messages.salvage import salvage_messages
 from meterline.plans.replay.round_trip import check_round_trip, round_trip
 from meterline.schemas import (
     BIGINT,
@@ -27,7 +28,7 @@ from meterline.schemas import (
     layout,
 )
 from tests.hostile import PAYLOAD_DAMAGE
-from tests.rows import NAN, at, frame, message, payload, trip
+from tests.rows import NAN, at, frame, message, payload, trip, tuples
 
 VALUE_SPELLINGS = r"""
     0 -0 7 007 +7 2.0 2. .5 -0.0 1e2 1E+2 1e 1e999 -1e999 0x10 1_000 2147483648 9223372036854775807
@@ -111,6 +112,24 @@ def test_field_usage_agrees_with_a_strict_reader(spark, payloads):
     assert {(row.field_name, row.json_type): row.messages for row in usage} == wanted
 
 
+def test_only_misspelled_values_are_salvaged(spark):
+    changes = [
+        {"fare_amount": "12.5", "vendorid": 2.0},
+        {"tpep_pickup_datetime": "01/06/2025 09:59:00"},
+        {"trip_id": None},
+        {"fare_amount": "-12.5"},
+        {"tpep_pickup_datetime": "13/06/2025 09:59:00"},
+        {"vendorid": 2.0},
+    ]
+    messages = as_messages(spark, [payload(trip(trip_id=9) | change) for change in changes])
+    columns = ("kafka_offset", "salvaged_columns", "trip_id", "fare_amount", "pickup_ts")
+    assert tuples(salvage_messages(messages), *columns) == [
+        (0, "fare_amount,vendorid", 9, 12.5, at()),
+        (1, "pickup_ts", 9, 20, at(-60)),
+        (2, "trip_id", 1, 20, at()),
+    ]
+
+
 def test_a_payload_has_all_fields_and_plain_spellings(spark):
     row = trip(trip_id=3, passenger_count=NAN, airport_fee=None, pickup_ts=at(0.25))
     trips = frame(spark, [row], layout(trip_id=BIGINT, **TRIP_TYPES))
