@@ -44,7 +44,7 @@ def absent_ranges(rows: DataFrame, column: str) -> DataFrame:
 
     top = F.expr("word * 64 + (length(bin(bits)) - 1)")
     words = id_words(rows, column, bits="true").withColumn("top", top)
-    runs = with_previous(words, [], "top").selectExpr(
+    runs = with_previous(words, [], ["word"], ["top"]).selectExpr(
         f"{ids_at('bits & ~(bits << 1)')} AS run_start",
         f"array_prepend({ids_at('bits & ~(bits >>> 1)')}, previous_top) AS previous_end",
     )

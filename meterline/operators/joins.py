@@ -52,7 +52,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Only the lookup rows of hot keys are copied, once for each task that gets a part of the key.
     """
     splits = hot_key_splits(rows, keys)
-    left = rows.withColumn("_salt", F.spark_partition_id() % splits)
+    # The partition sets identical rows apart. Unlike a random salt, this one survives a retry.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), splits)
+    left = rows.withColumn("_salt", F.when(splits > 1, salt).otherwise(0))
     right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

@@ -44,22 +44,24 @@ def running_totals(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], column: str, order: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Add ``previous_<column>``, its highest value among the group's earlier rows, or null.
+    """Add ``previous_<name>`` for each column: its highest value earlier in the group, or null.
 
-    Without an ``order`` the column is its own, which gives the next lower value. Rows must be
-    unique by keys and order. Without keys, all rows form one group.
+    For a column that grows along the ``order``, that is its last value before this row. Rows that
+    tie in ``order`` may or may not see each other. Without keys, all rows form one group.
     """
-    order = order or [column]
     sliced = _slices(rows, keys, order)
-    parts = sliced.groupBy(*_PART).agg(F.max(column).alias(column))
+    parts = sliced.groupBy(*_PART).agg(*(F.max(name).alias(name) for name in columns))
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = f"max({column}) OVER (PARTITION BY _group ORDER BY _slice {earlier}) AS _before"
-    local = f"PARTITION BY _group, _slice ORDER BY {', '.join(order)} {earlier}"
-    return _with_carry(sliced, parts, [carried]).selectExpr(
-        *rows.columns, f"greatest(_before, max({column}) OVER ({local})) AS previous_{column}"
+    across = f"(PARTITION BY _group ORDER BY _slice {earlier})"
+    within = f"(PARTITION BY _group, _slice ORDER BY {', '.join(order)} {earlier})"
+    carried = [f"max({name}) OVER {across} AS _before_{name}" for name in columns]
+    highest = (
+        f"greatest(_before_{name}, max({name}) OVER {within}) AS previous_{name}"
+        for name in columns
     )
+    return _with_carry(sliced, parts, carried).selectExpr(*rows.columns, *highest)
 
 
 def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.times import hour_start
-from meterline.operators.ordered import with_previous
-from meterline.operators.ranking import first_per_key
+from meterline.operators.ordered import running_totals, with_previous
 from meterline.plans.cleaning.rules import HAS_BOTH_TIMES
 
 # A surge is a day with at least this many pickups, and this many times the prior week's mean.
@@ -51,7 +50,7 @@ def pickups_after_dropoffs(cleaned: DataFrame) -> DataFrame:
         for limit in IDLE_MINUTES
     )
     return (
-        with_previous(instants, ["locationid"], "dropoff", ["moment"])
+        with_previous(instants, ["locationid"], ["moment"], ["dropoff"])
         .where("pickups > 0")
         .groupBy("locationid")
         .agg(F.sum("pickups").alias("pickups"), *served)
@@ -78,8 +77,7 @@ def daily_peaks(cleaned: DataFrame) -> DataFrame:
     """Per day, the most trips under way at once and the first instant at which that happens.
 
     A trip is under way from its pickup until just before its dropoff. A cleaned trip crosses at
-    most one midnight, where it starts again, so days are independent. Each minute finds its own
-    highest rise, and a day then only has to chain its 1,440 minutes.
+    most one midnight, where it starts again, so each day is a running total of its own.
     """
     events = cleaned.where(HAS_BOTH_TIMES).selectExpr(
         """stack(3,
@@ -89,16 +87,13 @@ def daily_peaks(cleaned: DataFrame) -> DataFrame:
         ) AS (instant, change)"""
     )
     instants = events.where("change != 0").groupBy("instant").agg(F.sum("change").alias("change"))
-    within_minute = Window.partitionBy("service_date", "minute").orderBy("instant")
-    rises = instants.selectExpr(
-        "*", "DATE(instant) AS service_date", "hour(instant) * 60 + minute(instant) AS minute"
-    ).withColumn("rise", F.sum("change").over(within_minute))
-    minutes = rises.groupBy("service_date", "minute").agg(
-        F.expr("sum(change) AS change"),
-        F.expr("max(rise) AS rise"),
-        F.expr("min_by(instant, struct(-rise, instant)) AS peak_at"),
+    dated = instants.withColumn("service_date", F.expr("DATE(instant)"))
+    return (
+        running_totals(dated, ["service_date"], ["instant"], ["change"])
+        .where("change > 0")
+        .groupBy("service_date")
+        .agg(
+            F.expr("max(running_change) AS peak_trips"),
+            F.expr("min_by(instant, struct(-running_change, instant)) AS peak_at"),
+        )
     )
-    at_start = "sum(change) OVER (PARTITION BY service_date ORDER BY minute) - change"
-    peaks = minutes.selectExpr("service_date", f"{at_start} + rise AS peak_trips", "peak_at")
-    highest = first_per_key(peaks, ["service_date"], [F.desc("peak_trips"), "peak_at"])
-    return highest.where("peak_trips > 0")

@@ -11,17 +11,22 @@ lie within the tolerance of each other. No pairs of trips are ever formed:
 4. Connected cells form the groups.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.times import MICROS_PER_SECOND, microseconds
+from meterline.functions.values import array_of_rows
 from meterline.operators.components import connected_components
 from meterline.operators.joins import lookup_join
+from meterline.operators.ordered import with_previous
 from meterline.plans.cleaning.rules import HAS_BOTH_TIMES
 from meterline.sources.scratch import cached, materialize
 
 SAME_RIDE = ("vendorid", "pulocationid", "dolocationid", "trip_distance", "fare_amount")
 
+# From a cell to itself, to the one above it and to the three on its right.
+_STEPS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
+
 
 def group_near_duplicates(cleaned: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     """Each trip that is chained to others, with its group's lowest id and size."""
@@ -63,33 +68,25 @@ def _with_company(trips: DataFrame, width: int) -> DataFrame:
 def _linked_cells(points: DataFrame, width: int) -> DataFrame:
     """The pairs (a, b) of neighbouring cells that hold two linked trips.
 
-    Each point visits the three cells to its right and the one above it. Within a cell, a visitor is
+    Each point resides in its own cell and visits four neighbours. Within a cell, a visitor is
     sorted behind the residents whose pickup it reaches, and is linked if the span of their dropoffs
-    comes within reach too. Points are first merged by pickup, so a cell's rows are bounded by the
-    microseconds in its width, however many trips it holds.
+    comes within reach too.
     """
     spans = points.groupBy("cell", "x").agg(F.min("y").alias("low"), F.max("y").alias("high"))
-    visits = spans.selectExpr(
-        "*", "stack(5, 0, 0, 0, 1, 1, -1, 1, 0, 1, 1) AS (dx, dy)"
-    ).selectExpr(
+    steps = array_of_rows(f"{dx} AS dx, {dy} AS dy" for dx, dy in _STEPS)
+    visits = spans.selectExpr("*", f"inline({steps})").selectExpr(
         "cell",
         "low",
         "high",
         "struct(cell.ride AS ride, cell.cx + dx AS cx, cell.cy + dy AS cy) AS host",
         "dx != 0 OR dy != 0 AS is_visitor",
         f"IF(is_visitor, x + {width}, x) AS reach",
+        "IF(is_visitor, NULL, -low) AS negated_low",
+        "IF(is_visitor, NULL, high) AS host_high",
     )
-    so_far = (
-        Window.partitionBy("host")
-        .orderBy("reach", "is_visitor")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    swept = visits.withColumns(
-        {
-            "host_low": F.min(F.expr("IF(is_visitor, NULL, low)")).over(so_far),
-            "host_high": F.max(F.expr("IF(is_visitor, NULL, high)")).over(so_far),
-        }
+    swept = with_previous(visits, ["host"], ["reach", "is_visitor"], ["negated_low", "host_high"])
+    linked = swept.where(
+        f"""is_visitor AND -previous_negated_low <= high + {width}
+            AND previous_host_high >= low - {width}"""
     )
-    within_reach = f"host_low <= high + {width} AND host_high >= low - {width}"
-    linked = swept.where(f"is_visitor AND {within_reach}")
     return linked.selectExpr("cell AS a", "host AS b").distinct()

@@ -62,7 +62,7 @@ def disorder_by_partition(messages: DataFrame) -> DataFrame:
     ``over_<span>`` is the number of messages that a watermark of that span could drop as late.
     """
     positions = messages.select(*SEND_ORDER)
-    ordered = with_previous(positions, ["kafka_partition"], "kafka_timestamp", ["kafka_offset"])
+    ordered = with_previous(positions, ["kafka_partition"], ["kafka_offset"], ["kafka_timestamp"])
     return ordered.groupBy("kafka_partition").agg(
         F.count("*").alias("messages"),
         F.expr("count_if(kafka_timestamp < previous_kafka_timestamp) AS out_of_order"),

@@ -34,7 +34,7 @@ class OffsetGaps(LiveTable):
         """Each gap, with the timestamp of the message at which the partition ``resumed_at``."""
         borders = self.borders.read().where(_IS_OPEN)
         return (
-            with_previous(borders, ["kafka_partition"], "kafka_offset")
+            with_previous(borders, ["kafka_partition"], ["kafka_offset"], ["kafka_offset"])
             .where("sent_at IS NOT NULL AND previous_kafka_offset IS NOT NULL")
             .selectExpr(
                 "kafka_partition",

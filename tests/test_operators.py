@@ -47,7 +47,8 @@ def test_running_totals_and_predecessors_carry_across_slices(session, rng):
 
     summed = running_totals(table, ["key"], ["at"], ["amount"])
     assert tuples(summed, "key", "at", "running_amount", "total_amount") == totals
-    assert tuples(with_previous(table, ["key"], "at"), "key", "at", "previous_at") == previous
+    looking_back = with_previous(table, ["key"], ["at"], ["at"])
+    assert tuples(looking_back, "key", "at", "previous_at") == previous
 
 
 def test_one_large_group_is_summed_by_all_tasks_alike(large):
