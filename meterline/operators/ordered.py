@@ -4,16 +4,20 @@ A window puts a whole group into one task. Here the rows are cut into slices of
 along the sort order instead, so a large group spans many slices. Windows run inside a slice, and
 what a slice must know about the rest of its group comes from a table with at most two rows for
 each slice: only the groups at its two ends can reach into other slices.
+
+Null is a key like any other. Without keys, all rows form one group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.sources.scratch import materialize
 
-_PART = ["_group", "_slice"]
+_EARLIER = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def running_totals(
@@ -22,25 +26,16 @@ def running_totals(
     """Add, for each integer column in ``amounts``, two sums within the group of ``keys``.
 
     ``running_<name>`` sums up to and including the row in ``order``, and ``total_<name>`` sums the
-    whole group. Rows must be unique by keys and order. Without keys, all rows form one group.
+    whole group. Rows must be unique by keys and order.
     """
-    sliced = _slices(rows, keys, order)
-    parts = sliced.groupBy(*_PART).agg(*(F.sum(name).alias(name) for name in amounts))
-    carried, sums = [], {}
+    slices = _Slices(rows, keys, order)
+    carried, sums = {}, []
     for name in amounts:
-        carried += [
-            f"sum({name}) OVER (PARTITION BY _group ORDER BY _slice) - {name} AS _before_{name}",
-            f"sum({name}) OVER (PARTITION BY _group) - {name} AS _outside_{name}",
-        ]
-        local = f"sum({name}) OVER (PARTITION BY _group, _slice ORDER BY {', '.join(order)} ROWS"
-        sums[f"running_{name}"] = f"coalesce(_before_{name}, 0) + {local} UNBOUNDED PRECEDING)"
-        sums[f"total_{name}"] = (
-            f"coalesce(_outside_{name}, 0)"
-            f" + {local} BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-        )
-    return _with_carry(sliced, parts, carried).selectExpr(
-        *rows.columns, *(f"{sql} AS {name}" for name, sql in sums.items())
-    )
+        for result, frame in ((f"running_{name}", _SO_FAR), (f"total_{name}", _ALL)):
+            carried[result] = F.sum(name).over(slices.across.rowsBetween(*frame)) - F.col(name)
+            own = F.sum(name).over(slices.within.rowsBetween(*frame))
+            sums.append((own + F.zeroifnull(result)).alias(result))
+    return slices.with_carry(F.sum, amounts, carried).select(*rows.columns, *sums)
 
 
 def with_previous(
@@ -49,33 +44,50 @@ def with_previous(
     """Add ``previous_<name>`` for each column: its highest value earlier in the group, or null.
 
     For a column that grows along the ``order``, that is its last value before this row. Rows that
-    tie in ``order`` may or may not see each other. Without keys, all rows form one group.
+    tie in ``order`` may or may not see each other.
     """
-    sliced = _slices(rows, keys, order)
-    parts = sliced.groupBy(*_PART).agg(*(F.max(name).alias(name) for name in columns))
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    across = f"(PARTITION BY _group ORDER BY _slice {earlier})"
-    within = f"(PARTITION BY _group, _slice ORDER BY {', '.join(order)} {earlier})"
-    carried = [f"max({name}) OVER {across} AS _before_{name}" for name in columns]
-    highest = (
-        f"greatest(_before_{name}, max({name}) OVER {within}) AS previous_{name}"
-        for name in columns
-    )
-    return _with_carry(sliced, parts, carried).selectExpr(*rows.columns, *highest)
-
-
-def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Slice borders are drawn anew by every execution, so the slices are stored before use."""
-    # As a struct, keys that are null compare equal in the join.
-    group = F.struct(*keys) if keys else F.lit(0)
-    ranged = rows.repartitionByRange(*keys, *order)
-    return materialize(ranged.withColumns({"_group": group, "_slice": F.spark_partition_id()}))
-
-
-def _with_carry(sliced: DataFrame, parts: DataFrame, carried: list[str]) -> DataFrame:
-    """Join the rows of groups that span slices with their carry, and give each slice a task."""
-    slices = max(sliced.rdd.getNumPartitions(), 1)
-    carry = parts.selectExpr(*_PART, *carried, "count(*) OVER (PARTITION BY _group) AS _slices")
-    # A table that fits one slice has nothing to carry, and the optimizer then drops the join.
-    spanning = carry.where("_slices > 1" if slices > 1 else "false")
-    return sliced.repartitionById(slices, "_slice").join(F.broadcast(spanning), _PART, "left")
+    slices = _Slices(rows, keys, order)
+    carried, highest = {}, []
+    for name in columns:
+        result = f"previous_{name}"
+        carried[result] = F.max(name).over(slices.across.rowsBetween(*_EARLIER))
+        own = F.max(name).over(slices.within.rowsBetween(*_EARLIER))
+        highest.append(F.greatest(own, result).alias(result))
+    return slices.with_carry(F.max, columns, carried).select(*rows.columns, *highest)
+
+
+class _Slices:
+    """Sliced rows, with a window ``within`` a group's slice and one ``across`` its slices."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        # Every execution draws the borders anew, so the slices are stored before they are used.
+        ranged = rows.repartitionByRange(*keys, *order)
+        if not keys:
+            ranged, keys = ranged.withColumn("_group", F.lit(0)), ["_group"]
+        self._rows = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+        self._keys = keys
+        self.within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+        self.across = Window.partitionBy(*keys).orderBy("_slice")
+
+    def with_carry(
+        self,
+        summarise: Callable[[str], Column],
+        columns: Sequence[str],
+        carried: Mapping[str, Column],
+    ) -> DataFrame:
+        """The rows, a slice to a task, with what is ``carried`` over the summaries of all slices.
+
+        The carried columns are null for a group that lies within one slice.
+        """
+        part = [*self._keys, "_slice"]
+        count = max(self._rows.rdd.getNumPartitions(), 1)
+        carry = (
+            self._rows.groupBy(*part)
+            .agg(*(summarise(name).alias(name) for name in columns))
+            .withColumns({**carried, "_slices": F.count("*").over(self.across.rowsBetween(*_ALL))})
+            # With a single slice there is nothing to carry, and the optimizer drops the join.
+            .where("_slices > 1" if count > 1 else "false")
+            .select(F.struct(*part).alias("_part"), *carried)
+        )
+        spread = self._rows.repartitionById(count, "_slice").withColumn("_part", F.struct(*part))
+        return spread.join(F.broadcast(carry), "_part", "left")

@@ -9,15 +9,10 @@ from meterline.operators.percentiles import percentile_of, rank_values
 from meterline.schemas import ROUTE
 from meterline.sources.scratch import materialize
 
-# A refund repeats these values of its charge.
-REFUND_MATCH = (
-    "vendorid",
-    "tpep_pickup_datetime",
-    "tpep_dropoff_datetime",
-    "pulocationid",
-    "dolocationid",
-    "amount",
-)
+# A refund repeats these values of its charge; a null among them matches nothing.
+SAME_TRIP = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "vendorid", *ROUTE)
+REFUND_MATCH = (*SAME_TRIP, "amount")
+
 MIN_ROUTE_TRIPS = 10
 FENCE_WIDTH = 3
 FENCE_TOLERANCE = 0.0001
@@ -31,24 +26,26 @@ def pair_refunds(history: DataFrame) -> DataFrame:
     the join key, so even a ride recorded a million times yields no more pairs than refunds.
     """
     place = ["source_file", "source_row"]
-    signed = history.where("fare_amount != 0 AND NOT isnan(fare_amount)").selectExpr(
-        *place, *REFUND_MATCH[:-1], "abs(fare_amount) AS amount", "fare_amount < 0 AS is_refund"
-    )
-    refunded = signed.where("is_refund").select(F.struct(*REFUND_MATCH).alias("ride")).distinct()
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in REFUND_MATCH)
-    entries = signed.where(f"is_refund OR {complete}").select(
-        *place, "is_refund", F.struct(*REFUND_MATCH).alias("ride"), F.lit(1).alias("entries")
+    entries = history.where("fare_amount != 0 AND NOT isnan(fare_amount)").selectExpr(
+        *place,
+        *SAME_TRIP,
+        "abs(fare_amount) AS amount",
+        "fare_amount < 0 AS is_refund",
+        "1 AS entries",
     )
-    involved = materialize(lookup_join(entries, refunded, ["ride"], "left_semi"))
-    ranked = running_totals(involved, ["ride", "is_refund"], place, ["entries"])
-    pairs = ranked.groupBy("ride", "running_entries").agg(
+    refunds = materialize(entries.where("is_refund"))
+    refunded = refunds.select(*REFUND_MATCH).distinct()
+    charges = lookup_join(entries.where("NOT is_refund"), refunded, REFUND_MATCH, "left_semi")
+    involved = refunds.unionByName(materialize(charges))
+    ranked = running_totals(involved, [*REFUND_MATCH, "is_refund"], place, ["entries"])
+    pairs = ranked.groupBy(*REFUND_MATCH, "running_entries").agg(
         F.expr("max(IF(is_refund, source_file, NULL)) AS refund_file"),
         F.expr("max(IF(is_refund, source_row, NULL)) AS refund_row"),
         F.expr("max(IF(is_refund, NULL, source_file)) AS charge_file"),
         F.expr("max(IF(is_refund, NULL, source_row)) AS charge_row"),
     )
     return pairs.where("refund_file IS NOT NULL").select(
-        "refund_file", "refund_row", "ride.amount", "charge_file", "charge_row"
+        "refund_file", "refund_row", "amount", "charge_file", "charge_row"
     )
 
 

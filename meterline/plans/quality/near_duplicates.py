@@ -37,11 +37,15 @@ def group_near_duplicates(cleaned: DataFrame, tolerance_seconds: int = 60) -> Da
         microseconds("pickup_ts").alias("x"),
         microseconds("dropoff_ts").alias("y"),
     )
-    ride = f"struct({', '.join(SAME_RIDE)})"
-    cell = f"struct({ride} AS ride, x DIV {width} AS cx, y DIV {width} AS cy)"
     with cached(trips):
         points = materialize(
-            _with_company(trips, width).selectExpr("trip_id", "x", "y", f"{cell} AS cell")
+            _with_company(trips, width).selectExpr(
+                "trip_id",
+                "x",
+                "y",
+                f"concat_ws(' ', {', '.join(SAME_RIDE)}) AS ride",
+                f"{_cell(width)} AS cell",
+            )
         )
 
     labels = connected_components(_linked_cells(points, width)).withColumnRenamed("node", "cell")
@@ -56,6 +60,11 @@ def group_near_duplicates(cleaned: DataFrame, tolerance_seconds: int = 60) -> Da
     return lookup_join(members, groups, ["component"]).drop("component")
 
 
+def _cell(width: int, dx: str = "0", dy: str = "0") -> str:
+    """SQL for the name of a point's cell, or of a neighbour. Text sorts faster than a struct."""
+    return f"concat_ws(' ', x DIV {width} + {dx}, y DIV {width} + {dy}, ride)"
+
+
 def _with_company(trips: DataFrame, width: int) -> DataFrame:
     """The trips that share two adjacent strips with another. A hash collision only adds some."""
     strip = f"(xxhash64({', '.join(SAME_RIDE)}) >> 1) + x DIV {width}"
@@ -72,13 +81,13 @@ def _linked_cells(points: DataFrame, width: int) -> DataFrame:
     sorted behind the residents whose pickup it reaches, and is linked if the span of their dropoffs
     comes within reach too.
     """
-    spans = points.groupBy("cell", "x").agg(F.min("y").alias("low"), F.max("y").alias("high"))
+    spans = points.groupBy("cell", "ride", "x").agg(F.min("y").alias("y"), F.max("y").alias("high"))
     steps = array_of_rows(f"{dx} AS dx, {dy} AS dy" for dx, dy in _STEPS)
     visits = spans.selectExpr("*", f"inline({steps})").selectExpr(
         "cell",
-        "low",
+        "y AS low",
         "high",
-        "struct(cell.ride AS ride, cell.cx + dx AS cx, cell.cy + dy AS cy) AS host",
+        f"{_cell(width, 'dx', 'dy')} AS host",
         "dx != 0 OR dy != 0 AS is_visitor",
         f"IF(is_visitor, x + {width}, x) AS reach",
         "IF(is_visitor, NULL, -low) AS negated_low",
