@@ -62,6 +62,7 @@ def run_cleaning(
     The rows are shuffled once and never cached: the report is tallied while they are written.
     """
     files.require_apart(spark, cleaned_path, raw_paths)
+    files.require_only_parts(spark, cleaned_path)
     raw = read_parquet(spark, RAW, *raw_paths)
     profile = column_profile(raw).first().asDict()
     fallbacks = rules.decide_fallbacks(raw)

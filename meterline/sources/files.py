@@ -58,6 +58,13 @@ def require_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> No
             raise JobError(f"the output {target} overlaps the input {source}")
 
 
+def require_only_parts(spark: SparkSession, output: str) -> None:
+    """Refuse an ``output`` folder that holds more than Spark's part files and hidden markers."""
+    for name in list_names(spark, output):
+        if not name.startswith(("part-", "_", ".")):
+            raise JobError(f"{output} is not a table that may be replaced: it holds {name}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

@@ -15,10 +15,11 @@ pytest.register_assert_rewrite("tests.compare")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     # Small tables never repay optimised machine code.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(scratch),
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={scratch}",
     }

@@ -93,6 +93,12 @@ def frame(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFram
     return spark.createDataFrame(table(rows, schema), schema)
 
 
+def frame_of(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """Rows given as tuples, with their ``columns`` in DDL."""
+    schema = StructType.fromDDL(columns)
+    return frame(spark, [dict(zip(schema.names, row)) for row in rows], schema)
+
+
 def write(
     path: Path, rows: list[dict], schema: StructType, arrival: int | None = None, **options: str
 ) -> str:

@@ -21,7 +21,7 @@ from meterline.streaming import (
 from meterline.streaming.runner import run_stream
 from tests.compare import assert_same_table, expected
 from tests.hostile import FILES_PER_TABLE
-from tests.rows import message, tuples, write
+from tests.rows import frame_of, message, tuples, write
 from tests.sessions import session_with
 
 EXACT = (
@@ -92,7 +92,7 @@ def test_a_correction_takes_back_a_huge_fare_to_the_cent_and_empties_its_group(s
     ]
     for number, messages in enumerate(batches):
         write(tmp_path / f"topic/{number}.parquet", messages, MESSAGES, arrival=number)
-    zones = spark.createDataFrame([(1, "East"), (100, "West")], ["locationid", "district"])
+    zones = frame_of(spark, [(1, "East"), (100, "West")], "locationid bigint, district string")
     totals = district_totals.DistrictTotals(zones, str(tmp_path / "totals"))
     totals.follow(FolderTopic(str(tmp_path / "topic"), files_per_batch=1), str(tmp_path / "state"))
     assert tuples(totals.read(), "district", "trips", "fare_sum") == [

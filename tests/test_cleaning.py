@@ -187,6 +187,14 @@ def test_the_job_refuses_to_overwrite_its_input(spark, tmp_path, output):
     assert Path(raw_file).exists()
 
 
+def test_the_job_refuses_to_overwrite_a_folder_of_other_things(spark, tmp_path):
+    raw = write(tmp_path / "raw.parquet", [raw_row(1, 0)], RAW)
+    other = write(tmp_path / "tables" / "archive" / "part-0.parquet", [], RAW)
+    with pytest.raises(JobError, match="it holds archive"):
+        run_cleaning(spark, [raw], str(tmp_path / "tables"))
+    assert Path(other).exists()
+
+
 def test_old_files_are_widened_and_warned_about(spark, tmp_path, caplog):
     texts = {"tpep_pickup_datetime": "2025-01-06 10:00:00", "tpep_dropoff_datetime": "NaT"}
     row = raw_row(1, 0, fare_amount=0.01, **UNTIMED, **UNPAID) | texts

@@ -7,7 +7,7 @@ import pytest
 from meterline.errors import JobError
 from meterline.schemas import BIGINT, TEXT, layout
 from meterline.sources.keyed_table import KeyedTable
-from tests.rows import tuples
+from tests.rows import frame_of, tuples
 
 SCHEMA = layout(key=BIGINT, value=TEXT)
 
@@ -18,7 +18,7 @@ def table(spark, tmp_path):
 
 
 def rows_of(table, *rows):
-    return table.spark.createDataFrame(list(rows), SCHEMA).coalesce(1)
+    return frame_of(table.spark, rows, SCHEMA.toDDL()).coalesce(1)
 
 
 def test_the_last_write_of_a_key_wins_and_null_is_a_key(table):

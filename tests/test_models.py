@@ -18,7 +18,7 @@ from meterline.schemas import RAW
 from meterline.sources.tables import read_table
 from tests.compare import expected, run_sql
 from tests.hostile import write_tables
-from tests.rows import at, frame, raw_row, tuples
+from tests.rows import at, frame, frame_of, raw_row, tuples
 
 LISTED_PICKUPS = """
     SELECT locationid, tpep_pickup_datetime AS pickup FROM trip_history
@@ -134,7 +134,7 @@ def test_a_storm_and_a_surge_do_not_bend_the_forecast(spark):
         return usual // 3 if days_ago == 10 else usual * (2 if (zone, days_ago) == (1, 4) else 1)
 
     counts = [(zone, ago, pickups(zone, ago)) for zone in range(1, 11) for ago in range(-6, 29)]
-    history = spark.createDataFrame(counts, "pulocationid bigint, ago int, n int").selectExpr(
+    history = frame_of(spark, counts, "pulocationid bigint, ago int, n int").selectExpr(
         "pulocationid",
         f"to_timestamp_ntz(DATE '{models.FORECAST_START}' - ago) AS tpep_pickup_datetime",
         "explode(sequence(1, n))",

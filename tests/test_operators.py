@@ -17,7 +17,7 @@ from meterline.operators.percentiles import percentile_of, rank_values
 from meterline.operators.ranking import sorted_first_per_key
 from meterline.operators.skew import hot_key_splits
 from meterline.sources.scratch import materialize
-from tests.rows import tuples
+from tests.rows import frame_of, tuples
 
 SKEWED_KEYS = [None, "hot", "hot", "hot", "hot", "a", "b"]
 
@@ -38,7 +38,7 @@ def a_third_on_key_zero(spark, rows=60_000):
 
 def test_running_totals_and_predecessors_carry_across_slices(session, rng):
     rows = [(rng.choice(SKEWED_KEYS), n, rng.randint(-5, 9)) for n in rng.sample(range(999), 400)]
-    table = session.createDataFrame([*rows, ("lone", 1, 1)], "key string, at int, amount int")
+    table = frame_of(session, [*rows, ("lone", 1, 1)], "key string, at int, amount int")
     totals, previous = [], []
     for key, group in groupby(tuples(table), lambda row: row[0]):
         _, places, amounts = zip(*group)
@@ -60,7 +60,7 @@ def test_one_large_group_is_summed_by_all_tasks_alike(large):
 def test_percentiles_equal_those_of_numpy(session, rng):
     rows = [(rng.choice(SKEWED_KEYS), round(rng.expovariate(0.1), 1)) for _ in range(700)]
     rows.append(("lone", 2.0))
-    table = session.createDataFrame([*rows, ("hot", None)], "key string, value double")
+    table = frame_of(session, [*rows, ("hot", None)], "key string, value double")
     shares = (0, 0.25, 0.5, 0.95, 1)
     ranked = rank_values(table, ["key"], "value").groupBy("key")
     for key, *found in tuples(ranked.agg(*(percentile_of("value", share) for share in shares))):
@@ -70,8 +70,9 @@ def test_percentiles_equal_those_of_numpy(session, rng):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_join(session, rng, how):
-    rows = session.createDataFrame([(rng.choice(SKEWED_KEYS), n) for n in range(200)], ["key", "n"])
-    lookup = session.createDataFrame([("hot", 1), ("a", 2), (None, 3), ("z", 4)], ["key", "found"])
+    skewed = [(rng.choice(SKEWED_KEYS), n) for n in range(200)]
+    rows = frame_of(session, skewed, "key string, n int")
+    lookup = frame_of(session, [("hot", 1), ("a", 2), (None, 3), ("z", 4)], "key string, v int")
     assert tuples(lookup_join(rows, lookup, ["key"], how)) == tuples(rows.join(lookup, "key", how))
 
 
@@ -105,7 +106,7 @@ def test_a_range_filter_lets_every_value_through(spark, step):
 
 def test_absent_ranges_cross_words_and_reach_the_ends_of_the_integers(session, rng):
     ids = [-(2**63), *rng.sample(range(-300, 300), 450), *range(640, 768), 831, 2**63 - 1]
-    rows = session.createDataFrame([(None,), *((n,) for n in ids * 2)], "id bigint")
+    rows = frame_of(session, [(None,), *((n,) for n in ids * 2)], "id bigint")
     wanted = [(low + 1, high - 1) for low, high in pairwise(sorted(ids)) if high - low > 1]
     assert tuples(absent_ranges(rows, "id")) == wanted
 
@@ -113,7 +114,7 @@ def test_absent_ranges_cross_words_and_reach_the_ends_of_the_integers(session, r
 def test_components_join_long_chains_stars_and_rings(spark, rng):
     chain, star, ring = rng.sample(range(300), 300), range(300, 340), [400, 401, 402]
     links = [*pairwise(chain), *((300, n) for n in star[1:]), *pairwise([*ring, 400, 401])]
-    labels = tuples(connected_components(spark.createDataFrame(links, "a int, b int")))
+    labels = tuples(connected_components(frame_of(spark, links, "a int, b int")))
     groups = {label: [node for node, own in labels if own == label] for _, label in labels}
     assert list(groups.values()) == [sorted(chain), list(star), ring]
 
@@ -121,7 +122,7 @@ def test_components_join_long_chains_stars_and_rings(spark, rng):
 @pytest.mark.parametrize("places", [1, 3, 4, 9])
 def test_kmeans_fills_as_many_clusters_as_there_are_different_points(spark, places):
     rows = [([0.1 * place**2, 0.3],) for place in [*range(places), *[0] * 20]]
-    points = materialize(spark.createDataFrame(rows, "point array<double>"))
+    points = materialize(frame_of(spark, rows, "point array<double>"))
     assigned = kmeans(points, "point", size=2, k=4).toPandas()
     assert assigned["cluster"].nunique() == min(places, 4)
     for _, members in assigned.groupby("cluster"):
