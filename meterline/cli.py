@@ -13,7 +13,7 @@ from meterline.errors import JobError
 from meterline.plans.cleaning import inspection
 from meterline.plans.cleaning.incremental import IncrementalCleanedTable
 from meterline.plans.cleaning.job import run_cleaning, write_rejects
-from meterline.plans.maintenance.backfill import run_backfill
+from meterline.plans.maintenance.backfill import run_backfill, run_salvage
 from meterline.plans.maintenance.compaction import run_compaction
 from meterline.plans.maintenance.corrections import merge_latest
 from meterline.plans.replay.deliveries import resend_lost
@@ -21,6 +21,7 @@ from meterline.plans.replay.job import BATCH_SIZE, run_replay
 from meterline.schemas import CLEANED, DELIVERY_REPORTS, HISTORY, RAW, ZONES
 from meterline.session import open_session
 from meterline.sources import files
+from meterline.sources.delivery_log import DeliveryLog
 from meterline.sources.tables import read_parquet, read_trip_files
 from meterline.sources.topics import Topic, open_topic
 from meterline.sources.trip_store import TripStore, open_store
@@ -103,7 +104,7 @@ def command(needs: str, takes: str = "") -> Callable[[Command], Command]:
 
 @command(
     needs="history topic progress",
-    takes="plain-files topic-option batch-size batches-per-commit stop-after pause",
+    takes="plain-files topic-option batch-size batches-per-commit stop-after pause reports",
 )
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Publish the history as keyed JSON messages, going on after the saved progress."""
@@ -115,6 +116,7 @@ def replay(spark: SparkSession, args: Namespace) -> None:
         batches_per_commit=args.batches_per_commit,
         stop_after_batches=args.stop_after,
         pause_seconds=args.pause,
+        deliveries=DeliveryLog(spark, args.reports) if args.reports else None,
     )
 
 
@@ -197,6 +199,12 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     run_backfill(spark, args.legacy, args.raw, args.output)
 
 
+@command(needs="topic raw output", takes="topic-option")
+def salvage(spark: SparkSession, args: Namespace) -> None:
+    """Append the dropped messages that a lenient reading wins back."""
+    run_salvage(_topic(args).read(spark), args.raw, args.output)
+
+
 @command(needs="raw output", takes="dates")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the raw folders as one table split by pickup day."""

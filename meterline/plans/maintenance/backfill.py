@@ -1,4 +1,8 @@
-"""Moving the older loader's rows into the raw table."""
+"""Adding to the raw table what the ingest never landed: an older loader's rows, salvaged messages.
+
+Both jobs append, all or none, only messages found neither in the raw folders nor in their target,
+so a second run appends no row. The target may be the ingest's own raw folder.
+"""
 
 import uuid
 from collections.abc import Sequence
@@ -11,6 +15,8 @@ from meterline.functions.times import parse_time
 from meterline.functions.values import nan_as_null
 from meterline.operators.joins import within_ranges_of
 from meterline.operators.ranking import first_per_key
+from meterline.plans.messages.gate import stamp_ingestion
+from meterline.plans.messages.salvage import salvage_messages
 from meterline.schemas import LANDED_TIME_NAMES, MESSAGE_KEY, RAW, TEXT, layout
 from meterline.sources import files
 from meterline.sources.tables import read_parquet
@@ -24,8 +30,8 @@ def landed_positions(landed: DataFrame, near: DataFrame) -> DataFrame:
     return landed.where(within_ranges_of(near, "kafka_offset")).select(*MESSAGE_KEY).distinct()
 
 
-def backfill_rows(legacy: DataFrame, landed: DataFrame) -> DataFrame:
-    """The first load of each legacy message that has not landed, in the raw layout.
+def legacy_as_raw(legacy: DataFrame) -> DataFrame:
+    """The first load of each legacy message, in the raw layout.
 
     Missing times are recovered from their text. No quality rule applies.
     """
@@ -33,20 +39,29 @@ def backfill_rows(legacy: DataFrame, landed: DataFrame) -> DataFrame:
         typed: F.coalesce(typed, parse_time(F.trim(text)))
         for text, typed in LANDED_TIME_NAMES.items()
     }
-    missing = first_per_key(legacy, MESSAGE_KEY, ["ingestion_time"]).join(
-        landed_positions(landed, near=legacy), list(MESSAGE_KEY), "left_anti"
-    )
-    return nan_as_null(missing.withColumns(recovered).selectExpr(*RAW.names))
+    converted = nan_as_null(legacy.withColumns(recovered).selectExpr(*RAW.names))
+    return first_per_key(converted, MESSAGE_KEY, ["ingestion_time"])
 
 
 def run_backfill(
     spark: SparkSession, legacy_path: str, raw_paths: Sequence[str], target_path: str
 ) -> None:
-    """Append to ``target_path``, all or none, the legacy messages found neither there nor in raw.
+    """Append the older loader's messages to ``target_path``."""
+    legacy = read_parquet(spark, LEGACY, legacy_path)
+    _append_unlanded(legacy_as_raw(legacy), legacy, raw_paths, target_path)
 
-    A second run therefore appends no row. The target may be the ingest's own raw folder.
-    """
+
+def run_salvage(messages: DataFrame, raw_paths: Sequence[str], target_path: str) -> None:
+    """Append to ``target_path`` the dropped ``messages`` that a lenient reading wins back."""
+    rows = stamp_ingestion(salvage_messages(messages))
+    _append_unlanded(rows, messages, raw_paths, target_path)
+
+
+def _append_unlanded(
+    rows: DataFrame, source: DataFrame, raw_paths: Sequence[str], target_path: str
+) -> None:
+    spark = rows.sparkSession
     files.make_folder(spark, target_path)
     landed = read_parquet(spark, RAW, *dict.fromkeys([*raw_paths, target_path]))
-    rows = backfill_rows(read_parquet(spark, LEGACY, legacy_path), landed)
-    files.append_once(rows, target_path, f"backfill-{uuid.uuid4().hex}")
+    missing = rows.join(landed_positions(landed, near=source), list(MESSAGE_KEY), "left_anti")
+    files.append_once(missing.selectExpr(*RAW.names), target_path, f"backfill-{uuid.uuid4().hex}")

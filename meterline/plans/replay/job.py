@@ -1,6 +1,7 @@
 """The replay: publish the history as keyed JSON messages, and go on after a stop."""
 
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass
 from time import sleep
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from meterline.functions.payload import encode_payload
 from meterline.interrupts import deferred_interrupt
 from meterline.plans.replay.numbering import TripNumbering
+from meterline.sources.delivery_log import DeliveryLog
 from meterline.sources.progress import load_progress, save_progress
 from meterline.sources.topics import Topic
 
@@ -38,6 +40,7 @@ def run_replay(
     batches_per_commit: int | None = None,
     stop_after_batches: int | None = None,
     pause_seconds: float = 0,
+    deliveries: DeliveryLog | None = None,
 ) -> ReplayReport:
     """Publish the trips after the saved id. A finished replay sends nothing.
 
@@ -47,7 +50,7 @@ def run_replay(
     the write under way is saved.
 
     By default the replay goes as fast as the cluster allows. For a steady feed of a live topic,
-    publish one batch per commit and pause between them.
+    publish one batch per commit and pause between them. ``deliveries`` gets each send's outcome.
     """
     spark = history.sparkSession
     if batch_size < 1 or (batches_per_commit is not None and batches_per_commit < 1):
@@ -67,7 +70,8 @@ def run_replay(
         while last_id < end_id and not interrupted():
             first_id, last_id = last_id + 1, min(last_id + trips_per_commit, end_id)
             trips = numbering.rows(first_id, last_id).withColumn("batch_no", batch_no)
-            topic.publish(trip_messages(trips, "batch_no"), first_id, last_id)
+            with deliveries.sending(first_id, last_id, batch_no) if deliveries else nullcontext():
+                topic.publish(trip_messages(trips, "batch_no"), first_id, last_id)
             save_progress(spark, progress_path, last_id)
             log.info("Confirmed trips %d to %d of %d", first_id, last_id, numbering.trips)
             if last_id < end_id:

@@ -17,6 +17,7 @@ from meterline.sources import files
 from meterline.sources.tables import read_parquet, spread_small_file, stream_parquet, table_path
 
 KAFKA_SCHEME = "kafka://"
+KAFKA_FORMAT = "kafka"
 MESSAGES_PER_BATCH = 1000
 
 
@@ -106,10 +107,10 @@ class KafkaTopic:
         }
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.read.format("kafka").options(**self.read_options()).load())
+        return from_kafka(spark.read.load(format=KAFKA_FORMAT, **self.read_options()))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.readStream.format("kafka").options(**self.stream_options()).load())
+        return from_kafka(spark.readStream.load(format=KAFKA_FORMAT, **self.stream_options()))
 
     def create(self, spark: SparkSession) -> None:
         """Nothing to do: topics are created on the broker."""
@@ -121,7 +122,7 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, first_id: int, last_id: int) -> None:
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
         with _confirmed(records, first_id, last_id) as counted:
-            counted.write.format("kafka").options(**self.write_options()).mode("append").save()
+            counted.write.save(format=KAFKA_FORMAT, mode="append", **self.write_options())
 
 
 Topic = FolderTopic | KafkaTopic

@@ -48,6 +48,7 @@ def test_from_plain_trip_files_to_the_audited_cleaned_table(spark, tmp_path, cap
         "update-cleaned --raw {0}/raw_trips.parquet --topic {0}/trip_messages.parquet"
         " --output {0}/out",
         "backfill --legacy {0}/legacy_trips.parquet --raw {0}/raw_trips.parquet --output {0}/out",
+        "salvage --topic {0}/trip_messages.parquet --raw {0}/raw_trips.parquet --output {0}/out",
         "compact --raw {0}/raw_trips.parquet --output {0}/out --dates 2025-01-06",
         f"stream-clean {STREAM}",
         f"stream-dedup {STREAM}",
@@ -65,7 +66,7 @@ def test_a_command_writes_its_output(spark, tmp_path, command):
     write_tables(
         tmp_path,
         trip_history=[trip(source_file="a", source_row=0)],
-        trip_messages=[message(1, 0)],
+        trip_messages=[message(1, 0), message(2, 1, fare_amount="7.5")],
         raw_trips=[raw_row(1, 0)],
         legacy_trips=[raw_row(2, 1) | texts],
         delivery_reports=[report(1, 1, 1, error_text="timed out"), report(1, 1, 2)],

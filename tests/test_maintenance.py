@@ -7,10 +7,12 @@ import pytest
 
 from meterline.errors import JobError
 from meterline.plans.cleaning.incremental import IncrementalCleanedTable
-from meterline.plans.maintenance.backfill import run_backfill
+from meterline.plans.maintenance.backfill import run_backfill, run_salvage
 from meterline.plans.maintenance.compaction import RAW_BY_DAY, run_compaction
 from meterline.schemas import MESSAGES, RAW
 from meterline.sources.tables import read_parquet
+from meterline.sources.topics import FolderTopic
+from meterline.streaming.ingest import run_ingest
 from tests.faults import crash_after_write
 from tests.hostile import OLD_LOADER
 from tests.rows import at, frame, message, raw_row, tuples, write
@@ -27,6 +29,16 @@ def test_a_second_backfill_into_the_raw_folder_appends_nothing(spark, tmp_path):
         assert times == [(1, at(), at(minutes=20)), (2, at(), at(0.5, minutes=30))]
 
 
+def test_messages_that_the_ingest_set_aside_are_salvaged_into_its_folder_once(spark, tmp_path):
+    messages = [message(1, 0), message(2, 1, fare_amount="7.5"), message(3, 2, fare_amount=0.0)]
+    topic = FolderTopic(write(tmp_path / "topic.parquet", messages, MESSAGES))
+    raw, dropped = str(tmp_path / "raw"), str(tmp_path / "dropped")
+    run_ingest(spark, topic, raw, str(tmp_path / "state"), quarantine_path=dropped)
+    for _ in range(2):
+        run_salvage(FolderTopic(dropped).read(spark), [raw], raw)
+    assert tuples(read_parquet(spark, RAW, raw), "trip_id", "fare_amount") == [(1, 20), (2, 7.5)]
+
+
 def test_compacting_one_date_leaves_the_others_untouched(spark, tmp_path):
     def files_of(day):
         return sorted((tmp_path / "by-day" / f"pickup_date={day}").glob("*.parquet"))

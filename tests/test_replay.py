@@ -9,9 +9,11 @@ import pytest
 
 from meterline.errors import JobError
 from meterline.plans.replay import job
+from meterline.plans.replay.deliveries import batch_outcomes
 from meterline.plans.replay.job import ReplayReport, run_replay
 from meterline.plans.replay.numbering import TripNumbering
-from meterline.schemas import HISTORY
+from meterline.schemas import DELIVERY_REPORTS, HISTORY
+from meterline.sources.delivery_log import DeliveryLog
 from meterline.sources.progress import load_progress, save_progress
 from meterline.sources.tables import read_parquet, read_table, read_trip_files
 from meterline.sources.topics import FolderTopic
@@ -114,10 +116,17 @@ def test_progress_never_passes_an_unconfirmed_trip(spark, history, topic, progre
         def publish(self, messages, first_id, last_id):
             super().publish(messages.where(arrives), first_id, last_id)
 
+    deliveries = DeliveryLog(spark, str(progress.parent / "reports"))
+    options = {"batch_size": 10, "batches_per_commit": 1, "deliveries": deliveries}
     with pytest.raises(JobError, match="confirmed for trips 11 to 20"):
-        run_replay(history, LossyTopic(topic.path), str(progress), 10, batches_per_commit=1)
+        run_replay(history, LossyTopic(topic.path), str(progress), **options)
     assert load_progress(spark, str(progress)) == 10
     assert published_ids(spark, topic) == list(range(1, 11))
+    outcomes = batch_outcomes(read_parquet(spark, DELIVERY_REPORTS, deliveries.path))
+    assert tuples(outcomes, "batch_no", "confirmed", "failed", "safe_id") == [
+        (1, 10, 0, 10),
+        (2, 0, 10, None),
+    ]
 
 
 def test_a_corrupt_progress_file_means_starting_over(history, topic, progress, caplog):

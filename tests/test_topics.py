@@ -1,14 +1,18 @@
-"""What can be checked of a Kafka topic without a broker: its address, options and row layout."""
+"""The two kinds of topic, as far as they can be checked without a broker."""
 
 from datetime import datetime, timezone
 
 import pytest
 
 from meterline.errors import JobError
-from meterline.schemas import MESSAGES
+from meterline.plans.replay.job import run_replay
+from meterline.schemas import HISTORY, MESSAGES
+from meterline.sources import topics
 from meterline.sources.tables import read_parquet, spread_small_file
 from meterline.sources.topics import FolderTopic, from_kafka, open_topic
-from tests.rows import message, write
+from meterline.streaming.ingest import run_ingest
+from tests.kafka_double import RECORD_SCHEMA, connector_double
+from tests.rows import frame, message, trip, tuples, write
 from tests.sessions import session_with
 
 # The host names are made up.
@@ -46,14 +50,26 @@ def test_records_get_the_message_layout_with_utc_times(spark):
     sent = datetime(2025, 1, 6, 23, 30, 0, 1000)
     records = tokyo.createDataFrame(
         [(b"1", b"{}", "trips", 2, 5, sent.replace(tzinfo=timezone.utc), 0)],
-        """key binary, value binary, topic string, partition int, offset bigint,
-            timestamp timestamp, timestampType int""",
+        RECORD_SCHEMA,
     )
     messages = from_kafka(records)
     assert messages.schema == MESSAGES
     assert tuple(messages.first()) == (b"1", b"{}", "trips", 2, 5, sent, 0)
 
 
+def test_replay_and_ingest_work_through_the_connector(spark, tmp_path, monkeypatch):
+    double = connector_double()
+    spark.dataSource.register(double)
+    monkeypatch.setattr(topics, "KAFKA_FORMAT", double.name())
+    topic = open_topic(ADDRESS, options={"folder": str(tmp_path)})
+    history = frame(spark, [trip(source_file="a", source_row=n) for n in range(3)], HISTORY)
+
+    assert run_replay(history, topic, str(tmp_path / "progress")).records_sent == 3
+    assert tuples(topic.read(spark), "msg_key") == [(b"1",), (b"2",), (b"3",)]
+    run_ingest(spark, topic, str(tmp_path / "raw"), str(tmp_path / "state"))
+    assert tuples(spark.read.parquet(str(tmp_path / "raw")), "trip_id") == [(1,), (2,), (3,)]
+
+
 def test_only_a_lone_file_of_middling_size_is_spread(spark, tmp_path):
     rows = [message(n, n) for n in range(3000)]
     lone_file = write(tmp_path / "topic" / "0.parquet", rows, MESSAGES, compression="none")
