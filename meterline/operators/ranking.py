@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.operators.joins import lookup_join
 from meterline.operators.skew import hot_key_splits
 
 
@@ -35,3 +36,18 @@ def sorted_first_per_key(rows: DataFrame, key: str, order: Sequence[str | Column
     is_hot = hot_key_splits(rows, [key]) > 1
     balanced = rows.where(~is_hot).union(first_per_key(rows.where(is_hot), [key], order))
     return first_per_key(balanced.repartitionByRange(key), [key], order).sortWithinPartitions(key)
+
+
+def mark_first_per_key(rows: DataFrame, key: str, order: Sequence[str], address: str) -> DataFrame:
+    """All rows, with ``is_first`` in place of the ``address`` that tells identical ones apart.
+
+    Ordinary keys are numbered by a window. A hot key would overload its task, so only its first
+    address is found, and its rows look that up where they are. A null key leaves the mark open.
+    """
+    is_hot = hot_key_splits(rows, [key]) > 1
+    hot, columns = rows.where(is_hot), rows.drop(address).columns
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    numbered = rows.where(~is_hot).select(*columns, (place == 1).alias("is_first"))
+    firsts = first_per_key(hot, [key], order).selectExpr(key, f"{address} AS _first")
+    looked_up = lookup_join(hot, firsts, [key], "left")
+    return numbered.union(looked_up.selectExpr(*columns, f"{address} = _first"))

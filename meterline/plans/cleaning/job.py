@@ -5,13 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import Observation, Row, SparkSession
-from pyspark.sql import functions as F
 
 from meterline.errors import JobError
 from meterline.functions.times import utc_now
-from meterline.plans.cleaning import rules
+from meterline.plans.cleaning import report, rules
 from meterline.plans.cleaning.rejects import rejected_rows
-from meterline.plans.cleaning.report import cleaning_report, report_sections
 from meterline.plans.profiling.columns import column_profile
 from meterline.schemas import RAW
 from meterline.sources import files
@@ -67,27 +65,25 @@ def run_cleaning(
     profile = column_profile(raw).first().asDict()
     fallbacks = rules.decide_fallbacks(raw)
     if fallbacks != rules.ALL_RULES and not rules.has_survivor(raw, fallbacks):
-        effect = cleaning_report(raw, rules.first_rows(rules.judge(raw, fallbacks))).first()
-        report = CleaningReport(**profile, **effect.asDict())
-        log.info("Cleaning report\n%s", report)
-        raise NothingSurvived(f"all {report.rows_in} raw rows were removed; nothing was written")
+        effect = report.cleaning_report(raw, fallbacks).first().asDict()
+        outcome = CleaningReport(**profile, **effect)
+        log.info("Cleaning report\n%s", outcome)
+        raise NothingSurvived(f"all {outcome.rows_in} raw rows were removed; nothing was written")
     if fallbacks.no_times:
         log.warning("No trip has both times; skipping the duration and speed rules")
     if fallbacks.no_payment:
         log.warning("No trip has a payment type; skipping the payment rule")
 
-    ids = next(column for column in profile["missing"] if column.column_name == "trip_id")
-    with_id = ids.total_rows - ids.null_rows
-    sections = report_sections(f"{ids.total_rows}L", f"{with_id}L", consistent_totals)
     tally = Observation()
     judged = rules.judge(rules.sorted_first_rows(raw), fallbacks)
-    repaired = rules.repair(judged.observe(tally, *map(F.expr, sections)), consistent_totals)
-    cleaned = rules.accepted(repaired).withColumn("processed_at", utc_now())
-    cleaned.write.parquet(cleaned_path, mode="overwrite", compression="snappy")
+    judged = report.with_tallied_values(judged, consistent_totals).observe(tally, *report.tallies())
+    cleaned = rules.accepted(rules.repair(judged, consistent_totals))
+    stamped = cleaned.withColumn("processed_at", utc_now())
+    stamped.write.parquet(cleaned_path, mode="overwrite", compression="snappy")
 
-    report = CleaningReport(**profile, **tally.get)
-    log.info("Cleaning report\n%s", report)
-    return report
+    outcome = _complete_report(spark, profile, tally.get)
+    log.info("Cleaning report\n%s", outcome)
+    return outcome
 
 
 def write_rejects(spark: SparkSession, raw_paths: Sequence[str], quarantine_path: str) -> None:
@@ -96,6 +92,18 @@ def write_rejects(spark: SparkSession, raw_paths: Sequence[str], quarantine_path
     files.publish_parquet(rejected_rows(raw), quarantine_path)
 
 
+def _complete_report(spark: SparkSession, profile: dict, tally: dict) -> CleaningReport:
+    """Derive the funnel and the summary from the counts of the input's profile and the tally."""
+    ids = next(column for column in profile["missing"] if column.column_name == "trip_id")
+    tables = {name: tally[name] for name in ("warnings", "metrics")}
+    counts = {name: count for name, count in tally.items() if name not in tables}
+    counts |= {"after_start": ids.total_rows, "after_null_trip_id": ids.total_rows - ids.null_rows}
+    values = ", ".join(f"{count}L" for count in counts.values())
+    counted = spark.sql(f"VALUES ({values}) AS counted ({', '.join(counts)})")
+    derived = counted.select(report.funnel(), report.summary()).first().asDict()
+    return CleaningReport(**profile, **tables, **derived)
+
+
 def _text_table(rows: list[Row]) -> str:
     cells = [list(rows[0].asDict()), *([str(value) for value in row] for row in rows)]
     widths = [max(map(len, column)) for column in zip(*cells)]

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from meterline.plans.cleaning import inspection, job, report, rules
+from meterline.plans.cleaning import inspection, job, report
 from meterline.plans.cleaning.incremental import IncrementalCleanedTable
 from meterline.plans.cleaning.tables import cleaned_trips
 from meterline.schemas import CLEANED, RAW, TEXT, layout
@@ -110,4 +110,4 @@ def _run_cleaning(spark: SparkSession, raw_path: str) -> DataFrame:
 
 def _report_section(spark: SparkSession, data_dir: str, section: str) -> DataFrame:
     raw = read_table(spark, data_dir, "raw_trips")
-    return report.cleaning_report(raw, rules.judge_first_rows(raw)).selectExpr(f"inline({section})")
+    return report.cleaning_report(raw).selectExpr(f"inline({section})")

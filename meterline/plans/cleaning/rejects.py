@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.values import first_name_where
-from meterline.operators.joins import lookup_join
+from meterline.operators.ranking import mark_first_per_key
 from meterline.plans.cleaning.rules import decide_fallbacks, judge
 from meterline.schemas import LANDING_ORDER, RAW
 
@@ -12,25 +12,12 @@ from meterline.schemas import LANDING_ORDER, RAW
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Every removed row, whole and unrepaired, with ``rule_name``: the first rule that it fails.
 
-    ``raw`` must be read with its ``row_address``, because of several identical copies exactly one
-    is the first. Numbering the rows of each id would put a hot id into one task. Instead a narrow
-    aggregation finds the first row of each repeated id, and every row looks that up.
+    ``raw`` must be read with its ``row_address``: of several identical copies, one is the first.
     """
-    repeated = (
-        raw.where("trip_id IS NOT NULL")
-        .groupBy("trip_id")
-        .agg(
-            F.count("*").alias("rows"),
-            F.min(F.struct(*LANDING_ORDER, "row_address"))["row_address"].alias("first_address"),
-        )
-        .where("rows > 1")
-        .drop("rows")
-    )
-    id_rule = first_name_where(
-        {"null_trip_id": "trip_id IS NULL", "duplicate": "row_address != first_address"}
-    )
+    marked = mark_first_per_key(raw, "trip_id", LANDING_ORDER, "row_address")
+    id_rule = first_name_where({"null_trip_id": "trip_id IS NULL", "duplicate": "NOT is_first"})
     return (
-        judge(lookup_join(raw, repeated, ["trip_id"], "left"), decide_fallbacks(raw))
+        judge(marked, decide_fallbacks(raw))
         .select(*RAW.names, F.coalesce(id_rule, F.col("failed_rule")).alias("rule_name"))
         .where("rule_name IS NOT NULL")
     )

@@ -1,15 +1,19 @@
 """What a cleaning run removes, warns about and leaves, all from one aggregation."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from meterline.functions.values import array_of_rows
 from meterline.plans.cleaning.rules import (
     ACCEPTED,
-    HIGH_QUALITY,
     LAST_OFFICIAL_ZONE,
     MAX_MINUTES,
     MAX_SPEED_MPH,
     RULE_NAMES,
+    Fallbacks,
+    decide_fallbacks,
+    first_rows,
+    judge,
     left_after,
     repairs,
 )
@@ -29,61 +33,71 @@ WARNINGS = {
 DESCRIBED_METRICS = ("trip_distance", "fare_amount", "total_amount")
 
 
-def report_sections(rows_in: str, with_id: str, consistent_totals: bool = False) -> list[str]:
-    """SQL aggregates over judged first rows: ``funnel``, ``warnings``, ``summary`` and ``metrics``.
+def cleaning_report(raw: DataFrame, fallbacks: Fallbacks | None = None) -> DataFrame:
+    """One row of four small tables as arrays: ``funnel``, ``warnings``, ``summary``, ``metrics``.
 
-    Each is a small table held in an array. The rows that the two id rules remove need not be seen:
-    their numbers follow from the SQL values ``rows_in``, for all raw rows, and ``with_id``.
+    Reading one of them, as with ``inline(funnel)``, computes only that one.
     """
-    return [
-        f"{_funnel(rows_in, with_id)} AS funnel",
-        f"{_warnings()} AS warnings",
-        f"{_summary(rows_in)} AS summary",
-        f"{_metrics(consistent_totals)} AS metrics",
-    ]
+    judged = with_tallied_values(judge(raw, fallbacks or decide_fallbacks(raw)))
+    counts = {
+        "after_start": raw.selectExpr("count(*)").scalar(),
+        "after_null_trip_id": raw.selectExpr("count(trip_id)").scalar(),
+    }
+    tally = first_rows(judged).select(tallies()).withColumns(counts)
+    return tally.select(funnel(), "warnings", summary(), "metrics")
+
+
+def with_tallied_values(judged: DataFrame, consistent_totals: bool = False) -> DataFrame:
+    """Add what ``tallies`` needs: the cleaned value, for accepted rows only, of some columns."""
+    cleaned = repairs(consistent_totals)
+    kept = (
+        f"IF({ACCEPTED}, {cleaned.get(name, name)}, NULL) AS kept_{name}"
+        for name in (*DESCRIBED_METRICS, "is_high_quality")
+    )
+    return judged.selectExpr("*", *kept)
 
 
-def cleaning_report(raw: DataFrame, judged: DataFrame) -> DataFrame:
-    """One row of the ``report_sections``, from ``raw`` and its ``judged`` first rows.
+def tallies() -> list[Column]:
+    """Aggregates over judged first rows: ``warnings``, ``metrics`` and some plain counts.
 
-    Reading one section, as with ``inline(funnel)``, computes only that section.
+    The rows that the two id rules remove need not be seen. It is enough to know how many raw rows
+    there are, ``after_start``, and how many of them have an id, ``after_null_trip_id``.
     """
-    sections = report_sections("(SELECT count(*) FROM {raw})", "(SELECT count(trip_id) FROM {raw})")
-    return raw.sparkSession.sql(
-        f"SELECT {', '.join(sections)} FROM {{judged}}", raw=raw, judged=judged
+    warnings = (
+        f"'{name}' AS check_name, count_if({condition} AND {left_after(rule)}) AS row_count"
+        for name, (rule, condition) in WARNINGS.items()
     )
-
-
-def _funnel(rows_in: str, with_id: str) -> str:
-    left = [rows_in, with_id, *(f"count_if({left_after(rule)})" for rule in RULE_NAMES[1:])]
-    return array_of_rows(
-        f"""{step} AS step, '{rule}' AS rule_name,
-            {left[max(step - 1, 0)]} - {left[step]} AS rows_removed, {left[step]} AS rows_left"""
-        for step, rule in enumerate(("start", *RULE_NAMES))
+    metrics = (
+        f"""'{name}' AS metric, count(kept_{name}) AS value_count, avg(kept_{name}) AS mean_value,
+            stddev_samp(kept_{name}) AS stddev_value,
+            min(kept_{name}) AS min_value, max(kept_{name}) AS max_value"""
+        for name in DESCRIBED_METRICS
     )
+    return [
+        *(F.expr(f"count_if({left_after(rule)}) AS after_{rule}") for rule in RULE_NAMES[1:]),
+        F.expr("count_if(kept_is_high_quality) AS high_quality"),
+        F.expr(f"{array_of_rows(warnings)} AS warnings"),
+        F.expr(f"{array_of_rows(metrics)} AS metrics"),
+    ]
 
 
-def _warnings() -> str:
-    return array_of_rows(
-        f"'{name}' AS check_name, count_if({left_after(rule)} AND {condition}) AS row_count"
-        for name, (rule, condition) in WARNINGS.items()
+def funnel() -> Column:
+    """From the counts of ``tallies``, the rows that each step removes and leaves."""
+    steps = ("start", *RULE_NAMES)
+    rows = (
+        f"""{step} AS step, '{rule}' AS rule_name,
+            after_{steps[max(step - 1, 0)]} - after_{rule} AS rows_removed,
+            after_{rule} AS rows_left"""
+        for step, rule in enumerate(steps)
     )
+    return F.expr(array_of_rows(rows)).alias("funnel")
 
 
-def _summary(rows_in: str) -> str:
-    kept, high_quality = f"count_if({ACCEPTED})", f"count_if({ACCEPTED} AND {HIGH_QUALITY})"
-    row = f"""{rows_in} AS original_rows, {kept} AS cleaned_rows,
-        {rows_in} - {kept} AS removed_rows,
-        try_divide(100D * ({rows_in} - {kept}), {rows_in}) AS removal_pct,
-        {high_quality} AS high_quality_rows, {kept} - {high_quality} AS low_quality_rows"""
-    return array_of_rows([row])
-
-
-def _metrics(consistent_totals: bool) -> str:
-    def describe(metric: str) -> str:
-        value = f"IF({ACCEPTED}, {repairs(consistent_totals).get(metric, metric)}, NULL)"
-        return f"""'{metric}' AS metric, count({value}) AS value_count, avg({value}) AS mean_value,
-            stddev_samp({value}) AS stddev_value,
-            min({value}) AS min_value, max({value}) AS max_value"""
-
-    return array_of_rows(map(describe, DESCRIBED_METRICS))
+def summary() -> Column:
+    """From the counts of ``tallies``, the rows in and out and their quality."""
+    kept = f"after_{RULE_NAMES[-1]}"
+    row = f"""after_start AS original_rows, {kept} AS cleaned_rows,
+        after_start - {kept} AS removed_rows,
+        try_divide(100D * (after_start - {kept}), after_start) AS removal_pct,
+        high_quality AS high_quality_rows, {kept} - high_quality AS low_quality_rows"""
+    return F.expr(array_of_rows([row])).alias("summary")
