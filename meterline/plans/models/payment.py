@@ -1,6 +1,6 @@
 """Predicting the payment type of a trip that lacks one."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.sources.scratch import materialize
@@ -19,16 +19,22 @@ SIGNALS = (
 MIN_SUPPORT = 10
 
 
+def with_signals(trips: DataFrame) -> DataFrame:
+    """Add ``signals``, one character for each; the model needs no other column of a trip."""
+    characters = (F.expr(f"coalesce(STRING(INT({test})), '?')") for test in SIGNALS)
+    return trips.withColumn("signals", F.concat(*characters))
+
+
 class PaymentModel:
     """A decision table: the commonest type among training trips that show the same signals.
 
     Where fewer than ``MIN_SUPPORT`` trips share all of a trip's signals, the least telling ones are
     left out one by one, down to the commonest type of all. Four three-valued signals allow at most
-    121 rows, which are broadcast.
+    121 rows, which are broadcast. Trips are given to it ``with_signals``.
     """
 
     def __init__(self, training: DataFrame):
-        counts = training.groupBy(_pattern().alias("signals"), "payment_type").count()
+        counts = training.groupBy("signals", "payment_type").count()
         by_pattern = (
             counts.withColumn("used", F.expr(f"explode(sequence(0, {len(SIGNALS)}))"))
             .groupBy(F.expr("left(signals, used) AS pattern"), "payment_type")
@@ -43,14 +49,9 @@ class PaymentModel:
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_type``, which is null only if there was nothing to learn from."""
-        scored, decisions = trips.withColumn("signals", _pattern()), []
+        scored, decisions = trips, []
         for used in range(len(SIGNALS), -1, -1):
             table = F.broadcast(self.decisions.toDF(f"pattern_{used}", f"decision_{used}"))
             scored = scored.join(table, F.expr(f"pattern_{used} = left(signals, {used})"), "left")
             decisions.append(f"decision_{used}")
         return scored.select(*trips.columns, F.coalesce(*decisions).alias("predicted_type"))
-
-
-def _pattern() -> Column:
-    """One character for each signal."""
-    return F.concat(*(F.expr(f"coalesce(STRING(INT({test})), '?')") for test in SIGNALS))

@@ -8,7 +8,8 @@ from meterline.plans.cleaning import rules
 from meterline.plans.cleaning.tables import cleaned_trips
 from meterline.plans.models import anomalies, tariff, zone_demand
 from meterline.plans.models.duration import DurationModel
-from meterline.plans.models.payment import PaymentModel
+from meterline.plans.models.payment import PaymentModel, with_signals
+from meterline.sources.scratch import materialize
 from meterline.sources.tables import read_table
 
 # Every fifth trip is kept out of training, to measure the models on trips they have not seen.
@@ -32,8 +33,10 @@ def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted payment types of the trips that lack only that, and of the held-out ones."""
-    judged = rules.judge_first_rows(read_table(spark, data_dir, "raw_trips"))
-    trips = judged.where(rules.left_after("location"))
+    raw = read_table(spark, data_dir, "raw_trips")
+    judged = rules.first_rows(with_signals(rules.judge(raw, rules.decide_fallbacks(raw))))
+    usable = judged.where(rules.left_after("location"))
+    trips = materialize(usable.select("trip_id", "payment_type", "signals"))
     is_wanted = f"(payment_type IS NULL OR {HELD_OUT})"
     predicted = PaymentModel(trips.where(f"NOT {is_wanted}")).predict(trips.where(is_wanted))
     return predicted.selectExpr("trip_id", "payment_type AS actual_type", "predicted_type")

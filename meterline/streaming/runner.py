@@ -25,12 +25,14 @@ Sink = Callable[[DataFrame, int], None]
 TRIGGER_INTERVAL = "10 seconds"
 _POLL_SECONDS = 5
 
-# Late messages are never dropped, so state only grows and belongs on disk rather than on the heap.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # Late messages are never dropped, so state only grows and belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise a small batch that is cached is written as one file for each shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -65,7 +67,7 @@ def run_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
-    with session_defaults(stream.sparkSession, _STATE_SETTINGS):
+    with session_defaults(stream.sparkSession, _STREAM_SETTINGS):
         query = writer.queryName(f"{name} at {checkpoint}").start(checkpointLocation=checkpoint)
     supervise(query)
 

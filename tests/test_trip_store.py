@@ -15,6 +15,7 @@ from meterline.sources.topics import FolderTopic
 from meterline.sources.trip_store import open_store
 from meterline.streaming.ingest import run_store_load
 from tests.rows import at, frame, message, trip, tuples, write
+from tests.sessions import session_with
 
 
 def new_database() -> str:
@@ -108,6 +109,15 @@ def test_the_batch_size_of_a_folder_bounds_its_files(spark, tmp_path):
     assert sorted(sizes) == [1, 2, 2]
 
 
+def test_a_small_batch_becomes_one_file_even_on_a_wide_cluster(spark, tmp_path):
+    wide = session_with(spark, {"spark.sql.shuffle.partitions": "500"})
+    store = open_store(wide, str(tmp_path / "store"))
+    store.put(stored_row(wide, 0))
+    messages = write(tmp_path / "topic.parquet", [message(n, n) for n in range(50)], MESSAGES)
+    run_store_load(wide, FolderTopic(messages), store, str(tmp_path / "r"), str(tmp_path / "c"))
+    assert len(store.read().inputFiles()) == 2 and store.read().count() == 50
+
+
 def test_a_table_name_cannot_smuggle_in_sql(spark):
     with pytest.raises(JobError, match="not a plain table name"):
         open_store(spark, new_database(), table="trips; DROP TABLE trips")
