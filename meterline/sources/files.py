@@ -112,6 +112,18 @@ def _write_bytes(
         stream.write(bytearray(content))
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new hidden folder in ``parent`` for the block, and remove that folder afterwards."""
+    path = f"{parent}/_temporary-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 @contextmanager
 def staged_folder(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a new hidden folder to fill, which becomes ``path`` only if the block succeeds.
