@@ -25,7 +25,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], result: pa.DataType) -> Column:
-    """The column that ``function`` makes of the texts, which it gets in slices and without nulls."""
+    """The column that ``function`` makes of the texts, given in slices and without nulls."""
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = [function(texts[part]).cast(result) for part in slices(texts)]
@@ -44,7 +44,7 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array) -> Words:
-    """Split at ASCII white space. What follows then needs to be done only once per distinct word."""
+    """Split at ASCII white space. What follows is then done only once per distinct word."""
     parts = pc.ascii_split_whitespace(texts)
     words = parts.flatten()
     filled = pc.not_equal(words, "")

@@ -38,7 +38,7 @@ def merged(left: Column, right: Column, size: int = SKETCH_SIZE) -> Column:
 
 
 def resemblance(left: Column, right: Column, size: int = SKETCH_SIZE) -> Column:
-    """The estimated share of all their shingles that two texts have in common; 1 if both have none."""
+    """The estimated share of their shingles that two texts have in common; 1 if both have none."""
 
     def share(sample: Callable[[Column], Column]) -> Column:
         common = F.size(F.array_intersect(left, right))
@@ -69,7 +69,8 @@ def distinct_shingles(sketch: Column, size: int = SKETCH_SIZE) -> Column:
 
 def as_hex(sketch: Column) -> Column:
     """A sketch as text: 16 lower-case hexadecimal digits for each hash."""
-    return F.lower(F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
+    digits = F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0"))
+    return F.lower(F.array_join(digits, ""))
 
 
 def fingerprint_documents(

@@ -47,7 +47,7 @@ class Match(NamedTuple):
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = MIN_COVERAGE
 ) -> DataFrame:
-    """Add each text's ``matches``, longest first, and the ``license`` and ``coverage`` of the first.
+    """Add each text's ``matches``, longest first, and the first's ``license`` and ``coverage``.
 
     A match aligns at least ``min_coverage`` of a template's words, whatever their case, punctuation
     and line breaks; its ``start`` and ``end`` count code points. Where matches overlap, that with
@@ -91,7 +91,8 @@ class Scanner:
         for match in found:
             if taken.isdisjoint(stretch := range(match.start, match.end)):
                 taken.update(stretch)
-                chosen.append(match._replace(start=places[stretch[0]][0], end=places[stretch[-1]][1]))
+                (start, _), (_, end) = places[stretch[0]], places[stretch[-1]]
+                chosen.append(match._replace(start=start, end=end))
         return chosen
 
 
@@ -115,8 +116,8 @@ class _Pattern:
         for start, stop in self._stretches(words):
             pairs = align(words[start:stop], self.words)
             if len(pairs) >= self._needed and self._required <= {self.words[j] for _, j in pairs}:
-                first, last = start + pairs[0][0], start + pairs[-1][0]
-                yield Match(self._license, len(pairs) / len(self.words), len(pairs), first, last + 1)
+                first, end = start + pairs[0][0], start + pairs[-1][0] + 1
+                yield Match(self._license, len(pairs) / len(self.words), len(pairs), first, end)
 
     def _stretches(self, words: list[str]) -> Iterator[tuple[int, int]]:
         """Windows that begin as a match could, and hold enough of the template's words.

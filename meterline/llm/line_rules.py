@@ -63,7 +63,7 @@ def failed_rule(line: Column) -> Column:
     - ``boilerplate``: it is short and has a phrase of banners and footers.
     - ``navigation``: it is a menu label, or a row of three or more short, separated items.
     - ``symbols``: over a fifth of its characters are among ``#*$%&|<>``.
-    - ``exclamations``: runs such as ``!!`` or ``?!`` follow over a third of its words, two at least.
+    - ``exclamations``: several runs such as ``!!`` or ``?!`` follow over a third of its words.
     - ``unpunctuated``: no sentence ends in it. A paragraph that is only cut off thus stays.
     """
 
@@ -140,7 +140,8 @@ def clean_documents(docs: DataFrame, max_removed_share: float = MAX_REMOVED_SHAR
     """Add the fields of ``text_statistics`` and ``cleaned_lines``, and two verdicts.
 
     ``base_failed`` marks a text of fewer than ten words, or with over a fifth of them in repeated
-    runs. ``kept`` marks the others if they lose no more than ``max_removed_share`` with their lines.
+    runs. ``kept`` marks the others if they lose no more than ``max_removed_share`` with their
+    lines.
 
     Nothing is shuffled, and the work on a text grows as n log n of its length. A null text is
     empty and so fails. Repeated rows stay and are judged alike, an empty table stays empty, and

@@ -2,8 +2,9 @@
 
 Each source is shuffled and cut into blocks. With weight w, block k (from 0) is released at slot
 floor(k / w) and is due before slot ceil((k + 1) / w). Every slot goes to the released block with
-the earliest deadline. No deadline is then missed, so after any t slots a source has had w * t blocks
-give or take less than one (Baruah, Cohen, Plaxton and Varvel, "Proportionate progress", 1996).
+the earliest deadline. No deadline is then missed, so after any t slots a source has had w * t
+blocks give or take less than one (Baruah, Cohen, Plaxton and Varvel, "Proportionate progress",
+1996).
 
 Choosing slot by slot is sequential, but with weights of quota / period the choices repeat after
 one period. So only one period is worked out, and every document finds its slot by arithmetic and a
@@ -26,7 +27,7 @@ from meterline.operators.ordered import running_totals
 from meterline.sources.scratch import materialize
 
 BLOCK_SIZE = 4
-# Weights that need a longer period are rounded to this many parts, and there may be no more sources.
+# Weights that need a longer period are rounded to this many parts. It also bounds the sources.
 PERIOD = 100_000
 
 Weights = Mapping[str | None, float]
@@ -77,11 +78,12 @@ def schedule(
     """Give every document its place in the mix; sorting by ``slot`` and ``offset`` plays it.
 
     ``weights`` by source need not add up to 1, and default to ``tempered_weights``. They and the
-    ``block_size`` count documents, or the units of ``size``, such as tokens; a document then belongs
-    to the block in which it starts. The result has ``doc_id``, ``source``, its ``weight``, the
-    ``offset`` of the document in its shuffled source, its ``block`` with ``release``, ``deadline``
-    and ``slot``, and ``in_mix``. That marks the longest mix which meets the weights without a
-    repeat. The other documents are the surplus of sources that hold more than their share.
+    ``block_size`` count documents, or the units of ``size``, such as tokens; a document then
+    belongs to the block in which it starts. The result has ``doc_id``, ``source``, its ``weight``,
+    the ``offset`` of the document in its shuffled source, its ``block`` with ``release``,
+    ``deadline`` and ``slot``, and ``in_mix``. That marks the longest mix which meets the weights
+    without a repeat. The other documents are the surplus of sources that hold more than their
+    share.
 
     A null source is a source, and a null id a document. A source without a positive weight is left
     out of the mix, with null slots. Rows equal in id and source are one document of their summed

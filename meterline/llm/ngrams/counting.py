@@ -38,7 +38,7 @@ def ngram_part(order: int) -> str:
 
 @dataclass(frozen=True)
 class Spectrum:
-    """``types[n][c]`` n-grams have count c, or ``MANY`` and more; their counts sum to ``total[n]``."""
+    """``types[n][c]`` n-grams have count c (``MANY``: or more); all counts sum to ``total[n]``."""
 
     types: np.ndarray
     total: np.ndarray
@@ -95,7 +95,7 @@ class _Counter:
         yield self._deal(table)
 
     def merge_bigrams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Finish the bigrams that predict a task's words, and with them the counts of those words."""
+        """Finish the bigrams that predict a task's words, and the counts of those words."""
         predicted, previous, counts = self._merged(batches, 2)
         groups, words = groups_of(predicted[None])
         totals = np.bincount(groups, None if self.continuations else counts).astype(np.int64)

@@ -1,8 +1,8 @@
 """How texts become n-grams of integers, and which shard each n-gram belongs to.
 
-A text's tokens are its words, with A-Z lower-cased, and one end mark. The same mark pads the context
-of its first words. An n-gram is written backwards: column 0 is the predicted word and column 1 the
-word before it, so its first n columns are the shorter n-gram that it backs off to.
+A text's tokens are its words, with A-Z lower-cased, and one end mark. The same mark pads the
+context of its first words. An n-gram is written backwards: column 0 is the predicted word and
+column 1 the word before it, so its first n columns are the shorter n-gram that it backs off to.
 """
 
 import math

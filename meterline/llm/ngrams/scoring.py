@@ -118,7 +118,7 @@ class _Shard:
         self._backoffs = {n: _Lookup(tables.get(backoff_part(n)), n - 1) for n in orders}
 
     def lifts(self, ngrams: np.ndarray) -> np.ndarray:
-        """The stored lift of each n-gram, or else its context's weight and its shorter one's lift."""
+        """Each n-gram's stored lift, or else its context's weight and its shorter one's lift."""
         order = len(ngrams)
         if order == 1:
             return np.zeros(ngrams.shape[1], np.int64)

@@ -1,8 +1,9 @@
 """Packing documents, in their order, into sequences of a fixed length.
 
-Cutting the stream of tokens every 1,024 ids wastes nothing but breaks sentences; starting a sequence
-for each document breaks none but is mostly padding. Here a dynamic programme chooses the cuts that
-cost least, counting one for each padded position and a penalty for each cut inside a document.
+Cutting the stream of tokens every 1,024 ids wastes nothing but breaks sentences; starting a
+sequence for each document breaks none but is mostly padding. Here a dynamic programme chooses the
+cuts that cost least, counting one for each padded position and a penalty for each cut inside a
+document.
 
 Spark cuts the order into ranges, and each task streams through one of them. Texts are shuffled once
 and tokenised once.
@@ -24,7 +25,7 @@ from meterline.llm.token_ids import Encoder, default_tokenizer_file
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
-# The cuts are optimal within this much text. The last sequences are planned again with what follows.
+# The cuts are optimal within this much text. Its last sequences are planned again with the next.
 _HORIZON_BYTES = 24 * 2**20
 _REPLANNED_SEQUENCES = 64
 
@@ -130,7 +131,7 @@ def pack(
 
 
 def assemble(pieces: DataFrame, length: int = Packing.length) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids`` padded with zeros, and the ``offsets`` of its pieces."""
+    """Per ``sequence_id``, its ``ids`` padded with zeros, and the ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate(parts["ids"], F.lit(b""), lambda left, right: F.concat(left, right))
     return pieces.groupBy("sequence_id").agg(

@@ -49,9 +49,10 @@ def fit_trees(
             splits = _best_splits(columns, nodes - first, first, slopes, curvatures)
             features[tree, first : 2 * first], limits[tree, first : 2 * first] = splits
             nodes = 2 * nodes + (columns[features[tree, nodes], each] > limits[tree, nodes])
-        slope, curvature = (np.bincount(nodes - width, sums, width) for sums in (slopes, curvatures))
+        reached = nodes - width
+        slope, curvature = (np.bincount(reached, sums, width) for sums in (slopes, curvatures))
         leaves[tree] = rate * slope / (curvature + _RIDGE)
-        margins += leaves[tree, nodes - width]
+        margins += leaves[tree, reached]
     return BoostedTrees(features, limits, leaves)
 
 

@@ -29,7 +29,7 @@ _GENERATORS = (
     ("secret", re.compile(r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])([A-Za-z0-9_+/-]{16,}+={0,2})")),
     ("secret", re.compile(r"[=:] ?[\"']?([^\s\"',;]{7,}[^\s\"',;.])")),
 )
-# Any stretch of up to eight neighbouring groups of digits is proposed as each kind that it could be.
+# Any stretch of up to eight neighbouring groups of digits is proposed as each kind it could be.
 _DIGITS_OF_KIND = {"card": range(13, 20), "phone": range(7, 16), "national_id": range(9, 10)}
 _MOST_GROUPS = 8
 _DIGIT_GROUP = re.compile(r"\([0-9]{1,5}\)|\+?[0-9]+")

@@ -111,8 +111,8 @@ def default_detector() -> Detector:
 def find_personal_data(docs: DataFrame, detector: Detector | None = None) -> DataFrame:
     """Add the ``spans`` of each whole text, in reading order, without a shuffle.
 
-    A span has a ``kind``, a ``start`` and an ``end`` in code points, and a ``probability``. Those of
-    the base patterns have ``is_base`` and always stay, even if they overlap.
+    A span has a ``kind``, a ``start`` and an ``end`` in code points, and a ``probability``. Those
+    of the base patterns have ``is_base`` and always stay, even if they overlap.
 
     Null and empty texts have no spans. Repeated rows stay, an empty table stays empty, and an input
     column ``spans`` is replaced.
@@ -155,7 +155,7 @@ def _suspects(texts: pa.Array) -> list[str]:
 
 
 def _threshold(chances: np.ndarray, labels: np.ndarray) -> float:
-    """The cheapest threshold on held-out candidates; of equal ones, the nearest to that of theory."""
+    """The cheapest threshold on held-out candidates; of equal ones, the closest to theory."""
     options = np.linspace(0.1, 0.9, 33)
     selected = chances >= options[:, None]
     costs = (selected & ~labels).sum(axis=1) + MISS_COST * (~selected & labels).sum(axis=1)

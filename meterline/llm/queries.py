@@ -49,7 +49,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's perplexity under a model of those labelled as good, and whether it is kept."""
+    """Each document's perplexity under a model of those labelled good, and whether it is kept."""
     trusted = read_labels(spark, data_dir).where("quality = 1")
     return classify_by_perplexity(read_documents(spark, data_dir), trusted)
 
@@ -60,7 +60,7 @@ def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text's log probability under a model of four fifths of them, beside a unigram baseline."""
+    """Each text's log probability under a model of four fifths of them, and a unigram baseline."""
     docs, held_out = read_documents(spark, data_dir), fold(5).eqNullSafe(1)
     model = train_katz(docs.where(~held_out))
     return score_documents(model, docs, base_pseudocount=0.5).select(

@@ -1,7 +1,7 @@
 """Near-duplicate detection with 64-bit SimHash fingerprints (Charikar, 2002).
 
-Fingerprints that differ in at most ``radius`` bits are linked, and a group is whatever links connect.
-Every link is found exactly, in three steps:
+Fingerprints that differ in at most ``radius`` bits are linked, and a group is whatever links
+connect. Every link is found exactly, in three steps:
 
 1. Equal fingerprints are merged, so a text with a million copies is compared once.
 2. The 64 bits are cut into ``radius + 2`` fields. Linked fingerprints agree on two of them at least
@@ -115,7 +115,7 @@ def drop_near_duplicates(
 
 
 def spanning_links(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:
-    """Pairs (a, b) that connect the same distinct fingerprints as all links within the radius do."""
+    """Pairs (a, b) that connect the same distinct fingerprints as all links in the radius do."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

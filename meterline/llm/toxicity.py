@@ -80,7 +80,9 @@ def train_toxicity(
     return ToxicityModel(terms, machine)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add the ``score`` of each text, from 0 to 1, and ``is_toxic`` from ``threshold`` upwards.
 
     Nothing but the text counts, and all of it. Null and empty texts get the score of a text without
@@ -103,7 +105,8 @@ def _telling_terms(examples: DataFrame, count: int) -> np.ndarray:
         return np.empty(0, np.int64)
 
     def log_likelihood(toxic: Column, clean: Column) -> Column:
-        return sum(F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0) for n in (toxic, clean))
+        both = toxic + clean
+        return sum(F.when(n > 0, n * F.log(n / both)).otherwise(0) for n in (toxic, clean))
 
     toxic, clean = F.count_if("toxic"), F.count_if(~F.col("toxic"))
     statistic = 2 * (
@@ -130,7 +133,7 @@ def _term_hashes(texts: pa.Array) -> pa.Array:
 def _occurrences(
     texts: pa.Array, terms: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each pair of a text and one of the sorted ``terms`` that it has, and the terms: all if None."""
+    """Which text has which of the sorted ``terms``, and those terms: all that occur if None."""
     words = split_words(texts)
     runs = split_words(pc.replace_substring_regex(pc.utf8_lower(words.distinct), _SEPARATORS, " "))
     stems = pc.utf8_slice_codeunits(runs.distinct, 0, _STEM_CHARS).dictionary_encode()
