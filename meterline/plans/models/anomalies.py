@@ -1,62 +1,79 @@
 """Trips that pass every rule but are unlike comparable trips."""
 
-from pyspark.sql import DataFrame
+import math
+import sys
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.values import array_of_rows, first_name_where
+from meterline.functions.values import array_of_rows, constant, first_name_where
 from meterline.operators.joins import sized_join
+from meterline.plans.cleaning.rules import MAX_ZONE_ID
 from meterline.plans.models.duration import time_slot
 from meterline.sources.scratch import materialize
 
 _DISTANCE_BAND = "floor(4 * log2(trip_distance))"
 
-# Each aspect of a trip: the amount whose logarithm is compared, and what its peers have in common.
+# Each aspect of a trip: the logarithm that is compared, and what ever closer peers have in common.
 ASPECTS = {
-    "distance": ("trip_distance", "pulocationid, dolocationid"),
-    "duration": ("trip_duration_minutes", f"{_DISTANCE_BAND}, {time_slot()}"),
-    "fare": ("fare_amount", f"{_DISTANCE_BAND}, ratecodeid"),
-    "tip": ("1 + tip_amount / fare_amount", "payment_type"),
-    "fees": ("1 + abs(total_amount - fare_amount - tip_amount)", "pulocationid"),
+    "distance": ("ln(trip_distance)", ("pulocationid", "dolocationid")),
+    "duration": ("ln(trip_duration_minutes) - ln(trip_distance)", (_DISTANCE_BAND, time_slot())),
+    "fare": ("ln(fare_amount) - ln(trip_distance)", (_DISTANCE_BAND, "ratecodeid")),
+    "tip": ("log1p(tip_amount / fare_amount)", ("payment_type",)),
+    "fees": ("log1p(abs(total_amount - fare_amount - tip_amount))", ("pulocationid",)),
 }
+REASONS = (*ASPECTS, "rarity")
 # The spread of a small peer group is drawn toward the usual one as if by this many more trips.
 PRIOR_TRIPS = 10
 # Even among identical peers, a difference of about 2% counts as only one deviation.
 MIN_VARIANCE = 0.02**2
 
+# An infinite amount is nobody's peer, and is itself judged as the largest number there is.
+_LARGEST_LOG = math.log(sys.float_info.max)
+
 
 def score_trips(cleaned: DataFrame) -> DataFrame:
-    """For every trip, how many deviations each of ``ASPECTS`` lies from the mean of its peers.
+    """For every trip, how many deviations each of ``ASPECTS`` lies from what its peers suggest.
+
+    The expectation starts from the whole table and moves toward each closer group of peers as far
+    as their number warrants, so a trip without close peers is held against more distant ones. It is
+    left out of its own groups, and cannot hide in a small one. ``rarity_z`` grows as the less used
+    of its two zones falls below the average zone.
 
-    ``anomaly_score`` is the root of the summed squares of these ``<aspect>_z`` columns, about 2 for
-    an ordinary trip, and ``main_reason`` names the largest. A trip is left out of its own peer
-    statistics, so that it cannot hide itself in a small group.
+    ``anomaly_score`` is the root of the summed squares of these ``<reason>_z`` columns, about 2 for
+    an ordinary trip, and ``main_reason`` names the largest.
     """
-    measures = (
-        f"struct(least(ln({amount}), 50D) AS value, xxhash64({peers}) AS peers) AS {aspect}"
-        for aspect, (amount, peers) in ASPECTS.items()
+    trips = materialize(
+        cleaned.selectExpr("trip_id", "array(pulocationid, dolocationid) AS zones", *_measures())
     )
-    trips = materialize(cleaned.selectExpr("trip_id", *measures))
-    groups = materialize(_peer_groups(trips))
-    usual = groups.groupBy("aspect").agg(
-        F.count("*").alias("groups"), F.expr("sum(squares) / greatest(sum(n - 1), 1) AS variance")
+    groups, rarity = materialize(_peer_groups(trips)), _rarity(trips)
+    levels = groups.groupBy("aspect", "level").agg(
+        F.expr("count(*) AS groups"),
+        F.expr("avg(mean) AS mean"),
+        F.expr(f"greatest(sum(squares) / greatest(sum(n - 1), 1), {MIN_VARIANCE}D) AS variance"),
     )
-    by_aspect = {row.aspect: row for row in usual.collect()}
-
-    for aspect in ASPECTS:
-        _, group_count, variance = by_aspect.get(aspect, (aspect, 0, 0.0))
-        peers = groups.where(F.col("aspect") == aspect).drop("aspect")
-        keyed = trips.withColumn("peers", F.col(f"{aspect}.peers"))
-        deviations = F.expr(_deviations(f"{aspect}.value", variance))
-        trips = (
-            sized_join(keyed, peers, group_count, ["peers"])
-            .withColumn(f"{aspect}_z", deviations)
-            .drop(aspect, *peers.columns)
+    found = {(row.aspect, row.level): row[2:] for row in levels.collect()}
+
+    for aspect, (_, keys) in ASPECTS.items():
+        (_, mean, variance), *closer = (
+            found.get((aspect, level), (0, 0.0, MIN_VARIANCE)) for level in range(len(keys) + 1)
         )
+        trips = trips.withColumns({"expected": F.lit(mean), "variance": F.lit(variance)})
+        for level, (group_count, _, within) in enumerate(closer, 1):
+            peers = groups.where(f"aspect = '{aspect}' AND level = {level}").drop("aspect", "level")
+            keyed = trips.withColumn("peers", F.col(f"{aspect}.peers")[level])
+            trips = (
+                sized_join(keyed, peers, group_count, ["peers"], "left")
+                .withColumns(_closer_expectation(f"{aspect}.value", within))
+                .drop(*peers.columns)
+            )
+        gap = f"coalesce({aspect}.value, {_LARGEST_LOG}D) - expected"
+        trips = trips.withColumn(f"{aspect}_z", F.expr(f"({gap}) / sqrt(variance)"))
 
-    columns = [f"{aspect}_z" for aspect in ASPECTS]
+    columns = [f"{reason}_z" for reason in REASONS]
     largest = f"greatest({', '.join(f'abs({z})' for z in columns)})"
-    main_reason = first_name_where({name: f"abs({name}_z) = {largest}" for name in ASPECTS})
-    return trips.select(
+    main_reason = first_name_where({name: f"abs({name}_z) = {largest}" for name in REASONS})
+    return trips.withColumn("rarity_z", rarity).select(
         "trip_id",
         F.expr(f"sqrt({' + '.join(f'{z} * {z}' for z in columns)}) AS anomaly_score"),
         main_reason.alias("main_reason"),
@@ -64,13 +81,28 @@ def score_trips(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def _measures() -> list[str]:
+    """Per aspect, its value if that is finite, and the key of its group at each level from 0."""
+    measures = []
+    for aspect, (value, keys) in ASPECTS.items():
+        groups = (f"xxhash64({', '.join(['0', *keys[:level]])})" for level in range(len(keys) + 1))
+        finite = f"IF({value} < double('inf'), {value}, NULL)"
+        peers = f"array({', '.join(groups)})"
+        measures.append(f"struct({finite} AS value, {peers} AS peers) AS {aspect}")
+    return measures
+
+
 def _peer_groups(trips: DataFrame) -> DataFrame:
     rows = array_of_rows(
-        f"'{name}' AS aspect, {name}.peers AS peers, {name}.value AS value" for name in ASPECTS
+        f"""'{name}' AS aspect, {level} AS level,
+            {name}.peers[{level}] AS peers, {name}.value AS value"""
+        for name, (_, keys) in ASPECTS.items()
+        for level in range(len(keys) + 1)
     )
     return (
         trips.selectExpr(f"inline({rows})")
-        .groupBy("aspect", "peers")
+        .where("value IS NOT NULL")
+        .groupBy("aspect", "level", "peers")
         .agg(
             F.expr("count(*) AS n"),
             F.expr("avg(value) AS mean"),
@@ -79,9 +111,30 @@ def _peer_groups(trips: DataFrame) -> DataFrame:
     )
 
 
-def _deviations(value: str, usual_variance: float) -> str:
-    """SQL for the distance of a value from the other ``n - 1`` of its group; 0 if it is alone."""
-    gap = f"({value} - mean) * n / (n - 1)"
-    other_squares = f"greatest(squares - ({value} - mean) * {gap}, 0D)"
-    variance = f"({other_squares} + {PRIOR_TRIPS * usual_variance}D) / (n - 2 + {PRIOR_TRIPS})"
-    return f"IF(n = 1, 0D, {gap} / sqrt(greatest({variance}, {MIN_VARIANCE}D) * n / (n - 1)))"
+def _closer_expectation(value: str, within: float) -> dict[str, Column]:
+    """``expected`` and ``variance`` after the other trips of a group have been heard.
+
+    Of the variance so far, the part ``within`` groups of this level stays. The rest lies between
+    them, and goes as far as the group's own mean can be trusted.
+    """
+    others = f"(coalesce(n, 0) - INT({value} IS NOT NULL))"
+    gap = f"coalesce({value} - mean, 0D)"
+    their_mean = f"coalesce(mean - {gap} / greatest({others}, 1), 0D)"
+    their_squares = f"greatest(squares - {gap} * {gap} * n / greatest({others}, 1), 0D)"
+    between = f"greatest(variance - {within}D, variance / 10)"
+    trust = f"({others} * {between} / ({others} * {between} + {within}D))"
+    usual = f"{PRIOR_TRIPS} * (variance - {between})"
+    spread = f"({their_squares} + {usual}) / (greatest({others} - 1, 0) + {PRIOR_TRIPS})"
+    return {
+        "expected": F.expr(f"expected + {trust} * ({their_mean} - expected)"),
+        "variance": F.expr(f"greatest({spread} + (1 - {trust}) * {between}, {MIN_VARIANCE}D)"),
+    }
+
+
+def _rarity(trips: DataFrame) -> Column:
+    """As many deviations as make a normal value that much less likely than the average one."""
+    uses = dict(trips.select(F.explode("zones").alias("zone")).groupBy("zone").count().collect())
+    average = sum(uses.values()) / len(uses) if uses else 1
+    shortfalls = (math.log(average / uses.get(zone, 1)) for zone in range(MAX_ZONE_ID + 1))
+    by_zone = constant([math.sqrt(2 * max(short, 0)) for short in shortfalls], "array<double>")
+    return F.greatest(*(by_zone[F.col("zones")[end]] for end in range(2)))

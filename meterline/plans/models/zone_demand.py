@@ -11,9 +11,13 @@ from meterline.sources.scratch import materialize
 HOURS = 24
 MIN_PICKUPS = 20
 
-HISTORY_DAYS = 56
-# A day with less than this share of the busiest day's pickups is an outage or a wrong date.
-MIN_DAY_SHARE = 0.05
+# A day counts half as much as one this much later.
+HALF_LIFE_DAYS = 56
+# Against the median day of the busiest week, a day below this range is an outage or a wrong date,
+# and one above it a load that came many times.
+_IN_SERVICE = "BETWEEN 0.02D * level AND 5 * level"
+# A count is compared with those of the same weekday up to four weeks before and after it.
+_NEIGHBOURS = "ORDER BY unix_date(day) RANGE BETWEEN 28 PRECEDING AND 28 FOLLOWING"
 # How far a count may lie from the median of its weekday: a tenth, plus what chance explains.
 _LEEWAY = "(0.1D * usual + 4 * sqrt(usual + 1))"
 # A zone's own weekly rhythm counts as much as the city's once it has this many pickups.
@@ -50,17 +54,14 @@ def cluster_zones(history: DataFrame, zones: DataFrame, clusters: int = 4) -> Da
 def forecast_week(history: DataFrame, zones: DataFrame, first_day: date) -> DataFrame:
     """Forecast every listed zone's pickups for seven days, beside the actual ones where known.
 
-    Only the eight weeks before ``first_day`` are learned from. Days on which the whole city was
-    unusual, as in a storm, are left out, and the surges of single zones are cut back. A zone's
-    pickups are then divided over the weekdays by its own rhythm, drawn toward the city's while the
-    zone has few. The forecast is the median of a Poisson count with that mean, which has the least
-    absolute error.
+    All days before ``first_day`` are learned from, the later ones with more weight. Days on which
+    the whole city was unusual, as in a storm, are left out, and the surges of single zones are cut
+    back. A zone's pickups are then divided over the weekdays by its own rhythm, drawn toward the
+    city's while the zone has few. The forecast is the median of a Poisson count with that mean,
+    which has the least absolute error.
     """
-    start, end = first_day - timedelta(HISTORY_DAYS), first_day + timedelta(7)
-    period = history.where(
-        f"""tpep_pickup_datetime >= TIMESTAMP_NTZ '{start}'
-            AND tpep_pickup_datetime < TIMESTAMP_NTZ '{end}'"""
-    )
+    end = first_day + timedelta(7)
+    period = history.where(f"tpep_pickup_datetime < TIMESTAMP_NTZ '{end}'")
     daily = materialize(_count_pickups(period, zones, "DATE(tpep_pickup_datetime) AS day"))
     expected = _weekday_means(daily.where(F.col("day") < first_day))
 
@@ -79,41 +80,50 @@ def forecast_week(history: DataFrame, zones: DataFrame, first_day: date) -> Data
 
 
 def _ordinary_days(past: DataFrame) -> DataFrame:
-    """The days worth learning from, with the city's ``pickups`` and their weekday's ``days``."""
+    """The days worth learning from, with the city's ``pickups`` and their like ``neighbours``."""
     city = past.groupBy("day").agg(F.sum("pickups").alias("pickups"))
-    in_service = city.where(F.col("pickups") >= MIN_DAY_SHARE * city.agg(F.max("pickups")).scalar())
-    same_weekday = "OVER (PARTITION BY weekday(day))"
-    usual = f"percentile_disc(0.5) WITHIN GROUP (ORDER BY pickups DESC) {same_weekday} AS usual"
+    # A week's median is its fourth highest count: neither one huge day nor stray dates can move it.
+    weeks = city.selectExpr("pickups", "day", "explode(sequence(0, 6)) AS ahead")
+    medians = weeks.groupBy(F.expr("unix_date(day) + ahead")).agg(
+        F.expr("get(sort_array(collect_list(pickups), false), 3) AS median")
+    )
+    same_weekday = f"OVER (PARTITION BY weekday(day) {_NEIGHBOURS})"
     return (
-        in_service.selectExpr("*", usual)
+        city.withColumn("level", medians.agg(F.max("median")).scalar())
+        .where(f"(pickups {_IN_SERVICE}) IS NOT FALSE")
+        .selectExpr("*", f"sort_array(collect_list(pickups) {same_weekday}) AS counts")
+        .withColumn("usual", F.expr("counts[INT(size(counts) DIV 2)]"))
         .where(f"abs(pickups - usual) <= {_LEEWAY}")
-        .selectExpr("day", "weekday(day) AS weekday", "pickups", f"count(*) {same_weekday} AS days")
+        .selectExpr(
+            "day", "weekday(day) AS weekday", "pickups", f"count(*) {same_weekday} AS neighbours"
+        )
     )
 
 
 def _weekday_means(past: DataFrame) -> DataFrame:
     """The expected pickups, ``mean``, of each zone with a past on each weekday."""
     ordinary = materialize(_ordinary_days(past))
-    rhythm = ordinary.groupBy("weekday", "days").agg(F.sum("pickups").alias("city_pickups"))
-    overall = ordinary.selectExpr("struct(count(*) AS days, sum(pickups) AS pickups)").scalar()
-
-    # At most eight counts each, highest first; the days without pickups would follow as zeros.
-    weekdays = (
-        past.join(ordinary.drop("pickups"), "day")
-        .groupBy("locationid", "weekday", "days")
-        .agg(F.expr("sort_array(collect_list(pickups), false) AS counts"))
-        .withColumn("usual", F.expr("coalesce(get(counts, INT((days - 1) DIV 2)), 0)"))
-    )
-    calm = f"aggregate(counts, 0D, (sum, count) -> sum + least(count, usual + {_LEEWAY}))"
+    age = F.date_diff(ordinary.agg(F.max("day")).scalar(), "day")
+    ordinary = ordinary.withColumn("weight", F.pow(0.5, age / HALF_LIFE_DAYS))
+    sums = "sum(weight) AS days", "sum(weight * pickups) AS pickups"
+    rhythm = ordinary.groupBy("weekday").agg(*map(F.expr, sums))
+    overall = ordinary.selectExpr(f"struct({', '.join(sums)})").scalar()
+
+    # At most nine counts each, highest first; the days without pickups would follow as zeros.
+    counts = f"collect_list(pickups) OVER (PARTITION BY locationid, weekday {_NEIGHBOURS})"
+    usual = f"coalesce(get(sort_array({counts}, false), INT((neighbours - 1) DIV 2)), 0) AS usual"
+    calm = f"IF(pickups > usual + {_LEEWAY}, usual + {_LEEWAY} / 2, pickups)"
     by_weekday = ", ".join(f"sum(IF(weekday = {weekday}, calm, 0))" for weekday in range(7))
     own = (
-        weekdays.withColumn("calm", F.expr(calm))
+        past.join(ordinary.drop("pickups"), "day")
+        .selectExpr("*", usual)
+        .withColumn("calm", F.expr(f"weight * {calm}"))
         .groupBy("locationid")
         .agg(F.expr("sum(calm) AS total"), F.expr(f"array({by_weekday}) AS by_weekday"))
         .selectExpr("locationid", "total", "posexplode(by_weekday) AS (weekday, own)")
     )
-    share = f"(own + {PRIOR_PICKUPS} * city_pickups / overall.pickups) / (total + {PRIOR_PICKUPS})"
+    share = f"(own + {PRIOR_PICKUPS} * pickups / overall.pickups) / (total + {PRIOR_PICKUPS})"
     # A weekday that has never been observed is taken for an average day.
-    mean = f"coalesce(total * {share} / days, total / overall.days) AS mean"
+    mean = f"coalesce(try_divide(total * {share}, days), total / overall.days) AS mean"
     known = own.join(rhythm, "weekday", "left").withColumn("overall", overall)
-    return known.selectExpr("locationid", "weekday", mean)
+    return known.selectExpr("locationid", "weekday", mean).where("mean > 0")

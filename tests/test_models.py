@@ -8,6 +8,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.plans.cleaning.rules import clean
 from meterline.plans.models import queries as models
@@ -128,6 +129,24 @@ def test_the_forecast_does_not_look_at_its_own_week(spark, sample_dir):
     assert forecast(history) == forecast(past)
 
 
+@pytest.mark.parametrize("change", ["a third of the rows on one day", "an old history"])
+def test_the_forecast_keeps_its_bound_with(spark, sample_dir, change):
+    history = read_table(spark, sample_dir, "trip_history")
+    zones = read_table(spark, sample_dir, "taxi_zones")
+    pickup = "tpep_pickup_datetime"
+    if change == "an old history":
+        moved = f"IF(DATE({pickup}) < '{models.FORECAST_START}', 364, 0)"
+        changed = history.withColumn(pickup, F.expr(f"{pickup} - make_dt_interval({moved})"))
+    else:
+        copies = f"explode(sequence(1, IF(DATE({pickup}) = '2025-01-15', 30, 1)))"
+        changed = history.selectExpr("*", copies)
+
+    counts = Counter(tuples(history.selectExpr("pulocationid", f"DATE({pickup})")))
+    found = tuples(forecast_week(changed, zones, models.FORECAST_START))
+    error = sum(abs(actual - forecast) for _, _, actual, forecast in found)
+    assert error <= 0.95 * sum(abs(n - counts[z, day - timedelta(7)]) for z, day, n, _ in found)
+
+
 def test_a_storm_and_a_surge_do_not_bend_the_forecast(spark):
     def pickups(zone, days_ago):
         usual = 400 + 50 * (days_ago % 7)
@@ -168,3 +187,13 @@ def test_planted_faults_score_highest_and_are_explained(spark):
     highest = scores.orderBy(scores.anomaly_score.desc()).limit(len(faults))
     reasons = tuples(highest, "trip_id", "main_reason")
     assert reasons == list(enumerate(["fare", "duration", "tip", "fees"]))
+
+
+def test_a_lone_fault_ranks_first_and_a_lone_route_does_not(spark, sample_dir):
+    absurd = {"trip_distance": 1400.0, "dropoff_ts": at(hours=10), "fare_amount": 3.0}
+    planted = [raw_row(-1, -1, dolocationid=777, **absurd), raw_row(-2, -2, dolocationid=263)]
+    cleaned = clean(read_table(spark, sample_dir, "raw_trips").union(frame(spark, planted, RAW)))
+    assert cleaned.where("pulocationid = 100 AND dolocationid = 263").count() == 1
+    ranked = [trip_id for _, trip_id in tuples(score_trips(cleaned), "anomaly_score", "trip_id")]
+    top_percent = ranked[-len(ranked) // 100 :]
+    assert -1 in top_percent and -2 not in top_percent
