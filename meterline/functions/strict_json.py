@@ -20,10 +20,16 @@ _AFTER_QUOTE = r'(?:[^"\\]++|\\.)*+"?'
 _BARE_INFINITY = rf'^(?:[^"I]++|"{_AFTER_QUOTE})*+I'
 # What follows a value outside any string: the start of the next name, or the end of the text.
 _VALUE_END = r'(?=, ?"[A-Za-z]|\}\z)'
+# The parser refuses a number of more digits than this, which JSON allows. Outside strings, runs of
+# digits are therefore cut to a third of it: still more than the range or precision of a double.
+_LONGEST_NUMBER = 1000
+_LONG_DIGITS = rf'("{_AFTER_QUOTE})|(\d{{1,{_LONGEST_NUMBER // 3}}}+)\d*+'
 
 
 def _parse(text: Column, object_type: str, allow_nan: bool) -> Column:
-    marked = F.regexp_replace(text, f'"({_AFTER_QUOTE})', f'"{_MARK}$1')
+    is_long = F.octet_length(text) > _LONGEST_NUMBER
+    short = F.when(is_long, F.regexp_replace(text, _LONG_DIGITS, "$1$2")).otherwise(text)
+    marked = F.regexp_replace(short, f'"({_AFTER_QUOTE})', f'"{_MARK}$1')
     wrapped = F.concat(F.lit('{"parts":['), marked, F.lit(',{"end":""}]}'))
     parsed = F.from_json(
         F.when(~text.rlike(_BARE_INFINITY), wrapped),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.values import constant
+from meterline.operators.joins import broadcast_if_small
 from meterline.plans.analytics.traffic import route_statistics
 from meterline.plans.cleaning.rules import MAX_ZONE_ID
 from meterline.schemas import ROUTE
@@ -83,7 +84,7 @@ def fastest_paths(cleaned: DataFrame) -> DataFrame:
         tails = paths.selectExpr("from_zone AS via", "to_zone", "cost AS tail_cost")
         extended = (
             heads.repartition(shuffle_partitions(cleaned.sparkSession), "from_zone")
-            .join(F.broadcast(tails), "via")
+            .join(broadcast_if_small(tails, paths.count()), "via")
             .where("from_zone != to_zone")
             .selectExpr("from_zone", "to_zone", "head_cost + tail_cost", "NULL")
         )

@@ -8,8 +8,8 @@ from meterline.session import shuffle_partitions
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 HLL_BITS = 14
-# A quantile is off by at most one part in this many of its group's rows.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size places a quantile within 0.15% of its group's rows.
+QUANTILE_SKETCH_SIZE = 2000
 QUANTILE_METRICS = ("trip_distance", "fare_amount", "total_amount")
 # A frequent-items sketch of this size miscounts by less than 0.035% of all rows.
 TRACKED_ROUTES = 10_000
@@ -53,8 +53,11 @@ def distinct_trips_by_day(raw: DataFrame) -> DataFrame:
     """
     days = (
         raw.where("trip_id IS NOT NULL")
-        .groupBy(F.expr("DATE(ingestion_time) AS day"))
+        .select("trip_id", F.expr("DATE(ingestion_time) AS day"), _lane(raw))
+        .groupBy("day", "lane")
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg("trip_id", HLL_BITS).alias("sketch"))
+        .groupBy("day")
+        .agg(F.sum("rows").alias("rows"), F.hll_union_agg("sketch").alias("sketch"))
     )
     return (
         days.withColumn("age", F.expr("explode(sequence(0, 6))"))
@@ -72,13 +75,22 @@ def metric_quantiles(trips: DataFrame) -> DataFrame:
     """Per pickup zone, the approximate median, 95th and 99th percentile of three raw amounts."""
     summaries = array_of_rows(
         f"""'{name}' AS metric, count({name}) AS value_count,
-            percentile_approx({name}, array(0.5D, 0.95D, 0.99D), {QUANTILE_ACCURACY}) AS q"""
+            kll_sketch_agg_double({name}, {QUANTILE_SKETCH_SIZE}) AS sketch"""
         for name in QUANTILE_METRICS
     )
-    per_zone = nan_as_null(trips).groupBy("pulocationid").agg(F.expr(summaries).alias("summaries"))
+    merged = f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"
     return (
-        per_zone.select("pulocationid", F.inline("summaries"))
+        nan_as_null(trips)
+        .select("pulocationid", *QUANTILE_METRICS, _lane(trips))
+        .groupBy("pulocationid", "lane")
+        .agg(F.expr(summaries).alias("summaries"))
+        .select("pulocationid", F.inline("summaries"))
         .where("value_count > 0")
+        .groupBy("pulocationid", "metric")
+        .agg(
+            F.expr("sum(value_count) AS value_count"),
+            F.expr(f"kll_sketch_get_quantile_double({merged}, array(0.5D, 0.95D, 0.99D)) AS q"),
+        )
         .selectExpr("* EXCEPT (q)", "q[0] AS p50", "q[1] AS p95", "q[2] AS p99")
     )
 

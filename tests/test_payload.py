@@ -112,6 +112,15 @@ def test_field_usage_agrees_with_a_strict_reader(spark, payloads):
     assert {(row.field_name, row.json_type): row.messages for row in usage} == wanted
 
 
+def test_a_number_of_any_length_leaves_its_message_well_formed(spark):
+    digits = "3" * 1200
+    text = f'{{"x": {digits}, "trip_id": 7, "extra": 0.{digits}, "store_and_fwd_flag": "{digits}"}}'
+    messages = as_messages(spark, [text.encode()])
+    columns = ("well_formed", "trip_id", "extra", "store_and_fwd_flag")
+    assert tuples(decode_payloads(messages), *columns) == [(True, 7, 1 / 3, digits)]
+    assert ("x", "integer") in tuples(field_usage(messages), "field_name", "json_type")
+
+
 def test_only_misspelled_values_are_salvaged(spark):
     changes = [
         {"fare_amount": "12.5", "vendorid": 2.0},
