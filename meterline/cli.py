@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.catalog import QUERIES
 from meterline.errors import JobError
+from meterline.plans.analytics import mart
 from meterline.plans.cleaning import inspection
 from meterline.plans.cleaning.incremental import IncrementalCleanedTable
 from meterline.plans.cleaning.job import run_cleaning, write_rejects
 from meterline.plans.maintenance.backfill import run_backfill, run_salvage
-from meterline.plans.maintenance.compaction import run_compaction
+from meterline.plans.maintenance.compaction import merge_daily_loads, run_compaction
 from meterline.plans.maintenance.corrections import merge_latest
-from meterline.plans.replay.deliveries import resend_lost
 from meterline.plans.replay.job import BATCH_SIZE, run_replay
+from meterline.plans.replay.resend import resend_lost
 from meterline.schemas import CLEANED, DELIVERY_REPORTS, HISTORY, RAW, ZONES
 from meterline.session import open_session
 from meterline.sources import files
@@ -32,6 +33,7 @@ from meterline.streaming.ingest import run_ingest, run_store_load
 from meterline.streaming.offset_gaps import OffsetGaps
 from meterline.streaming.refine import run_dedup, run_stream_cleaning
 from meterline.streaming.runner import TRIGGER_INTERVAL, LiveTable
+from meterline.streaming.versions import TripVersions
 from meterline.streaming.windows import RejectAlerts, SendSessions, ZoneWindows
 
 log = logging.getLogger(__name__)
@@ -56,6 +58,8 @@ OPTIONS = {
     "topic": {"help": "kafka://host:port/name, or a folder of messages"},
     "topic-option": {**_PAIRS, "help": "passed to Spark's Kafka connector"},
     "progress": {"help": "the replay's progress file"},
+    "start-over": {**_SWITCH, "help": "discard the progress and send every trip again"},
+    "max-message-bytes": {"type": int, "help": "the topic's limit; a larger message fails alone"},
     "batch-size": {"type": int, "default": BATCH_SIZE, "help": "trips per batch (%(default)s)"},
     "batches-per-commit": {"type": int, "help": "batches published by one parallel write"},
     "stop-after": {"type": int, "metavar": "BATCHES", "help": "end the run early"},
@@ -104,7 +108,8 @@ def command(needs: str, takes: str = "") -> Callable[[Command], Command]:
 
 @command(
     needs="history topic progress",
-    takes="plain-files topic-option batch-size batches-per-commit stop-after pause reports",
+    takes="plain-files topic-option batch-size batches-per-commit stop-after pause reports"
+    " start-over max-message-bytes",
 )
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Publish the history as keyed JSON messages, going on after the saved progress."""
@@ -117,6 +122,7 @@ def replay(spark: SparkSession, args: Namespace) -> None:
         stop_after_batches=args.stop_after,
         pause_seconds=args.pause,
         deliveries=DeliveryLog(spark, args.reports) if args.reports else None,
+        start_over=args.start_over,
     )
 
 
@@ -147,7 +153,7 @@ def load_store(spark: SparkSession, args: Namespace) -> None:
 
 @command(needs="raw cleaned", takes="set-aside consistent-totals")
 def clean(spark: SparkSession, args: Namespace) -> None:
-    """Clean the raw folders, report on each rule and overwrite the cleaned table."""
+    """Clean the raw folders, report on each rule and replace the cleaned table."""
     if args.set_aside:
         write_rejects(spark, args.raw, args.set_aside)
     run_cleaning(spark, args.raw, args.cleaned, args.consistent_totals)
@@ -166,17 +172,17 @@ def audit(spark: SparkSession, args: Namespace) -> None:
     inspection.audit_ids(raw, cleaned).show()
 
 
-@command(needs="history work cleaned", takes="plain-files")
+@command(needs="history work cleaned", takes="plain-files start-over")
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Take the history through replay, ingest and cleaning."""
-    run_all_stages(_history(spark, args), args.work, args.cleaned)
+    run_all_stages(_history(spark, args), args.work, args.cleaned, args.start_over)
 
 
-@command(needs="history reports output", takes="plain-files")
+@command(needs="history reports topic", takes="plain-files topic-option max-message-bytes")
 def resend(spark: SparkSession, args: Namespace) -> None:
-    """Write the messages of trips whose send failed and that progress has passed over."""
+    """Publish the trips whose send failed and that progress has passed over, and report on them."""
     reports = read_parquet(spark, DELIVERY_REPORTS, args.reports)
-    resend_lost(reports, _history(spark, args), args.output)
+    resend_lost(reports, _history(spark, args), _topic(args), DeliveryLog(spark, args.reports))
 
 
 @command(needs="topic store", takes=f"topic-option {_STORE}")
@@ -187,8 +193,8 @@ def correct_store(spark: SparkSession, args: Namespace) -> None:
 
 @command(needs="raw topic output", takes="topic-option")
 def update_cleaned(spark: SparkSession, args: Namespace) -> None:
-    """Merge the messages that have not landed into an incrementally cleaned table."""
-    table = IncrementalCleanedTable(read_parquet(spark, RAW, *args.raw), args.output)
+    """Merge new raw files, and messages that have not landed, into a cleaned table."""
+    table = IncrementalCleanedTable(spark, args.raw, args.output)
     table.create_if_missing()
     table.merge(_topic(args).read(spark))
 
@@ -211,6 +217,20 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     run_compaction(spark, args.raw, args.output, args.dates)
 
 
+@command(needs="raw")
+def merge_loads(spark: SparkSession, args: Namespace) -> None:
+    """Merge the ingest's loads of each past day into one, within their raw folder."""
+    for folder in args.raw:
+        log.info("Merged %d days in %s", len(merge_daily_loads(spark, folder)), folder)
+
+
+@command(needs="cleaned zones output")
+def publish_mart(spark: SparkSession, args: Namespace) -> None:
+    """Publish a cleaned table as facts with zone, date and payment dimensions."""
+    cleaned = read_parquet(spark, CLEANED, args.cleaned)
+    mart.publish_mart(cleaned, read_parquet(spark, ZONES, args.zones), args.output)
+
+
 @command(needs="topic output checkpoint", takes=_STREAM)
 def stream_clean(spark: SparkSession, args: Namespace) -> None:
     """Check, repair and enrich trips as they arrive."""
@@ -259,6 +279,12 @@ def watch_deliveries(spark: SparkSession, args: Namespace) -> None:
     _watch(DeliveryMatch(spark, args.reports, args.output), args)
 
 
+@command(needs="topic output checkpoint", takes=_WATCH)
+def watch_versions(spark: SparkSession, args: Namespace) -> None:
+    """Keep every version of each trip, and when it held."""
+    _watch(TripVersions(spark, args.output), args)
+
+
 @command(needs="name data", takes="output rows")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder, and show its first rows or write them all."""
@@ -275,7 +301,7 @@ def build_parser() -> ArgumentParser:
     for function, (needed, taken) in _COMMANDS.items():
         name, purpose = function.__name__.replace("_", "-"), inspect.getdoc(function)
         subparser = commands.add_parser(name, help=purpose, description=purpose)
-        subparser.set_defaults(run=function, intake_limit=None)
+        subparser.set_defaults(run=function, intake_limit=None, max_message_bytes=None)
         for option in (*needed, *taken):
             subparser.add_argument(f"--{option}", required=option in needed, **OPTIONS[option])
     commands.add_parser("list", help="List the named queries.")
@@ -287,7 +313,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     if args.command == "list":
         for name, function in QUERIES.items():
-            print(f"{name:28}{inspect.getdoc(function)}")
+            print(f"{name:30} {inspect.getdoc(function)}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("meterline").setLevel(logging.INFO)
@@ -309,7 +335,8 @@ def _history(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _topic(args: Namespace) -> Topic:
-    return open_topic(args.topic, args.intake_limit, dict(args.topic_option))
+    options = dict(args.topic_option)
+    return open_topic(args.topic, args.intake_limit, options, args.max_message_bytes)
 
 
 def _store(spark: SparkSession, args: Namespace) -> TripStore:

@@ -1,6 +1,6 @@
 """The wire format of a trip: one flat JSON object of 21 fields, keyed by the trip id."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +34,8 @@ def key_number(key: str) -> Column:
     return F.when(digits.rlike(r"^[0-9]{1,18}\z"), digits.try_cast("bigint"))
 
 
-def encode_payload() -> Column:
-    """The JSON text of a row that has ``trip_id`` and the 20 trip columns.
+def encode_payload(fields: Mapping[str, DataType] = FIELD_TYPES) -> Column:
+    """The JSON text of a row that has ``trip_id`` and the 20 trip columns, or other ``fields``.
 
     Null and NaN are written as null. Times keep their microseconds and doubles all their digits.
     """
@@ -46,11 +46,11 @@ def encode_payload() -> Column:
         value = f"nanvl({name.lower()}, NULL)" if kind == DOUBLE else name.lower()
         return F.expr(f"{value} AS {name}")
 
-    record = F.struct(*(field(name, kind) for name, kind in FIELD_TYPES.items()))
+    record = F.struct(*(field(name, kind) for name, kind in fields.items()))
     text = F.to_json(record, {"ignoreNullFields": "false"})
     # Spark writes infinity as a string. A number too large for a double reads back as infinity.
     has_infinity = " OR ".join(
-        f"abs({name}) = double('inf')" for name, kind in TRIP_TYPES.items() if kind == DOUBLE
+        f"abs({name.lower()}) = double('inf')" for name, kind in fields.items() if kind == DOUBLE
     )
     unquoted = F.regexp_replace(text, r'(?<!_flag)":"(?<sign>-?)Infinity"', '":${sign}1e999')
     return F.when(F.expr(has_infinity), unquoted).otherwise(text)

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 
 def floating_columns(rows: DataFrame) -> list[str]:
@@ -27,7 +28,7 @@ def cut_toward_zero(column: str) -> Column:
     return F.expr(f"nanvl({column} - {column} % 1, {column})")
 
 
-def constant(values: list, sql_type: str) -> Column:
+def constant(values: list, sql_type: str | ArrayType) -> Column:
     """A list as one literal. ``F.lit`` would send each element to the JVM in a call of its own."""
     return F.from_json(F.lit(json.dumps(values)), sql_type)
 

@@ -11,8 +11,8 @@ from meterline.sources.scratch import materialize
 BROADCAST_ROWS_SETTING = "spark.meterline.broadcastRows"
 BROADCAST_ROWS = 500_000
 
-_IDS_PER_RANGE = 2**20
-_MOST_RANGES = 64
+_RANGE_BITS = range(20, 64, 2)
+_FILTER_RANGES = 256
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
@@ -64,13 +64,20 @@ def within_ranges_of(rows: DataFrame, column: str) -> Column:
 
     Ids and offsets grow with time, so a batch touches a few narrow ranges of them. Put on the
     stored side of a join, the filter lets Parquet skip the rest of the table by its statistics.
-    A batch that is scattered more widely gets a single range from its lowest to its highest value.
+    If there are more than a filter can hold, neighbours are joined step by step until they fit.
     """
     known = rows.where(F.col(column).isNotNull())
-    extremes = (F.min(column), F.max(column))
-    by_range = known.groupBy(F.expr(f"{column} DIV {_IDS_PER_RANGE}").alias("_range"))
-    ranges = by_range.agg(*extremes).drop("_range").take(_MOST_RANGES + 1)
-    if len(ranges) > _MOST_RANGES:
-        ranges = [known.agg(*extremes).first()]
-    tests = [f"{column} BETWEEN {low} AND {high}" for low, high in ranges]
-    return F.expr(" OR ".join(tests) or "false")
+    for bits in _RANGE_BITS:
+        by_range = known.groupBy(F.shiftright(column, bits).alias("_range"))
+        extremes = by_range.agg(F.min(column), F.max(column)).drop("_range")
+        if len(ranges := extremes.take(_FILTER_RANGES + 1)) <= _FILTER_RANGES:
+            break
+    return F.expr(_in_any(column, sorted(ranges)) if ranges else "false")
+
+
+def _in_any(column: str, ranges: Sequence[tuple[int, int]]) -> str:
+    """SQL that finds a value among sorted ranges by halving them."""
+    span = f"{column} BETWEEN {ranges[0][0]} AND {ranges[-1][1]}"
+    if half := len(ranges) // 2:
+        return f"{span} AND ({_in_any(column, ranges[:half])} OR {_in_any(column, ranges[half:])})"
+    return span

@@ -27,17 +27,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def sorted_first_per_key(rows: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
-    """``first_per_key`` sorted by ``key``, at the price of one shuffle instead of two.
-
-    A shuffle by ranges of the key both brings a key's rows together and sorts the table. Nothing is
-    thinned out ahead of such a shuffle, so hot keys are reduced to their first row beforehand.
-    """
-    is_hot = hot_key_splits(rows, [key]) > 1
-    balanced = rows.where(~is_hot).union(first_per_key(rows.where(is_hot), [key], order))
-    return first_per_key(balanced.repartitionByRange(key), [key], order).sortWithinPartitions(key)
-
-
 def mark_first_per_key(rows: DataFrame, key: str, order: Sequence[str], address: str) -> DataFrame:
     """All rows, with ``is_first`` in place of the ``address`` that tells identical ones apart.
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.plans.analytics import demand, revenue, traffic, zone_graph
+from meterline.plans.analytics import demand, mart, revenue, traffic, zone_graph
 from meterline.plans.cleaning.tables import cleaned_trips
+from meterline.sources.scratch import scratch_folder
 from meterline.sources.tables import read_table
 
 
@@ -63,3 +64,11 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def fastest_zone_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Travel times between all zones, chained from the usual durations of direct trips."""
     return zone_graph.fastest_paths(cleaned_trips(spark, data_dir))
+
+
+def publish_trip_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the cleaned trips as facts with zone, date and payment dimensions, and join them."""
+    path = scratch_folder(spark, "mart")
+    zones = read_table(spark, data_dir, "taxi_zones")
+    mart.publish_mart(cleaned_trips(spark, data_dir), zones, path)
+    return mart.read_mart(spark, path)

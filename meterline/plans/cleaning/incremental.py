@@ -1,6 +1,11 @@
-"""A cleaned table that takes in new messages without cleaning everything again."""
+"""A cleaned table that takes in new rows and messages without cleaning everything again."""
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Collection, Sequence
+from dataclasses import asdict
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,63 +15,81 @@ from meterline.plans.maintenance.backfill import landed_positions
 from meterline.plans.messages.gate import kept_messages, stamp_ingestion
 from meterline.schemas import BOOLEAN, CLEANED, MESSAGE_KEY, RAW, SEND_ORDER, layout
 from meterline.sources import files
-from meterline.sources.keyed_table import KeyedTable
+from meterline.sources.keyed_table import BY_TRIP_ID, KeyedTable
 from meterline.sources.scratch import materialize
-from meterline.sources.tables import read_parquet
+from meterline.sources.tables import no_rows, read_parquet
 
 
 class IncrementalCleanedTable:
-    """What cleaning ``raw`` together with all merged messages would give, kept under ``path``.
+    """What cleaning the raw folders together with all merged messages would give, under ``path``.
 
     ``trips`` holds the cleaned rows. ``arrivals`` holds the raw form of the merged messages,
-    because even a rejected first row keeps later resends of its trip out. ``raw`` must not change
-    while the table is in use.
+    because even a rejected first row keeps later resends of its trip out. ``merged.json`` lists the
+    raw files that have been taken in, so an ingest may go on landing rows at any time.
     """
 
-    def __init__(self, raw: DataFrame, path: str):
-        self.spark, self.raw = raw.sparkSession, raw
-        self.arrivals_path = f"{path}/arrivals"
+    def __init__(self, spark: SparkSession, raw_paths: Sequence[str], path: str):
+        self.spark, self.raw_paths = spark, raw_paths
+        self.arrivals_path, self.record_path = f"{path}/arrivals", f"{path}/merged.json"
         schema = StructType([*CLEANED, *layout(is_new=BOOLEAN, is_removed=BOOLEAN)])
-        self.trips = KeyedTable(self.spark, f"{path}/trips", schema, ["trip_id"])
+        self.trips = KeyedTable(spark, f"{path}/trips", schema, ["trip_id"], BY_TRIP_ID)
 
     def create_if_missing(self) -> None:
-        """Start as the cleaned form of ``raw``."""
+        """Start as the cleaned form of the raw folders."""
         files.make_folder(self.spark, self.arrivals_path)
-        if self.trips.version() is None:
-            self._rebuild(self._known_rows(), rules.decide_fallbacks(self.raw))
+        if not files.exists(self.spark, self.record_path):
+            raw_files = self._raw_files()
+            rows = self._known_rows(raw_files)
+            fallbacks = rules.decide_fallbacks(rows)
+            self._rebuild(rows, fallbacks)
+            self._record(raw_files, fallbacks)
 
     def read(self) -> DataFrame:
         """The cleaned trips; ``is_new`` marks those that come from a merged message."""
         return self.trips.read().where("NOT is_removed").drop("is_removed")
 
     def merge(self, messages: DataFrame) -> None:
-        """Take in the messages that pass the ingest gate and are not known yet.
+        """Take in the raw files that are new, and the messages that pass the gate but are in none.
 
-        Only trips whose first row changes are written. The arrivals are recorded last, so a merge
+        Only trips whose first row changes are written. What was merged is recorded last, so a merge
         that failed midway is simply run again, and one that finished changes nothing when repeated.
         """
-        known = self._known_rows()
-        fresh = materialize(_fresh_rows(messages, known))
+        record = json.loads(files.read_text(self.spark, self.record_path))
+        raw_files = self._raw_files()
+        known = self._known_rows(raw_files.intersection(record["files"]))
+        landed = self._raw_rows(raw_files.difference(record["files"]))
+        fresh = materialize(landed.union(_fresh_rows(messages, known.union(landed))))
         if fresh.isEmpty():
             return
-        combined = known.unionByName(fresh)
-        fallbacks = rules.decide_fallbacks(combined)
-        if fallbacks == rules.decide_fallbacks(known):
+        fallbacks = rules.decide_fallbacks(known.union(fresh))
+        if asdict(fallbacks) == record["fallbacks"]:
             self.trips.upsert(_table_rows(_new_first_rows(fresh, known), fallbacks))
         else:
             # The new rows switch a rule on or off for the whole table.
-            self._rebuild(combined, fallbacks)
-        files.append_once(fresh.drop("is_new"), self.arrivals_path, str(self.trips.version()))
+            self._rebuild(known.union(fresh), fallbacks)
+        arrivals = fresh.where("is_new").drop("is_new")
+        files.append_once(arrivals, self.arrivals_path, str(self.trips.version()))
+        self._record(raw_files, fallbacks)
+
+    def _raw_files(self) -> set[str]:
+        return set(read_parquet(self.spark, RAW, *self.raw_paths).inputFiles())
 
-    def _known_rows(self) -> DataFrame:
+    def _raw_rows(self, raw_files: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(RAW)
+        rows = reader.parquet(*map(unquote, raw_files)) if raw_files else no_rows(self.spark, RAW)
+        return rows.withColumn("is_new", F.lit(False))
+
+    def _known_rows(self, raw_files: Collection[str]) -> DataFrame:
         arrivals = read_parquet(self.spark, RAW, self.arrivals_path)
-        return self.raw.withColumn("is_new", F.lit(False)).unionByName(
-            arrivals.withColumn("is_new", F.lit(True))
-        )
+        return self._raw_rows(raw_files).union(arrivals.withColumn("is_new", F.lit(True)))
 
     def _rebuild(self, rows: DataFrame, fallbacks: rules.Fallbacks) -> None:
         self.trips.replace(_table_rows(rules.first_rows(rows), fallbacks).where("NOT is_removed"))
 
+    def _record(self, raw_files: Collection[str], fallbacks: rules.Fallbacks) -> None:
+        record = {"fallbacks": asdict(fallbacks), "files": sorted(raw_files)}
+        files.write_text(self.spark, self.record_path, json.dumps(record, indent=2))
+
 
 def _fresh_rows(messages: DataFrame, known: DataFrame) -> DataFrame:
     """The kept messages that have not landed. Those that have are not even decoded."""

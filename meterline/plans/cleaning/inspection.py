@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterline.errors import JobError
 from meterline.functions.values import array_of_rows, nan_as_null
-from meterline.plans.cleaning.rules import clean, decide_fallbacks
+from meterline.plans.cleaning.rules import ACCEPTED, clean, decide_fallbacks, judge
 from meterline.schemas import LANDING_ORDER
 from meterline.sources.scratch import materialize
 
@@ -19,6 +19,7 @@ PREVIEW_COLUMNS = (
     "fare_amount",
     "total_amount",
 )
+_LARGEST_STEP = 100_000
 
 
 def id_summary(trips: DataFrame, table_name: str) -> DataFrame:
@@ -70,6 +71,24 @@ def first_trips(trips: DataFrame, table_name: str, count: int = 20) -> DataFrame
     )
 
 
+def first_cleaned(raw: DataFrame, count: int = 20) -> DataFrame:
+    """At least the ``count`` lowest trips that cleaning all of ``raw`` would give, or all of them.
+
+    Only an id with a row that passes the rules can survive. So the rows up to the lowest few such
+    ids are cleaned, and the bound moves on only if too many of them had a bad first row.
+    """
+    fallbacks = decide_fallbacks(raw)
+    candidates = judge(raw, fallbacks).where(ACCEPTED).select("trip_id").dropna()
+    step = 4 * count
+    while len(lowest := candidates.orderBy("trip_id").take(step)) == step:
+        is_within = F.col("trip_id") <= lowest[-1].trip_id
+        head = clean(raw.where(is_within), fallbacks)
+        if head.count() >= count:
+            return head
+        candidates, step = candidates.where(~is_within), min(8 * step, _LARGEST_STEP)
+    return clean(raw, fallbacks)
+
+
 def find_trip(raw: DataFrame, trip_id: int) -> DataFrame:
     """One trip as cleaning all of ``raw`` would give it, reading only the rows of that id."""
     return clean(raw.where(F.col("trip_id") == trip_id), decide_fallbacks(raw))

@@ -3,35 +3,39 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
+from datetime import datetime, timezone
 
-from pyspark.sql import Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
 from meterline.errors import JobError
+from meterline.functions.payload import encode_payload
 from meterline.functions.times import utc_now
+from meterline.operators.key_ranges import key_quantiles
 from meterline.plans.cleaning import report, rules
 from meterline.plans.cleaning.rejects import rejected_rows
-from meterline.plans.profiling.columns import column_profile
-from meterline.schemas import RAW
+from meterline.plans.profiling.columns import profile_aggregates
+from meterline.schemas import CLEANED, RAW
 from meterline.sources import files
 from meterline.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
-
-class NothingSurvived(JobError):
-    """The rules removed every row, so the former cleaned table was left in place."""
+SAMPLE_ROWS = 5
 
 
 @dataclass(frozen=True)
 class CleaningReport:
-    """The small tables that describe one run: two on its input and four on its effect."""
+    """The small tables that describe one run: four on its input and five on its effect."""
 
+    raw_schema: list[Row]
+    raw_sample: list[Row]
     missing: list[Row]
     ranges: list[Row]
     funnel: list[Row]
     warnings: list[Row]
     summary: list[Row]
     metrics: list[Row]
+    cleaned_sample: list[Row]
 
     @property
     def rows_in(self) -> int:
@@ -42,8 +46,15 @@ class CleaningReport:
         return self.summary[0].cleaned_rows
 
     def __str__(self) -> str:
-        names = (section.name for section in fields(self))
-        return "\n\n".join(f"{name}\n{_text_table(getattr(self, name))}" for name in names)
+        return _as_text({section.name: getattr(self, section.name) for section in fields(self)})
+
+
+class NothingSurvived(JobError):
+    """The rules removed every row, so the former cleaned table was left in place."""
+
+    def __init__(self, outcome: CleaningReport):
+        super().__init__(f"all {outcome.rows_in} raw rows were removed; nothing was written")
+        self.report = outcome
 
 
 def run_cleaning(
@@ -52,44 +63,66 @@ def run_cleaning(
     cleaned_path: str,
     consistent_totals: bool = False,
 ) -> CleaningReport:
-    """Clean the raw folders as one table and overwrite ``cleaned_path`` in ``trip_id`` order.
+    """Clean the raw folders as one table and replace ``cleaned_path`` by it, in ``trip_id`` order.
 
-    Raw files of older layouts are accepted. If no row survives, nothing is written and
-    ``NothingSurvived`` is raised, so that a broken input cannot wipe a good table.
+    Raw files of older layouts are accepted. The table is written aside and swapped in when whole,
+    so a failure leaves the former one. If no row survives, ``NothingSurvived`` is raised instead.
 
-    The rows are shuffled once and never cached: the report is tallied while they are written.
+    The input is read in full twice: for its profile, which also yields the ranges of the sort, and
+    for the one shuffle. Nothing is cached, as the report is tallied while the rows are written.
     """
     files.require_apart(spark, cleaned_path, raw_paths)
     files.require_only_parts(spark, cleaned_path)
-    raw = read_parquet(spark, RAW, *raw_paths)
-    profile = column_profile(raw).first().asDict()
-    fallbacks = rules.decide_fallbacks(raw)
+    addressed = read_parquet(spark, RAW, *raw_paths, addressed=True)
+    raw = addressed.drop("row_address")
+    shown = {
+        "raw_schema": [Row(column_name=name, data_type=kind) for name, kind in raw.dtypes],
+        "raw_sample": _sample(raw),
+    }
+    log.info("Cleaning this input\n%s", _as_text(shown))
+
+    ranges = key_quantiles(addressed, "trip_id", "row_address").alias("id_quantiles")
+    profile = shown | addressed.select(*profile_aggregates(raw), ranges).first().asDict()
+    id_quantiles = profile.pop("id_quantiles")
+    unfilled = [row.column_name for row in profile["missing"] if row.null_rows == row.total_rows]
+    fallbacks = rules.decide_fallbacks(raw, unfilled)
     if fallbacks != rules.ALL_RULES and not rules.has_survivor(raw, fallbacks):
         effect = report.cleaning_report(raw, fallbacks).first().asDict()
-        outcome = CleaningReport(**profile, **effect)
+        outcome = CleaningReport(**profile, **effect, cleaned_sample=[])
         log.info("Cleaning report\n%s", outcome)
-        raise NothingSurvived(f"all {outcome.rows_in} raw rows were removed; nothing was written")
+        raise NothingSurvived(outcome)
     if fallbacks.no_times:
         log.warning("No trip has both times; skipping the duration and speed rules")
     if fallbacks.no_payment:
         log.warning("No trip has a payment type; skipping the payment rule")
 
     tally = Observation()
-    judged = rules.judge(rules.sorted_first_rows(raw), fallbacks)
+    judged = rules.judge(rules.sorted_first_rows(raw, id_quantiles), fallbacks)
     judged = report.with_tallied_values(judged, consistent_totals).observe(tally, *report.tallies())
     cleaned = rules.accepted(rules.repair(judged, consistent_totals))
-    stamped = cleaned.withColumn("processed_at", utc_now())
-    stamped.write.parquet(cleaned_path, mode="overwrite", compression="snappy")
+    with files.replacing_folder(spark, cleaned_path) as draft:
+        cleaned.withColumn("processed_at", utc_now()).write.parquet(draft, compression="snappy")
 
+    profile["cleaned_sample"] = _sample(read_parquet(spark, CLEANED, cleaned_path))
     outcome = _complete_report(spark, profile, tally.get)
     log.info("Cleaning report\n%s", outcome)
     return outcome
 
 
-def write_rejects(spark: SparkSession, raw_paths: Sequence[str], quarantine_path: str) -> None:
-    """Write the rows that the cleaning removes, with their rules, to a new folder."""
-    raw = read_parquet(spark, RAW, *raw_paths, addressed=True)
-    files.publish_parquet(rejected_rows(raw), quarantine_path)
+def write_rejects(spark: SparkSession, raw_paths: Sequence[str], quarantine_path: str) -> str:
+    """Write the rows that the cleaning removes, with their rules, and return where they lie.
+
+    Each run gets a subfolder ``run=<time>`` of ``quarantine_path``.
+    """
+    path = f"{quarantine_path}/run={datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+    files.publish_parquet(rejected_rows(read_parquet(spark, RAW, *raw_paths, addressed=True)), path)
+    return path
+
+
+def _sample(rows: DataFrame) -> list[Row]:
+    """A few whole rows as JSON. They come from the first row group, so this is no pass."""
+    as_json = encode_payload({field.name: field.dataType for field in rows.schema})
+    return rows.select(as_json.alias("row_json")).take(SAMPLE_ROWS)
 
 
 def _complete_report(spark: SparkSession, profile: dict, tally: dict) -> CleaningReport:
@@ -104,6 +137,10 @@ def _complete_report(spark: SparkSession, profile: dict, tally: dict) -> Cleanin
     return CleaningReport(**profile, **tables, **derived)
 
 
+def _as_text(sections: dict[str, list[Row]]) -> str:
+    return "\n\n".join(f"{name}\n{_text_table(rows)}" for name, rows in sections.items() if rows)
+
+
 def _text_table(rows: list[Row]) -> str:
     cells = [list(rows[0].asDict()), *([str(value) for value in row] for row in rows)]
     widths = [max(map(len, column)) for column in zip(*cells)]

@@ -3,8 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
+from meterline.functions.values import constant
 from meterline.plans.cleaning import inspection, job, report
 from meterline.plans.cleaning.incremental import IncrementalCleanedTable
 from meterline.plans.cleaning.tables import cleaned_trips
@@ -21,6 +23,28 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_cleaning(spark, table_path(data_dir, "raw_trips"))
 
 
+def clean_trips_consistent_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned table with all eight fees repaired first, so that each total equals its parts."""
+    return _run_cleaning(spark, table_path(data_dir, "raw_trips"), consistent_totals=True)
+
+
+def clean_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the cleaning job and return the schema and the sample rows that its report shows."""
+    raw_paths = [table_path(data_dir, "raw_trips")]
+    try:
+        outcome = job.run_cleaning(spark, raw_paths, scratch_folder(spark, "cleaned"))
+    except job.NothingSurvived as error:
+        log.error("%s", error)
+        outcome = error.report
+    entries = [("raw_schema", name, kind, None) for name, kind in outcome.raw_schema]
+    for section in ("raw_sample", "cleaned_sample"):
+        rows = enumerate(getattr(outcome, section), 1)
+        entries += [(section, str(number), None, row.row_json) for number, row in rows]
+    schema = layout(section=TEXT, item=TEXT, data_type=TEXT, row_json=TEXT)
+    table = constant([dict(zip(schema.names, entry)) for entry in entries], ArrayType(schema))
+    return spark.range(1).select(F.inline(table))
+
+
 def clean_legacy_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the same job on the older loader's files, whose gaps bring the fallbacks into play."""
     return _run_cleaning(spark, table_path(data_dir, "legacy_trips"))
@@ -85,23 +109,24 @@ def trip_lookup(spark: SparkSession, data_dir: str, trip_id: int = 430) -> DataF
 
 def first_trips_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 trips by id of the raw and of the cleaned table, for a look by eye."""
-    raw = inspection.first_trips(read_table(spark, data_dir, "raw_trips"), "raw")
-    return raw.union(inspection.first_trips(cleaned_trips(spark, data_dir), "cleaned"))
+    raw = read_table(spark, data_dir, "raw_trips")
+    cleaned = inspection.first_trips(inspection.first_cleaned(raw), "cleaned")
+    return inspection.first_trips(raw, "raw").union(cleaned)
 
 
 def incremental_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned table, merge in the messages that have not landed yet, and return it."""
-    raw = read_table(spark, data_dir, "raw_trips")
-    table = IncrementalCleanedTable(raw, scratch_folder(spark, "incremental"))
+    raw_paths = [table_path(data_dir, "raw_trips")]
+    table = IncrementalCleanedTable(spark, raw_paths, scratch_folder(spark, "incremental"))
     table.create_if_missing()
     table.merge(message_topic(data_dir).read(spark))
     return table.read().drop("ingestion_time")
 
 
-def _run_cleaning(spark: SparkSession, raw_path: str) -> DataFrame:
+def _run_cleaning(spark: SparkSession, raw_path: str, consistent_totals: bool = False) -> DataFrame:
     cleaned_path = scratch_folder(spark, "cleaned")
     try:
-        job.run_cleaning(spark, [raw_path], cleaned_path)
+        job.run_cleaning(spark, [raw_path], cleaned_path, consistent_totals)
     except job.NothingSurvived as error:
         log.error("%s", error)
         return no_rows(spark, CLEANED)

@@ -10,6 +10,7 @@ A source that never had times or payment types would lose all its rows, so the r
 are skipped for such a table; see ``Fallbacks``.
 """
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from meterline.functions.times import whole_seconds
 from meterline.functions.values import failures, first_name_where, nan_as_null
-from meterline.operators.ranking import first_per_key, sorted_first_per_key
+from meterline.operators.key_ranges import sorted_first_per_key
+from meterline.operators.ranking import first_per_key
 from meterline.schemas import CLEANED, FEES, LANDING_ORDER
 
 # Limits of a plausible trip.
@@ -90,9 +92,10 @@ def first_rows(raw: DataFrame) -> DataFrame:
     return first_per_key(raw.where("trip_id IS NOT NULL"), ["trip_id"], LANDING_ORDER)
 
 
-def sorted_first_rows(raw: DataFrame) -> DataFrame:
-    """``first_rows`` in the order of their ids."""
-    return sorted_first_per_key(raw.where("trip_id IS NOT NULL"), "trip_id", LANDING_ORDER)
+def sorted_first_rows(raw: DataFrame, id_quantiles: Sequence[int] | None) -> DataFrame:
+    """``first_rows`` in the order of their ids, given the ``key_quantiles`` of those."""
+    identified = raw.where("trip_id IS NOT NULL")
+    return sorted_first_per_key(identified, "trip_id", LANDING_ORDER, id_quantiles)
 
 
 def measure(rows: DataFrame, fallbacks: Fallbacks = ALL_RULES) -> DataFrame:
@@ -162,13 +165,20 @@ def accepted(repaired: DataFrame) -> DataFrame:
     return repaired.where(ACCEPTED).selectExpr(*(name for name in CLEANED.names if name in present))
 
 
-def decide_fallbacks(raw: DataFrame) -> Fallbacks:
-    """Find out, exactly, which rules the table as a whole is excused from."""
-    if has_survivor(raw, ALL_RULES):
+def decide_fallbacks(raw: DataFrame, unfilled: Collection[str] = ()) -> Fallbacks:
+    """Find out, exactly, which rules the table as a whole is excused from.
+
+    Naming the columns that are known to be ``unfilled`` throughout spares the searches for a row
+    that has them, each of which would read the whole table in vain.
+    """
+    may_have_times = "pickup_ts" not in unfilled and "dropoff_ts" not in unfilled
+    may_have_payment = "payment_type" not in unfilled
+    if may_have_times and may_have_payment and has_survivor(raw, ALL_RULES):
         return ALL_RULES
-    if _any_first_row(raw, HAS_BOTH_TIMES):
+    if may_have_times and _any_first_row(raw, HAS_BOTH_TIMES):
         return Fallbacks(no_payment=True)
-    return Fallbacks(no_times=True, no_payment=not has_survivor(raw, Fallbacks(no_times=True)))
+    is_paid = may_have_payment and has_survivor(raw, Fallbacks(no_times=True))
+    return Fallbacks(no_times=True, no_payment=not is_paid)
 
 
 def has_survivor(raw: DataFrame, fallbacks: Fallbacks) -> bool:

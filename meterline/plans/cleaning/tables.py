@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.plans.cleaning.rules import clean
-from meterline.sources import files
-from meterline.sources.tables import read_table, table_path
+from meterline.sources.tables import read_table
 
 
 def cleaned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``cleaned_trips`` if the cleaning job has written it, else ``raw_trips`` cleaned.
+    """``raw_trips`` cleaned as they are now.
 
-    With the table in place, a report is spared the shuffle that removes repeats.
+    The function behind each report takes any DataFrame. Whoever knows a written table to be current
+    can pass that instead, and spare the report the shuffle that removes repeats.
     """
-    if files.exists(spark, table_path(data_dir, "cleaned_trips")):
-        return read_table(spark, data_dir, "cleaned_trips")
     return clean(read_table(spark, data_dir, "raw_trips"))

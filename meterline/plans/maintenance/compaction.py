@@ -1,4 +1,4 @@
-"""Rewriting the ingest's many small files as a table split by pickup day."""
+"""Rewriting the ingest's many small files: as a table by pickup day, or in their own folder."""
 
 from collections.abc import Collection, Sequence
 from datetime import date
@@ -50,6 +50,27 @@ def run_compaction(
         raise JobError(f"{pickup_date} should have {row_count} rows in {target_path}")
 
 
+def merge_daily_loads(spark: SparkSession, raw_path: str) -> list[date]:
+    """Merge the loads of each past landing day into one, in id order, and return those days.
+
+    A running ingest adds thousands of loads a day, all of which every reader has to list. Only days
+    that still have several are read, so a daily run costs one day's rows however old the folder is.
+    """
+    merged = []
+    for name in files.list_names(spark, raw_path, "landed=*"):
+        day, folder = date.fromisoformat(name.removeprefix("landed=")), f"{raw_path}/{name}"
+        if day >= files.today() or len(loads := files.list_names(spark, folder, "load=*")) < 2:
+            continue
+        rows = read_parquet(spark, RAW, folder, addressed=True)
+        ordered = rows.orderBy("trip_id", "row_address.row_index").drop("row_address")
+        with files.replacing_folder(spark, folder) as draft:
+            ordered.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{draft}/load=merged")
+            if files.list_names(spark, folder, "load=*") != loads:
+                raise JobError(f"{folder} gained a load while it was merged; run this again")
+        merged.append(day)
+    return merged
+
+
 def day_summary(by_day: DataFrame) -> DataFrame:
     """Per pickup date, the rows and the number and range of their trip ids."""
     return by_day.groupBy("pickup_date").agg(

@@ -1,6 +1,6 @@
 """Exact profiles of columns. Each takes one scan and shuffles only its partial counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.values import array_of_rows, floating_columns, nan_as_null
@@ -11,7 +11,12 @@ TEXT_CODES = ("store_and_fwd_flag",)
 
 
 def column_profile(trips: DataFrame) -> DataFrame:
-    """One row with two small tables as arrays.
+    """One row of the ``profile_aggregates``."""
+    return trips.select(*profile_aggregates(trips))
+
+
+def profile_aggregates(trips: DataFrame) -> list[Column]:
+    """Two small tables as arrays.
 
     ``missing`` counts the nulls and, apart from them, the NaNs of every column. ``ranges`` has the
     extremes of zones, distance and fare, and how many of their values are zero or less.
@@ -28,10 +33,10 @@ def column_profile(trips: DataFrame) -> DataFrame:
         return f"""'{name}' AS column_name, min({value}) AS min_value, max({value}) AS max_value,
             count_if({value} <= 0) AS nonpositive_rows"""
 
-    return trips.selectExpr(
-        f"{array_of_rows(map(missing, trips.columns))} AS missing",
-        f"{array_of_rows(map(value_range, RANGED_COLUMNS))} AS ranges",
-    )
+    return [
+        F.expr(f"{array_of_rows(map(missing, trips.columns))} AS missing"),
+        F.expr(f"{array_of_rows(map(value_range, RANGED_COLUMNS))} AS ranges"),
+    ]
 
 
 def code_frequencies(trips: DataFrame) -> DataFrame:

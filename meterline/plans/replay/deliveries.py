@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from meterline.functions.payload import key_number
 from meterline.operators.joins import lookup_join
-from meterline.plans.replay.job import BATCH_SIZE, trip_messages
+from meterline.plans.replay.job import BATCH_SIZE
 from meterline.plans.replay.numbering import TripNumbering
-from meterline.sources import files
 from meterline.sources.progress import saved_trip_id
 from meterline.sources.scratch import materialize
 
@@ -106,14 +105,3 @@ def lost_trips(reports: DataFrame) -> DataFrame:
         .where(~F.col("arrived") & (F.col("trip_id") < highest_confirmed.scalar()))
         .drop("arrived")
     )
-
-
-def resend_lost(reports: DataFrame, history: DataFrame, resend_path: str) -> None:
-    """Write the messages of the lost trips to a new folder. The saved progress is not touched.
-
-    Only the two place columns are numbered; the trip columns are fetched for the lost rows alone.
-    """
-    place = ["source_file", "source_row"]
-    lost = TripNumbering(history.select(*place)).rows().join(lost_trips(reports), "trip_id")
-    messages = trip_messages(lookup_join(history, lost, place), "failed_attempts")
-    files.publish_parquet(messages, resend_path)

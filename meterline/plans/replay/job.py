@@ -8,12 +8,14 @@ from time import sleep
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.payload import encode_payload
+from meterline.errors import JobError
 from meterline.interrupts import deferred_interrupt
 from meterline.plans.replay.numbering import TripNumbering
+from meterline.plans.replay.sending import send, trip_messages, with_refusals
 from meterline.sources.delivery_log import DeliveryLog
-from meterline.sources.progress import load_progress, save_progress
-from meterline.sources.topics import Topic
+from meterline.sources.progress import Progress, load_progress, save_progress
+from meterline.sources.scratch import cached
+from meterline.sources.topics import Shipment, Topic
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +24,10 @@ BATCH_SIZE = 50
 TRIPS_PER_CORE = 2_000_000
 
 
+class NothingConfirmed(JobError):
+    """The topic refused a whole batch, which ends the run. What came before it is saved."""
+
+
 @dataclass(frozen=True)
 class ReplayReport:
     """What one run has sent, and where the replay as a whole stands after it."""
@@ -41,13 +47,17 @@ def run_replay(
     stop_after_batches: int | None = None,
     pause_seconds: float = 0,
     deliveries: DeliveryLog | None = None,
+    start_over: bool = False,
 ) -> ReplayReport:
     """Publish the trips after the saved id. A finished replay sends nothing.
 
     A run counts its batches from 1. Many batches are published together by one parallel write,
-    and the progress file is saved only after every message of that write is confirmed, so it never
-    skips a trip. An unconfirmed write stops the run with an error, and an interrupt stops it once
-    the write under way is saved.
+    and the progress file is saved only after every message of that write is confirmed. A failed
+    write stops the run with an error, and an interrupt stops it once the write under way is saved.
+    A message that is too large for the topic fails alone, unless its whole batch is.
+
+    The history may grow at its end between runs. If the saved id has come to stand for another row,
+    the run refuses to go on. ``start_over`` discards the progress and sends every trip again.
 
     By default the replay goes as fast as the cluster allows. For a steady feed of a live topic,
     publish one batch per commit and pause between them. ``deliveries`` gets each send's outcome.
@@ -60,55 +70,74 @@ def run_replay(
 
     topic.create(spark)
     numbering = TripNumbering(history)
-    start_id, end_id = _resume_point(spark, topic, progress_path), numbering.trips
+    if start_over:
+        save_progress(spark, progress_path, Progress())
+        topic.start_over(spark)
+    start_id, end_id = _resume_point(spark, numbering, topic, progress_path), numbering.trips
     if stop_after_batches is not None:
         end_id = min(end_id, start_id + stop_after_batches * batch_size)
     batch_no = batch_number(start_id, batch_size)
+    is_read_again = deliveries is not None or topic.max_message_bytes is not None
 
-    last_id = start_id
+    last_id, saved_id, confirmed = start_id, start_id, 0
     with deferred_interrupt() as interrupted:
         while last_id < end_id and not interrupted():
             first_id, last_id = last_id + 1, min(last_id + trips_per_commit, end_id)
             trips = numbering.rows(first_id, last_id).withColumn("batch_no", batch_no)
-            with deliveries.sending(first_id, last_id, batch_no) if deliveries else nullcontext():
-                topic.publish(trip_messages(trips, "batch_no"), first_id, last_id)
-            save_progress(spark, progress_path, last_id)
-            log.info("Confirmed trips %d to %d of %d", first_id, last_id, numbering.trips)
+            sends = with_refusals(trip_messages(trips, "batch_no"), topic)
+            with cached(sends) if is_read_again else nullcontext():
+                if refused_batch := _first_refused_batch(sends, topic):
+                    last_id = min(last_id, start_id + refused_batch * batch_size)
+                attempt = Shipment(first_id, last_id, last_id - first_id + 1)
+                shipment = send(sends.where(f"trip_id <= {last_id}"), attempt, topic, deliveries)
+            if shipment.count:
+                saved_id, confirmed = shipment.last_id, confirmed + shipment.count
+                progress = Progress(saved_id, numbering.source_of(saved_id))
+                save_progress(spark, progress_path, progress)
+                log.info("Confirmed trips %d to %d of %d", first_id, saved_id, numbering.trips)
+            if refused_batch:
+                raise NothingConfirmed(f"no send of batch {refused_batch} was confirmed")
             if last_id < end_id:
                 sleep(pause_seconds)
 
         report = ReplayReport(
-            records_sent=last_id - start_id,
+            records_sent=confirmed,
             batches=(last_id - start_id + batch_size - 1) // batch_size,
-            last_trip_id=last_id,
-            remaining=max(numbering.trips - last_id, 0),
+            last_trip_id=saved_id,
+            remaining=max(numbering.trips - saved_id, 0),
         )
         log.info("%s", report)
     return report
 
 
-def _resume_point(spark: SparkSession, topic: Topic, progress_path: str) -> int:
-    """The saved id, moved past any trips that were published just before a stop."""
-    saved_id = max(load_progress(spark, progress_path), 0)
-    published_id = topic.published_through(spark, saved_id)
-    if published_id > saved_id:
+def _resume_point(
+    spark: SparkSession, numbering: TripNumbering, topic: Topic, progress_path: str
+) -> int:
+    """The saved id, moved past any trips that the topic shows to have been published after it."""
+    saved = progress = load_progress(spark, progress_path)
+    saved_id = max(saved.trip_id, 0)
+    if (published_id := topic.published_through(spark, saved_id)) > saved_id:
         log.warning("Trips %d to %d are already in the topic", saved_id + 1, published_id)
-        save_progress(spark, progress_path, published_id)
+        progress = Progress(published_id, topic.source_of(spark, published_id))
+    if progress.source and progress.source != (now := numbering.source_of(published_id)):
+        raise JobError(
+            f"trip {published_id} was sent from {progress.source} but is now {now}: the history has"
+            " changed before that row. Restore it, or add new files under names that sort last"
+        )
+    if progress != saved:
+        save_progress(spark, progress_path, progress)
+    if not published_id:
+        log.info("The replay starts from the first trip")
     return published_id
 
 
+def _first_refused_batch(sends: DataFrame, topic: Topic) -> int | None:
+    if topic.max_message_bytes is None:
+        return None
+    batches = sends.groupBy("batch_no").agg(F.expr("bool_and(refusal IS NOT NULL) AS is_refused"))
+    return batches.where("is_refused").agg(F.min("batch_no")).first()[0]
+
+
 def batch_number(after_id: int, batch_size: int) -> Column:
     """The batch, counted from 1, in which a run that starts after ``after_id`` sends a trip."""
     return F.expr(f"(trip_id - {after_id} - 1) DIV {batch_size} + 1")
-
-
-def trip_messages(trips: DataFrame, *extra_columns: str) -> DataFrame:
-    """Numbered history rows as ``msg_key`` and ``msg_value``, with the place they came from."""
-    return trips.select(
-        "trip_id",
-        "source_file",
-        "source_row",
-        *extra_columns,
-        F.col("trip_id").cast("string").alias("msg_key"),
-        encode_payload().alias("msg_value"),
-    )

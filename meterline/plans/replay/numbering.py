@@ -49,6 +49,7 @@ class TripNumbering:
         self._summary = self.blocks.selectExpr(
             "count(*) AS blocks",
             "coalesce(max(last_id), 0) AS trips",
+            "max(struct(source_file, last_row)) AS last_source",
             "bool_or(source_file IS NULL OR block IS NULL) AS has_unplaced",
             "bool_or(last_row - first_row != last_id - first_id) AS has_gaps",
         ).first()
@@ -80,6 +81,14 @@ class TripNumbering:
             .drop("block", "first_id", "first_row")
         )
 
+    def source_of(self, trip_id: int) -> tuple[str, int] | None:
+        """The file and row that an id stands for, if it is one of this history."""
+        if not 1 <= trip_id <= self.trips:
+            return None
+        if trip_id == self.trips:
+            return tuple(self._summary.last_source)
+        return tuple(self.rows(trip_id, trip_id).select("source_file", "source_row").first())
+
 
 def _between(first: Row, last: Row) -> Column:
     """A filter for the rows from one place to another, in a form by which Parquet can skip."""

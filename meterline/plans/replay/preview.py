@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.values import nan_as_null
-from meterline.plans.replay.job import BATCH_SIZE, batch_number, trip_messages
+from meterline.plans.replay.job import BATCH_SIZE, batch_number
 from meterline.plans.replay.numbering import TripNumbering
+from meterline.plans.replay.sending import trip_messages
 
 # The columns that senders most often leave empty.
 PREVIEW_COLUMNS = ("passenger_count", "ratecodeid", "payment_type")

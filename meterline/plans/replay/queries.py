@@ -1,17 +1,26 @@
 """The replay jobs and reports, run on the tables of a data folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from meterline.functions.payload import key_number
 from meterline.plans.replay import deliveries, preview
-from meterline.plans.replay.job import run_replay
+from meterline.plans.replay.job import NothingConfirmed, run_replay
+from meterline.plans.replay.resend import resend_lost
 from meterline.plans.replay.round_trip import check_round_trip
-from meterline.schemas import BIGINT, BYTES, HISTORY, TEXT, layout
+from meterline.schemas import BIGINT, BYTES, DELIVERY_REPORTS, HISTORY, INT, TEXT, layout
 from meterline.sources import files
+from meterline.sources.delivery_log import DeliveryLog
+from meterline.sources.progress import load_progress
 from meterline.sources.scratch import scratch_folder
-from meterline.sources.tables import read_parquet, read_table, spread_small_file, table_path
+from meterline.sources.tables import read_parquet, read_table
 from meterline.sources.topics import FolderTopic
 
+log = logging.getLogger(__name__)
+
 _PUBLISHED = layout(
     trip_id=BIGINT,
     batch_no=BIGINT,
@@ -25,8 +34,8 @@ _RESENT = layout(
     source_file=TEXT,
     source_row=BIGINT,
     failed_attempts=BIGINT,
-    msg_key=TEXT,
-    msg_value=TEXT,
+    msg_key=BYTES,
+    msg_value=BYTES,
 )
 
 
@@ -68,19 +77,46 @@ def replay_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.run_summaries(reports, read_table(spark, data_dir, "replay_states"))
 
 
+def replay_send_outcomes(
+    spark: SparkSession, data_dir: str, max_message_bytes: int = 1000
+) -> DataFrame:
+    """Replay the history to a topic that refuses large messages, and list each send's outcome."""
+    work = scratch_folder(spark, "replay")
+    topic = FolderTopic(f"{work}/topic", max_message_bytes=max_message_bytes)
+    progress_path, reports = f"{work}/progress.json", DeliveryLog(spark, f"{work}/reports")
+    history = read_table(spark, data_dir, "trip_history")
+    try:
+        run_replay(history, topic, progress_path, deliveries=reports)
+    except NothingConfirmed as error:
+        log.error("%s", error)
+    logged = StructType([*DELIVERY_REPORTS, *layout(payload_bytes=INT)])
+    sends = read_parquet(spark, logged, reports.path).withColumn("trip_id", key_number("msg_key"))
+    # Only the last batch can lack a confirmed send, and it leaves the progress as it was saved.
+    earned = "max(IF(error_text IS NULL, trip_id, NULL)) OVER (PARTITION BY batch_no)"
+    return sends.selectExpr(
+        "trip_id",
+        "batch_no",
+        "payload_bytes",
+        "error_text IS NULL AS confirmed",
+        "error_text",
+        "kafka_partition",
+        "kafka_offset",
+        f"coalesce({earned}, {load_progress(spark, progress_path).trip_id}) AS saved_id",
+    )
+
+
 def replay_resend_lost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the messages of failed trips that progress has passed over, and return them."""
-    resend_path = scratch_folder(spark, "resend")
+    """Publish the failed trips that progress has passed over to a new topic, and return them."""
+    topic = FolderTopic(scratch_folder(spark, "resend"))
     reports = read_table(spark, data_dir, "delivery_reports")
-    deliveries.resend_lost(reports, read_table(spark, data_dir, "trip_history"), resend_path)
-    return read_parquet(spark, _RESENT, resend_path)
+    resend_lost(reports, read_table(spark, data_dir, "trip_history"), topic)
+    return _with_text(read_parquet(spark, _RESENT, topic.path))
 
 
 def payload_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every historical trip as it comes back from being encoded and decoded."""
-    path, output_path = table_path(data_dir, "trip_history"), scratch_folder(spark, "round-trip")
-    history = spread_small_file(read_parquet(spark, HISTORY, path), path, "source_row")
-    check_round_trip(history, output_path)
+    output_path = scratch_folder(spark, "round-trip")
+    check_round_trip(read_table(spark, data_dir, "trip_history"), output_path)
     return read_parquet(spark, HISTORY, output_path)
 
 
@@ -90,5 +126,9 @@ def _replay(spark: SparkSession, data_dir: str, saved_state: str | None) -> Data
     if saved_state is not None:
         files.write_text(spark, progress_path, saved_state)
     run_replay(read_table(spark, data_dir, "trip_history"), topic, progress_path)
+    return _with_text(read_parquet(spark, _PUBLISHED, topic.path))
+
+
+def _with_text(messages: DataFrame) -> DataFrame:
     as_text = {name: F.col(name).cast("string") for name in ("msg_key", "msg_value")}
-    return read_parquet(spark, _PUBLISHED, topic.path).withColumns(as_text)
+    return messages.withColumns(as_text)

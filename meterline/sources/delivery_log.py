@@ -1,53 +1,42 @@
-"""The replay's log of its sends, in the layout that the delivery reports and matches read."""
+"""The log of a run's sends, in the layout that the delivery reports and matches read."""
 
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.times import utc_clock
-from meterline.schemas import DELIVERY_REPORTS
+from meterline.functions.times import utc_clock, utc_now
+from meterline.operators.ranking import first_per_key
+from meterline.schemas import MESSAGE_KEY, SEND_ORDER
 from meterline.sources import files
-from meterline.sources.tables import conversions
+from meterline.sources.topics import Shipment
 
 
 class DeliveryLog:
-    """Appends one report per trip to ``path``. A run's id is the microsecond of its start."""
+    """Appends one report per send to ``path``. A run's id is the microsecond of its start."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path, self.run_id = spark, path, _microseconds_now()
-
-    @contextmanager
-    def sending(self, first_id: int, last_id: int, batch_no: Column) -> Iterator[None]:
-        """Report these trips as confirmed if the block succeeds, and else as failed."""
-        sent_at = _clock_now()
-
-        def report(error_text: str | None) -> None:
-            trips = self.spark.range(first_id, last_id + 1).toDF("trip_id")
-            sends = trips.select(
-                F.lit(self.run_id).alias("run_id"),
-                batch_no.alias("batch_no"),
-                F.col("trip_id").cast("string").alias("msg_key"),
-                sent_at.alias("sent_at"),
-                _clock_now().alias("reported_at"),
-                F.lit(error_text).alias("error_text"),
-            )
-            reports = sends.selectExpr(*conversions(sends, DELIVERY_REPORTS))
-            files.append_once(reports, self.path, f"{self.run_id}-{first_id}")
-
-        try:
-            yield
-        except Exception as error:
-            report(f"{type(error).__name__}: {error}".splitlines()[0])
-            raise
-        report(None)
-
-
-def _microseconds_now() -> int:
-    return time.time_ns() // 1000
-
-
-def _clock_now() -> Column:
-    return utc_clock(F.timestamp_micros(F.lit(_microseconds_now())))
+        self.path, self.run_id = path, time.time_ns() // 1000
+        files.make_folder(spark, path)
+
+    def record(self, sends: DataFrame, shipment: Shipment, arrivals: DataFrame, error: str) -> None:
+        """Report each of ``sends`` by whether its message is among the topic's ``arrivals``.
+
+        A confirmed send gets the time, partition and offset of that message. Any other gets its own
+        ``refusal`` if it has one, and else ``error``. All keep their ``payload_bytes``.
+        """
+        newest = first_per_key(arrivals, ["msg_key"], [F.desc(name) for name in SEND_ORDER])
+        keyed = sends.withColumn("msg_key", F.col("msg_key").cast("binary"))
+        begun_at = utc_clock(F.timestamp_millis(F.lit(shipment.begun_at_ms)))
+        has_failed = F.col("kafka_offset").isNull()
+        reports = keyed.join(newest.select("msg_key", *SEND_ORDER), "msg_key", "left").select(
+            F.lit(self.run_id).alias("run_id"),
+            "batch_no",
+            "msg_key",
+            F.coalesce("kafka_timestamp", begun_at).alias("sent_at"),
+            F.greatest("kafka_timestamp", utc_now()).alias("reported_at"),
+            F.when(has_failed, F.coalesce("refusal", F.lit(error))).alias("error_text"),
+            *MESSAGE_KEY,
+            "payload_bytes",
+        )
+        files.append_once(reports, self.path, f"{self.run_id}-{shipment.label}")

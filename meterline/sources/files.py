@@ -6,6 +6,7 @@ Like Structured Streaming's own checkpoints, publishing relies on an atomic rena
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from datetime import date, datetime, timezone
 
 from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,10 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(_settings(spark)), location
 
 
-def _hidden_sibling(path: str) -> str:
-    """An unused name beside ``path``. Spark's readers skip names that start with an underscore."""
+def _hidden_sibling(path: str, prefix: str = "_staging") -> str:
+    """An unused name beside ``path``. Spark's readers skip names that start with ``_`` or ``.``."""
     parent, slash, _ = path.rstrip("/").rpartition("/")
-    return f"{parent}{slash}_staging-{uuid.uuid4().hex}"
+    return f"{parent}{slash}{prefix}-{uuid.uuid4().hex}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -39,12 +40,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The bytes of a file; None for a folder or a missing path."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
-
-
 def require_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
     """Refuse an ``output`` that is, holds or lies in an input, which replacing it would damage."""
 
@@ -71,9 +66,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The sorted names in a folder that match a glob; none if the folder is missing."""
+    """The sorted paths below a folder that match a glob; none if the folder is missing."""
     file_system, matches = _locate(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().getName() for status in file_system.globStatus(matches) or ())
+    paths = (status.getPath().toString() for status in file_system.globStatus(matches) or ())
+    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -139,18 +135,48 @@ def staged_folder(spark: SparkSession, path: str) -> Iterator[str]:
         raise JobError(f"could not publish {path}; is another job writing to the same table?")
 
 
-def publish_parquet(rows: DataFrame, path: str, **options: str | int) -> None:
+@contextmanager
+def replacing_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Like ``staged_folder``, but if the block succeeds an existing ``path`` makes way.
+
+    It is not removed: it stays beside the new one, hidden, as ``.former-<name>-<id>``.
+    """
+    staging = _hidden_sibling(path)
+    yield staging
+    file_system, location = _locate(spark, path)
+    _, former = _locate(spark, _hidden_sibling(path, f".former-{location.getName()}"))
+    if file_system.exists(location) and not file_system.rename(location, former):
+        raise JobError(f"could not move {path} aside")
+    if not file_system.rename(_locate(spark, staging)[1], location):
+        file_system.rename(former, location)
+        raise JobError(f"could not publish {path}; is another job writing to the same table?")
+
+
+def publish_parquet(
+    rows: DataFrame, path: str, partition_by: str | None = None, **options: str | int
+) -> None:
     """Write a new folder of snappy Parquet that appears whole or not at all."""
     with staged_folder(rows.sparkSession, path) as staging:
-        rows.write.options(compression="snappy", **options).parquet(staging)
+        writer = rows.write.options(compression="snappy", **options)
+        writer.parquet(staging, partitionBy=partition_by)
 
 
 def append_once(rows: DataFrame, folder: str, load: str) -> str:
-    """Add ``rows`` to a Parquet folder as the partition ``load``, and return its path.
+    """Add ``rows`` to a Parquet folder as ``landed=<today>/load=<load>``, and return that path.
 
-    If that partition is already there it stays as it is, so a retry adds nothing.
+    If the load is there already, under any day, it stays as it is, so a retry adds nothing. That
+    includes a day whose loads have been merged. A folder of undated loads gets one more of those.
     """
-    path = f"{folder}/load={load}"
-    if not exists(rows.sparkSession, path):
+    spark, name = rows.sparkSession, f"load={load}"
+    if earlier := list_names(spark, folder, f"*landed=*/{name}"):
+        return f"{folder}/{earlier[0]}"
+    file_system, undated = _locate(spark, f"{folder}/load=*")
+    day = "" if len(file_system.globStatus(undated)) else f"landed={today()}/"
+    path = f"{folder}/{day}{name}"
+    if not exists(spark, path):
         publish_parquet(rows, path)
     return path
+
+
+def today() -> date:
+    return datetime.now(timezone.utc).date()

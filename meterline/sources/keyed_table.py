@@ -4,17 +4,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.errors import JobError
-from meterline.operators.joins import within_ranges_of
 from meterline.operators.ranking import first_per_key
 from meterline.schemas import BIGINT, layout
 from meterline.sources import files
 from meterline.sources.tables import no_rows
 
+IDS_PER_BUCKET = 2**20
+BY_TRIP_ID = f"trip_id DIV {IDS_PER_BUCKET}"
+
 
 class _Folder(NamedTuple):
     """A folder that stands for the writes ``first`` to ``last``; both are in its name."""
@@ -31,12 +33,15 @@ class KeyedTable:
     failure leaves the former table intact, and readers are never disturbed. To keep the folders
     few, every ``fan_in`` writes are merged into one, and every ``fan_in`` of those again: a row is
     rewritten a handful of times in all, however long a stream runs. There is one writer at a time.
+
+    ``bucket`` is SQL for an integer that never changes for a key. Each folder is partitioned by it.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
+    bucket: str | None = None
     rows_per_file: int | None = None
     fan_in: int = 16
 
@@ -46,17 +51,13 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those the table had ``before`` a version was written."""
-        return self._latest_rows(self._live_folders(before), F.lit(True))
+        return self._latest_rows(self._live_folders(before))
 
-    def read_near(self, rows: DataFrame, column: str, before: int | None = None) -> DataFrame:
-        """Like ``read``, but skip what cannot match ``rows`` on an integer ``column``.
-
-        The column must be one whose value never changes for a key.
-        """
+    def read_near(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, but open only the buckets that ``rows`` fall into, however many."""
         folders = self._live_folders(before)
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self._latest_rows(folders, within_ranges_of(rows, column))
+        touched = rows.selectExpr(self.bucket).distinct().collect() if folders else []
+        return self._latest_rows(folders, f"{{{','.join(str(number) for (number,) in touched)}}}")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows``, which must be unique by key, or let them replace the stored ones.
@@ -80,11 +81,10 @@ class KeyedTable:
         self._publish(rows, _Folder(0, self._next_version()))
 
     def compact(self, since: int = 0) -> None:
-        """Merge all writes, or those ``since`` a version, into one folder in key order."""
+        """Merge all writes, or those ``since`` a version, into one folder."""
         folders = [folder for folder in self._live_folders() if folder.last >= since]
         if len(folders) > 1:
-            merged = self._latest_rows(folders, F.lit(True)).orderBy(*self.key)
-            self._publish(merged, _Folder(folders[0].first, folders[-1].last))
+            self._publish(self._latest_rows(folders), _Folder(folders[0].first, folders[-1].last))
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither a read nor a retry of the last write needs any more."""
@@ -114,14 +114,17 @@ class KeyedTable:
     def _publish(self, rows: DataFrame, folder: _Folder) -> None:
         stamped = rows.selectExpr(*self.schema.names, f"{folder.last}L AS _version")
         options = {"maxRecordsPerFile": self.rows_per_file} if self.rows_per_file else {}
+        if self.bucket:
+            stamped = stamped.withColumn("bucket", F.expr(self.bucket)).hint("rebalance", "bucket")
+            options["partition_by"] = "bucket"
         files.publish_parquet(stamped, self._path_of(folder), **options)
 
-    def _latest_rows(self, folders: list[_Folder], wanted: Column) -> DataFrame:
-        rows = self._scan(folders[:1]).where(wanted)
+    def _latest_rows(self, folders: list[_Folder], buckets: str = "*") -> DataFrame:
+        rows = self._scan(folders[:1], buckets)
         if len(folders) > 1:
             # Only the changes are ranked. While they are small, Spark also spares the large
             # oldest folder a shuffle.
-            changes = self._scan(folders[1:]).where(wanted)
+            changes = self._scan(folders[1:], buckets)
             same_key = [rows[name].eqNullSafe(changes[name]) for name in self.key]
             unchanged = rows.join(changes, same_key, "left_anti")
             if len(folders) > 2:
@@ -129,8 +132,13 @@ class KeyedTable:
             rows = unchanged.union(changes)
         return rows.drop("_version")
 
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
+    def _scan(self, folders: list[_Folder], buckets: str) -> DataFrame:
         schema = StructType([*self.schema, *layout(_version=BIGINT)])
-        if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._path_of, folders))
+        # Files directly in a folder were written without buckets, and may hold any key.
+        paths = [
+            f"{folder}/{name}"
+            for folder in map(self._path_of, folders)
+            for name in files.list_names(self.spark, folder, f"{{bucket={buckets},part-*}}")
+        ]
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths) if paths else no_rows(self.spark, schema)

@@ -1,8 +1,13 @@
-"""The replay's progress file: ``{"last_trip_id": 1500, "last_updated": "2025-01-15 14:30:00"}``."""
+"""The replay's progress file: ``{"last_trip_id": 1500, "last_updated": "2025-01-15 14:30:00"}``.
+
+It may also name the ``source_file`` and ``source_row`` of that trip, by which a restart can tell
+that the id still means the same row.
+"""
 
 import json
 import logging
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -13,24 +18,39 @@ from meterline.sources import files
 log = logging.getLogger(__name__)
 
 
+class Progress(NamedTuple):
+    """The last confirmed trip and, if known, the file and row that it came from."""
+
+    trip_id: int = 0
+    source: tuple[str, int] | None = None
+
+
 def saved_trip_id(state_json: Column) -> Column:
     """The id in a progress record; null unless the text is one JSON object with an integer id."""
     tokens = strict_json.field_tokens(state_json, ["last_trip_id"])
     return strict_json.as_integer(tokens["last_trip_id"])
 
 
-def load_progress(spark: SparkSession, path: str) -> int:
-    """The last confirmed trip id. A missing or corrupt file gives 0, which means start over."""
+def load_progress(spark: SparkSession, path: str) -> Progress:
+    """What the file says. A missing or corrupt one says that no trip is known to be sent."""
     text = files.read_text(spark, path)
     if text is None:
-        return 0
-    (trip_id,) = spark.sql("VALUES (0)").select(saved_trip_id(F.lit(text))).first()
+        return Progress()
+    tokens = strict_json.field_tokens(F.lit(text), ["last_trip_id", "source_file", "source_row"])
+    fields = spark.sql("VALUES (0)").select(tokens.alias("tokens")).select("tokens.*")
+    trip_id, *source = fields.select(
+        strict_json.as_integer(F.col("last_trip_id")),
+        strict_json.as_text(F.col("source_file")),
+        strict_json.as_integer(F.col("source_row")),
+    ).first()
     if trip_id is None:
-        log.warning("The progress file %s is corrupt; starting from the first trip", path)
-    return trip_id or 0
+        log.warning("The progress file %s is corrupt and is ignored", path)
+        return Progress()
+    return Progress(trip_id, None if None in source else tuple(source))
 
 
-def save_progress(spark: SparkSession, path: str, trip_id: int) -> None:
+def save_progress(spark: SparkSession, path: str, progress: Progress) -> None:
     now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat(" ", "seconds")
-    record = {"last_trip_id": trip_id, "last_updated": now}
+    record = {"last_trip_id": progress.trip_id, "last_updated": now}
+    record |= zip(("source_file", "source_row"), progress.source or ())
     files.write_text(spark, path, json.dumps(record, indent=2))

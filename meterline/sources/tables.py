@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterline import schemas
-from meterline.sources import files
 
 # The tables of a data folder; each is the Parquet file or folder ``<name>.parquet``.
 TABLE_SCHEMAS = {
@@ -15,7 +14,6 @@ TABLE_SCHEMAS = {
     "trip_messages": schemas.MESSAGES,
     "raw_trips": schemas.RAW,
     "legacy_trips": schemas.RAW,
-    "cleaned_trips": schemas.CLEANED,
     "trip_store": schemas.STORE,
     "delivery_reports": schemas.DELIVERY_REPORTS,
     "replay_states": schemas.REPLAY_STATES,
@@ -24,9 +22,6 @@ TABLE_SCHEMAS = {
 
 # Without a limit in files, one batch of a stream takes this much Parquet for each core.
 BATCH_BYTES_PER_CORE = 256 * 2**20
-# Spark gives a task at least 4 MB of Parquet, but parsing or writing JSON is worth one from 200 kB.
-_SCAN_TASK_BYTES = 4 * 2**20
-_JSON_TASK_BYTES = 200_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -66,15 +61,9 @@ def stream_parquet(
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
-def spread_small_file(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Ahead of work on JSON, share out by ``key`` a lone file that would leave most cores idle.
-
-    Folders and large files come in enough tasks as they are, and are never shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = files.file_size(rows.sparkSession, path) or 0
-    tasks = min(size // _JSON_TASK_BYTES, cores)
-    return rows.repartition(tasks, key) if tasks > 2 * max(size // _SCAN_TASK_BYTES, 1) else rows
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes for ``rows``; for a scan, about that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def read_trip_files(spark: SparkSession, *paths: str) -> DataFrame:

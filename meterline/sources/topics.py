@@ -3,77 +3,150 @@
 Both hand out messages in the layout ``schemas.MESSAGES``, so no job knows which it is reading.
 """
 
+import time
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.errors import JobError
 from meterline.functions.times import utc_clock, utc_now
+from meterline.operators.ordered import running_totals
 from meterline.schemas import MESSAGES
 from meterline.sources import files
-from meterline.sources.tables import read_parquet, spread_small_file, stream_parquet, table_path
+from meterline.sources.tables import no_rows, read_parquet, stream_parquet, table_path
 
 KAFKA_SCHEME = "kafka://"
 KAFKA_FORMAT = "kafka"
 MESSAGES_PER_BATCH = 1000
+# Fewer messages than this do not repay a task and a file of their own.
+MESSAGES_PER_TASK = 1000
+
+# Executors stamp the messages, and their clocks may be this far behind.
+_CLOCK_SKEW_MS = 5000
+
+
+@dataclass(frozen=True)
+class Shipment:
+    """One write to a topic: ``count`` messages of trips from ``first_id`` to ``last_id``.
+
+    A resend fills holes behind the replay, and so says nothing about the replay's progress.
+    """
+
+    first_id: int
+    last_id: int
+    count: int
+    is_resend: bool = False
+    begun_at_ms: int = field(default_factory=lambda: time.time_ns() // 10**6)
+
+    @property
+    def label(self) -> str:
+        kind = "resend" if self.is_resend else "replay"
+        return f"{kind}-{self.first_id}-{self.last_id}-{self.begun_at_ms}"
+
+
+class _Segment(NamedTuple):
+    """What the name of a folder topic's segment tells. Its messages are numbered by their turns."""
+
+    first_turn: int
+    end_turn: int
+    kind: str
+    first_id: int
+    last_id: int
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in a Parquet file or folder. Each publish adds one segment of consecutive trips."""
+    """Messages in a Parquet file or folder. Each publish adds one segment, at the next offsets.
+
+    A folder that carries on a topic kept elsewhere starts at ``first_offset``, and its clock at
+    ``not_before``. Values over ``max_message_bytes`` are refused.
+    """
 
     path: str
     files_per_batch: int | None = None
     name: str = "trips"
     partitions: int = 3
+    max_message_bytes: int | None = None
+    first_offset: int = 0
+    not_before: datetime = datetime.min
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything the topic holds now."""
-        messages = read_parquet(spark, MESSAGES, self.path)
-        return spread_small_file(messages, self.path, "kafka_offset")
+        return read_parquet(spark, MESSAGES, self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic from its oldest file on, in batches of bounded size."""
-        messages = stream_parquet(spark, MESSAGES, self.path, self.files_per_batch)
-        return spread_small_file(messages, self.path, "kafka_offset")
+        return stream_parquet(spark, MESSAGES, self.path, self.files_per_batch)
 
     def create(self, spark: SparkSession) -> None:
         files.make_folder(spark, self.path)
 
+    def start_over(self, spark: SparkSession) -> None:
+        """Let the replay send every trip again. The messages so far stay."""
+        files.write_text(spark, f"{self.path}/_replay-start", str(self._next_turn(spark)))
+
     def published_through(self, spark: SparkSession, trip_id: int) -> int:
-        """The last id of the unbroken row of segments that follows ``trip_id``, else ``trip_id``.
+        """The last id that the current replay has published, or ``trip_id`` if that is higher.
 
         A sender that stopped between publishing and saving its progress finds its work here.
         """
-        for segment in files.list_names(spark, self.path, "trips=*"):
-            first_id, last_id = map(int, segment.removeprefix("trips=").split("-"))
-            if first_id <= trip_id + 1 <= last_id:
-                trip_id = last_id
-        return trip_id
-
-    def publish(self, messages: DataFrame, first_id: int, last_id: int) -> None:
-        """Add the trips ``first_id`` to ``last_id``, all or none. Extra columns are kept."""
-        envelope = messages.withColumns(
-            {
-                "msg_key": F.col("msg_key").cast("binary"),
-                "msg_value": F.col("msg_value").cast("binary"),
-                "topic": F.lit(self.name),
-                "kafka_partition": F.expr(f"INT((trip_id - 1) % {self.partitions})"),
-                "kafka_offset": F.expr(f"(trip_id - 1) DIV {self.partitions}"),
-                "kafka_timestamp": utc_now(),
-                "timestamp_type": F.lit(0),
-            }
-        )
-        segment = f"{self.path}/trips={first_id:019}-{last_id:019}"
-        with (
-            files.staged_folder(messages.sparkSession, segment) as draft,
-            _confirmed(envelope, first_id, last_id) as counted,
-        ):
+        start = int(files.read_text(spark, f"{self.path}/_replay-start") or 0)
+        current = (segment for segment in self._segments(spark) if segment.first_turn >= start)
+        return max([trip_id, *(segment.last_id for segment in current if segment.kind == "replay")])
+
+    def source_of(self, spark: SparkSession, trip_id: int) -> tuple[str, int]:
+        """The file and row from which the last trip of a segment was sent."""
+        name = files.list_names(spark, self.path, f"turns=*-replay-*-{trip_id}-*")[-1]
+        sent = spark.read.parquet(f"{self.path}/{name}").where(F.col("trip_id") == trip_id)
+        return tuple(sent.select("source_file", "source_row").first())
+
+    def publish(self, messages: DataFrame, shipment: Shipment) -> None:
+        """Add the messages, all or none, dealt to the partitions in turn. Extra columns stay."""
+        spark, columns = messages.sparkSession, messages.columns
+        start = self._next_turn(spark)
+        if shipment.count == shipment.last_id - shipment.first_id + 1:
+            turn = f"({start} + trip_id - {shipment.first_id})"
+        else:
+            ones = messages.withColumn("one", F.lit(1))
+            messages = running_totals(ones, [], ["trip_id"], ["one"])
+            turn = f"({start} + running_one - 1)"
+        envelope = {
+            "msg_key": F.col("msg_key").cast("binary"),
+            "msg_value": F.col("msg_value").cast("binary"),
+            "topic": F.lit(self.name),
+            "kafka_partition": F.expr(f"INT({turn} % {self.partitions})"),
+            "kafka_offset": F.expr(f"{turn} DIV {self.partitions}"),
+            "kafka_timestamp": F.greatest(utc_now(), F.expr(f"TIMESTAMP_NTZ '{self.not_before}'")),
+            "timestamp_type": F.lit(0),
+        }
+        wrapped = messages.withColumns(envelope).select(*dict.fromkeys([*columns, *envelope]))
+        segment = f"{self.path}/turns={start:020}-{start + shipment.count:020}-{shipment.label}"
+        with files.staged_folder(spark, segment) as draft, _confirmed(wrapped, shipment) as counted:
             counted.write.parquet(draft)
 
+    def arrivals(self, spark: SparkSession, shipment: Shipment) -> DataFrame:
+        """The messages that a shipment has left in the topic."""
+        names = files.list_names(spark, self.path, f"turns=*-{shipment.label}")
+        if not names:
+            return no_rows(spark, MESSAGES)
+        return read_parquet(spark, MESSAGES, f"{self.path}/{names[0]}")
+
+    def _segments(self, spark: SparkSession) -> list[_Segment]:
+        names = files.list_names(spark, self.path, "turns=*")
+        parts = (name.removeprefix("turns=").split("-")[:-1] for name in names)
+        return [_Segment(*(int(x) if x.isdigit() else x for x in fields)) for fields in parts]
+
+    def _next_turn(self, spark: SparkSession) -> int:
+        segments = self._segments(spark)
+        if not segments and files.list_names(spark, self.path, "[!_.]*"):
+            raise JobError(f"{self.path} holds messages of another writer; publish to a new folder")
+        return segments[-1].end_turn if segments else self.first_offset * self.partitions
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -83,6 +156,7 @@ class KafkaTopic:
     name: str
     messages_per_batch: int = MESSAGES_PER_BATCH
     options: Mapping[str, str] = field(default_factory=dict)
+    max_message_bytes: int | None = None
 
     def read_options(self) -> dict[str, str]:
         """Start at the earliest message, and go on when the broker has discarded offsets."""
@@ -106,41 +180,62 @@ class KafkaTopic:
             **self.options,
         }
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.read.load(format=KAFKA_FORMAT, **self.read_options()))
+    def read(self, spark: SparkSession, **options: str) -> DataFrame:
+        """A topic has few partitions, so they are split until every core has messages to decode."""
+        tasks = {"minPartitions": spark.sparkContext.defaultParallelism}
+        options = tasks | self.read_options() | options
+        return from_kafka(spark.read.load(format=KAFKA_FORMAT, **options))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.readStream.load(format=KAFKA_FORMAT, **self.stream_options()))
+        worthwhile = max(self.messages_per_batch // MESSAGES_PER_TASK, 1)
+        tasks = {"minPartitions": min(spark.sparkContext.defaultParallelism, worthwhile)}
+        options = tasks | self.stream_options()
+        return from_kafka(spark.readStream.load(format=KAFKA_FORMAT, **options))
 
     def create(self, spark: SparkSession) -> None:
         """Nothing to do: topics are created on the broker."""
 
+    def start_over(self, spark: SparkSession) -> None:
+        """Nothing to do: only the progress file knows how far a replay has come."""
+
     def published_through(self, spark: SparkSession, trip_id: int) -> int:
         """A broker cannot be asked by trip id, so unsaved work is sent again."""
         return trip_id
 
-    def publish(self, messages: DataFrame, first_id: int, last_id: int) -> None:
+    def publish(self, messages: DataFrame, shipment: Shipment) -> None:
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
-        with _confirmed(records, first_id, last_id) as counted:
+        with _confirmed(records, shipment) as counted:
             counted.write.save(format=KAFKA_FORMAT, mode="append", **self.write_options())
 
+    def arrivals(self, spark: SparkSession, shipment: Shipment) -> DataFrame:
+        """Spark's writer keeps the broker's answers to itself, so the topic is read back."""
+        return self.read(
+            spark,
+            startingTimestamp=str(shipment.begun_at_ms - _CLOCK_SKEW_MS),
+            startingOffsetsByTimestampStrategy="latest",
+        )
+
 
 Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(
-    location: str, intake_limit: int | None = None, options: Mapping[str, str] | None = None
+    location: str,
+    intake_limit: int | None = None,
+    options: Mapping[str, str] | None = None,
+    max_message_bytes: int | None = None,
 ) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``location``.
 
     ``intake_limit`` bounds one batch of a stream: in messages for Kafka, in files for a folder.
     """
     if not location.startswith(KAFKA_SCHEME):
-        return FolderTopic(location, files_per_batch=intake_limit)
+        return FolderTopic(location, intake_limit, max_message_bytes=max_message_bytes)
     servers, _, name = location.removeprefix(KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise JobError(f"expected {KAFKA_SCHEME}host:port/topic, got {location}")
-    return KafkaTopic(servers, name, intake_limit or MESSAGES_PER_BATCH, options or {})
+    per_batch = intake_limit or MESSAGES_PER_BATCH
+    return KafkaTopic(servers, name, per_batch, options or {}, max_message_bytes)
 
 
 def message_topic(data_dir: str) -> FolderTopic:
@@ -148,6 +243,14 @@ def message_topic(data_dir: str) -> FolderTopic:
     return FolderTopic(table_path(data_dir, "trip_messages"))
 
 
+def continuing_topic(path: str, used: DataFrame) -> FolderTopic:
+    """A new folder whose messages come after all ``used`` positions, both by offset and by time."""
+    offset, moment = used.selectExpr(
+        "greatest(max(kafka_offset) + 1, 0)", "max(kafka_timestamp) + INTERVAL 1 MICROSECOND"
+    ).first()
+    return FolderTopic(path, first_offset=offset, not_before=moment or datetime.min)
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in the layout ``schemas.MESSAGES``."""
     return records.select(
@@ -162,10 +265,11 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _confirmed(messages: DataFrame, first_id: int, last_id: int) -> Iterator[DataFrame]:
-    """Yield ``messages`` to be written, and fail unless the write took one for each id."""
+def _confirmed(messages: DataFrame, shipment: Shipment) -> Iterator[DataFrame]:
+    """Yield ``messages`` to be written, and fail unless the write took as many as it should."""
     written = Observation()
     yield messages.observe(written, F.count("*").alias("messages"))
     confirmed = written.get.get("messages", 0)
-    if confirmed != last_id - first_id + 1:
-        raise JobError(f"{confirmed} messages were confirmed for trips {first_id} to {last_id}")
+    if confirmed != shipment.count:
+        trips = f"trips {shipment.first_id} to {shipment.last_id}"
+        raise JobError(f"{confirmed} of {shipment.count} messages were confirmed for {trips}")

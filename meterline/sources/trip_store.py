@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from meterline.schemas import POSITION_TYPES, SEND_ORDER, STORE, layout
 from meterline.sources import files
 from meterline.sources.jdbc_store import ROWS_PER_INSERT, JdbcTripStore
-from meterline.sources.keyed_table import KeyedTable
+from meterline.sources.keyed_table import BY_TRIP_ID, KeyedTable
 from meterline.sources.scratch import cached
 from meterline.sources.tables import read_table, table_path
 
@@ -24,7 +24,7 @@ class FolderTripStore:
 
     def __init__(self, spark: SparkSession, path: str, batch_size: int | None = None):
         schema = StructType([*STORE, *layout(**POSITION_TYPES)])
-        self.table = KeyedTable(spark, path, schema, ["trip_id"], rows_per_file=batch_size)
+        self.table = KeyedTable(spark, path, schema, ["trip_id"], BY_TRIP_ID, batch_size)
 
     def create_if_missing(self) -> None:
         files.make_folder(self.table.spark, self.table.path)
@@ -43,7 +43,7 @@ class FolderTripStore:
             self.table.upsert(trips)
             return
         with cached(trips):
-            stored = self.table.read_near(trips, "trip_id")
+            stored = self.table.read_near(trips)
             stored = stored.select("trip_id", F.struct(*SEND_ORDER).alias("stored"))
             # Null sorts first, so nothing precedes a stored row without a position.
             comes_first = F.col("stored").isNull() | (F.struct(*SEND_ORDER) < F.col("stored"))

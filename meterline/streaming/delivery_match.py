@@ -17,6 +17,7 @@ TOLERANCE_SECONDS = 60
 
 _REACH = TOLERANCE_SECONDS * MICROS_PER_SECOND
 _SLOT_WIDTH = 2 * _REACH
+_BY_HOUR = f"slot DIV {3600 * MICROS_PER_SECOND // _SLOT_WIDTH}"
 _SENDS = layout(
     run_id=BIGINT,
     batch_no=BIGINT,
@@ -37,13 +38,14 @@ class DeliveryMatch(LiveTable):
     report a send as missing without a watermark. Here time is cut into slots of two minutes. A
     message vouches for the end of one slot and the start of the next, so all messages of a key and
     slot reduce to two numbers, its ``cover``, and each send needs one lookup. A send that is not
-    seen yet is looked up again whenever messages of its time arrive.
+    seen yet is looked up again whenever messages of its hour arrive, but is written again only
+    once it is seen.
     """
 
     def __init__(self, spark: SparkSession, reports_path: str, path: str):
         self.spark, self.reports_path = spark, reports_path
-        self.cover = KeyedTable(spark, f"{path}/cover", _COVER, _COVER_KEY)
-        self.sends = KeyedTable(spark, f"{path}/sends", _SENDS, REPORT_KEY)
+        self.cover = KeyedTable(spark, f"{path}/cover", _COVER, _COVER_KEY, _BY_HOUR)
+        self.sends = KeyedTable(spark, f"{path}/sends", _SENDS, REPORT_KEY, _BY_HOUR)
 
     def follow(self, topic: Topic, checkpoint: str, interval: str | None = None) -> None:
         reports = stream_parquet(self.spark, DELIVERY_REPORTS, self.reports_path)
@@ -77,16 +79,18 @@ class DeliveryMatch(LiveTable):
 
             reported = events.where("run_id IS NOT NULL")
             reported = reported.withColumn("slot", F.expr(f"moment DIV {_SLOT_WIDTH}"))
-            waiting = self.sends.read_near(vouched, "slot", before=batch_id).where("NOT seen")
-            with cached(reported.unionByName(waiting.drop("seen")).distinct()) as open_sends:
-                self.sends.upsert(self._look_up(open_sends), batch_id)
+            waiting = self.sends.read_near(vouched, before=batch_id).where("NOT seen").drop("seen")
+            fresh = reported.distinct().withColumn("is_new", F.lit(True))
+            with cached(fresh.unionByName(waiting, allowMissingColumns=True)) as open_sends:
+                changed = self._look_up(open_sends).where("is_new OR seen")
+                self.sends.upsert(changed.select(*_SENDS.names).distinct(), batch_id)
 
     def _widened_cover(self, vouched: DataFrame, batch_id: int) -> DataFrame:
         fresh = vouched.groupBy(*_COVER_KEY).agg(
             F.min("vouched_from").alias("vouched_from"),
             F.max("vouched_until").alias("vouched_until"),
         )
-        stored = self.cover.read_near(vouched, "slot", before=batch_id)
+        stored = self.cover.read_near(vouched, before=batch_id)
         return fresh.join(stored, _COVER_KEY, "left").selectExpr(
             *_COVER_KEY,
             "least(covered_from, vouched_from) AS covered_from",
@@ -94,7 +98,7 @@ class DeliveryMatch(LiveTable):
         )
 
     def _look_up(self, sends: DataFrame) -> DataFrame:
-        cover = self.cover.read_near(sends, "slot")
+        cover = self.cover.read_near(sends)
         seen = F.expr("(moment >= covered_from OR moment <= covered_until) IS TRUE")
         return salted_join(sends, cover, _COVER_KEY, "left").withColumn("seen", seen)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterline.operators.ranking import first_per_key
 from meterline.plans.messages.gate import kept_messages
 from meterline.schemas import BIGINT, DATE, DOUBLE, POSITION_TYPES, SEND_ORDER, TEXT, layout
-from meterline.sources.keyed_table import KeyedTable
+from meterline.sources.keyed_table import BY_TRIP_ID, KeyedTable
 from meterline.sources.scratch import cached
 from meterline.sources.topics import Topic
 from meterline.streaming.runner import LiveTable, run_stream
@@ -41,7 +41,7 @@ class DistrictTotals(LiveTable):
     def __init__(self, zones: DataFrame, path: str):
         self.spark = zones.sparkSession
         self.districts = zones.selectExpr("locationid AS pulocationid", "district")
-        self.counted = KeyedTable(self.spark, f"{path}/counted", _COUNTED, ["trip_id"])
+        self.counted = KeyedTable(self.spark, f"{path}/counted", _COUNTED, ["trip_id"], BY_TRIP_ID)
         self.totals = KeyedTable(self.spark, f"{path}/totals", _TOTALS, _GROUP)
 
     def follow(self, topic: Topic, checkpoint: str, interval: str | None = None) -> None:
@@ -65,7 +65,7 @@ class DistrictTotals(LiveTable):
 
     def _newer_than_counted(self, latest: DataFrame, batch_id: int) -> DataFrame:
         position = F.struct(*SEND_ORDER)
-        counted = self.counted.read_near(latest, "trip_id", before=batch_id).select(
+        counted = self.counted.read_near(latest, before=batch_id).select(
             "trip_id",
             position.alias("old_position"),
             F.struct("pickup_date", "pulocationid", "fare_amount").alias("old"),

@@ -4,9 +4,15 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from meterline.functions.payload import key_number
+from meterline.functions.values import first_name_where
 from meterline.plans.cleaning.job import run_cleaning
 from meterline.plans.replay.job import run_replay
+from meterline.plans.replay.numbering import TripNumbering
+from meterline.schemas import MESSAGE_KEY
+from meterline.sources.tables import union_all
 from meterline.sources.topics import FolderTopic
 from meterline.streaming.ingest import run_ingest
 
@@ -22,22 +28,55 @@ class StageCount:
     rows_out: int
 
 
-def run_all_stages(history: DataFrame, work_path: str, cleaned_path: str) -> list[StageCount]:
+def run_all_stages(
+    history: DataFrame, work_path: str, cleaned_path: str, start_over: bool = False
+) -> list[StageCount]:
     """Bring ``cleaned_path`` up to date with ``history``.
 
-    The topic, the raw folder and the progress of both stay under ``work_path``. A second run thus
-    goes on where the first one stopped, and adds no row if that had finished.
+    The ``topic``, the ``raw`` folder and the progress of both stay under ``work_path``. A second
+    run thus goes on where the first one stopped, and adds no row if that had finished. With
+    ``start_over`` every trip is sent and lands once more, and the cleaning removes the repeats.
     """
     spark = history.sparkSession
     topic, raw_path = FolderTopic(f"{work_path}/topic"), f"{work_path}/raw"
-    replay = run_replay(history, topic, f"{work_path}/progress.json")
+    replay = run_replay(history, topic, f"{work_path}/progress.json", start_over=start_over)
     run_ingest(spark, topic, raw_path, f"{work_path}/checkpoint")
     cleaning = run_cleaning(spark, [raw_path], cleaned_path)
     counts = [
         StageCount("replay", replay.last_trip_id + replay.remaining, replay.last_trip_id),
-        StageCount("ingest", replay.last_trip_id, cleaning.rows_in),
+        StageCount("ingest", topic.read(spark).count(), cleaning.rows_in),
         StageCount("cleaning", cleaning.rows_in, cleaning.rows_out),
     ]
     for count in counts:
         log.info("%s", count)
     return counts
+
+
+def rows_by_file(history: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Per ``source_file``, how many rows of each table carry the ``trip_id`` of one of its rows."""
+    marked = (rows.select("trip_id", F.lit(name).alias("table")) for name, rows in tables.items())
+    counts = (F.count_if(F.col("table") == name).alias(name) for name in tables)
+    by_trip = union_all(marked).groupBy("trip_id").agg(*counts)
+    numbered = TripNumbering(history.select("source_file", "source_row")).rows()
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in tables)
+    return numbered.join(by_trip, "trip_id", "left").groupBy("source_file").agg(*totals)
+
+
+def resend_outcomes(
+    resent: DataFrame, landed: DataFrame, earlier_raw: DataFrame, cleaned: DataFrame
+) -> DataFrame:
+    """What became of each ``resent`` message: dropped, duplicate, rejected or recovered."""
+    outcome = {
+        "dropped": "has_landed IS NULL",
+        "duplicate": "was_known",
+        "rejected": "is_kept IS NULL",
+        "recovered": "true",
+    }
+    return (
+        resent.select(key_number("msg_key").alias("trip_id"), *MESSAGE_KEY)
+        .join(landed.selectExpr("trip_id", "true AS has_landed"), "trip_id", "left")
+        .join(earlier_raw.selectExpr("trip_id", "true AS was_known").distinct(), "trip_id", "left")
+        .join(cleaned.selectExpr("trip_id", "true AS is_kept", "total_amount"), "trip_id", "left")
+        .select("trip_id", *MESSAGE_KEY, first_name_where(outcome).alias("outcome"), "total_amount")
+        .withColumn("total_amount", F.expr("IF(outcome = 'recovered', total_amount, NULL)"))
+    )

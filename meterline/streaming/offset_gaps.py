@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators.ordered import with_previous
 from meterline.schemas import BIGINT, BOOLEAN, INT, MESSAGE_KEY, SEND_ORDER, TIME, layout
-from meterline.sources.keyed_table import KeyedTable
+from meterline.sources.keyed_table import IDS_PER_BUCKET, KeyedTable
 from meterline.sources.scratch import cached
 from meterline.sources.topics import Topic
 from meterline.streaming.runner import LiveTable, run_stream
@@ -24,7 +24,8 @@ class OffsetGaps(LiveTable):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.borders = KeyedTable(spark, path, _BORDERS, MESSAGE_KEY)
+        by_offset = f"kafka_offset DIV {IDS_PER_BUCKET}"
+        self.borders = KeyedTable(spark, path, _BORDERS, MESSAGE_KEY, by_offset)
 
     def follow(self, topic: Topic, checkpoint: str, interval: str | None = None) -> None:
         positions = topic.stream(self.borders.spark).select(*SEND_ORDER)
@@ -55,7 +56,7 @@ class OffsetGaps(LiveTable):
             F.max("sent_at").alias("sent_at"), F.bool_or("follows_one").alias("follows_one")
         )
         with cached(met.where(_IS_OPEN)) as fresh:
-            stored = self.borders.read_near(fresh, "kafka_offset", before=batch_id)
+            stored = self.borders.read_near(fresh, before=batch_id)
             merged = fresh.alias("fresh").join(stored.alias("stored"), list(MESSAGE_KEY), "left")
             self.borders.upsert(
                 merged.selectExpr(

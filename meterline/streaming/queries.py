@@ -5,18 +5,23 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-
-from meterline.plans.cleaning.job import NothingSurvived
-from meterline.schemas import CLEANED, DECODED, LANDING_ORDER, RAW
-from meterline.sources.scratch import scratch_folder
+from pyspark.sql import functions as F
+
+from meterline.functions.payload import key_number
+from meterline.plans.cleaning.job import NothingSurvived, run_cleaning
+from meterline.plans.replay.resend import resend_lost
+from meterline.schemas import CLEANED, DECODED, LANDING_ORDER, RAW, SEND_ORDER
+from meterline.sources.delivery_log import DeliveryLog
+from meterline.sources.scratch import materialize, scratch_folder
 from meterline.sources.tables import no_rows, read_parquet, read_table, table_path
-from meterline.sources.topics import message_topic
+from meterline.sources.topics import FolderTopic, continuing_topic, message_topic
 from meterline.sources.trip_store import FolderTripStore, stored_trips
 from meterline.streaming import end_to_end, ingest, recovery, refine
 from meterline.streaming.delivery_match import DeliveryMatch
 from meterline.streaming.district_totals import DistrictTotals
 from meterline.streaming.offset_gaps import OffsetGaps
 from meterline.streaming.runner import LiveTable
+from meterline.streaming.versions import TripVersions
 from meterline.streaming.windows import RejectAlerts, SendSessions, ZoneWindows
 
 log = logging.getLogger(__name__)
@@ -78,12 +83,46 @@ def topic_to_both_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_to_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned trips after the history has gone through replay, ingest and cleaning."""
     work, cleaned = _new_folders(spark, "stages", "cleaned")
-    try:
-        end_to_end.run_all_stages(read_table(spark, data_dir, "trip_history"), work, cleaned)
-    except NothingSurvived as error:
-        log.error("%s", error)
-        return no_rows(spark, CLEANED).drop(*LANDING_ORDER)
-    return read_parquet(spark, CLEANED, cleaned).drop(*LANDING_ORDER)
+    history = read_table(spark, data_dir, "trip_history")
+    job = partial(end_to_end.run_all_stages, history, work)
+    return _cleaned_by(spark, job, cleaned).drop(*LANDING_ORDER)
+
+
+def replay_start_over(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all stages, start over, and count each file's rows in each output both times."""
+    work, cleaned_path = _new_folders(spark, "stages", "cleaned")
+    history = read_table(spark, data_dir, "trip_history")
+
+    def replay(number: int) -> DataFrame:
+        job = partial(end_to_end.run_all_stages, history, work, start_over=number > 1)
+        cleaned = _cleaned_by(spark, job, cleaned_path)
+        messages = FolderTopic(f"{work}/topic").read(spark)
+        counts = end_to_end.rows_by_file(
+            history,
+            topic_messages=messages.withColumn("trip_id", key_number("msg_key")),
+            raw_rows=read_parquet(spark, RAW, f"{work}/raw"),
+            cleaned_rows=cleaned,
+        )
+        return materialize(counts.select(F.lit(number).alias("replay_no"), "*"))
+
+    return replay(1).union(replay(2))
+
+
+def recover_lost_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resend each lost trip, land it, clean the whole raw table and tell what became of it."""
+    resent, reports, landed, checkpoint, cleaned_path = _new_folders(
+        spark, "topic", "reports", "raw", "checkpoint", "cleaned"
+    )
+    table = partial(read_table, spark, data_dir)
+    used = table("trip_messages").select(*SEND_ORDER).union(table("raw_trips").select(*SEND_ORDER))
+    topic, deliveries = continuing_topic(resent, used), DeliveryLog(spark, reports)
+    resend_lost(table("delivery_reports"), table("trip_history"), topic, deliveries)
+    ingest.run_ingest(spark, topic, landed, checkpoint)
+    job = partial(run_cleaning, spark, [table_path(data_dir, "raw_trips"), landed])
+    cleaned = _cleaned_by(spark, job, cleaned_path)
+    return end_to_end.resend_outcomes(
+        topic.read(spark), read_parquet(spark, RAW, landed), table("raw_trips"), cleaned
+    )
 
 
 def stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +171,21 @@ def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return _followed(spark, data_dir, partial(DeliveryMatch, spark, reports_path))
 
 
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each trip and when it held, so that corrections can be audited."""
+    return _followed(spark, data_dir, partial(TripVersions, spark))
+
+
+def _cleaned_by(spark: SparkSession, job: Callable[[str], object], cleaned_path: str) -> DataFrame:
+    """The table that a job writes to ``cleaned_path``; no rows if none survives."""
+    try:
+        job(cleaned_path)
+    except NothingSurvived as error:
+        log.error("%s", error)
+        return no_rows(spark, CLEANED)
+    return read_parquet(spark, CLEANED, cleaned_path)
+
+
 def _followed(spark: SparkSession, data_dir: str, open_at: Callable[[str], LiveTable]) -> DataFrame:
     """The content of a new live table after all messages of the data folder."""
     path, checkpoint = _new_folders(spark, "table", "checkpoint")

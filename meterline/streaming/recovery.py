@@ -21,7 +21,7 @@ def run_restart_drill(spark: SparkSession, messages: DataFrame, work_path: str)
 
     def start_ingest() -> list[str]:
         run_ingest(spark, topic, raw_path, f"{work_path}/checkpoint")
-        return files.list_names(spark, raw_path)
+        return files.list_names(spark, raw_path, "*/load=*")
 
     halfway = "min(kafka_timestamp) + (max(kafka_timestamp) - min(kafka_timestamp)) / 2"
     is_early = F.col("kafka_timestamp") <= messages.selectExpr(halfway).scalar()

@@ -11,7 +11,7 @@ from meterline.plans.cleaning import rules
 from meterline.plans.messages.gate import kept_messages
 from meterline.schemas import BIGINT, CLEANED, SEND_ORDER, layout
 from meterline.sources import files
-from meterline.sources.keyed_table import KeyedTable
+from meterline.sources.keyed_table import BY_TRIP_ID, KeyedTable
 from meterline.sources.scratch import cached
 from meterline.sources.tables import read_parquet
 from meterline.sources.topics import Topic
@@ -50,12 +50,13 @@ def run_dedup(
     overload one task.
     """
     files.make_folder(spark, output_path)
-    seen = KeyedTable(spark, f"{checkpoint}/seen-ids", layout(trip_id=BIGINT), ["trip_id"])
+    ids = layout(trip_id=BIGINT)
+    seen = KeyedTable(spark, f"{checkpoint}/seen-ids", ids, ["trip_id"], BY_TRIP_ID)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         firsts = first_per_key(batch, ["trip_id"], SEND_ORDER)
         with cached(firsts) if batch_id > 0 else nullcontext():
-            known = seen.read_near(firsts, "trip_id", before=batch_id)
+            known = seen.read_near(firsts, before=batch_id)
             load = append_batch(firsts.join(known, "trip_id", "left_anti"), output_path, batch_id)
         seen.upsert(read_parquet(spark, seen.schema, load), batch_id)
 

@@ -30,24 +30,32 @@ def _upsert_into(table: KeyedTable) -> Sink:
 
 
 class ZoneWindows(LiveTable):
-    """Kept messages and their fares per pickup zone, over hours that start every 15 minutes."""
+    """Kept messages and their fares per pickup zone, over hours that start every 15 minutes.
+
+    The stream keeps quarter hours, so a message counts once. Four of them are added up on reading.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = layout(window_start=TIME, pulocationid=BIGINT, messages=BIGINT, fare_sum=DOUBLE)
-        self.table = KeyedTable(spark, path, schema, ["window_start", "pulocationid"])
+        schema = layout(quarter=TIME, pulocationid=BIGINT, messages=BIGINT, fare_sum=DOUBLE)
+        self.table = KeyedTable(spark, path, schema, ["quarter", "pulocationid"])
 
     def follow(self, topic: Topic, checkpoint: str, interval: str | None = None) -> None:
         messages = topic.stream(self.table.spark)
         totals = (
             kept_messages(messages, ["pickup_ts", "pulocationid", "fare_amount"])
-            .groupBy(F.window("pickup_ts", "60 minutes", "15 minutes"), "pulocationid")
+            .groupBy(F.window("pickup_ts", "15 minutes"), "pulocationid")
             .agg(F.count("*").alias("messages"), F.sum("fare_amount").alias("fare_sum"))
-            .withColumn("window_start", F.col("window.start"))
+            .withColumn("quarter", F.col("window.start"))
         )
         run_stream(totals, [_upsert_into(self.table)], checkpoint, "zones", interval, "update")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return (
+            self.table.read()
+            .groupBy(F.window("quarter", "60 minutes", "15 minutes"), "pulocationid")
+            .agg(F.sum("messages").alias("messages"), F.sum("fare_sum").alias("fare_sum"))
+            .selectExpr("window.start AS window_start", "* EXCEPT (window)")
+        )
 
 
 class RejectAlerts(LiveTable):

@@ -26,7 +26,7 @@ OLD_LOADER = StructType(
         if field.name not in ("airport_fee", "cbd_congestion_fee")
     ]
 )
-FILE_SCHEMAS = {name: schema for name, schema in TABLE_SCHEMAS.items() if name != "cleaned_trips"}
+FILE_SCHEMAS = dict(TABLE_SCHEMAS)
 FILE_SCHEMAS["legacy_trips"] = OLD_LOADER
 
 LONG_FLAGS = ["Infinity", "🚕" * 10, "x" * 11]

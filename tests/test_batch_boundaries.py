@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterline.catalog import QUERIES
-from meterline.schemas import MESSAGES
+from meterline.schemas import DELIVERY_REPORTS, MESSAGES
 from meterline.sources import tables
 from meterline.sources.topics import FolderTopic
 from meterline.streaming import (
@@ -16,12 +16,13 @@ from meterline.streaming import (
     ingest,
     offset_gaps,
     refine,
+    versions,
     windows,
 )
 from meterline.streaming.runner import run_stream
 from tests.compare import assert_same_table, expected
 from tests.hostile import FILES_PER_TABLE
-from tests.rows import frame_of, message, tuples, write
+from tests.rows import frame_of, message, report, tuples, write
 from tests.sessions import session_with
 
 EXACT = (
@@ -34,6 +35,7 @@ EXACT = (
     "stream_reject_alerts",
     "stream_send_sessions",
     "stream_offset_gaps",
+    "trip_version_history",
 )
 
 
@@ -60,7 +62,8 @@ def results(spark, hostile_dir):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
         patch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
-        for module in (delivery_match, district_totals, ingest, offset_gaps, refine, windows):
+        modules = delivery_match, district_totals, ingest, offset_gaps, refine, versions, windows
+        for module in modules:
             patch.setattr(module, "run_stream", run_with_one_failure)
         names = (*EXACT, "stream_dedup", "stream_progress_log")
         return {name: pool.submit(run, name) for name in names}
@@ -98,3 +101,28 @@ def test_a_correction_takes_back_a_huge_fare_to_the_cent_and_empties_its_group(s
     assert tuples(totals.read(), "district", "trips", "fare_sum") == [
         ("West", 3, pytest.approx(10.03, abs=1e-9))
     ]
+
+
+def test_a_waiting_send_is_written_again_only_when_it_is_seen(spark, tmp_path):
+    write(tmp_path / "reports/0.parquet", [report(1, 1, 1), report(1, 1, 2)], DELIVERY_REPORTS)
+    for number, trip_id in enumerate((8, 2)):
+        write(tmp_path / f"topic/{number}.parquet", [message(trip_id, number)], MESSAGES, number)
+    match = delivery_match.DeliveryMatch(spark, str(tmp_path / "reports"), str(tmp_path / "match"))
+    match.follow(FolderTopic(str(tmp_path / "topic"), files_per_batch=1), str(tmp_path / "state"))
+    assert tuples(match.read()) == [(1, 1, 1, 1, 0, 0)]
+    second_write = spark.read.parquet(f"{match.sends.path}/{1:012}-{1:012}")
+    assert tuples(second_write, "msg_key", "seen") == [(b"2", True)]
+
+
+def test_a_late_message_splits_a_version(spark, tmp_path):
+    batches = [message(1, 0), message(1, 5), message(1, 6)], [message(1, 3, fare_amount=9.0)]
+    for number, messages in enumerate(batches):
+        write(tmp_path / f"topic/{number}.parquet", messages, MESSAGES, arrival=number)
+    table = versions.TripVersions(spark, str(tmp_path / "versions"))
+    table.follow(FolderTopic(str(tmp_path / "topic"), files_per_batch=1), str(tmp_path / "state"))
+    seconds = "second(valid_from)", "second(valid_to)"
+    assert tuples(table.read().selectExpr("version_no", *seconds, "messages", "fare_amount")) == [
+        (1, 0, 3, 1, 20),
+        (2, 3, 5, 1, 9),
+        (3, 5, None, 2, 20),
+    ]

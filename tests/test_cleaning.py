@@ -1,13 +1,15 @@
 """The cleaning rules at their edges, their fallbacks, and the job around them."""
 
+import json
 import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.errors import JobError
-from meterline.plans.cleaning import inspection, rules
+from meterline.plans.cleaning import inspection, job, queries, rules
 from meterline.plans.cleaning.job import NothingSurvived, run_cleaning, write_rejects
 from meterline.plans.cleaning.rules import Fallbacks
 from meterline.plans.cleaning.tables import cleaned_trips
@@ -221,15 +223,50 @@ def test_a_raw_folder_with_zoned_times_and_narrow_columns_is_accepted(spark, tmp
     assert tuples(cleaned, "kafka_offset", "pulocationid", "pickup_ts") == [(0, 100, at())]
 
 
-def test_rejects_are_written_whole_and_never_over_an_existing_folder(spark, tmp_path):
+def test_each_run_writes_its_rejects_whole_to_a_folder_of_its_own(spark, tmp_path):
     rows = [raw_row(1, 0, extra=-1.0)] * 3
     raw, quarantine = [write(tmp_path / "raw.parquet", rows, RAW)], str(tmp_path / "rejects")
-    write_rejects(spark, raw, quarantine)
-    with pytest.raises(JobError, match="exists already"):
-        write_rejects(spark, raw, quarantine)
-    rejects = spark.read.parquet(quarantine)
-    assert rejects.columns == [*RAW.names, "rule_name"]
-    assert tuples(rejects, "extra", "rule_name") == [(-1.0, "duplicate")] * 2
+    folders = {write_rejects(spark, raw, quarantine) for _ in range(2)}
+    assert len(folders) == 2
+    for rejects in map(spark.read.parquet, folders):
+        assert rejects.columns == [*RAW.names, "rule_name"]
+        assert tuples(rejects, "extra", "rule_name") == [(-1.0, "duplicate")] * 2
+
+
+def test_a_failed_write_leaves_the_former_table(spark, tmp_path, monkeypatch):
+    cleaned = str(tmp_path / "cleaned")
+    run_cleaning(spark, [write(tmp_path / "old.parquet", [raw_row(1, 0)], RAW)], cleaned)
+    monkeypatch.setattr(job, "utc_now", lambda: F.raise_error("simulated crash").cast("int"))
+    with pytest.raises(Exception, match="simulated crash"):
+        run_cleaning(spark, [write(tmp_path / "new.parquet", [raw_row(2, 0)], RAW)], cleaned)
+    assert tuples(spark.read.parquet(cleaned), "trip_id") == [(1,)]
+
+
+def test_columns_known_to_be_unfilled_settle_the_fallbacks_without_a_scan():
+    assert rules.decide_fallbacks(None, ["dropoff_ts", "payment_type"]) == Fallbacks(True, True)
+
+
+@pytest.mark.parametrize("survivors", [0, 7])
+def test_the_report_shows_the_schema_and_whole_sample_rows(spark, tmp_path, survivors):
+    rows = [raw_row(None, 0, extra=NAN), *(raw_row(n, n, extra=-1.0) for n in range(survivors))]
+    entries = tuples(queries.clean_run_report(spark, write_tables(tmp_path, raw_trips=rows)))
+
+    def shown(name):
+        return [json.loads(row_json) for section, _, _, row_json in entries if section == name]
+
+    schema = {item: kind for section, item, kind, _ in entries if section == "raw_schema"}
+    assert schema == {field.name: field.dataType.simpleString() for field in RAW}
+    assert [row["extra"] for row in shown("raw_sample")] == [None, -1, -1, -1, -1][: len(rows)]
+    assert [row["extra"] for row in shown("cleaned_sample")] == [1] * min(survivors, 5)
+    assert all(list(row) == CLEANED.names for row in shown("cleaned_sample"))
+    assert shown("raw_sample")[0]["pickup_ts"] == "2025-01-06 10:00:00"
+
+
+def test_a_preview_cleans_only_as_many_ids_as_it_needs(spark):
+    rows = [raw_row(n, 1000 + n) for n in range(500)]
+    rows += [raw_row(n, n, fare_amount=0.0) for n in range(30)]
+    head = tuples(inspection.first_cleaned(frame(spark, rows, RAW), count=3), "trip_id")
+    assert head[:3] == [(30,), (31,), (32,)] and len(head) < 100
 
 
 @pytest.mark.parametrize("ids", [[1, 1], [1, None]])
@@ -239,10 +276,8 @@ def test_the_audit_fails_on_a_cleaned_table_with_bad_ids(spark, ids):
         inspection.audit_ids(trips, trips)
 
 
-def test_reports_read_the_cleaned_table_once_it_is_written(spark, tmp_path):
-    folder = write_tables(tmp_path, raw_trips=[raw_row(1, 0), raw_row(1, 1), raw_row(2, 2)])
-    on_the_fly = tuples(cleaned_trips(spark, folder))
+def test_reports_never_answer_from_a_stale_cleaned_table(spark, tmp_path):
+    folder = write_tables(tmp_path, raw_trips=[raw_row(1, 0)])
     run_cleaning(spark, [table_path(folder, "raw_trips")], table_path(folder, "cleaned_trips"))
-    stored = cleaned_trips(spark, folder)
-    assert all("cleaned_trips" in path for path in stored.inputFiles())
-    assert tuples(stored) == on_the_fly
+    write(tmp_path / "raw_trips.parquet" / "later.parquet", [raw_row(2, 1)], RAW)
+    assert tuples(cleaned_trips(spark, folder), "trip_id") == [(1,), (2,)]

@@ -21,47 +21,58 @@ def run(command, folder):
 def test_from_plain_trip_files_to_the_audited_cleaned_table(spark, tmp_path, capsys, caplog):
     trips = [trip(), trip(fare_amount=-1.0), trip(pulocationid=0), trip(passenger_count=0.0)]
     write(tmp_path / "january.parquet", trips, TRIP)
+    write_tables(tmp_path)
     for command in (
         "replay --history {0}/january.parquet --plain-files --topic {0}/topic --progress {0}/sent",
         "ingest --topic {0}/topic --output {0}/raw --checkpoint {0}/one --once",
         "load-store --topic {0}/topic --store {0}/store --set-aside {0}/refused"
         " --checkpoint {0}/two --once",
         "clean --raw {0}/raw --cleaned {0}/cleaned --set-aside {0}/rejects",
+        "clean --raw {0}/raw --cleaned {0}/cleaned --set-aside {0}/rejects",
+        "merge-loads --raw {0}/raw",
+        "publish-mart --cleaned {0}/cleaned --zones {0}/taxi_zones.parquet --output {0}/mart",
         "audit --raw {0}/raw --cleaned {0}/cleaned --trip-id 4",
     ):
         assert run(command, tmp_path) == 0
 
     assert FolderTripStore(spark, f"{tmp_path}/store").read().count() == 4
-    assert tuples(spark.read.parquet(f"{tmp_path}/rejects"), "trip_id") == [(3,)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/rejects"), "trip_id") == [(3,), (3,)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/mart/zones"), "locationid") == [(100,), (200,)]
     assert tuples(spark.read.parquet(f"{tmp_path}/cleaned"), "trip_id") == [(1,), (4,)]
     assert "rows_removed" in caplog.text and "distinct_ids" in capsys.readouterr().out
 
 
+RAW = "--raw {0}/raw_trips.parquet"
+TOPIC = "--topic {0}/trip_messages.parquet"
+HISTORY = "--history {0}/trip_history.parquet"
+REPORTS = "--reports {0}/delivery_reports.parquet"
+OUT = "{0}/out"
+
+
 @pytest.mark.parametrize(
-    "command",
+    ("command", "column", "values"),
     [
-        "query --name clean_funnel --data {0} --output {0}/out",
-        "run-all --history {0}/trip_history.parquet --work {0}/work --cleaned {0}/out",
-        "resend --history {0}/trip_history.parquet --reports {0}/delivery_reports.parquet"
-        " --output {0}/out",
-        "correct-store --topic {0}/trip_messages.parquet --store {0}/out",
-        "update-cleaned --raw {0}/raw_trips.parquet --topic {0}/trip_messages.parquet"
-        " --output {0}/out",
-        "backfill --legacy {0}/legacy_trips.parquet --raw {0}/raw_trips.parquet --output {0}/out",
-        "salvage --topic {0}/trip_messages.parquet --raw {0}/raw_trips.parquet --output {0}/out",
-        "compact --raw {0}/raw_trips.parquet --output {0}/out --dates 2025-01-06",
-        f"stream-clean {STREAM}",
-        f"stream-dedup {STREAM}",
-        f"watch-zones {STREAM}",
-        f"watch-rejects {STREAM}",
-        f"watch-bursts {STREAM}",
-        f"watch-gaps {STREAM}",
-        f"watch-districts {STREAM} --zones {{0}}/taxi_zones.parquet",
-        f"watch-deliveries {STREAM} --reports {{0}}/delivery_reports.parquet",
+        (f"query --name clean_summary --data {{0}} --output {OUT}", "cleaned_rows", [1]),
+        (f"run-all {HISTORY} --work {{0}}/work --cleaned {OUT} --start-over", "trip_id", [1]),
+        (f"resend {HISTORY} {REPORTS} --topic {OUT}", "kafka_offset", [0]),
+        (f"correct-store {TOPIC} --store {OUT}", "fare_amount", [None, 20]),
+        (f"update-cleaned {RAW} {TOPIC} --output {OUT}", "total_amount", [28.75]),
+        (f"backfill --legacy {{0}}/legacy_trips.parquet {RAW} --output {OUT}", "trip_id", [2]),
+        (f"salvage {TOPIC} {RAW} --output {OUT}", "fare_amount", [7.5]),
+        (f"compact {RAW} --output {OUT} --dates 2025-01-06", "trip_id", [1]),
+        (f"stream-clean {STREAM}", "avg_speed_mph", [15]),
+        (f"stream-dedup {STREAM}", "trip_id", [1]),
+        (f"watch-zones {STREAM}", "fare_sum", [20]),
+        (f"watch-rejects {STREAM}", "dropped", [1]),
+        (f"watch-bursts {STREAM}", "messages", [2]),
+        (f"watch-gaps {STREAM}", "kafka_offset", [0, 2]),
+        (f"watch-versions {STREAM}", "version_no", [None, 1]),
+        (f"watch-districts {STREAM} --zones {{0}}/taxi_zones.parquet", "usual_fares", [None, 20]),
+        (f"watch-deliveries {STREAM} {REPORTS}", "seen", [*[None] * 4, True, True]),
     ],
-    ids=lambda command: command.split()[0],
+    ids=lambda value: value.split()[0] if isinstance(value, str) else "",
 )
-def test_a_command_writes_its_output(spark, tmp_path, command):
+def test_a_command_writes_its_output(spark, tmp_path, command, column, values):
     texts = {"tpep_pickup_datetime": "NaT", "tpep_dropoff_datetime": "NaT"}
     write_tables(
         tmp_path,
@@ -72,7 +83,9 @@ def test_a_command_writes_its_output(spark, tmp_path, command):
         delivery_reports=[report(1, 1, 1, error_text="timed out"), report(1, 1, 2)],
     )
     assert run(command, tmp_path) == 0
-    assert not spark.read.parquet(f"{tmp_path}/out", recursiveFileLookup=True).isEmpty()
+    everything = {"recursiveFileLookup": True, "mergeSchema": True, "pathGlobFilter": "*.parquet"}
+    written = spark.read.parquet(f"{tmp_path}/out", **everything)
+    assert [value for (value,) in tuples(written, column)] == values
 
 
 def test_a_job_that_refuses_to_go_on_gives_status_one(spark, tmp_path, caplog):

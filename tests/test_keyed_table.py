@@ -61,7 +61,19 @@ def test_merging_keeps_folders_few_and_spares_the_first_load(table):
     assert len(folders_read()) == 1 and tuples(table.read()) == content
 
 
-def test_reading_near_a_batch_skips_distant_keys(table):
-    table.upsert(rows_of(table, (1, "a"), (10**9, "a")))
-    table.upsert(rows_of(table, (1, "b"), (10**12, "b")))
-    assert tuples(table.read_near(rows_of(table, (1, None), (2, None)), "key")) == [(1, "b")]
+def test_a_scattered_batch_opens_only_its_own_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], bucket="key DIV 10")
+    table.upsert(rows_of(table, *((10 * n, "a") for n in range(-10, 130))))
+    table.upsert(rows_of(table, (0, "b"), (10, "b")))
+    touched = range(-10, 130, 2)
+    near = table.read_near(rows_of(table, *((10 * n, None) for n in touched)))
+    assert tuples(near) == [(10 * n, "a" if n else "b") for n in touched]
+    opened = {Path(path).parent.name for path in near.inputFiles()}
+    assert opened == {f"bucket={n}" for n in touched}
+    assert table.read_near(rows_of(table)).isEmpty()
+
+
+def test_rows_that_were_written_without_buckets_are_still_found(table):
+    table.upsert(rows_of(table, (1, "a")))
+    bucketed = KeyedTable(table.spark, table.path, SCHEMA, ["key"], bucket="key DIV 10")
+    assert tuples(bucketed.read_near(rows_of(table, (1, None)))) == [(1, "a")]

@@ -8,8 +8,9 @@ import pytest
 from meterline.errors import JobError
 from meterline.plans.cleaning.incremental import IncrementalCleanedTable
 from meterline.plans.maintenance.backfill import run_backfill, run_salvage
-from meterline.plans.maintenance.compaction import RAW_BY_DAY, run_compaction
+from meterline.plans.maintenance.compaction import RAW_BY_DAY, merge_daily_loads, run_compaction
 from meterline.schemas import MESSAGES, RAW
+from meterline.sources import files
 from meterline.sources.tables import read_parquet
 from meterline.sources.topics import FolderTopic
 from meterline.streaming.ingest import run_ingest
@@ -62,9 +63,24 @@ def test_a_folder_is_not_compacted_onto_itself(spark, tmp_path):
         run_compaction(spark, [str(tmp_path)], f"{tmp_path}/")
 
 
+def test_only_past_days_with_several_loads_are_merged(spark, tmp_path, monkeypatch):
+    def land(day, trip_id):
+        monkeypatch.setattr(files, "today", lambda: date(2025, 1, day))
+        files.append_once(frame(spark, [raw_row(trip_id, 0)], RAW), str(tmp_path), f"n{trip_id}")
+
+    for trip_id, day in enumerate([6, 6, 7, 8, 8]):
+        land(day, trip_id)
+    assert merge_daily_loads(spark, str(tmp_path)) == [date(2025, 1, 6)]
+    assert merge_daily_loads(spark, str(tmp_path)) == []
+    for retried in (0, 2):
+        land(9, retried)
+    assert len(files.list_names(spark, str(tmp_path), "landed=*/load=*")) == 4
+    assert tuples(read_parquet(spark, RAW, str(tmp_path)), "trip_id") == [(n,) for n in range(5)]
+
+
 def cleaned_table(spark, tmp_path, raw_rows):
-    raw = read_parquet(spark, RAW, write(tmp_path / "raw.parquet", raw_rows, RAW))
-    table = IncrementalCleanedTable(raw, str(tmp_path / "cleaned"))
+    write(tmp_path / "raw folder" / "0.parquet", raw_rows, RAW)
+    table = IncrementalCleanedTable(spark, [f"{tmp_path}/raw folder"], str(tmp_path / "cleaned"))
     table.create_if_missing()
     return table
 
@@ -97,3 +113,14 @@ def test_a_merge_can_switch_a_skipped_rule_back_on(spark, tmp_path):
     assert tuples(table.read(), "trip_id") == [(1,)]
     table.merge(frame(spark, [message(2, 2)], MESSAGES))
     assert tuples(table.read(), "trip_id") == [(2,)]
+
+
+def test_rows_that_land_between_two_merges_are_cleaned_too(spark, tmp_path):
+    table = cleaned_table(spark, tmp_path, [raw_row(1, 5)])
+    table.merge(frame(spark, [message(1, 5), message(4, 6)], MESSAGES))
+    later = [raw_row(2, 7), raw_row(4, 6), raw_row(1, 0, fare_amount=1.0)]
+    write(tmp_path / "raw folder" / "1.parquet", later, RAW)
+    for _ in range(2):
+        table.merge(frame(spark, [message(2, 7), message(3, 8)], MESSAGES))
+    assert tuples(table.read(), "trip_id", "fare_amount") == [(1, 1), (2, 20), (3, 20), (4, 20)]
+    assert table.trips.version() == 2

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from meterline.operators.components import connected_components
 from meterline.operators.id_sets import absent_ranges
 from meterline.operators.joins import lookup_join, salted_join, within_ranges_of
+from meterline.operators.key_ranges import key_quantiles, sorted_first_per_key
 from meterline.operators.kmeans import kmeans
 from meterline.operators.ordered import running_totals, with_previous
 from meterline.operators.percentiles import percentile_of, rank_values
-from meterline.operators.ranking import sorted_first_per_key
 from meterline.operators.skew import hot_key_splits
 from meterline.sources.scratch import materialize
 from tests.rows import frame_of, tuples
@@ -90,10 +90,19 @@ def test_no_task_of_a_salted_join_gets_a_whole_hot_key(large):
     assert sum(sizes) == 60_000 and max(sizes) < 15_000
 
 
-def test_sorted_first_rows_come_out_in_key_order(session):
-    firsts = sorted_first_per_key(a_third_on_key_zero(session, 3000), "key", [F.desc("id")])
-    wanted = [(2997, 0), *((n, n) for n in range(3000) if n % 3)]
-    assert [tuple(row) for row in firsts.collect()] == wanted
+def test_sorted_first_rows_come_out_in_key_order_and_in_even_tasks(session):
+    rows = a_third_on_key_zero(session, 3000)
+    (quantiles,) = rows.select(key_quantiles(rows, "key", "id")).first()
+    firsts = sorted_first_per_key(rows, "key", [F.desc("id")], quantiles)
+    placed = firsts.withColumn("task", F.spark_partition_id()).collect()
+    assert [row[:2] for row in placed] == [(2997, 0), *((n, n) for n in range(3000) if n % 3)]
+    assert max(Counter(row.task for row in placed).values()) < 1.2 * 3000 * 8 / len(quantiles)
+
+
+def test_a_range_filter_keeps_pruning_for_a_widely_scattered_batch(spark):
+    batch = spark.range(2000).selectExpr("(id DIV 10) * 10000000000 + id % 10 * 2000000 AS id")
+    between = spark.range(200).selectExpr("id * 10000000000 + 5000000000 AS id")
+    assert tuples(batch.union(between).where(within_ranges_of(batch, "id"))) == tuples(batch)
 
 
 @pytest.mark.parametrize("step", [1, 2**21])

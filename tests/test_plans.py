@@ -55,10 +55,28 @@ def test_a_report_shuffles_verdicts_instead_of_the_columns_behind_them(spark, sa
     assert "store_and_fwd_flag" not in columns_read(revenue)
 
 
-def test_one_range_shuffle_removes_repeats_and_sorts(spark, sample_dir, hostile_dir):
-    even, skewed = (read_table(spark, folder, "raw_trips") for folder in (sample_dir, hostile_dir))
-    assert shuffles(rules.sorted_first_rows(even)) == ["rangepartitioning"]
-    assert shuffles(rules.sorted_first_rows(skewed)) == ["rangepartitioning", "hashpartitioning"]
+def test_one_shuffle_without_sampling_removes_repeats_and_sorts(spark, sample_dir):
+    raw = read_table(spark, sample_dir, "raw_trips")
+    even, skewed = (rules.sorted_first_rows(raw, [*ids, *range(9, 40)]) for ids in ([7, 8], [7, 7]))
+    assert shuffles(even) == ["shufflepartitionidpassthrough"]
+    assert plan_of(even).count("FileScan") == 1 and plan_of(even).count("Sort ") == 1
+    assert shuffles(skewed) == ["shufflepartitionidpassthrough", "hashpartitioning"]
+    assert "IsNotNull(trip_id), EqualTo(trip_id,7)]" in plan_of(skewed)
+
+
+def test_a_preview_pushes_its_bound_down_to_parquet(spark, sample_dir):
+    assert "LessThanOrEqual(trip_id," in plan_of(QUERIES["first_trips_preview"](spark, sample_dir))
+
+
+@pytest.mark.parametrize("name", ["approx_metric_quantiles", "approx_distinct_trips"])
+def test_the_sketches_of_a_busy_group_are_merged_in_two_steps(spark, sample_dir, name):
+    *_, second, first = re.findall(r"Exchange (.*)", plan_of(QUERIES[name](spark, sample_dir)))
+    assert "lane" in first and "lane" not in second
+
+
+def test_a_topic_has_the_same_plan_as_a_file_and_as_a_folder(spark, sample_dir, hostile_dir):
+    for folder in (sample_dir, hostile_dir):
+        assert shuffles(QUERIES["decode_messages"](spark, folder)) == []
 
 
 def test_a_lookup_is_pushed_down_to_parquet(spark, sample_dir):

@@ -8,15 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterline.errors import JobError
-from meterline.plans.replay import job
+from meterline.plans.replay import job, queries
 from meterline.plans.replay.deliveries import batch_outcomes
-from meterline.plans.replay.job import ReplayReport, run_replay
+from meterline.plans.replay.job import NothingConfirmed, ReplayReport, run_replay
 from meterline.plans.replay.numbering import TripNumbering
-from meterline.schemas import DELIVERY_REPORTS, HISTORY
+from meterline.plans.replay.resend import resend_lost
+from meterline.schemas import DELIVERY_REPORTS, HISTORY, MESSAGE_KEY, RAW, SEND_ORDER
 from meterline.sources.delivery_log import DeliveryLog
-from meterline.sources.progress import load_progress, save_progress
+from meterline.sources.progress import Progress, load_progress, save_progress
 from meterline.sources.tables import read_parquet, read_table, read_trip_files
 from meterline.sources.topics import FolderTopic
+from meterline.streaming.ingest import run_ingest
+from tests.hostile import write_tables
 from tests.rows import NAN, frame, trip, tuples, write
 from tests.sessions import session_with
 
@@ -80,7 +83,8 @@ def test_a_stopped_replay_goes_on_and_a_finished_one_sends_nothing(spark, histor
         return run_replay(history, topic, str(progress), batch_size=5, **options)
 
     assert run(stop_after_batches=2) == ReplayReport(10, 2, last_trip_id=10, remaining=13)
-    assert set(json.loads(progress.read_text())) == {"last_trip_id", "last_updated"}
+    assert load_progress(spark, str(progress)) == Progress(10, ("day-1", 8))
+    assert {"last_trip_id", "last_updated"} < set(json.loads(progress.read_text()))
     assert run(batches_per_commit=2) == ReplayReport(13, 3, last_trip_id=23, remaining=0)
     assert run() == ReplayReport(0, 0, last_trip_id=23, remaining=0)
     assert published_ids(spark, topic) == list(range(1, TRIPS + 1))
@@ -100,27 +104,27 @@ def test_a_stop_before_saving_sends_no_trip_twice(spark, history, topic, progres
 
 def test_an_interrupt_lets_the_write_under_way_finish(spark, history, topic, progress):
     class InterruptedTopic(FolderTopic):
-        def publish(self, messages, first_id, last_id):
+        def publish(self, messages, shipment):
             signal.raise_signal(signal.SIGINT)
-            super().publish(messages, first_id, last_id)
+            super().publish(messages, shipment)
 
     with pytest.raises(KeyboardInterrupt):
         run_replay(history, InterruptedTopic(topic.path), str(progress), 4, batches_per_commit=1)
-    assert load_progress(spark, str(progress)) == 4
+    assert load_progress(spark, str(progress)).trip_id == 4
     assert published_ids(spark, topic) == [1, 2, 3, 4]
 
 
 @pytest.mark.parametrize("arrives", ["trip_id != 12", "trip_id <= 10"])
 def test_progress_never_passes_an_unconfirmed_trip(spark, history, topic, progress, arrives):
     class LossyTopic(FolderTopic):
-        def publish(self, messages, first_id, last_id):
-            super().publish(messages.where(arrives), first_id, last_id)
+        def publish(self, messages, shipment):
+            super().publish(messages.where(arrives), shipment)
 
     deliveries = DeliveryLog(spark, str(progress.parent / "reports"))
     options = {"batch_size": 10, "batches_per_commit": 1, "deliveries": deliveries}
     with pytest.raises(JobError, match="confirmed for trips 11 to 20"):
         run_replay(history, LossyTopic(topic.path), str(progress), **options)
-    assert load_progress(spark, str(progress)) == 10
+    assert load_progress(spark, str(progress)).trip_id == 10
     assert published_ids(spark, topic) == list(range(1, 11))
     outcomes = batch_outcomes(read_parquet(spark, DELIVERY_REPORTS, deliveries.path))
     assert tuples(outcomes, "batch_no", "confirmed", "failed", "safe_id") == [
@@ -141,9 +145,9 @@ def test_a_corrupt_progress_file_means_starting_over(history, topic, progress, c
 def test_a_saved_progress_file_can_be_replaced_and_edited_by_hand(spark, progress, settings):
     session = session_with(spark, settings)
     for trip_id in (5, 1500):
-        save_progress(session, str(progress), trip_id)
+        save_progress(session, str(progress), Progress(trip_id))
     progress.write_text(progress.read_text().replace(": 1500", ": 7"))
-    assert load_progress(session, str(progress)) == 7
+    assert load_progress(session, str(progress)).trip_id == 7
     assert list(progress.parent.iterdir()) == [progress]
 
 
@@ -152,3 +156,69 @@ def test_a_paced_replay_pauses_between_commits_only(history, topic, progress, mo
     monkeypatch.setattr(job, "sleep", pauses.append)
     run_replay(history, topic, str(progress), 12, batches_per_commit=1, pause_seconds=5)
     assert pauses == [5]
+
+
+def filed(spark, *names):
+    rows = [trip(source_file=name, source_row=row) for name in names for row in range(2)]
+    return frame(spark, rows, HISTORY)
+
+
+@pytest.mark.parametrize("progress_is_lost", [False, True])
+def test_a_history_may_grow_only_at_its_end(spark, topic, progress, progress_is_lost):
+    run_replay(filed(spark, "b"), topic, str(progress))
+    if progress_is_lost:
+        progress.write_text("")
+    with pytest.raises(JobError, match="the history has changed"):
+        run_replay(filed(spark, "a", "b"), topic, str(progress))
+    assert run_replay(filed(spark, "b", "c"), topic, str(progress)).records_sent == 2
+    assert published_ids(spark, topic) == [1, 2, 3, 4]
+
+
+def test_starting_over_sends_every_trip_again_at_the_next_offsets(spark, topic, progress):
+    for start_over, sent in ((False, 4), (True, 4), (False, 0)):
+        report = run_replay(filed(spark, "a", "b"), topic, str(progress), start_over=start_over)
+        assert report.records_sent == sent
+    assert published_ids(spark, topic) == [1, 1, 2, 2, 3, 3, 4, 4]
+    assert tuples(topic.read(spark), *MESSAGE_KEY) == sorted((n % 3, n // 3) for n in range(8))
+
+
+def with_oversized(count, *trip_ids):
+    flags = ("Y" * 600 if row + 1 in trip_ids else "N" for row in range(count))
+    return [trip(source_file="a", source_row=n, store_and_fwd_flag=f) for n, f in enumerate(flags)]
+
+
+def test_a_failed_send_is_logged_resent_and_landed(spark, tmp_path, progress, caplog):
+    history = frame(spark, with_oversized(5, 2), HISTORY)
+    topic, reports = FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/reports"
+    strict = FolderTopic(topic.path, max_message_bytes=1000)
+    report = run_replay(history, strict, str(progress), deliveries=DeliveryLog(spark, reports))
+    assert report == ReplayReport(4, 1, 5, 0) and "1 of 5 sends failed" in caplog.text
+
+    saved = progress.read_text()
+    for resent in (1, 0):
+        logged = read_parquet(spark, DELIVERY_REPORTS, reports)
+        assert resend_lost(logged, history, topic, DeliveryLog(spark, reports)) == resent
+    assert progress.read_text() == saved
+
+    run_ingest(spark, topic, f"{tmp_path}/raw", f"{tmp_path}/state")
+    landed = tuples(read_parquet(spark, RAW, f"{tmp_path}/raw"), "trip_id", *SEND_ORDER)
+    assert [row[2:] for row in landed] == [(0, 0), (1, 1), (1, 0), (2, 0), (0, 1)]
+    confirmed = logged.where("error_text IS NULL")
+    assert tuples(confirmed.selectExpr("INT(STRING(msg_key))", "sent_at", *MESSAGE_KEY)) == landed
+
+
+def test_a_batch_with_nothing_confirmed_ends_the_run(spark, tmp_path, progress, caplog):
+    rows = with_oversized(160, 50, *range(100, 151))
+    sends = queries.replay_send_outcomes(spark, write_tables(tmp_path, trip_history=rows))
+    assert tuples(sends, "trip_id", "batch_no", "confirmed", "saved_id") == [
+        (n, (n + 49) // 50, n != 50 and n < 100, 49 if n <= 50 else 99) for n in range(1, 151)
+    ]
+    for send in sends.collect():
+        outcomes = send.payload_bytes <= 1000, not send.error_text, send.kafka_offset is not None
+        assert outcomes == (send.confirmed,) * 3
+    assert "no send of batch 3 was confirmed" in caplog.text
+
+    closed = FolderTopic(f"{tmp_path}/topic", max_message_bytes=1)
+    with pytest.raises(NothingConfirmed):
+        run_replay(filed(spark, "a"), closed, str(progress))
+    assert not progress.exists()

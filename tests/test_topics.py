@@ -1,14 +1,16 @@
 """The two kinds of topic, as far as they can be checked without a broker."""
 
 from datetime import datetime, timezone
+from unittest.mock import MagicMock
 
 import pytest
 
 from meterline.errors import JobError
 from meterline.plans.replay.job import run_replay
-from meterline.schemas import HISTORY, MESSAGES
+from meterline.schemas import DELIVERY_REPORTS, HISTORY, MESSAGES
 from meterline.sources import topics
-from meterline.sources.tables import read_parquet, spread_small_file
+from meterline.sources.delivery_log import DeliveryLog
+from meterline.sources.tables import read_parquet
 from meterline.sources.topics import FolderTopic, from_kafka, open_topic
 from meterline.streaming.ingest import run_ingest
 from tests.kafka_double import RECORD_SCHEMA, connector_double
@@ -64,20 +66,25 @@ def test_replay_and_ingest_work_through_the_connector(spark, tmp_path, monkeypat
     topic = open_topic(ADDRESS, options={"folder": str(tmp_path)})
     history = frame(spark, [trip(source_file="a", source_row=n) for n in range(3)], HISTORY)
 
-    assert run_replay(history, topic, str(tmp_path / "progress")).records_sent == 3
+    log = DeliveryLog(spark, str(tmp_path / "reports"))
+    assert run_replay(history, topic, str(tmp_path / "progress"), deliveries=log).records_sent == 3
     assert tuples(topic.read(spark), "msg_key") == [(b"1",), (b"2",), (b"3",)]
+    reported = tuples(read_parquet(spark, DELIVERY_REPORTS, log.path), "msg_key", "kafka_offset")
+    assert reported == tuples(topic.read(spark), "msg_key", "kafka_offset")
     run_ingest(spark, topic, str(tmp_path / "raw"), str(tmp_path / "state"))
     assert tuples(spark.read.parquet(str(tmp_path / "raw")), "trip_id") == [(1,), (2,), (3,)]
 
 
-def test_only_a_lone_file_of_middling_size_is_spread(spark, tmp_path):
-    rows = [message(n, n) for n in range(3000)]
-    lone_file = write(tmp_path / "topic" / "0.parquet", rows, MESSAGES, compression="none")
-    tiny_file = write(tmp_path / "tiny.parquet", rows[:5], MESSAGES)
+@pytest.mark.parametrize(("intake_limit", "tasks"), [(None, 1), (20_000, 20), (10**6, 64)])
+def test_a_large_batch_is_decoded_by_more_tasks_than_partitions(spark, intake_limit, tasks):
+    cluster = MagicMock()
+    cluster.sparkContext.defaultParallelism = 64
+    open_topic(ADDRESS, intake_limit).stream(cluster)
+    assert cluster.readStream.load.call_args.kwargs["minPartitions"] == tasks
 
-    def tasks(path):
-        messages = spread_small_file(read_parquet(spark, MESSAGES, path), path, "kafka_offset")
-        return messages.rdd.getNumPartitions()
 
-    assert tasks(lone_file) > 1 or spark.sparkContext.defaultParallelism <= 2
-    assert tasks(tiny_file) == tasks(str(tmp_path / "topic")) == 1
+def test_the_offsets_of_another_writer_are_never_reused(spark, tmp_path):
+    write(tmp_path / "topic" / "export.parquet", [message(1, 0)], MESSAGES)
+    history = frame(spark, [trip(source_file="a", source_row=0)], HISTORY)
+    with pytest.raises(JobError, match="another writer"):
+        run_replay(history, FolderTopic(str(tmp_path / "topic")), str(tmp_path / "progress"))
