@@ -28,8 +28,11 @@ def fold(folds: int) -> Column:
 
 
 def stable_sample(rows: DataFrame, count: int) -> DataFrame:
-    """At most ``count`` of the narrow ``rows``, chosen by their hash and so the same every time."""
-    return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(count)
+    """At most ``count`` of the ``rows``, chosen by their hash and so the same every time."""
+    lot = F.xxhash64(*rows.columns)
+    # The last step of a limit is one task, so only a few more rows than it wants are let through.
+    share = (1.1 * count + 1000) / max(rows.count(), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, *rows.columns).limit(count)
 
 
 def text_or_empty() -> Column:

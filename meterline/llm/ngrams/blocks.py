@@ -20,12 +20,15 @@ BLOCKS = "part string, shard int, block binary"
 
 _SCHEMA = pa.schema([("part", pa.string()), ("shard", pa.int32()), ("block", pa.binary())])
 _BLOCK_ROWS = 2**17
+_RUN_ROWS = 2**20
 _MERGE_ROWS = 2**21
 # From this size on, a plane of bytes repays an entropy code of its own.
 _OWN_CODE_BYTES = 512
 # Once a table is written, nothing can need the shuffles behind it again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+Block = tuple[str, int, np.ndarray]
+
 
 def pack(table: np.ndarray) -> bytes:
     """Write each number in as many 7-bit groups as it needs, and a rising column as its steps.
@@ -75,14 +78,27 @@ def deal(part: str, table: np.ndarray, shards: np.ndarray | int) -> pa.RecordBat
     return pa.record_batch([[part] * len(starts), shards[starts].tolist(), blocks], schema=_SCHEMA)
 
 
-def received(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndarray]]:
+def received(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """The part, shard and table of each block, unpacked one at a time."""
     for batch in batches:
         for part, shard, block in zip(batch["part"], batch["shard"], batch["block"]):
             yield part.as_py(), shard.as_py(), unpack(block.as_py())
 
 
-def by_part(blocks: Iterable[tuple[str, int, np.ndarray]]) -> dict[str, np.ndarray]:
+def in_runs(blocks: Iterable[Block]) -> Iterator[list[Block]]:
+    """A stream of blocks in lists of about as many rows as a task can deal at once."""
+    run, rows = [], 0
+    for block in blocks:
+        run.append(block)
+        rows += block[2].shape[1]
+        if rows >= _RUN_ROWS:
+            yield run
+            run, rows = [], 0
+    if run:
+        yield run
+
+
+def by_part(blocks: Iterable[Block]) -> dict[str, np.ndarray]:
     """Received blocks joined into one table for each part."""
     pieces = defaultdict(list)
     for part, _, table in blocks:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterline.llm.batches import slices
 from meterline.llm.ngrams.blocks import (
@@ -22,9 +23,9 @@ from meterline.llm.ngrams.blocks import (
     store,
     summed,
     summed_all,
-    to_shards,
 )
 from meterline.llm.ngrams.layout import BOUNDARY, Layout
+from meterline.llm.ngrams.routes import Route, route_to
 
 # A spectrum tells counts apart below this one.
 MANY = 7
@@ -57,42 +58,44 @@ def count_ngrams(
     another. With ``continuations``, the count of a shorter n-gram is the number of different words
     seen before it, unless it opens a text.
     """
-    counter = _Counter(layout, continuations)
+    route = route_to(layout.shards)
+    counter = _Counter(layout, route, continuations)
+    is_spectrum, is_bigram = (F.col("part") == part for part in (_SPECTRUM, ngram_part(2)))
     partial = texts.mapInArrow(counter.count_longest, BLOCKS)
     longer = partial.limit(0)
     if layout.order > 2:
-        merged = to_shards(partial, layout.shards).mapInArrow(counter.merge_longer, BLOCKS)
+        merged = route.deliver(partial).mapInArrow(counter.merge_longer, BLOCKS)
         stored = store(merged, f"{folder}/longer")
-        is_bigram = stored["part"] == ngram_part(2)
         partial, longer = stored.where(is_bigram), stored.where(~is_bigram)
-    merged = to_shards(partial, layout.shards).mapInArrow(counter.merge_bigrams, BLOCKS)
-    counts = longer.union(store(merged, f"{folder}/shorter"))
-    is_spectrum = counts["part"] == _SPECTRUM
-    return counts.where(~is_spectrum), _whole_spectrum(counts.where(is_spectrum), layout.order)
+    merged = route.deliver(partial).mapInArrow(counter.merge_bigrams, BLOCKS)
+    shorter = store(merged, f"{folder}/shorter")
+    counts = longer.where(~is_spectrum).union(route.relay(shorter.where(~is_spectrum)))
+    return counts, _whole_spectrum(longer.union(shorter).where(is_spectrum), layout.order)
 
 
 @dataclass(frozen=True)
 class _Counter:
     layout: Layout
+    route: Route
     continuations: bool
 
     def count_longest(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
                 rows, ngrams = self.layout.ngrams(batch["text"][part])
-                yield self._deal(summed(np.vstack([ngrams, np.ones_like(rows)]), len(ngrams)))
+                yield self._send(summed(np.vstack([ngrams, np.ones_like(rows)]), len(ngrams)))
 
     def merge_longer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finish a shard's orders from three up, and pass on its part of the bigram counts."""
         table = self._merged(batches, self.layout.order)
         for order in range(self.layout.order, 2, -1):
-            yield self._deal(table)
+            yield deal(ngram_part(order), table, self.layout.shard_of(table))
             yield _spectrum(order, table[-1])
             shorter, counts = table[: order - 1], table[-1]
             if self.continuations:
                 counts = np.where(shorter[-1] == BOUNDARY, counts, 1)
             table = summed(np.vstack([shorter, counts]), order - 1)
-        yield self._deal(table)
+        yield self._send(table)
 
     def merge_bigrams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finish the bigrams that predict a task's words, and the counts of those words."""
@@ -102,17 +105,18 @@ class _Counter:
         tables = np.vstack([words, totals]), np.stack([predicted, previous, totals[groups], counts])
         for order, table in enumerate(tables, 1):
             yield _spectrum(order, table[-1])
-            yield deal(ngram_part(order), *self.layout.copied_to_shards(table, order - 1))
+            copies, shards = self.layout.copied_to_shards(table, order - 1)
+            yield self.route.deal(ngram_part(order), copies, shards)
 
     def _merged(self, batches: Iterator[pa.RecordBatch], order: int) -> np.ndarray:
         tables = (table for _, _, table in received(batches))
         return sorted_by(summed_all(tables, order, order + 1), 1)
 
-    def _deal(self, table: np.ndarray) -> pa.RecordBatch:
+    def _send(self, table: np.ndarray) -> pa.RecordBatch:
         """Longer n-grams go to their shard. Bigrams first meet by the word that they predict."""
         order = len(table) - 1
         shards = self.layout.shard_of(table) if order > 2 else scatter(table[0], self.layout.shards)
-        return deal(ngram_part(order), table, shards)
+        return self.route.deal(ngram_part(order), table, shards)
 
 
 def _spectrum(order: int, counts: np.ndarray) -> pa.RecordBatch:

@@ -21,7 +21,7 @@ from meterline.llm.corpus import text_or_empty
 from meterline.llm.ngrams.blocks import (
     BLOCKS,
     by_part,
-    deal,
+    in_runs,
     keys_of,
     received,
     scatter,
@@ -32,14 +32,15 @@ from meterline.llm.ngrams.blocks import (
 from meterline.llm.ngrams.counting import Spectrum, ngram_part
 from meterline.llm.ngrams.layout import Layout
 from meterline.llm.ngrams.model import LOG_UNIT, BackoffModel, backoff_part, fixed_log
+from meterline.llm.ngrams.routes import Route, route_to
 from meterline.session import shuffle_partitions
 
 _REQUESTS, _SUMS = "requests", "sums"
 _NULL_ID = -(2**63)
 _BASE_UNIT = 2.0**-32
-_SUMS_PER_FLUSH = 2**20
 # The share of the documents from which the load on each shard is estimated. No score depends on it.
 _LOAD_SAMPLE = 0.02
+_LOAD_NOISE = 20
 
 
 def score_documents(
@@ -56,24 +57,24 @@ def score_documents(
     known_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID))
     texts = docs.select(known_id.alias("doc_id"), text_or_empty().alias("text"))
     first_tasks = np.append(0, np.cumsum(_tasks_per_shard(texts, model.layout)))
-    collectors = shuffle_partitions(docs.sparkSession)
+    there, back = route_to(int(first_tasks[-1])), route_to(shuffle_partitions(docs.sparkSession))
     scorer = _Scorer(
         model.layout,
         model.spectrum,
         model.unknown_probability,
         base_pseudocount,
         first_tasks,
-        collectors,
+        there,
+        back,
     )
 
     firsts, shard = constant(first_tasks.tolist(), "array<int>"), F.col("shard")
     tasks = F.sequence(F.get(firsts, shard), F.get(firsts, shard + 1) - 1)
-    requests = texts.mapInArrow(scorer.ask, BLOCKS)
-    met = to_shards(
-        model.tables.withColumn("shard", F.explode(tasks)).union(requests), int(first_tasks[-1])
-    )
+    requests = there.relay(texts.mapInArrow(scorer.ask, BLOCKS))
+    copies = model.tables.withColumn("shard", F.explode(tasks))
+    met = to_shards(copies.union(requests), there.shards)
     sums = met.sortWithinPartitions(F.col("part") == _REQUESTS).mapInArrow(scorer.answer, BLOCKS)
-    scores = to_shards(sums, collectors).mapInArrow(
+    scores = back.deliver(sums).mapInArrow(
         _add_up, "doc_id long, n_tokens long, n_known long, score double, base_score double"
     )
     scores = scores.withColumn("doc_id", F.nullif("doc_id", F.lit(_NULL_ID)))
@@ -81,7 +82,7 @@ def score_documents(
 
 
 def _tasks_per_shard(texts: DataFrame, layout: Layout) -> np.ndarray:
-    """A shard that is asked over twice as often as the average is copied to several tasks."""
+    """A shard is copied to several tasks if it is asked over twice as much as a task should be."""
 
     def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,7 +94,8 @@ def _tasks_per_shard(texts: DataFrame, layout: Layout) -> np.ndarray:
     tokens = np.zeros(layout.shards, np.int64)
     for shard, count in sampled.groupBy("shard").sum("tokens").collect():
         tokens[shard] = count
-    return tokens // int(2 * tokens.mean() + 20) + 1
+    fair_share = tokens.sum() // max(layout.shards, shuffle_partitions(texts.sparkSession))
+    return tokens // (2 * fair_share + _LOAD_NOISE) + 1
 
 
 class _Lookup:
@@ -136,7 +138,8 @@ class _Scorer:
     unknown_probability: float
     base_pseudocount: float | None
     first_tasks: np.ndarray
-    collectors: int
+    there: Route
+    back: Route
 
     def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A token's task follows from its words and its id alone, so a retry sends it there too."""
@@ -146,16 +149,19 @@ class _Scorer:
                 rows, ngrams = self.layout.ngrams(batch["text"][part])
                 ids, shards = batch["doc_id"][part].to_numpy()[rows], self.layout.shard_of(ngrams)
                 tasks = self.first_tasks[shards] + scatter(ids, copies[shards])
-                yield deal(_REQUESTS, np.vstack([ids, ngrams]), tasks)
+                yield self.there.deal(_REQUESTS, np.vstack([ids, ngrams]), tasks)
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The blocks of the shard come first, and then any number of requests."""
         shard = _Shard({}, self.layout.order, self.unknown_probability)
         for is_request, blocks in groupby(received(batches), lambda block: block[0] == _REQUESTS):
-            if is_request:
-                yield from self._send_back(self._sums(shard, table) for _, _, table in blocks)
-            else:
+            if not is_request:
                 shard = _Shard(by_part(blocks), self.layout.order, self.unknown_probability)
+                continue
+            answers = ((_SUMS, task, self._sums(shard, table)) for _, task, table in blocks)
+            for run in in_runs(answers):
+                sums = sorted_by(by_part(run)[_SUMS], 0)
+                yield self.back.deal(_SUMS, sums, scatter(sums[0], self.back.shards))
 
     def _sums(self, shard: _Shard, requests: np.ndarray) -> np.ndarray:
         """Per document of a block: its id, tokens, unknown tokens, score and base score.
@@ -174,15 +180,6 @@ class _Scorer:
         starts = np.append(0, np.flatnonzero(ids[1:] != ids[:-1]) + 1)
         return np.vstack([ids[starts], np.add.reduceat(figures, starts, axis=1)])
 
-    def _send_back(self, tables: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for first in tables:
-            held, rows = [first], first.shape[1]
-            while rows < _SUMS_PER_FLUSH and (table := next(tables, None)) is not None:
-                held.append(table)
-                rows += table.shape[1]
-            sums = sorted_by(np.concatenate(held, axis=1), 0)
-            yield deal(_SUMS, sums, scatter(sums[0], self.collectors))
-
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tables = (table for _, _, table in received(batches))

@@ -10,7 +10,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from meterline.llm.katz import good_turing_ratios, train_katz
 from meterline.llm.kneser_ney import classify_by_perplexity, modified_discounts, train_kneser_ney
-from meterline.llm.ngrams import blocks
+from meterline.llm.ngrams import blocks, routes
 from meterline.llm.ngrams.scoring import score_documents
 from tests.llm.plain_models import MARK, PlainKatz, PlainKneserNey, ngrams_of
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, with_clashes
@@ -37,6 +37,13 @@ def test_a_long_stream_of_counts_is_summed_in_steps(monkeypatch):
     assert {(a, b): n for a, b, n in blocks.summed_all(tables, 2, 3).T.tolist()} == dict(wanted)
 
 
+@pytest.mark.parametrize("shards, hops", [(1, 1), (512, 1), (513, 2), (200_000, 2), (10**7, 3)])
+def test_no_hop_of_a_route_addresses_more_tasks_than_allowed(shards, hops):
+    spans = routes.route_to(shards).spans
+    assert len(spans) == hops and spans[-1] == 1
+    assert all(wide <= routes.FAN_OUT * narrow for wide, narrow in zip((shards, *spans), spans))
+
+
 def test_discounts_follow_their_formulas():
     types = np.array([0, 1000, 300, 150, 90, 60, 40, 500])
     ratios = good_turing_ratios(types)
@@ -71,8 +78,9 @@ def test_katz_scores_equal_the_plain_model(large, order, min_count, short_codes)
         assert row.score == pytest.approx(plain.score(text), abs=2e-7 * len(seen))
 
 
-@pytest.mark.parametrize("order", [2, 3])
-def test_kneser_ney_scores_equal_the_plain_model(large, order):
+@pytest.mark.parametrize("order, fan_out", [(2, routes.FAN_OUT), (3, 2)])
+def test_kneser_ney_scores_equal_the_plain_model(large, monkeypatch, order, fan_out):
+    monkeypatch.setattr(routes, "FAN_OUT", fan_out)
     model = train_kneser_ney(documents(large, TRAINING), order)
     plain = PlainKneserNey(TRAINING, order)
     docs = documents(large, [*SCORED, "de fi", "de fi"], [*range(len(SCORED)), 999, 999])
