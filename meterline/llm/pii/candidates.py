@@ -26,7 +26,9 @@ _GENERATORS = (
     ("email", re.compile(rf"(?i)(?<![\w.%+-])([\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++){{1,4}})")),
     ("ip", re.compile(r"(?i)(?<![\w:])((?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4})(?![\w:])")),
     ("iban", re.compile(r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b")),
+    ("iban", re.compile(r"\b([A-Z]{2}[0-9]{2}(?: [0-9]{4}){2,7})\b")),
     ("secret", re.compile(r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])([A-Za-z0-9_+/-]{16,}+={0,2})")),
+    ("secret", re.compile(r"(?<!\S)(?=[^\s0-9]*+[0-9])(?=[^\sA-Z]*+[A-Z])([\w!#$%&*?@^]{8,}+)")),
     ("secret", re.compile(r"[=:] ?[\"']?([^\s\"',;]{7,}[^\s\"',;.])")),
 )
 # Any stretch of up to eight neighbouring groups of digits is proposed as each kind it could be.

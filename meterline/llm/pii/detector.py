@@ -128,7 +128,8 @@ def find_personal_data(docs: DataFrame, detector: Detector | None = None) -> Dat
 def redact_personal_data(docs: DataFrame, detector: Detector | None = None) -> DataFrame:
     """Replace each span of ``find_personal_data`` in ``text`` by its kind, such as ``<EMAIL>``.
 
-    Spans that overlap become one mark. Other texts, null ones too, and all other columns stay.
+    Spans that overlap become one mark, and no base pattern matches the result. Other texts, null
+    ones too, and all other columns stay.
     """
     detector = detector or default_detector()
 
@@ -140,13 +141,17 @@ def redact_personal_data(docs: DataFrame, detector: Detector | None = None) -> D
     return docs.withColumn("text", F.coalesce(per_text(changed_texts, pa.string()), "text"))
 
 
-def redact(text: str, findings: Iterable[Finding]) -> str:
-    pieces, done = [], 0
-    for finding in findings:
-        if finding.start >= done:
-            pieces += [text[done : finding.start], f"<{finding.kind.upper()}>"]
-        done = max(done, finding.end)
-    return "".join([*pieces, text[done:]])
+def redact(text: str, findings: Sequence[Finding | Span]) -> str:
+    """Cutting a long run of digits can leave a valid number behind, which then goes as well."""
+    while findings:
+        pieces, done = [], 0
+        for finding in findings:
+            if finding.start >= done:
+                pieces += [text[done : finding.start], f"<{finding.kind.upper()}>"]
+            done = max(done, finding.end)
+        text = "".join([*pieces, text[done:]])
+        findings = base_spans(text)
+    return text
 
 
 def _suspects(texts: pa.Array) -> list[str]:
@@ -155,11 +160,12 @@ def _suspects(texts: pa.Array) -> list[str]:
 
 
 def _threshold(chances: np.ndarray, labels: np.ndarray) -> float:
-    """The cheapest threshold on held-out candidates; of equal ones, the closest to theory."""
+    """Of the thresholds that cost about the least on held-out candidates, the closest to theory."""
     options = np.linspace(0.1, 0.9, 33)
     selected = chances >= options[:, None]
     costs = (selected & ~labels).sum(axis=1) + MISS_COST * (~selected & labels).sum(axis=1)
-    return float(options[np.lexsort((np.abs(options - 1 / (1 + MISS_COST)), costs))[0]])
+    cheap = options[costs <= costs.min() + np.sqrt(MISS_COST * costs.min())]
+    return float(cheap[np.abs(cheap - 1 / (1 + MISS_COST)).argmin()])
 
 
 def _without_rivals(findings: list[Finding], length: int) -> list[Finding]:

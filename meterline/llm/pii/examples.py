@@ -8,7 +8,7 @@ import string
 from collections.abc import Iterator
 from random import Random
 
-from meterline.llm.pii.candidates import Span, iban_remainder, passes_luhn
+from meterline.llm.pii.candidates import Span, iban_remainder, is_valid, passes_luhn
 from meterline.llm.pii.features import CUES, IMPERSONAL_CUES, KEY_PREFIXES
 
 # In a mask, these signs stand for any one of their characters.
@@ -80,10 +80,12 @@ def invented_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Spa
     """Texts of three values each among nonsense words, with the spans of the personal ones."""
     random = Random(seed)
     for _ in range(count):
-        text, spans = "", []
+        text, spans, mention = "", [], None
         for _ in range(3):
-            kind, cue, value = _mention(random)
-            words = "".join("~" * random.randint(2, 8) + " " for _ in range(random.randint(0, 7)))
+            is_repeated = mention and random.random() < 0.25
+            kind, cue, value = mention = mention if is_repeated else _mention(random)
+            # Values often stand side by side, where the base patterns take them for one.
+            words = "".join("~" * random.randint(2, 8) + " " for _ in range(random.randint(-3, 7)))
             frame = _fill(words + (random.choice(_LINKS) if cue else "{value}"), random)
             head, tail = frame.replace("{cue}", cue).split("{value}")
             text += head
@@ -97,14 +99,16 @@ def _mention(random: Random) -> tuple[str | None, str, str]:
     """A value, with its kind if it is personal and the word that announces it, if any."""
     lot = random.random()
     if lot < 0.35:
-        kind = random.choice([*_PERSONAL, "phone", "phone"])
+        kind = random.choice([*_PERSONAL, "card", "phone", "phone"])
         value = _with_check_digits(kind, _fill(random.choice(_PERSONAL[kind]), random))
-        return kind, random.choice(["", random.choice(CUES[kind])]), value
+        return kind, random.choice(["", "", random.choice(CUES[kind])]), value
     other_cue = random.choice(["", _fill("~~~~~", random), random.choice(IMPERSONAL_CUES)])
     if lot < 0.7:
         kind = random.choice([*_PERSONAL_IF_ANNOUNCED])
         value = _fill(random.choice(_PERSONAL_IF_ANNOUNCED[kind]), random)
-        return (kind, random.choice(CUES[kind]), value) if lot < 0.52 else (None, other_cue, value)
+        if lot < 0.52 or (kind == "card" and is_valid(kind, value)):
+            return kind, random.choice(CUES[kind]), value
+        return None, other_cue, value
     return None, other_cue, _fill(random.choice(_LOOK_ALIKES), random)
 
 

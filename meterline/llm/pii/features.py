@@ -27,6 +27,7 @@ _FAR = 9
 _WORD = re.compile(r"[^\W_]+")
 _DIGITS = re.compile(r"[0-9]+")
 _DATE = re.compile(r"\b(?:(?:19|20)\d\d[-./]\d\d?[-./]\d\d?|\d\d?[-./]\d\d?[-./](?:19|20)\d\d)\b")
+_NUMBER_RUN = re.compile(r"(?:[ ()-]{0,2}[0-9]+)*")
 _HEX = re.compile(r"[0-9a-fA-F-]+")
 
 
@@ -70,6 +71,8 @@ def _surroundings(text: str, span: Span) -> list[int]:
         before.rstrip(" \"'").endswith(("=", ":")),
         _attachment(before[:-3:-1]),
         _attachment(after[:2]),
+        _digits_beyond(before[::-1]),
+        _digits_beyond(after),
     ]
 
 
@@ -77,6 +80,11 @@ def _distance(words: list[str], cues: list[str]) -> int:
     return next((place for place, word in enumerate(words[:_FAR]) if word in cues), _FAR)
 
 
+def _digits_beyond(outwards: str) -> int:
+    """How many digits a span leaves of its run on one side: none, a few, or a whole number."""
+    return sum(map(str.isdigit, _NUMBER_RUN.match(outwards)[0]))
+
+
 def _attachment(outwards: str) -> int:
     """How firmly a span hangs together with the two characters on one side of it."""
     near, far = outwards.ljust(2)

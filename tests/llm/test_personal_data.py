@@ -2,6 +2,7 @@
 
 import re
 import time
+from itertools import product
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from meterline.llm.pii.candidates import Span, base_spans, propose
 from meterline.llm.pii.detector import (
     default_detector,
     find_personal_data,
+    redact,
     redact_personal_data,
     train_detector,
 )
@@ -98,6 +100,17 @@ def test_a_card_right_after_a_phone_number_is_added_to_the_base():
     assert found_in(text) == [("phone", "+1 (208) 555-1177"), ("card", "4111111111111111")]
 
 
+def test_values_side_by_side_are_all_redacted():
+    values = ["4111111111111111", "5500 0055 5555 5559", "+1 (208) 555-1177", "198.51.100.7"]
+    texts = [f"so {' '.join(some)} then" for n in (2, 3) for some in product(values, repeat=n)]
+    for text, findings in zip(texts, default_detector().find(texts)):
+        assert not re.search("[0-9]", redact(text, findings)), text
+
+
+def test_a_valid_number_that_a_redaction_lays_bare_goes_too():
+    assert redact("1234567 4111111111111111", [Span("phone", 0, 7)]) == "<PHONE> <CARD>"
+
+
 def test_held_out_examples_are_proposed_and_selected():
     texts, spans = zip(*invented_examples(400, seed=99))
     wanted = {(row, span) for row, marked in enumerate(spans) for span in marked}
