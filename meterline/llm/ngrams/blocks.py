@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from meterline.session import session_defaults
 
@@ -167,4 +167,8 @@ def store(blocks: DataFrame, path: str) -> DataFrame:
     spark = blocks.sparkSession
     with session_defaults(spark, _FREE_SHUFFLES):
         blocks.write.partitionBy("part").parquet(path, compression="none")
+    return read_blocks(spark, path)
+
+
+def read_blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BLOCKS).parquet(path).select("part", "shard", "block")

@@ -51,7 +51,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of those labelled good, and whether it is kept."""
     trusted = read_labels(spark, data_dir).where("quality = 1")
-    return classify_by_perplexity(read_documents(spark, data_dir), trusted)
+    verdicts = classify_by_perplexity(read_documents(spark, data_dir), trusted)
+    return verdicts.select("doc_id", "kept", "lang", "n_tokens", "perplexity", "threshold")
 
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +89,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near duplicates."""
-    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return group_near_duplicates(read_documents(spark, data_dir)).withColumn("fingerprint", digits)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    groups = group_near_duplicates(read_documents(spark, data_dir))
+    return groups.select("doc_id", digits, "component_id")
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.batches import per_text
@@ -53,23 +53,28 @@ def fingerprint(text: bytes, width: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * votes > voters).tobytes(), "little")
 
 
+def fingerprints(width: int = SHINGLE_WORDS) -> Column:
+    """The ``fingerprint`` of the column ``text``, as a signed integer."""
+
+    def of_texts(texts: pa.Array) -> pa.Array:
+        values = [fingerprint(text, width) for text in texts.cast(pa.large_binary()).to_pylist()]
+        return pa.array(np.array(values, np.uint64).view(np.int64))
+
+    return per_text(of_texts, pa.int64()).alias("fingerprint")
+
+
 def group_near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """Per row, its ``doc_id``, its ``fingerprint`` as a signed integer, and its ``component_id``.
+    """Per row, its ``doc_id`` and ``fingerprint``, and two names for the group that it is in.
 
-    That is the smallest id among the documents it is connected with, itself included. Null and
-    wordless texts have fingerprint zero and are linked like any other. Repeated rows stay, in one
-    group. A null id names no group, so a group of such rows alone has a null ``component_id``. An
-    empty table gives no rows, and other input columns are ignored.
+    ``component`` is one of the group's fingerprints, and ``component_id`` its smallest id, which is
+    null only if all its ids are. Null and wordless texts have fingerprint zero and are linked like
+    any other. Repeated rows stay, in one group. An empty table gives no rows, and other input
+    columns are ignored.
     """
-
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        values = [fingerprint(text, width) for text in texts.cast(pa.large_binary()).to_pylist()]
-        return pa.array(np.array(values, np.uint64).view(np.int64))
-
-    hashed = docs.select("doc_id", per_text(fingerprints, pa.int64()).alias("fingerprint"))
-    return group_fingerprints(materialize(hashed), radius, tile_size)
+    hashed = materialize(docs.select("doc_id", fingerprints(width)))
+    return group_fingerprints(hashed, radius, tile_size)
 
 
 def group_fingerprints(
@@ -85,32 +90,40 @@ def group_fingerprints(
         .selectExpr("fingerprint", "first_id", "coalesce(component, fingerprint) AS component")
     )
     firsts = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = lookup_join(members, firsts, ["component"]).select("fingerprint", "component_id")
+    named = lookup_join(members, firsts, ["component"]).drop("first_id")
     return lookup_join(hashed, named, ["fingerprint"], "left").selectExpr(
-        "doc_id", "fingerprint", "coalesce(component_id, doc_id) AS component_id"
+        "doc_id",
+        "fingerprint",
+        "coalesce(component, fingerprint) AS component",
+        "coalesce(component_id, doc_id) AS component_id",
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns unchanged.
+    """Exactly one row of each group, unchanged: that with the smallest id, a null id coming last.
 
-    Texts are shuffled only if the ids to be dropped are too many to broadcast. Of several rows with
-    one id, the first by text stays if that id names a group. Rows without an id are dropped.
+    Ties go by the text. Texts are shuffled only if the ids to be dropped are too many to broadcast.
     """
-    groups = group_near_duplicates(docs, width, radius)
-    verdicts = groups.groupBy("doc_id").agg(
-        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"),
-        F.count("*").alias("rows"),
+    key = F.struct("doc_id").alias("key")
+    groups = group_near_duplicates(docs, width, radius).select(
+        key, "fingerprint", "component", F.expr("doc_id <=> component_id AS leads")
     )
-    exceptions = materialize(verdicts.where("NOT stays OR rows > 1"))
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-    kept = lookup_join(rows, exceptions.select("doc_id"), ["doc_id"], "left_anti")
-    repeated_ids = exceptions.where("stays").select("doc_id")
-    if not repeated_ids.isEmpty():
-        repeated = lookup_join(rows, repeated_ids, ["doc_id"], "left_semi")
-        kept = kept.union(first_per_key(repeated, ["doc_id"], ["row.text", F.to_json("row")]))
+    verdicts = groups.groupBy("key").agg(F.bool_or("leads").alias("leads"), F.count("*").alias("n"))
+    exceptions = materialize(verdicts.where("NOT leads OR n > 1"))
+    rows = docs.select(key, F.struct("*").alias("row"))
+    kept = lookup_join(rows, exceptions.select("key"), ["key"], "left_anti")
+
+    # Where several rows share an id, only their fingerprints tell which of them lead a group.
+    shared_ids = exceptions.where("leads").select("key")
+    if not shared_ids.isEmpty():
+        leading = lookup_join(groups.where("leads"), shared_ids, ["key"], "left_semi").distinct()
+        rivals = lookup_join(rows, shared_ids, ["key"], "left_semi").select("*", "row.text")
+        hashed = rivals.select("*", fingerprints(width))
+        placed = lookup_join(hashed, leading, ["key", "fingerprint"])
+        firsts = first_per_key(placed, ["component"], ["text", F.to_json("row")])
+        kept = kept.union(firsts.select("key", "row"))
     return kept.select("row.*")
 
 

@@ -83,7 +83,8 @@ def test_odd_rows_pass_through_all_stages(spark, sample_dir, tmp_path):
     texts = [*ODD_TEXTS, prose(1, 30_000), "said twice", "said twice", "no id"]
     docs = with_clashes(documents(spark, texts, [*range(len(texts) - 3), 50, 50, None]))
     pieces = run_stages(spark, docs, sample_dir, tmp_path)["packing"]
-    assert sorted(piece.doc_id for piece in pieces if not piece.start) == [0, *range(3, 9), 50]
+    packed = Counter(piece.doc_id for piece in pieces if not piece.start)
+    assert packed == Counter([0, *range(3, 9), 50, None])
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, sample_dir, tmp_path):

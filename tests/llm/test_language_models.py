@@ -12,6 +12,7 @@ from meterline.llm.katz import good_turing_ratios, train_katz
 from meterline.llm.kneser_ney import classify_by_perplexity, modified_discounts, train_kneser_ney
 from meterline.llm.ngrams import blocks, routes
 from meterline.llm.ngrams.scoring import score_documents
+from meterline.llm.ngrams.storage import load_model, save_model
 from tests.llm.plain_models import MARK, PlainKatz, PlainKneserNey, ngrams_of
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, with_clashes
 
@@ -79,9 +80,10 @@ def test_katz_scores_equal_the_plain_model(large, order, min_count, short_codes)
 
 
 @pytest.mark.parametrize("order, fan_out", [(2, routes.FAN_OUT), (3, 2)])
-def test_kneser_ney_scores_equal_the_plain_model(large, monkeypatch, order, fan_out):
+def test_a_saved_kneser_ney_model_equals_the_plain(large, monkeypatch, tmp_path, order, fan_out):
     monkeypatch.setattr(routes, "FAN_OUT", fan_out)
-    model = train_kneser_ney(documents(large, TRAINING), order)
+    save_model(train_kneser_ney(documents(large, TRAINING), order), f"{tmp_path}/model")
+    model = load_model(large, f"{tmp_path}/model")
     plain = PlainKneserNey(TRAINING, order)
     docs = documents(large, [*SCORED, "de fi", "de fi"], [*range(len(SCORED)), 999, 999])
     *rows, repeated = by_id(score_documents(model, docs))

@@ -1,6 +1,7 @@
 """SimHash groups against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import xxhash
 
@@ -64,10 +65,12 @@ def test_tiles_whose_bit_counts_lie_too_far_apart_are_not_paired(spark):
     assert found == [(0, 0), (0, 1), (1, 1), (1, 2), (2, 2)]
 
 
-def test_one_row_of_each_group_stays(spark):
-    texts = ["a b c d", "A b  c d", "x y z", "x y z", None, "", "no id", "alone here"]
-    docs = with_clashes(documents(spark, texts, [5, 2, 7, 7, 9, 8, None, 1]))
+def test_one_row_of_each_group_stays_even_where_ids_repeat_or_are_null(spark):
+    staying = [(1, "alone"), (2, "A b  c d"), (7, "x y z"), (8, ""), (None, "no id"), (None, "z")]
+    going = [(5, "a b c d"), (7, "x y z"), (7, "ALONE"), (9, None), (None, "no id"), (None, "")]
+    ids, texts = zip(*going, *staying)
+    docs = with_clashes(documents(spark, texts, ids))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [row[:2] for row in by_id(kept)] == [(1, texts[7]), (2, texts[1]), (7, "x y z"), (8, "")]
+    assert Counter(row[:2] for row in kept.collect()) == Counter(staying)
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
