@@ -4,7 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return the columns of ``documents``, and drop any others. ``run`` writes each result to
 the shared folder and reads it back, so a lost executor costs at most a part of one stage.
 
-Every stage takes a null text as empty and turns an empty table into an empty one.
+Every stage reads whole texts, takes a null text as empty and a null id or source as a value like
+any other, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, that with the smallest id. Rows without an id go."""
+    """Keep one row of each SimHash group, that with the smallest id. Repeated rows become one."""
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
@@ -37,13 +38,16 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the surplus of the large sources, and put the rest in the order of their schedule."""
+    """Drop the surplus of the large sources, and put the rest in the order of their schedule.
+
+    Repeated rows stay together, or go together.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return interleave(docs, schedule(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row in the order in which it is stored, which is the order of the mix.
+    """Pack every row, repeats too, in the order in which it is stored: the order of the mix.
 
     Spark reads files by size rather than by name, so each row is given its place in them first.
     """
