@@ -65,11 +65,22 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted full paths that match a glob. Only the folders behind a wildcard are listed."""
+    file_system, matches = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(matches) or ())
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The sorted paths below a folder that match a glob; none if the folder is missing."""
+    """The sorted names of what matches a glob in a folder; none if the folder is missing."""
+    return sorted(path.rpartition("/")[2] for path in find(spark, f"{folder}/{pattern}"))
+
+
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last of ``list_names``, without fetching all the others from the JVM."""
     file_system, matches = _locate(spark, f"{folder}/{pattern}")
-    paths = (status.getPath().toString() for status in file_system.globStatus(matches) or ())
-    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
+    statuses = file_system.globStatus(matches)
+    return statuses[len(statuses) - 1].getPath().getName() if statuses else None
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -153,7 +164,7 @@ def replacing_folder(spark: SparkSession, path: str) -> Iterator[str]:
 
 
 def publish_parquet(
-    rows: DataFrame, path: str, partition_by: str | None = None, **options: str | int
+    rows: DataFrame, path: str, partition_by: list[str] | None = None, **options: str | int
 ) -> None:
     """Write a new folder of snappy Parquet that appears whole or not at all."""
     with staged_folder(rows.sparkSession, path) as staging:
@@ -168,10 +179,9 @@ def append_once(rows: DataFrame, folder: str, load: str) -> str:
     includes a day whose loads have been merged. A folder of undated loads gets one more of those.
     """
     spark, name = rows.sparkSession, f"load={load}"
-    if earlier := list_names(spark, folder, f"*landed=*/{name}"):
-        return f"{folder}/{earlier[0]}"
-    file_system, undated = _locate(spark, f"{folder}/load=*")
-    day = "" if len(file_system.globStatus(undated)) else f"landed={today()}/"
+    if earlier := find(spark, f"{folder}/*landed=*/{name}"):
+        return earlier[0]
+    day = "" if last_name(spark, folder, "load=*") else f"landed={today()}/"
     path = f"{folder}/{day}{name}"
     if not exists(spark, path):
         publish_parquet(rows, path)

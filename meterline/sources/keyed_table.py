@@ -17,6 +17,8 @@ from meterline.sources.tables import no_rows
 IDS_PER_BUCKET = 2**20
 BY_TRIP_ID = f"trip_id DIV {IDS_PER_BUCKET}"
 
+_ALL = ("shelf=*",)
+
 
 class _Folder(NamedTuple):
     """A folder that stands for the writes ``first`` to ``last``; both are in its name."""
@@ -34,7 +36,8 @@ class KeyedTable:
     few, every ``fan_in`` writes are merged into one, and every ``fan_in`` of those again: a row is
     rewritten a handful of times in all, however long a stream runs. There is one writer at a time.
 
-    ``bucket`` is SQL for an integer that never changes for a key. Each folder is partitioned by it.
+    ``bucket`` is SQL for an integer that never changes for a key. Each folder is partitioned by it,
+    with a thousand buckets to a ``shelf`` so that no directory grows large.
     """
 
     spark: SparkSession
@@ -56,8 +59,8 @@ class KeyedTable:
     def read_near(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """Like ``read``, but open only the buckets that ``rows`` fall into, however many."""
         folders = self._live_folders(before)
-        touched = rows.selectExpr(self.bucket).distinct().collect() if folders else []
-        return self._latest_rows(folders, f"{{{','.join(str(number) for (number,) in touched)}}}")
+        touched = rows.selectExpr(*self._place()).distinct().collect() if folders else []
+        return self._latest_rows(folders, [f"shelf={shelf}/bucket={n}" for shelf, n in touched])
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows``, which must be unique by key, or let them replace the stored ones.
@@ -111,15 +114,18 @@ class KeyedTable:
                 live.append(folder)
         return live
 
+    def _place(self) -> tuple[str, str]:
+        return f"({self.bucket}) DIV 1000 AS shelf", f"{self.bucket} AS bucket"
+
     def _publish(self, rows: DataFrame, folder: _Folder) -> None:
         stamped = rows.selectExpr(*self.schema.names, f"{folder.last}L AS _version")
         options = {"maxRecordsPerFile": self.rows_per_file} if self.rows_per_file else {}
         if self.bucket:
-            stamped = stamped.withColumn("bucket", F.expr(self.bucket)).hint("rebalance", "bucket")
-            options["partition_by"] = "bucket"
+            stamped = stamped.selectExpr("*", *self._place()).hint("rebalance", "bucket")
+            options["partition_by"] = ["shelf", "bucket"]
         files.publish_parquet(stamped, self._path_of(folder), **options)
 
-    def _latest_rows(self, folders: list[_Folder], buckets: str = "*") -> DataFrame:
+    def _latest_rows(self, folders: list[_Folder], buckets: Sequence[str] = _ALL) -> DataFrame:
         rows = self._scan(folders[:1], buckets)
         if len(folders) > 1:
             # Only the changes are ranked. While they are small, Spark also spares the large
@@ -132,13 +138,11 @@ class KeyedTable:
             rows = unchanged.union(changes)
         return rows.drop("_version")
 
-    def _scan(self, folders: list[_Folder], buckets: str) -> DataFrame:
+    def _scan(self, folders: list[_Folder], buckets: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, *layout(_version=BIGINT)])
         # Files directly in a folder were written without buckets, and may hold any key.
-        paths = [
-            f"{folder}/{name}"
-            for folder in map(self._path_of, folders)
-            for name in files.list_names(self.spark, folder, f"{{bucket={buckets},part-*}}")
-        ]
+        wanted = f"{{{','.join([*buckets, 'part-*'])}}}"
+        found = (files.find(self.spark, f"{self._path_of(folder)}/{wanted}") for folder in folders)
+        paths = sum(found, [])
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*paths) if paths else no_rows(self.spark, schema)

@@ -8,7 +8,6 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,20 +48,13 @@ class Shipment:
         return f"{kind}-{self.first_id}-{self.last_id}-{self.begun_at_ms}"
 
 
-class _Segment(NamedTuple):
-    """What the name of a folder topic's segment tells. Its messages are numbered by their turns."""
-
-    first_turn: int
-    end_turn: int
-    kind: str
-    first_id: int
-    last_id: int
-
-
 @dataclass(frozen=True)
 class FolderTopic:
     """Messages in a Parquet file or folder. Each publish adds one segment, at the next offsets.
 
+    All messages are numbered by their turn, from which partition and offset follow. A segment is
+    named ``turns=<first>-<end>-<shipment>``, so the last name tells where the topic stands.
+
     A folder that carries on a topic kept elsewhere starts at ``first_offset``, and its clock at
     ``not_before``. Values over ``max_message_bytes`` are refused.
     """
@@ -96,12 +88,15 @@ class FolderTopic:
         A sender that stopped between publishing and saving its progress finds its work here.
         """
         start = int(files.read_text(spark, f"{self.path}/_replay-start") or 0)
-        current = (segment for segment in self._segments(spark) if segment.first_turn >= start)
-        return max([trip_id, *(segment.last_id for segment in current if segment.kind == "replay")])
+        if name := files.last_name(spark, self.path, "turns=*-replay-*"):
+            _, end_turn, _, _, last_id, _ = name.split("-")
+            if int(end_turn) > start:
+                return max(trip_id, int(last_id))
+        return trip_id
 
     def source_of(self, spark: SparkSession, trip_id: int) -> tuple[str, int]:
         """The file and row from which the last trip of a segment was sent."""
-        name = files.list_names(spark, self.path, f"turns=*-replay-*-{trip_id}-*")[-1]
+        name = files.last_name(spark, self.path, f"turns=*-replay-*-{trip_id}-*")
         sent = spark.read.parquet(f"{self.path}/{name}").where(F.col("trip_id") == trip_id)
         return tuple(sent.select("source_file", "source_row").first())
 
@@ -131,21 +126,16 @@ class FolderTopic:
 
     def arrivals(self, spark: SparkSession, shipment: Shipment) -> DataFrame:
         """The messages that a shipment has left in the topic."""
-        names = files.list_names(spark, self.path, f"turns=*-{shipment.label}")
-        if not names:
-            return no_rows(spark, MESSAGES)
-        return read_parquet(spark, MESSAGES, f"{self.path}/{names[0]}")
-
-    def _segments(self, spark: SparkSession) -> list[_Segment]:
-        names = files.list_names(spark, self.path, "turns=*")
-        parts = (name.removeprefix("turns=").split("-")[:-1] for name in names)
-        return [_Segment(*(int(x) if x.isdigit() else x for x in fields)) for fields in parts]
+        if name := files.last_name(spark, self.path, f"turns=*-{shipment.label}"):
+            return read_parquet(spark, MESSAGES, f"{self.path}/{name}")
+        return no_rows(spark, MESSAGES)
 
     def _next_turn(self, spark: SparkSession) -> int:
-        segments = self._segments(spark)
-        if not segments and files.list_names(spark, self.path, "[!_.]*"):
+        if name := files.last_name(spark, self.path, "turns=*"):
+            return int(name.split("-")[1])
+        if files.last_name(spark, self.path, "[!_.]*"):
             raise JobError(f"{self.path} holds messages of another writer; publish to a new folder")
-        return segments[-1].end_turn if segments else self.first_offset * self.partitions
+        return self.first_offset * self.partitions
 
 
 @dataclass(frozen=True)
