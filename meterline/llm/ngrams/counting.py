@@ -24,6 +24,7 @@ from meterline.llm.ngrams.blocks import (
     summed,
     summed_all,
 )
+from meterline.llm.ngrams.lanes import Lanes, plan_lanes
 from meterline.llm.ngrams.layout import BOUNDARY, Layout
 from meterline.llm.ngrams.routes import Route, route_to
 
@@ -58,17 +59,14 @@ def count_ngrams(
     another. With ``continuations``, the count of a shorter n-gram is the number of different words
     seen before it, unless it opens a text.
     """
-    route = route_to(layout.shards)
-    counter = _Counter(layout, route, continuations)
+    lanes, route = plan_lanes(texts, layout), route_to(layout.shards)
+    counter = _Counter(layout, lanes, route, continuations)
     is_spectrum, is_bigram = (F.col("part") == part for part in (_SPECTRUM, ngram_part(2)))
-    partial = texts.mapInArrow(counter.count_longest, BLOCKS)
-    longer = partial.limit(0)
-    if layout.order > 2:
-        merged = route.deliver(partial).mapInArrow(counter.merge_longer, BLOCKS)
-        stored = store(merged, f"{folder}/longer")
-        partial, longer = stored.where(is_bigram), stored.where(~is_bigram)
-    merged = route.deliver(partial).mapInArrow(counter.merge_bigrams, BLOCKS)
-    shorter = store(merged, f"{folder}/shorter")
+
+    partial = lanes.route.deliver(texts.mapInArrow(counter.count_longest, BLOCKS))
+    merged = store(partial.mapInArrow(counter.merge_longest, BLOCKS), f"{folder}/by-context")
+    longer, bigrams = merged.where(~is_bigram), route.deliver(merged.where(is_bigram))
+    shorter = store(bigrams.mapInArrow(counter.merge_bigrams, BLOCKS), f"{folder}/by-word")
     counts = longer.where(~is_spectrum).union(route.relay(shorter.where(~is_spectrum)))
     return counts, _whole_spectrum(longer.union(shorter).where(is_spectrum), layout.order)
 
@@ -76,6 +74,7 @@ def count_ngrams(
 @dataclass(frozen=True)
 class _Counter:
     layout: Layout
+    lanes: Lanes
     route: Route
     continuations: bool
 
@@ -83,10 +82,12 @@ class _Counter:
         for batch in batches:
             for part in slices(batch["text"]):
                 rows, ngrams = self.layout.ngrams(batch["text"][part])
-                yield self._send(summed(np.vstack([ngrams, np.ones_like(rows)]), len(ngrams)))
+                table = summed(np.vstack([ngrams, np.ones_like(rows)]), len(ngrams))
+                shards = self.layout.shard_of(table)
+                yield self.lanes.deal(ngram_part(len(ngrams)), table, shards, salts=table[0])
 
-    def merge_longer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Finish a shard's orders from three up, and pass on its part of the bigram counts."""
+    def merge_longest(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Finish the orders from three up, and send the bigrams on by the word they predict."""
         table = self._merged(batches, self.layout.order)
         for order in range(self.layout.order, 2, -1):
             yield deal(ngram_part(order), table, self.layout.shard_of(table))
@@ -95,7 +96,7 @@ class _Counter:
             if self.continuations:
                 counts = np.where(shorter[-1] == BOUNDARY, counts, 1)
             table = summed(np.vstack([shorter, counts]), order - 1)
-        yield self._send(table)
+        yield self.route.deal(ngram_part(2), table, scatter(table[0], self.route.shards))
 
     def merge_bigrams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finish the bigrams that predict a task's words, and the counts of those words."""
@@ -112,12 +113,6 @@ class _Counter:
         tables = (table for _, _, table in received(batches))
         return sorted_by(summed_all(tables, order, order + 1), 1)
 
-    def _send(self, table: np.ndarray) -> pa.RecordBatch:
-        """Longer n-grams go to their shard. Bigrams first meet by the word that they predict."""
-        order = len(table) - 1
-        shards = self.layout.shard_of(table) if order > 2 else scatter(table[0], self.layout.shards)
-        return self.route.deal(ngram_part(order), table, shards)
-
 
 def _spectrum(order: int, counts: np.ndarray) -> pa.RecordBatch:
     types = np.bincount(np.minimum(counts, MANY), minlength=MANY + 1)

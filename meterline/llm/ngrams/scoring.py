@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.values import constant
 from meterline.llm.batches import slices
 from meterline.llm.corpus import text_or_empty
 from meterline.llm.ngrams.blocks import (
@@ -30,6 +29,7 @@ from meterline.llm.ngrams.blocks import (
     to_shards,
 )
 from meterline.llm.ngrams.counting import Spectrum, ngram_part
+from meterline.llm.ngrams.lanes import Lanes, plan_lanes
 from meterline.llm.ngrams.layout import Layout
 from meterline.llm.ngrams.model import LOG_UNIT, BackoffModel, backoff_part, fixed_log
 from meterline.llm.ngrams.routes import Route, route_to
@@ -38,9 +38,6 @@ from meterline.session import shuffle_partitions
 _REQUESTS, _SUMS = "requests", "sums"
 _NULL_ID = -(2**63)
 _BASE_UNIT = 2.0**-32
-# The share of the documents from which the load on each shard is estimated. No score depends on it.
-_LOAD_SAMPLE = 0.02
-_LOAD_NOISE = 20
 
 
 def score_documents(
@@ -56,23 +53,12 @@ def score_documents(
     """
     known_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID))
     texts = docs.select(known_id.alias("doc_id"), text_or_empty().alias("text"))
-    first_tasks = np.append(0, np.cumsum(_tasks_per_shard(texts, model.layout)))
-    there, back = route_to(int(first_tasks[-1])), route_to(shuffle_partitions(docs.sparkSession))
+    lanes, back = plan_lanes(texts, model.layout), route_to(shuffle_partitions(docs.sparkSession))
     scorer = _Scorer(
-        model.layout,
-        model.spectrum,
-        model.unknown_probability,
-        base_pseudocount,
-        first_tasks,
-        there,
-        back,
+        model.layout, model.spectrum, model.unknown_probability, base_pseudocount, lanes, back
     )
-
-    firsts, shard = constant(first_tasks.tolist(), "array<int>"), F.col("shard")
-    tasks = F.sequence(F.get(firsts, shard), F.get(firsts, shard + 1) - 1)
-    requests = there.relay(texts.mapInArrow(scorer.ask, BLOCKS))
-    copies = model.tables.withColumn("shard", F.explode(tasks))
-    met = to_shards(copies.union(requests), there.shards)
+    requests = lanes.route.relay(texts.mapInArrow(scorer.ask, BLOCKS))
+    met = to_shards(lanes.copy_to_each(model.tables).union(requests), lanes.route.shards)
     sums = met.sortWithinPartitions(F.col("part") == _REQUESTS).mapInArrow(scorer.answer, BLOCKS)
     scores = back.deliver(sums).mapInArrow(
         _add_up, "doc_id long, n_tokens long, n_known long, score double, base_score double"
@@ -81,23 +67,6 @@ def score_documents(
     return scores if base_pseudocount else scores.drop("base_score")
 
 
-def _tasks_per_shard(texts: DataFrame, layout: Layout) -> np.ndarray:
-    """A shard is copied to several tasks if it is asked over twice as much as a task should be."""
-
-    def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                shards = layout.shard_of(layout.ngrams(batch["text"][part])[1])
-                yield pa.record_batch(list(np.unique_counts(shards)), names=["shard", "tokens"])
-
-    sampled = texts.sample(_LOAD_SAMPLE, seed=0).mapInArrow(loads, "shard long, tokens long")
-    tokens = np.zeros(layout.shards, np.int64)
-    for shard, count in sampled.groupBy("shard").sum("tokens").collect():
-        tokens[shard] = count
-    fair_share = tokens.sum() // max(layout.shards, shuffle_partitions(texts.sparkSession))
-    return tokens // (2 * fair_share + _LOAD_NOISE) + 1
-
-
 class _Lookup:
     """The value columns of a table by its first ``keys`` columns."""
 
@@ -137,19 +106,15 @@ class _Scorer:
     spectrum: Spectrum
     unknown_probability: float
     base_pseudocount: float | None
-    first_tasks: np.ndarray
-    there: Route
+    lanes: Lanes
     back: Route
 
     def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A token's task follows from its words and its id alone, so a retry sends it there too."""
-        copies = np.diff(self.first_tasks)
         for batch in batches:
             for part in slices(batch["text"]):
                 rows, ngrams = self.layout.ngrams(batch["text"][part])
                 ids, shards = batch["doc_id"][part].to_numpy()[rows], self.layout.shard_of(ngrams)
-                tasks = self.first_tasks[shards] + scatter(ids, copies[shards])
-                yield self.there.deal(_REQUESTS, np.vstack([ids, ngrams]), tasks)
+                yield self.lanes.deal(_REQUESTS, np.vstack([ids, ngrams]), shards, salts=ids)
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The blocks of the shard come first, and then any number of requests."""

@@ -10,7 +10,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from meterline.llm.katz import good_turing_ratios, train_katz
 from meterline.llm.kneser_ney import classify_by_perplexity, modified_discounts, train_kneser_ney
-from meterline.llm.ngrams import blocks, routes
+from meterline.llm.ngrams import blocks, lanes, routes
 from meterline.llm.ngrams.scoring import score_documents
 from meterline.llm.ngrams.storage import load_model, save_model
 from tests.llm.plain_models import MARK, PlainKatz, PlainKneserNey, ngrams_of
@@ -60,9 +60,12 @@ def test_the_plain_models_sum_to_one_in_every_context(plain):
 
 
 @pytest.mark.parametrize("order, min_count, short_codes", [(3, 2, 2**21), (4, 1, 20)])
-def test_katz_scores_equal_the_plain_model(large, order, min_count, short_codes):
+def test_katz_scores_equal_the_plain_model(large, monkeypatch, order, min_count, short_codes):
+    monkeypatch.setattr(lanes, "_LOAD_SAMPLE", 1.0)
+    large.conf.set("spark.sql.shuffle.partitions", 16)
     model = train_katz(with_clashes(documents(large, TRAINING)), order, min_count, short_codes)
     assert model.layout.splits.max() > 1
+    assert lanes.plan_lanes(documents(large, [HOT]), model.layout).route.shards > 16
     plain = PlainKatz(TRAINING, order, min_count)
     counts = plain.after[()]
     mass = sum(counts.values()) + 0.5 * (len(counts) + 1)
