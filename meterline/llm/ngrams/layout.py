@@ -39,6 +39,7 @@ class Layout:
     order: int
     shards: int
     code_book: Broadcast
+    lists_every_word: bool
     splits: np.ndarray
 
     def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,11 +74,12 @@ class Layout:
     def _codes(self, words: pa.Array) -> np.ndarray:
         known, codes = self.code_book.value
         hashes = hash_strings(words)
-        long_codes = hashes & (2**62 - 1) | 2**62
+        # If the book has every counted word, all others are equally unknown and can share a code.
+        others = len(known) + 1 if self.lists_every_word else hashes & (2**62 - 1) | 2**62
         if not len(known):
-            return long_codes
+            return np.broadcast_to(others, len(hashes))
         places = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        return np.where(known[places] == hashes, codes[places], long_codes)
+        return np.where(known[places] == hashes, codes[places], others)
 
 
 def plan_layout(texts: DataFrame, order: int, short_codes: int = SHORT_CODES) -> Layout:
@@ -103,7 +105,7 @@ def plan_layout(texts: DataFrame, order: int, short_codes: int = SHORT_CODES) ->
     splits = np.ceil(frequencies[by_rank] * (2 * shards / max(tokens, 1))).astype(np.int64)
     hot = np.minimum(splits[splits > 1], shards) if order > 2 else []
     code_book = spark.sparkContext.broadcast((common["word"].to_numpy(), codes))
-    return Layout(order, shards, code_book, np.array([1, *hot, 1]))
+    return Layout(order, shards, code_book, room >= 0, np.array([1, *hot, 1]))
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
