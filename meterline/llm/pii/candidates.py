@@ -93,12 +93,14 @@ def base_spans(text: str) -> list[Span]:
     return sorted(found, key=reading_order)
 
 
-def propose(text: str) -> list[Span]:
-    """Everything that resembles one of the ``KINDS``. Most of it is nothing, and much overlaps."""
-    found = {*_number_stretches(text)}
+def propose(text: str) -> Iterator[Span]:
+    """Everything that resembles one of the ``KINDS``. Most of it is nothing, and much overlaps.
+
+    A table of numbers has more candidates than characters, so they are never held all at once.
+    """
+    yield from _number_stretches(text)
     for kind, pattern in _GENERATORS:
-        found.update(Span(kind, *match.span(1)) for match in pattern.finditer(text))
-    return sorted(found, key=reading_order)
+        yield from (Span(kind, *match.span(1)) for match in pattern.finditer(text))
 
 
 def _plain_emails(text: str) -> Iterator[Span]:
