@@ -16,7 +16,7 @@ from meterline.sources import files
 from meterline.sources.delivery_log import DeliveryLog
 from meterline.sources.progress import load_progress
 from meterline.sources.scratch import scratch_folder
-from meterline.sources.tables import read_parquet, read_table
+from meterline.sources.tables import read_parquet, read_table, spread_for_json
 from meterline.sources.topics import FolderTopic
 
 log = logging.getLogger(__name__)
@@ -116,7 +116,8 @@ def replay_resend_lost(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every historical trip as it comes back from being encoded and decoded."""
     output_path = scratch_folder(spark, "round-trip")
-    check_round_trip(read_table(spark, data_dir, "trip_history"), output_path)
+    history = spread_for_json(read_table(spark, data_dir, "trip_history"), "source_row")
+    check_round_trip(history, output_path)
     return read_parquet(spark, HISTORY, output_path)
 
 

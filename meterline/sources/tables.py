@@ -22,6 +22,8 @@ TABLE_SCHEMAS = {
 
 # Without a limit in files, one batch of a stream takes this much Parquet for each core.
 BATCH_BYTES_PER_CORE = 256 * 2**20
+# Spark gives a task up to 128 MB of Parquet, but parsing or writing JSON is worth one from 200 kB.
+_JSON_TASK_BYTES = 200_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -66,6 +68,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def spread_for_json(rows: DataFrame, key: str) -> DataFrame:
+    """Share out by ``key`` a table or batch that comes in under half the tasks that it is worth."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(estimated_bytes(rows) // _JSON_TASK_BYTES, cores)
+    is_starved = tasks > 2 and tasks > 2 * rows.rdd.getNumPartitions()
+    return rows.repartition(tasks, key) if is_starved else rows
+
+
 def read_trip_files(spark: SparkSession, *paths: str) -> DataFrame:
     """Plain files of the 20 trip columns as a history; each row is placed by its file position.
 

@@ -17,7 +17,13 @@ from meterline.functions.times import utc_clock, utc_now
 from meterline.operators.ordered import running_totals
 from meterline.schemas import MESSAGES
 from meterline.sources import files
-from meterline.sources.tables import no_rows, read_parquet, stream_parquet, table_path
+from meterline.sources.tables import (
+    no_rows,
+    read_parquet,
+    spread_for_json,
+    stream_parquet,
+    table_path,
+)
 
 KAFKA_SCHEME = "kafka://"
 KAFKA_FORMAT = "kafka"
@@ -69,12 +75,16 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything the topic holds now."""
-        return read_parquet(spark, MESSAGES, self.path)
+        return self.spread(read_parquet(spark, MESSAGES, self.path))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic from its oldest file on, in batches of bounded size."""
         return stream_parquet(spark, MESSAGES, self.path, self.files_per_batch)
 
+    def spread(self, messages: DataFrame) -> DataFrame:
+        """Some of the topic's messages, in as many tasks as decoding them is worth."""
+        return spread_for_json(messages, "kafka_offset")
+
     def create(self, spark: SparkSession) -> None:
         files.make_folder(spark, self.path)
 
@@ -182,6 +192,10 @@ class KafkaTopic:
         options = tasks | self.stream_options()
         return from_kafka(spark.readStream.load(format=KAFKA_FORMAT, **options))
 
+    def spread(self, messages: DataFrame) -> DataFrame:
+        """The connector has done so already, by ``minPartitions`` and without a shuffle."""
+        return messages
+
     def create(self, spark: SparkSession) -> None:
         """Nothing to do: topics are created on the broker."""
 

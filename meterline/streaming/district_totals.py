@@ -9,7 +9,7 @@ from meterline.schemas import BIGINT, DATE, DOUBLE, POSITION_TYPES, SEND_ORDER,
 from meterline.sources.keyed_table import BY_TRIP_ID, KeyedTable
 from meterline.sources.scratch import cached
 from meterline.sources.topics import Topic
-from meterline.streaming.runner import LiveTable, run_stream
+from meterline.streaming.runner import LiveTable, decoding, run_stream
 
 # Adding a huge fare and taking it back would wipe out the cents of a sum, so fares from this size
 # on are summed apart, and their sum is dropped when the last of them has been corrected.
@@ -45,10 +45,8 @@ class DistrictTotals(LiveTable):
         self.totals = KeyedTable(self.spark, f"{path}/totals", _TOTALS, _GROUP)
 
     def follow(self, topic: Topic, checkpoint: str, interval: str | None = None) -> None:
-        columns = ["trip_id", *SEND_ORDER, "pickup_ts", "pulocationid", "fare_amount"]
-        kept = kept_messages(topic.stream(self.spark), columns)
-        figures = kept.withColumn("pickup_date", F.expr("DATE(pickup_ts)")).select(*_COUNTED.names)
-        run_stream(figures, [self._apply_batch], checkpoint, "district totals", interval)
+        sinks = decoding(topic, _figures, self._apply_batch)
+        run_stream(topic.stream(self.spark), sinks, checkpoint, "district totals", interval)
 
     def read(self) -> DataFrame:
         filled = self.totals.read().where("trips > 0")
@@ -101,3 +99,9 @@ class DistrictTotals(LiveTable):
             )
             .where("moved")
         )
+
+
+def _figures(messages: DataFrame) -> DataFrame:
+    columns = ["trip_id", *SEND_ORDER, "pickup_ts", "pulocationid", "fare_amount"]
+    kept = kept_messages(messages, columns)
+    return kept.withColumn("pickup_date", F.expr("DATE(pickup_ts)")).select(*_COUNTED.names)

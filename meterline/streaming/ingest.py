@@ -14,7 +14,7 @@ from meterline.schemas import BIGINT, MESSAGES, SEND_ORDER, TEXT, TIME, layout
 from meterline.sources import files
 from meterline.sources.topics import Topic
 from meterline.sources.trip_store import TripStore
-from meterline.streaming.runner import Sink, append_batch, folder_sink, run_stream
+from meterline.streaming.runner import Sink, append_batch, decoding, folder_sink, run_stream
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +52,12 @@ def run_ingest(
         sinks.append(_store_sink(store))
     if preview:
         sinks.append(_log_preview)
-    judged = decode_payloads(topic.stream(spark)).withColumn("reason", gate.drop_reason())
-    run_stream(judged if preview else _lighten(judged), sinks, checkpoint, "ingest", interval)
+
+    def judge(messages: DataFrame) -> DataFrame:
+        judged = decode_payloads(messages).withColumn("reason", gate.drop_reason())
+        return judged if preview else _lighten(judged)
+
+    run_stream(topic.stream(spark), decoding(topic, judge, *sinks), checkpoint, "ingest", interval)
 
 
 def run_store_load(
@@ -69,9 +73,12 @@ def run_store_load(
     A trip takes the values of its earliest message, whichever batch brings it. Messages that do
     not fit the table go to ``refused_path`` and hold nothing up.
     """
-    judged = decode_payloads(topic.stream(spark)).withColumn("reason", gate.refusal_reason())
-    sinks = [_store_sink(store), folder_sink(spark, refused_path, _set_aside)]
-    run_stream(_lighten(judged), sinks, checkpoint, "store load", interval)
+
+    def judge(messages: DataFrame) -> DataFrame:
+        return _lighten(decode_payloads(messages).withColumn("reason", gate.refusal_reason()))
+
+    sinks = decoding(topic, judge, _store_sink(store), folder_sink(spark, refused_path, _set_aside))
+    run_stream(topic.stream(spark), sinks, checkpoint, "store load", interval)
 
 
 def progress_totals(progress_log: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from meterline.sources.keyed_table import BY_TRIP_ID, KeyedTable
 from meterline.sources.scratch import cached
 from meterline.sources.tables import read_parquet
 from meterline.sources.topics import Topic
-from meterline.streaming.runner import append_batch, folder_sink, run_stream
+from meterline.streaming.runner import append_batch, decoding, folder_sink, run_stream
 
 STREAM_CLEANED = StructType([field for field in CLEANED if field.name != "ingestion_time"])
 
@@ -31,9 +31,12 @@ def run_stream_cleaning(
 
     Messages are judged one by one, so repeats stay and no rule is ever skipped.
     """
-    cleaned = rules.accepted(rules.repair(rules.judge(kept_messages(topic.stream(spark)))))
+
+    def clean(messages: DataFrame) -> DataFrame:
+        return rules.accepted(rules.repair(rules.judge(kept_messages(messages))))
+
     sink = folder_sink(spark, output_path, lambda rows: rows.withColumn("processed_at", utc_now()))
-    run_stream(cleaned, [sink], checkpoint, "cleaning", interval)
+    run_stream(topic.stream(spark), decoding(topic, clean, sink), checkpoint, "cleaning", interval)
 
 
 def run_dedup(
@@ -60,4 +63,5 @@ def run_dedup(
             load = append_batch(firsts.join(known, "trip_id", "left_anti"), output_path, batch_id)
         seen.upsert(read_parquet(spark, seen.schema, load), batch_id)
 
-    run_stream(kept_messages(topic.stream(spark)), [append_unseen], checkpoint, "dedup", interval)
+    sinks = decoding(topic, kept_messages, append_unseen)
+    run_stream(topic.stream(spark), sinks, checkpoint, "dedup", interval)

@@ -59,17 +59,30 @@ def run_stream(
     With an ``interval`` such as ``"10 seconds"`` this runs until it is interrupted. Without one it
     works through everything that has arrived, in batches of the usual size, and returns.
     """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(_all_of(sinks)).trigger(**trigger)
+    writer = writer.outputMode(output_mode).queryName(f"{name} at {checkpoint}")
+    with session_defaults(stream.sparkSession, _STREAM_SETTINGS):
+        query = writer.start(checkpointLocation=checkpoint)
+    supervise(query)
 
+
+def decoding(topic: Topic, decode: Callable[[DataFrame], DataFrame], *sinks: Sink) -> list[Sink]:
+    """Wrap ``sinks`` for a stream of the topic's raw messages: they get what ``decode`` makes.
+
+    Only once a batch is there is its size known, and with it how many tasks should decode it.
+    """
+    write = _all_of(sinks)
+    return [lambda messages, batch_id: write(decode(topic.spread(messages)), batch_id)]
+
+
+def _all_of(sinks: Sequence[Sink]) -> Sink:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) if len(sinks) > 1 else nullcontext():
             for sink in sinks:
                 sink(batch, batch_id)
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
-    with session_defaults(stream.sparkSession, _STREAM_SETTINGS):
-        query = writer.queryName(f"{name} at {checkpoint}").start(checkpointLocation=checkpoint)
-    supervise(query)
+    return write_batch
 
 
 def supervise(query: StreamingQuery) -> None:

@@ -11,7 +11,7 @@ from meterline.schemas import BIGINT, DECODED, MESSAGE_KEY, SEND_ORDER, TIME, la
 from meterline.sources.keyed_table import BY_TRIP_ID, KeyedTable
 from meterline.sources.scratch import cached
 from meterline.sources.topics import Topic
-from meterline.streaming.runner import LiveTable, run_stream
+from meterline.streaming.runner import LiveTable, decoding, run_stream
 
 _VALUES = StructType([field for field in DECODED if field.name not in ("trip_id", *SEND_ORDER)])
 _VALIDITY = layout(
@@ -34,8 +34,8 @@ class TripVersions(LiveTable):
         self.versions = KeyedTable(spark, f"{path}/versions", schema, _VERSION_KEY, BY_TRIP_ID)
 
     def follow(self, topic: Topic, checkpoint: str, interval: str | None = None) -> None:
-        kept = kept_messages(topic.stream(self.versions.spark))
-        run_stream(kept, [self._apply_batch], checkpoint, "trip versions", interval)
+        sinks = decoding(topic, kept_messages, self._apply_batch)
+        run_stream(topic.stream(self.versions.spark), sinks, checkpoint, "trip versions", interval)
 
     def read(self) -> DataFrame:
         """Each version with the ``messages`` that said so; the current one has no ``valid_to``."""

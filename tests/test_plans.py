@@ -74,11 +74,6 @@ def test_the_sketches_of_a_busy_group_are_merged_in_two_steps(spark, sample_dir,
     assert "lane" in first and "lane" not in second
 
 
-def test_a_topic_has_the_same_plan_as_a_file_and_as_a_folder(spark, sample_dir, hostile_dir):
-    for folder in (sample_dir, hostile_dir):
-        assert shuffles(QUERIES["decode_messages"](spark, folder)) == []
-
-
 def test_a_lookup_is_pushed_down_to_parquet(spark, sample_dir):
     assert "EqualTo(trip_id,430)" in plan_of(QUERIES["trip_lookup"](spark, sample_dir))
 

@@ -13,6 +13,7 @@ from meterline.sources.delivery_log import DeliveryLog
 from meterline.sources.tables import read_parquet
 from meterline.sources.topics import FolderTopic, from_kafka, open_topic
 from meterline.streaming.ingest import run_ingest
+from meterline.streaming.runner import decoding, run_stream
 from tests.kafka_double import RECORD_SCHEMA, connector_double
 from tests.rows import frame, message, trip, tuples, write
 from tests.sessions import session_with
@@ -88,3 +89,19 @@ def test_the_offsets_of_another_writer_are_never_reused(spark, tmp_path):
     history = frame(spark, [trip(source_file="a", source_row=0)], HISTORY)
     with pytest.raises(JobError, match="another writer"):
         run_replay(history, FolderTopic(str(tmp_path / "topic")), str(tmp_path / "progress"))
+
+
+@pytest.mark.parametrize("count", [5, 3000])
+def test_a_file_a_folder_and_a_batch_are_decoded_by_the_same_tasks(spark, tmp_path, count):
+    rows = [message(n, n) for n in range(count)]
+    file = FolderTopic(write(tmp_path / "topic" / "0.parquet", rows, MESSAGES, compression="none"))
+    folder = FolderTopic(str(tmp_path / "topic"))
+    tasks = [topic.read(spark).rdd.getNumPartitions() for topic in (file, folder)]
+
+    def count_tasks(batch, _batch_id):
+        tasks.append(batch.rdd.getNumPartitions())
+
+    sinks = decoding(folder, lambda messages: messages, count_tasks)
+    run_stream(folder.stream(spark), sinks, str(tmp_path / "state"), "tasks")
+    assert tasks == [tasks[0]] * 3
+    assert (tasks[0] > 1) == (count > 5 and spark.sparkContext.defaultParallelism > 2)
