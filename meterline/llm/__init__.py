@@ -10,5 +10,6 @@ import sys
 from pyspark import cloudpickle
 
 # The Python parts of these operators travel with their tasks, so executors need numpy, pandas,
-# pyarrow and the other dependencies, but no copy of this package.
+# pyarrow and the other dependencies, but no copy of this package. Code that runs in a task must
+# therefore use nothing of meterline from outside it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -39,10 +39,11 @@ class Lanes:
         lanes = scatter(salts, np.diff(self.first_tasks)[shards])
         return self.route.deal(part, table, self.first_tasks[shards] + lanes)
 
-    def copy_to_each(self, blocks: DataFrame) -> DataFrame:
-        firsts, shard = constant(self.first_tasks.tolist(), "array<int>"), F.col("shard")
-        tasks = F.sequence(F.get(firsts, shard), F.get(firsts, shard + 1) - 1)
-        return blocks.withColumn("shard", F.explode(tasks))
+
+def copy_to_lanes(blocks: DataFrame, lanes: Lanes) -> DataFrame:
+    firsts, shard = constant(lanes.first_tasks.tolist(), "array<int>"), F.col("shard")
+    tasks = F.sequence(F.get(firsts, shard), F.get(firsts, shard + 1) - 1)
+    return blocks.withColumn("shard", F.explode(tasks))
 
 
 def plan_lanes(texts: DataFrame, layout: Layout) -> Lanes:

@@ -29,7 +29,7 @@ from meterline.llm.ngrams.blocks import (
     to_shards,
 )
 from meterline.llm.ngrams.counting import Spectrum, ngram_part
-from meterline.llm.ngrams.lanes import Lanes, plan_lanes
+from meterline.llm.ngrams.lanes import Lanes, copy_to_lanes, plan_lanes
 from meterline.llm.ngrams.layout import Layout
 from meterline.llm.ngrams.model import LOG_UNIT, BackoffModel, backoff_part, fixed_log
 from meterline.llm.ngrams.routes import Route, route_to
@@ -58,7 +58,7 @@ def score_documents(
         model.layout, model.spectrum, model.unknown_probability, base_pseudocount, lanes, back
     )
     requests = lanes.route.relay(texts.mapInArrow(scorer.ask, BLOCKS))
-    met = to_shards(lanes.copy_to_each(model.tables).union(requests), lanes.route.shards)
+    met = to_shards(copy_to_lanes(model.tables, lanes).union(requests), lanes.route.shards)
     sums = met.sortWithinPartitions(F.col("part") == _REQUESTS).mapInArrow(scorer.answer, BLOCKS)
     scores = back.deliver(sums).mapInArrow(
         _add_up, "doc_id long, n_tokens long, n_known long, score double, base_score double"
