@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(scratch),
         "spark.sql.ui.explainMode": "simple",
+        # Like those of a cluster, Python workers cannot import from the current folder.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={scratch}",
     }
