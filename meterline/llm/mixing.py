@@ -8,7 +8,8 @@ blocks give or take less than one (Baruah, Cohen, Plaxton and Varvel, "Proportio
 
 Choosing slot by slot is sequential, but with weights of quota / period the choices repeat after
 one period. So only one period is worked out, and every document finds its slot by arithmetic and a
-lookup in that small table.
+lookup in that small table. Weights finer than one part in ``PERIOD`` are rounded for the slots, but
+not for how much of each source is taken.
 """
 
 import heapq
@@ -16,14 +17,17 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate, chain
 from statistics import median_high
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.errors import JobError
 from meterline.operators.ordered import running_totals
+from meterline.session import shuffle_partitions
 from meterline.sources.scratch import materialize
 
 BLOCK_SIZE = 4
@@ -32,10 +36,8 @@ PERIOD = 100_000
 
 Weights = Mapping[str | None, float]
 
-_TURNS = pa.schema(
-    [("source", pa.string())]
-    + [(name, pa.int64()) for name in ("quota", "allotment")]
-    + [("turns", pa.list_(pa.int64()))]
+_SOURCES = pa.schema(
+    {"source": pa.string(), "quota": pa.int64(), "first_turn": pa.int64(), "allotment": pa.int64()}
 )
 
 
@@ -95,18 +97,18 @@ def schedule(
     sizes = dict(sized.groupBy("source").sum("size").take(PERIOD + 1))
     if len(sizes) > PERIOD:
         raise JobError(f"cannot mix more than {PERIOD} sources; group them first")
-    plan = _plan(sizes, tempered_weights(sizes) if weights is None else weights)
-    period = sum(plan["quota"].to_pylist())
+    sources, turns = _plan(sizes, tempered_weights(sizes) if weights is None else weights)
+    period = turns.num_rows
 
-    sources = docs.sparkSession.createDataFrame(plan).withColumn("key", F.struct("source"))
-    turns = sources.select("key", F.posexplode("turns").alias("turn", "slot_in_period"))
+    sources, turns = map(docs.sparkSession.createDataFrame, (sources, turns))
+    sources = sources.withColumn("key", F.struct("source")).drop("source")
     return (
         running_totals(sized, ["source"], ["lot", "doc_id"], ["size"])
         .selectExpr("doc_id", "source", "struct(source) AS key", "running_size - size AS offset")
-        .join(F.broadcast(sources.select("key", "quota", "allotment")), "key", "left")
+        .join(F.broadcast(sources), "key", "left")
         .withColumn("block", F.expr(f"offset DIV {block_size}"))
-        .withColumn("turn", F.expr("CAST(block % quota AS int)"))
-        .join(F.broadcast(turns), ["key", "turn"], "left")
+        .withColumn("turn", F.expr("first_turn + block % quota"))
+        .join(F.broadcast(turns), "turn", "left")
         .selectExpr(
             "doc_id",
             "source",
@@ -124,13 +126,23 @@ def schedule(
 def interleave(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The rows of ``docs`` that their ``schedule`` has in the mix, unchanged and in its order."""
     key = F.struct("doc_id", "source").alias("key")
-    chosen = places.where("in_mix").select(key, "slot", "offset")
-    rows = docs.select(key, F.struct("*").alias("row"))
-    return rows.join(chosen, "key").orderBy("slot", "offset").select("row.*")
+    chosen = materialize(places.where("in_mix").select(key, "slot", "offset"))
+    # Slots are evenly filled, so the ranges of the sort are known without sampling the join.
+    tasks, slots = shuffle_partitions(docs.sparkSession), chosen.agg(F.max("slot") + 1).first()[0]
+    return (
+        docs.select(key, F.struct("*").alias("row"))
+        .join(chosen, "key")
+        .repartitionById(tasks, F.expr(f"CAST(slot * {tasks} DIV {slots or 1} AS int)"))
+        .sortWithinPartitions("slot", "offset")
+        .select("row.*")
+    )
+
 
+def _plan(sizes: Mapping[str | None, int], weights: Weights) -> tuple[pa.Table, pa.Table]:
+    """Each weighted source with its ``quota`` of turns and its ``allotment``, and each turn's slot.
 
-def _plan(sizes: Mapping[str | None, int], weights: Weights) -> pa.Table:
-    """Per weighted source, its ``quota`` of a period, these ``turns``, and its ``allotment``."""
+    Both tables are bounded: there are at most ``PERIOD`` sources, and twice as many turns.
+    """
     if not all(math.isfinite(weight) and weight >= 0 for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
     names = [name for name in sizes if weights.get(name, 0) > 0]
@@ -142,4 +154,9 @@ def _plan(sizes: Mapping[str | None, int], weights: Weights) -> pa.Table:
     quotas = [math.ceil(share * parts) for share in shares]
     length = min((sizes[name] / share for name, share in zip(names, shares)), default=0)
     allotments = [math.ceil(share * length) for share in shares]
-    return pa.table([names, quotas, allotments, earliest_deadline_first(quotas)], schema=_TURNS)
+    first_turns = list(accumulate(quotas, initial=0))[:-1]
+    slots = np.fromiter(chain.from_iterable(earliest_deadline_first(quotas)), np.int64)
+    return (
+        pa.table([names, quotas, first_turns, allotments], schema=_SOURCES),
+        pa.table({"turn": np.arange(len(slots)), "slot_in_period": slots}),
+    )
