@@ -6,4 +6,8 @@ shard (after Brants et al., "Large language models in machine translation", 2007
 
 A corpus has about as many n-grams as words. As Spark rows they would outweigh the text many times
 over, so they are shuffled and stored as compressed blocks of integer columns.
+
+``layout`` turns texts into n-grams and names their shards; ``counting``, ``model`` and ``scoring``
+are the three steps, and ``storage`` keeps a model. ``blocks``, ``routes`` and ``lanes`` move the
+rows.
 """

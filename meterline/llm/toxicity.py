@@ -68,12 +68,13 @@ def train_toxicity(
             rows = pc.list_parent_indices(hashes).to_numpy()
             return _lists(rows[places >= 0], places[places >= 0].astype(np.int32), len(hashes))
 
-        table = examples.select(
+        reduced = examples.select(
             F.xxhash64("terms", "toxic").alias("lot"),
             F.col("toxic").cast("double"),
             F.arrow_udf(known_terms, "array<int>")("terms").alias("features"),
-        ).toArrow()
-    table = table.sort_by("lot")
+        )
+        # The bound holds even if many texts share a labelled id.
+        table = reduced.orderBy("lot").limit(max_examples).toArrow()
     offsets = np.append(0, np.cumsum(pc.list_value_length(table["features"]).to_numpy()))
     features = pc.list_flatten(table["features"]).to_numpy()
     machine = fit_machine(offsets, features, table["toxic"].to_numpy(), len(terms), rank)
