@@ -34,20 +34,27 @@ def key_quantiles(rows: DataFrame, key: str, address: str) -> Column:
 
 
 def sorted_first_per_key(
-    rows: DataFrame, key: str, order: Sequence[str | Column], quantiles: Sequence[int] | None
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str | Column],
+    address: str,
+    quantiles: Sequence[int] | None,
 ) -> DataFrame:
-    """``first_per_key`` sorted by ``key``, at the price of one shuffle instead of two.
+    """``first_per_key`` sorted by ``key`` and without ``address``, by one shuffle instead of two.
 
     A shuffle by ranges between the ``key_quantiles`` both brings a key's rows together and sorts
-    the table. Nothing is thinned out ahead of such a shuffle, so hot keys are read by a scan of
-    their own, which skips the row groups without them, and reduced to their first row beforehand.
+    the table. Nothing is thinned out ahead of such a shuffle. So the address of each hot key's
+    first row is looked up, in a few columns of the row groups that hold the key, and only that row
+    is sent.
     """
     quantiles = quantiles or []
     if hot := [value for value, times in Counter(quantiles).items() if times > 1]:
-        is_hot = F.expr(f"{key} IN ({', '.join(map(str, hot))})")
-        rows = rows.where(~is_hot).union(first_per_key(rows.where(is_hot), [key], order))
+        hot_rows = rows.where(f"{key} IN ({', '.join(map(str, hot))})")
+        wanted = first_per_key(hot_rows, [key], order).select(key, F.col(address).alias("_first"))
+        is_wanted = f"_first IS NULL OR _first = {address}"
+        rows = rows.join(F.broadcast(wanted), key, "left").where(is_wanted).select(*rows.columns)
     bounds = sorted(set(quantiles))[_QUANTILES_PER_TASK - 1 : -1 : _QUANTILES_PER_TASK]
-    ranged = rows.withColumn("_range", _count_below(bounds, key))
+    ranged = rows.drop(address).withColumn("_range", _count_below(bounds, key))
     placed = ranged.repartitionById(len(bounds) + 1, "_range")
     firsts = first_per_key(placed, ["_range", key], order)
     return firsts.sortWithinPartitions("_range", key).drop("_range")

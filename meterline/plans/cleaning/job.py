@@ -97,7 +97,7 @@ def run_cleaning(
         log.warning("No trip has a payment type; skipping the payment rule")
 
     tally = Observation()
-    judged = rules.judge(rules.sorted_first_rows(raw, id_quantiles), fallbacks)
+    judged = rules.judge(rules.sorted_first_rows(addressed, id_quantiles), fallbacks)
     judged = report.with_tallied_values(judged, consistent_totals).observe(tally, *report.tallies())
     cleaned = rules.accepted(rules.repair(judged, consistent_totals))
     with files.replacing_folder(spark, cleaned_path) as draft:

@@ -93,9 +93,9 @@ def first_rows(raw: DataFrame) -> DataFrame:
 
 
 def sorted_first_rows(raw: DataFrame, id_quantiles: Sequence[int] | None) -> DataFrame:
-    """``first_rows`` in the order of their ids, given the ``key_quantiles`` of those."""
+    """``first_rows`` in the order of their ids, from rows read with their ``row_address``."""
     identified = raw.where("trip_id IS NOT NULL")
-    return sorted_first_per_key(identified, "trip_id", LANDING_ORDER, id_quantiles)
+    return sorted_first_per_key(identified, "trip_id", LANDING_ORDER, "row_address", id_quantiles)
 
 
 def measure(rows: DataFrame, fallbacks: Fallbacks = ALL_RULES) -> DataFrame:

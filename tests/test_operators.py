@@ -91,9 +91,9 @@ def test_no_task_of_a_salted_join_gets_a_whole_hot_key(large):
 
 
 def test_sorted_first_rows_come_out_in_key_order_and_in_even_tasks(session):
-    rows = a_third_on_key_zero(session, 3000)
-    (quantiles,) = rows.select(key_quantiles(rows, "key", "id")).first()
-    firsts = sorted_first_per_key(rows, "key", [F.desc("id")], quantiles)
+    rows = a_third_on_key_zero(session, 3000).withColumn("address", F.col("id"))
+    (quantiles,) = rows.select(key_quantiles(rows, "key", "address")).first()
+    firsts = sorted_first_per_key(rows, "key", [F.desc("id")], "address", quantiles)
     placed = firsts.withColumn("task", F.spark_partition_id()).collect()
     assert [row[:2] for row in placed] == [(2997, 0), *((n, n) for n in range(3000) if n % 3)]
     assert max(Counter(row.task for row in placed).values()) < 1.2 * 3000 * 8 / len(quantiles)

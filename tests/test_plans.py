@@ -13,8 +13,9 @@ from meterline.operators.joins import lookup_join
 from meterline.plans.cleaning import rules
 from meterline.plans.messages.gate import kept_messages
 from meterline.plans.replay.numbering import TripNumbering
+from meterline.schemas import RAW
 from meterline.sources.scratch import scratch_folder, shared_folder
-from meterline.sources.tables import read_table, read_trip_files, table_path
+from meterline.sources.tables import read_parquet, read_table, read_trip_files, table_path
 from tests.sessions import session_with
 
 
@@ -56,12 +57,13 @@ def test_a_report_shuffles_verdicts_instead_of_the_columns_behind_them(spark, sa
 
 
 def test_one_shuffle_without_sampling_removes_repeats_and_sorts(spark, sample_dir):
-    raw = read_table(spark, sample_dir, "raw_trips")
+    raw = read_parquet(spark, RAW, table_path(sample_dir, "raw_trips"), addressed=True)
     even, skewed = (rules.sorted_first_rows(raw, [*ids, *range(9, 40)]) for ids in ([7, 8], [7, 7]))
     assert shuffles(even) == ["shufflepartitionidpassthrough"]
     assert plan_of(even).count("FileScan") == 1 and plan_of(even).count("Sort ") == 1
     assert shuffles(skewed) == ["shufflepartitionidpassthrough", "hashpartitioning"]
-    assert "IsNotNull(trip_id), EqualTo(trip_id,7)]" in plan_of(skewed)
+    _, lookup = re.findall("FileScan.*", plan_of(skewed))
+    assert "EqualTo(trip_id,7)" in lookup and "fare_amount" not in lookup
 
 
 def test_a_preview_pushes_its_bound_down_to_parquet(spark, sample_dir):
@@ -116,6 +118,11 @@ def test_a_lookup_over_the_limit_is_not_broadcast(spark, large):
     assert "Broadcast" in plan(spark) and "Broadcast" not in plan(large)
 
 
+def test_paths_over_the_limit_are_not_broadcast(large, hostile_dir, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.functions.broadcast", Mock(side_effect=AssertionError))
+    assert not QUERIES["fastest_zone_paths"](large, hostile_dir).isEmpty()
+
+
 def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark):
     assert scratch_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
 
