@@ -21,7 +21,9 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into stretches of about ``size`` bytes. A longer text stays in one piece."""
     stretch = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
     starts = np.flatnonzero(np.diff(stretch, prepend=-1)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
+    yield from (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
+    # Arrow keeps what it has freed, where numpy cannot use it in this worker's next task.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], result: pa.DataType) -> Column:

@@ -78,7 +78,9 @@ class Layout:
         others = len(known) + 1 if self.lists_every_word else hashes & (2**62 - 1) | 2**62
         if not len(known):
             return np.broadcast_to(others, len(hashes))
-        places = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        # Searching in rising order keeps the book in the processor's cache.
+        rising, places = np.argsort(hashes), np.empty(len(hashes), np.int64)
+        places[rising] = np.searchsorted(known[:-1], hashes[rising])
         return np.where(known[places] == hashes, codes[places], others)
 
 
