@@ -22,7 +22,7 @@ from meterline.session import shuffle_partitions
 from meterline.sources.scratch import cached
 
 BOUNDARY = 0
-TOKENS_PER_SHARD = 2**20
+TOKENS_PER_SHARD = 1_600_000
 # The commonest words go by their rank, which packs well, and all others by 62 bits of their hash.
 # No word is lost or merged, so this number has no effect on any count or score.
 SHORT_CODES = 2**21
