@@ -15,7 +15,7 @@ from meterline.llm.ngrams.layout import SHORT_CODES
 from meterline.llm.ngrams.model import BackoffModel, train_model
 
 ORDER = 3
-MIN_COUNT = 2
+MIN_COUNT = 1
 # Counts above this one are taken as they are.
 RELIABLE_COUNT = 5
 
@@ -25,8 +25,8 @@ def train_katz(
 ) -> BackoffModel:
     """Count every n-gram of all texts, and store the model for ``ngrams.scoring.score_documents``.
 
-    As Katz advises, n-grams of three or more words that were seen fewer than ``min_count`` times
-    shape the discounts and their context's total, but then leave their mass to the backoff.
+    By default every n-gram is stored. With a higher ``min_count``, rarer ones of three or more
+    words shape the discounts and their context's total, but then leave their mass to the backoff.
 
     A null text is empty, and repeated rows count each time. Without texts every token is unknown
     and has probability 1.

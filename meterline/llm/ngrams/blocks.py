@@ -25,7 +25,7 @@ _MERGE_ROWS = 2**21
 # From this size on, a plane of bytes repays an entropy code of its own.
 _OWN_CODE_BYTES = 512
 # Once a table is written, nothing can need the shuffles behind it again.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Block = tuple[str, int, np.ndarray]
 
@@ -165,7 +165,7 @@ def to_shards(blocks: DataFrame, shards: int) -> DataFrame:
 def store(blocks: DataFrame, path: str) -> DataFrame:
     """Write blocks to a new folder, with a partition for each part, and read them from there."""
     spark = blocks.sparkSession
-    with session_defaults(spark, _FREE_SHUFFLES):
+    with session_defaults(spark, FREE_SHUFFLES):
         blocks.write.partitionBy("part").parquet(path, compression="none")
     return read_blocks(spark, path)
 

@@ -19,7 +19,6 @@ from meterline.llm.ngrams.blocks import (
     groups_of,
     received,
     scatter,
-    sorted_by,
     store,
     summed,
     summed_all,
@@ -111,7 +110,9 @@ class _Counter:
 
     def _merged(self, batches: Iterator[pa.RecordBatch], order: int) -> np.ndarray:
         tables = (table for _, _, table in received(batches))
-        return sorted_by(summed_all(tables, order, order + 1), 1)
+        merged = summed_all(tables, order, order + 1)
+        # In order of the previous word and then the predicted one, both columns pack well.
+        return merged.take(np.lexsort(merged[:2]), axis=1)
 
 
 def _spectrum(order: int, counts: np.ndarray) -> pa.RecordBatch:

@@ -7,6 +7,7 @@ column 1 the word before it, so its first n columns are the shorter n-gram that
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.batches import hash_strings, slices, split_words
-from meterline.llm.ngrams.blocks import scatter
-from meterline.session import shuffle_partitions
-from meterline.sources.scratch import cached
+from meterline.llm.ngrams.blocks import FREE_SHUFFLES, scatter
+from meterline.session import session_defaults, shuffle_partitions
+from meterline.sources.files import temporary_folder
+from meterline.sources.scratch import shared_folder
 
 BOUNDARY = 0
 TOKENS_PER_SHARD = 1_600_000
@@ -89,8 +91,7 @@ def plan_layout(texts: DataFrame, order: int, short_codes: int = SHORT_CODES) ->
     if order < 2:
         raise ValueError("an n-gram model needs an order of 2 or more")
     spark = texts.sparkSession
-    partial = texts.mapInArrow(_word_counts, "word long, count long")
-    with cached(partial.groupBy("word").agg(F.sum("count").alias("count"))) as counts:
+    with _counted_words(texts) as counts:
         magnitude = F.floor(F.log2("count")).alias("magnitude")
         bands = counts.groupBy(magnitude).agg(F.count("*"), F.sum("count")).collect()
         room, least = short_codes, 64
@@ -110,6 +111,18 @@ def plan_layout(texts: DataFrame, order: int, short_codes: int = SHORT_CODES) ->
     return Layout(order, shards, code_book, room >= 0, np.array([1, *hot, 1]))
 
 
+@contextmanager
+def _counted_words(texts: DataFrame) -> Iterator[DataFrame]:
+    """Each word's count. Neither the table nor its shuffle takes up disk after the block."""
+    spark = texts.sparkSession
+    partial = texts.mapInArrow(_word_counts, "word long, count long")
+    counts = partial.groupBy("word").agg(F.sum("count").alias("count"))
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        with session_defaults(spark, FREE_SHUFFLES):
+            counts.write.parquet(f"{folder}/words")
+        yield spark.read.schema(counts.schema).parquet(f"{folder}/words")
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"], 16 * 2**20):

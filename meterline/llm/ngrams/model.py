@@ -7,7 +7,7 @@ fit this form too, since a listed probability may include the shorter n-gram's s
 Logarithms are stored in fixed point, so that their sums do not depend on the order of adding.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from meterline.llm.corpus import text_or_empty
 from meterline.llm.ngrams.blocks import (
     BLOCKS,
+    Block,
     by_part,
     deal,
     groups_of,
@@ -62,12 +63,16 @@ class BackoffModel:
 
     Words come with their count and log probability. A longer n-gram comes with its *lift*, the log
     of its probability over that of its predicted word alone.
+
+    With a ``smoothing`` the tables still hold counts, which take half the room, and a task works
+    out these figures when it loads its shard.
     """
 
     layout: Layout
     tables: DataFrame
     spectrum: Spectrum
     unknown_probability: float
+    smoothing: Smoothing | None = None
 
 
 def train_model(
@@ -83,18 +88,31 @@ def train_model(
     layout = plan_layout(texts, order, short_codes)
     with temporary_folder(spark, shared_folder(spark)) as folder:
         counts, spectrum = count_ngrams(texts, layout, continuations, folder)
-        smoothing = smoothing_for(spectrum)
+        tables = store(counts, scratch_folder(spark, "ngram-model"))
+    smoothing = smoothing_for(spectrum)
+    unknown = smoothing.word_probabilities(np.zeros(1, np.int64))[0]
+    return BackoffModel(layout, tables, spectrum, float(unknown), smoothing)
 
-        def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if batches := list(batches):
-                shard = batches[0]["shard"][0].as_py()
-                for part, table in _estimate_shard(by_part(received(batches)), smoothing):
-                    yield deal(part, table, shard)
 
-        estimated = to_shards(counts, layout.shards).mapInArrow(estimate, BLOCKS)
-        tables = store(estimated, scratch_folder(spark, "ngram-model"))
-    unknown = smoothing.word_probabilities(np.zeros(1, np.int64))[0]
-    return BackoffModel(layout, tables, spectrum, float(unknown))
+def load_shard(blocks: Iterable[Block], smoothing: Smoothing | None) -> dict[str, np.ndarray]:
+    """The estimated tables of one shard, from all its blocks and the model's ``smoothing``."""
+    tables = by_part(blocks)
+    return dict(_estimate_shard(tables, smoothing)) if smoothing else tables
+
+
+def estimated_tables(model: BackoffModel) -> DataFrame:
+    """The blocks of the model in the form that needs no smoothing any more."""
+    smoothing = model.smoothing
+    if smoothing is None:
+        return model.tables
+
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            shard = batches[0]["shard"][0].as_py()
+            for part, table in _estimate_shard(by_part(received(batches)), smoothing):
+                yield deal(part, table, shard)
+
+    return to_shards(model.tables, model.layout.shards).mapInArrow(estimate, BLOCKS)
 
 
 def _estimate_shard(

@@ -31,7 +31,14 @@ from meterline.llm.ngrams.blocks import (
 from meterline.llm.ngrams.counting import Spectrum, ngram_part
 from meterline.llm.ngrams.lanes import Lanes, copy_to_lanes, plan_lanes
 from meterline.llm.ngrams.layout import Layout
-from meterline.llm.ngrams.model import LOG_UNIT, BackoffModel, backoff_part, fixed_log
+from meterline.llm.ngrams.model import (
+    LOG_UNIT,
+    BackoffModel,
+    Smoothing,
+    backoff_part,
+    fixed_log,
+    load_shard,
+)
 from meterline.llm.ngrams.routes import Route, route_to
 from meterline.session import shuffle_partitions
 
@@ -55,7 +62,13 @@ def score_documents(
     texts = docs.select(known_id.alias("doc_id"), text_or_empty().alias("text"))
     lanes, back = plan_lanes(texts, model.layout), route_to(shuffle_partitions(docs.sparkSession))
     scorer = _Scorer(
-        model.layout, model.spectrum, model.unknown_probability, base_pseudocount, lanes, back
+        model.layout,
+        model.spectrum,
+        model.unknown_probability,
+        model.smoothing,
+        base_pseudocount,
+        lanes,
+        back,
     )
     requests = lanes.route.relay(texts.mapInArrow(scorer.ask, BLOCKS))
     met = to_shards(copy_to_lanes(model.tables, lanes).union(requests), lanes.route.shards)
@@ -105,6 +118,7 @@ class _Scorer:
     layout: Layout
     spectrum: Spectrum
     unknown_probability: float
+    smoothing: Smoothing | None
     base_pseudocount: float | None
     lanes: Lanes
     back: Route
@@ -118,10 +132,11 @@ class _Scorer:
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The blocks of the shard come first, and then any number of requests."""
-        shard = _Shard({}, self.layout.order, self.unknown_probability)
+        order, unknown = self.layout.order, self.unknown_probability
+        shard = _Shard({}, order, unknown)
         for is_request, blocks in groupby(received(batches), lambda block: block[0] == _REQUESTS):
             if not is_request:
-                shard = _Shard(by_part(blocks), self.layout.order, self.unknown_probability)
+                shard = _Shard(load_shard(blocks, self.smoothing), order, unknown)
                 continue
             answers = ((_SUMS, task, self._sums(shard, table)) for _, task, table in blocks)
             for run in in_runs(answers):

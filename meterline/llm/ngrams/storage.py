@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from meterline.llm.ngrams.blocks import read_blocks, store
 from meterline.llm.ngrams.counting import Spectrum
 from meterline.llm.ngrams.layout import Layout
-from meterline.llm.ngrams.model import BackoffModel
+from meterline.llm.ngrams.model import BackoffModel, estimated_tables
 from meterline.sources import files
 
 
@@ -19,7 +19,7 @@ def save_model(model: BackoffModel, path: str) -> None:
     code_book = pa.table(list(layout.pop("code_book").value), ["word", "code"])
     facts = dict(layout=layout, spectrum=vars(model.spectrum), unknown=model.unknown_probability)
     with files.staged_folder(spark, path) as draft:
-        store(model.tables, f"{draft}/tables")
+        store(estimated_tables(model), f"{draft}/tables")
         spark.createDataFrame(code_book).write.parquet(f"{draft}/code-book")
         files.write_text(spark, f"{draft}/model.json", json.dumps(facts, default=np.ndarray.tolist))
 

@@ -13,6 +13,7 @@ from meterline.llm.kneser_ney import classify_by_perplexity, modified_discounts,
 from meterline.llm.ngrams import blocks, lanes, routes
 from meterline.llm.ngrams.scoring import score_documents
 from meterline.llm.ngrams.storage import load_model, save_model
+from meterline.llm.queries import language_model_scores
 from tests.llm.plain_models import MARK, PlainKatz, PlainKneserNey, ngrams_of
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, with_clashes
 
@@ -52,7 +53,9 @@ def test_discounts_follow_their_formulas():
     assert modified_discounts(types) == pytest.approx([0, 0.625, 1.0625, 1.5])
 
 
-@pytest.mark.parametrize("plain", [PlainKatz(TRAINING, 3, 2), PlainKneserNey(TRAINING, 3)])
+@pytest.mark.parametrize(
+    "plain", [PlainKatz(TRAINING, 3, 1), PlainKatz(TRAINING, 3, 2), PlainKneserNey(TRAINING, 3)]
+)
 def test_the_plain_models_sum_to_one_in_every_context(plain):
     words = [*plain.after[()], "never seen"]
     for context in [(MARK, MARK), ("of", "the"), ("same", "same"), ("unknown", "de"), ("x", "y")]:
@@ -82,6 +85,17 @@ def test_katz_scores_equal_the_plain_model(large, monkeypatch, order, min_count,
         assert row.score == pytest.approx(plain.score(text), abs=2e-7 * len(seen))
 
 
+def test_corpus_scores_use_the_trigrams_seen_only_once(spark, tmp_path):
+    texts = [prose(seed, 60, 40) for seed in range(30)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = by_id(language_model_scores(spark, str(tmp_path)))
+    training = [text for text, row in zip(texts, rows, strict=True) if not row.held_out]
+    assert 0 < len(training) < len(texts)
+    plain = PlainKatz(training, 3, min_count=1)
+    for text, row in zip(texts, rows):
+        assert row.score == pytest.approx(plain.score(text), abs=2e-7 * row.n_tokens)
+
+
 @pytest.mark.parametrize("order, fan_out", [(2, routes.FAN_OUT), (3, 2)])
 def test_a_saved_kneser_ney_model_equals_the_plain(large, monkeypatch, tmp_path, order, fan_out):
     monkeypatch.setattr(routes, "FAN_OUT", fan_out)
