@@ -123,6 +123,17 @@ def test_an_empty_table_gets_no_verdicts(spark):
     assert classify_by_perplexity(docs, docs).count() == 0
 
 
+def test_perplexity_sees_two_words_of_context(spark):
+    texts = [prose(seed, 60, 40) for seed in range(30)]
+    docs = documents(spark, texts)
+    rows = by_id(classify_by_perplexity(docs, docs))
+    training = [text for text, row in zip(texts, rows, strict=True) if row.trained_on]
+    assert 0 < len(training) < len(texts)
+    plain = PlainKneserNey(training, 3)
+    for text, row in zip(texts, rows):
+        assert row.perplexity == pytest.approx(10 ** (-plain.score(text) / row.n_tokens))
+
+
 def test_each_language_loses_its_junk_by_a_threshold_of_its_own(spark):
     easy = [prose(seed, 200, 50) for seed in range(100)]
     hard = [prose(seed, 200, 3000).replace("a", "ä") for seed in range(100, 200)]
