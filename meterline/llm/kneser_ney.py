@@ -15,12 +15,11 @@ from meterline.llm.corpus import fold, stable_sample
 from meterline.llm.ngrams.counting import MANY, Spectrum
 from meterline.llm.ngrams.model import BackoffModel, train_model
 from meterline.llm.ngrams.scoring import score_documents
-from meterline.operators.joins import lookup_join
+from meterline.operators.joins import broadcast_if_small, lookup_join
 from meterline.operators.percentiles import percentile_of, rank_values
 from meterline.sources.scratch import materialize
 
 ORDER = 3
-MAX_TRAINING_DOCUMENTS = 25_000
 CORPUS_QUANTILE = 0.75
 TRUSTED_QUANTILE = 0.99
 
@@ -36,38 +35,45 @@ def classify_by_perplexity(
     docs: DataFrame,
     trusted: DataFrame,
     order: int = ORDER,
-    max_training_documents: int = MAX_TRAINING_DOCUMENTS,
+    max_training_documents: int | None = None,
     corpus_quantile: float = CORPUS_QUANTILE,
     trusted_quantile: float = TRUSTED_QUANTILE,
 ) -> DataFrame:
     """Per ``doc_id``: ``lang``, ``n_tokens``, ``perplexity``, ``threshold`` and ``kept``.
 
     ``trusted`` lists the ids of good documents. A fifth of them is held out, and the model learns
-    from at most ``max_training_documents`` of the others, which ``trained_on`` marks. A threshold
-    is the higher of two exact quantiles: that of all documents of the language, and that of all its
-    trusted ones which the model has not seen. So a corpus without junk loses next to nothing, and
-    at most the share above ``corpus_quantile`` ever goes. A tie with the threshold is kept.
+    from all the others, unless the caller sets ``max_training_documents``. ``trained_on`` marks
+    them. A threshold is the higher of two exact quantiles: that of all documents of the language,
+    and that of all its trusted ones which the model has not seen. So a corpus without junk loses
+    next to nothing, and at most the share above ``corpus_quantile`` ever goes. A tie with the
+    threshold is kept.
 
     A null text is empty, and a null language is a language. Rows with the same id, null included,
     are one document, of their first language by name. Without trusted text every perplexity is 1
     and all is kept. An empty table gives no rows, and other input columns are ignored.
     """
     trusted = trusted.select("doc_id").dropna().distinct()
-    training = stable_sample(trusted.where(fold(_CALIBRATION_FOLDS) > 0), max_training_documents)
-    training = F.broadcast(materialize(training.withColumn("trained_on", F.lit(True))))
-    model = train_kneser_ney(docs.join(training, "doc_id", "left_semi"), order)
+    training = trusted.where(fold(_CALIBRATION_FOLDS) > 0)
+    if max_training_documents is not None:
+        training = stable_sample(training, max_training_documents)
+    training = materialize(training)
+    ids = broadcast_if_small(training, training.count())
+    model = train_kneser_ney(docs.join(ids, "doc_id", "left_semi"), order)
 
     scores = score_documents(model, docs).selectExpr(
         "doc_id", "n_tokens", "pow(10, -score / n_tokens) AS perplexity"
     )
     facts = scores
-    for more in (docs.select("doc_id", "lang"), trusted.withColumn("trusted", F.lit(True))):
+    for more in (
+        docs.select("doc_id", "lang"),
+        trusted.withColumn("trusted", F.lit(True)),
+        training.withColumn("trained_on", F.lit(True)),
+    ):
         facts = facts.unionByName(more, allowMissingColumns=True)
     scored = materialize(
         facts.groupBy("doc_id")
         .agg(*(F.min(name).alias(name) for name in facts.columns[1:]))
         .where("n_tokens IS NOT NULL")
-        .join(training, "doc_id", "left")
         .fillna(False, ["trusted", "trained_on"])
         .withColumn("language", F.struct("lang"))
     )

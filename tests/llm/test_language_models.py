@@ -1,6 +1,7 @@
 """The sharded n-gram models against plain ones, and the perplexity filter."""
 
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -134,6 +135,17 @@ def test_perplexity_sees_two_words_of_context(spark):
         assert row.perplexity == pytest.approx(10 ** (-plain.score(text) / row.n_tokens))
 
 
+def test_the_model_learns_from_every_trusted_text_that_is_not_held_out(large):
+    texts = [prose(seed, 3, 400) for seed in range(33_000)]
+    docs = documents(large, texts)
+    rows = by_id(classify_by_perplexity(docs, docs))
+    wanted = [i for i in range(len(texts)) if zlib.crc32(str(i).encode()) % 5]
+    assert [row.doc_id for row in rows if row.trained_on] == wanted
+    plain = PlainKneserNey([texts[i] for i in wanted], 3)
+    for text, row in zip(texts, rows, strict=True):
+        assert row.perplexity == pytest.approx(10 ** (-plain.score(text) / row.n_tokens))
+
+
 def test_each_language_loses_its_junk_by_a_threshold_of_its_own(spark):
     easy = [prose(seed, 200, 50) for seed in range(100)]
     hard = [prose(seed, 200, 3000).replace("a", "ä") for seed in range(100, 200)]
