@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from meterline.llm.corpus import fold, stable_sample
 from meterline.llm.ngrams.counting import MANY, Spectrum
 from meterline.llm.ngrams.model import BackoffModel, train_model
+from meterline.llm.ngrams.passes import PASSES, in_passes
 from meterline.llm.ngrams.scoring import score_documents
 from meterline.operators.joins import broadcast_if_small, lookup_join
 from meterline.operators.percentiles import percentile_of, rank_values
-from meterline.sources.scratch import materialize
+from meterline.sources.files import temporary_folder
+from meterline.sources.scratch import materialize, shared_folder
 
 ORDER = 3
 CORPUS_QUANTILE = 0.75
@@ -57,10 +59,9 @@ def classify_by_perplexity(
     if max_training_documents is not None:
         training = stable_sample(training, max_training_documents)
     training = materialize(training)
-    ids = broadcast_if_small(training, training.count())
-    model = train_kneser_ney(docs.join(ids, "doc_id", "left_semi"), order)
+    model = _model_of(docs, training, order)
 
-    scores = score_documents(model, docs).selectExpr(
+    scores = score_documents(model, docs, save_disk=True).selectExpr(
         "doc_id", "n_tokens", "pow(10, -score / n_tokens) AS perplexity"
     )
     facts = scores
@@ -127,6 +128,17 @@ class KneserNeySmoothing:
         return modified_discounts(self.spectrum.types[order]).take(counts, mode="clip")
 
 
+def _model_of(docs: DataFrame, ids: DataFrame, order: int) -> BackoffModel:
+    """Training reads its texts several times, so they are picked once and stored until it ends."""
+    spark, ids = docs.sparkSession, broadcast_if_small(ids, ids.count())
+
+    def pick(share: DataFrame) -> DataFrame:
+        return share.join(ids, "doc_id", "left_semi").select("text")
+
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        return train_kneser_ney(in_passes(docs, pick, PASSES, folder), order)
+
+
 def _thresholds(scored: DataFrame, corpus_quantile: float, trusted_quantile: float) -> DataFrame:
     groups = "explode(IF(trusted AND NOT trained_on, array(false, true), array(false))) AS held_out"
     keys = ["language", "held_out"]

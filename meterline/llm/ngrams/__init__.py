@@ -9,5 +9,5 @@ over, so they are shuffled and stored as compressed blocks of integer columns.
 
 ``layout`` turns texts into n-grams and names their shards; ``counting``, ``model`` and ``scoring``
 are the three steps, and ``storage`` keeps a model. ``blocks``, ``routes`` and ``lanes`` move the
-rows.
+rows, and ``passes`` limits how many of them lie on disk at once.
 """

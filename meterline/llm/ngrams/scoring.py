@@ -39,8 +39,10 @@ from meterline.llm.ngrams.model import (
     fixed_log,
     load_shard,
 )
+from meterline.llm.ngrams.passes import PASSES, in_passes
 from meterline.llm.ngrams.routes import Route, route_to
 from meterline.session import shuffle_partitions
+from meterline.sources.scratch import scratch_folder
 
 _REQUESTS, _SUMS = "requests", "sums"
 _NULL_ID = -(2**63)
@@ -48,7 +50,10 @@ _BASE_UNIT = 2.0**-32
 
 
 def score_documents(
-    model: BackoffModel, docs: DataFrame, base_pseudocount: float | None = None
+    model: BackoffModel,
+    docs: DataFrame,
+    base_pseudocount: float | None = None,
+    save_disk: bool = False,
 ) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, the ``n_known`` of them, and the log10 probability ``score``.
 
@@ -57,10 +62,14 @@ def score_documents(
 
     Rows with the same id, null included, are one document whose figures are the sums over these
     texts. An empty table gives no rows, and other input columns are ignored.
+
+    The shuffled n-grams outweigh the compressed texts. With ``save_disk`` the same scores are
+    worked out right away, in several passes, each of which reads the texts and the model again.
     """
+    spark = docs.sparkSession
     known_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID))
     texts = docs.select(known_id.alias("doc_id"), text_or_empty().alias("text"))
-    lanes, back = plan_lanes(texts, model.layout), route_to(shuffle_partitions(docs.sparkSession))
+    lanes, back = plan_lanes(texts, model.layout), route_to(shuffle_partitions(spark))
     scorer = _Scorer(
         model.layout,
         model.spectrum,
@@ -70,12 +79,21 @@ def score_documents(
         lanes,
         back,
     )
-    requests = lanes.route.relay(texts.mapInArrow(scorer.ask, BLOCKS))
-    met = to_shards(copy_to_lanes(model.tables, lanes).union(requests), lanes.route.shards)
-    sums = met.sortWithinPartitions(F.col("part") == _REQUESTS).mapInArrow(scorer.answer, BLOCKS)
-    scores = back.deliver(sums).mapInArrow(
-        _add_up, "doc_id long, n_tokens long, n_known long, score double, base_score double"
-    )
+
+    def score(share: DataFrame) -> DataFrame:
+        requests = lanes.route.relay(share.mapInArrow(scorer.ask, BLOCKS))
+        met = to_shards(copy_to_lanes(model.tables, lanes).union(requests), lanes.route.shards)
+        met = met.sortWithinPartitions(F.col("part") == _REQUESTS)
+        return back.deliver(met.mapInArrow(scorer.answer, BLOCKS)).mapInArrow(
+            _add_up, "doc_id long, n_tokens long, n_known long, score double, base_score double"
+        )
+
+    if save_disk:
+        # Each hop of the route keeps its own copy of the requests until the pass ends.
+        passes = PASSES * len(lanes.route.spans)
+        scores = in_passes(texts, score, passes, scratch_folder(spark, "ngram-scores"))
+    else:
+        scores = score(texts)
     scores = scores.withColumn("doc_id", F.nullif("doc_id", F.lit(_NULL_ID)))
     return scores if base_pseudocount else scores.drop("base_score")
 

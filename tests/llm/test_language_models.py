@@ -17,6 +17,7 @@ from meterline.llm.ngrams.storage import load_model, save_model
 from meterline.llm.queries import language_model_scores
 from tests.llm.plain_models import MARK, PlainKatz, PlainKneserNey, ngrams_of
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, with_clashes
+from tests.shuffles import peak_shuffle_bytes
 
 # One pair of words makes up a third of the tokens.
 HOT = " ".join(f"of the {word}" for word in prose(0, 3000, 400).split())
@@ -146,6 +147,23 @@ def test_the_model_learns_from_every_trusted_text_that_is_not_held_out(large):
         assert row.perplexity == pytest.approx(10 ** (-plain.score(text) / row.n_tokens))
 
 
+def test_the_filter_never_has_the_ngrams_of_all_texts_on_disk_at_once(spark):
+    docs = documents(spark, [prose(seed, 1000) for seed in range(200)])
+    trusted = docs.where("doc_id < 5")
+    at_once = score_documents(train_kneser_ney(trusted), docs)
+    whole = peak_shuffle_bytes(spark, at_once.collect)
+    peak = peak_shuffle_bytes(spark, lambda: classify_by_perplexity(docs, trusted).collect())
+    assert 0 < peak < 0.7 * whole
+
+
+def test_saving_disk_changes_no_score(spark, monkeypatch):
+    model = train_kneser_ney(documents(spark, TRAINING))
+    docs = documents(spark, SCORED, [i % 200 or None for i in range(len(SCORED))])
+    wanted = by_id(score_documents(model, docs))
+    monkeypatch.setattr(routes, "FAN_OUT", 4)
+    assert by_id(score_documents(model, docs, save_disk=True)) == wanted
+
+
 def test_each_language_loses_its_junk_by_a_threshold_of_its_own(spark):
     easy = [prose(seed, 200, 50) for seed in range(100)]
     hard = [prose(seed, 200, 3000).replace("a", "ä") for seed in range(100, 200)]
