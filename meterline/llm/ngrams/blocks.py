@@ -22,6 +22,10 @@ _SCHEMA = pa.schema([("part", pa.string()), ("shard", pa.int32()), ("block", pa.
 _BLOCK_ROWS = 2**17
 _RUN_ROWS = 2**20
 _MERGE_ROWS = 2**21
+# With this many, about one distinct row in nine finds its slot taken.
+_SLOTS_PER_ROW = 4
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_SPLITMIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 # From this size on, a plane of bytes repays an entropy code of its own.
 _OWN_CODE_BYTES = 512
 # Once a table is written, nothing can need the shuffles behind it again.
@@ -47,7 +51,7 @@ def pack(table: np.ndarray) -> bytes:
             packed.append(stream.compress(rest.astype(np.uint8) | goes_on.view(np.uint8) << 7))
             if len(rest) >= _OWN_CODE_BYTES:
                 packed.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-            rest = rest[np.flatnonzero(goes_on)] >> 7
+            rest = rest.compress(goes_on) >> 7
     return b"".join([*packed, stream.flush()])
 
 
@@ -57,13 +61,16 @@ def unpack(block: bytes) -> np.ndarray:
     table, at = np.empty((width, length), np.int64), 8 + width
     for column, is_rising in zip(table, data[8:at]):
         plane = data[at : (at := at + length)]
-        value, unfinished, shift = (plane & 127).astype(np.uint64), np.flatnonzero(plane > 127), 7
+        column[:], signs = plane >> 1 & 63, (plane & 1).view(np.int8)
+        unfinished, shift = np.flatnonzero(plane > 127), 6
         while len(unfinished):
             plane = data[at : (at := at + len(unfinished))]
-            value[unfinished] |= (plane & 127).astype(np.uint64) << shift
-            unfinished, shift = unfinished[np.flatnonzero(plane > 127)], shift + 7
-        signed = (value >> 1).view(np.int64) ^ -(value & 1).view(np.int64)
-        column[:] = np.cumsum(signed) if is_rising else signed
+            np.add.at(column, unfinished, (plane & 127).astype(np.int64) << shift)
+            unfinished, shift = unfinished.compress(plane > 127), shift + 7
+        if signs.any():
+            column ^= -signs
+        if is_rising:
+            np.cumsum(column, out=column)
     return table
 
 
@@ -71,10 +78,12 @@ def deal(part: str, table: np.ndarray, shards: np.ndarray | int) -> pa.RecordBat
     """A table as blocks, each row going to its shard. Rows keep their order within a shard."""
     length = table.shape[1]
     shards = np.broadcast_to(shards, length)
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    shards = shards[order]
-    starts = sorted({*np.flatnonzero(np.diff(shards)) + 1, *range(0, length, _BLOCK_ROWS)})
-    blocks = [pack(table.take(order[a:b], axis=1)) for a, b in pairwise([*starts, length])]
+    shards = shards.astype(np.min_scalar_type(shards.max(initial=0)))
+    if (shards[1:] < shards[:-1]).any():
+        order = np.argsort(shards, kind="stable")
+        table, shards = table.take(order, axis=1), shards.take(order)
+    starts = sorted({*_changes(shards[None]), *range(0, length, _BLOCK_ROWS)})
+    blocks = [pack(table[:, a:b]) for a, b in pairwise([*starts, length])]
     return pa.record_batch([[part] * len(starts), shards[starts].tolist(), blocks], schema=_SCHEMA)
 
 
@@ -85,13 +94,13 @@ def received(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             yield part.as_py(), shard.as_py(), unpack(block.as_py())
 
 
-def in_runs(blocks: Iterable[Block]) -> Iterator[list[Block]]:
-    """A stream of blocks in lists of about as many rows as a task can deal at once."""
+def in_runs(blocks: Iterable[Block], size: int = _RUN_ROWS) -> Iterator[list[Block]]:
+    """A stream of blocks in lists of about ``size`` rows, by default what a task deals at once."""
     run, rows = [], 0
     for block in blocks:
         run.append(block)
         rows += block[2].shape[1]
-        if rows >= _RUN_ROWS:
+        if rows >= size:
             yield run
             run, rows = [], 0
     if run:
@@ -107,26 +116,77 @@ def by_part(blocks: Iterable[Block]) -> dict[str, np.ndarray]:
 
 
 def keys_of(columns: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each row, by SplitMix64's mixing steps. Equal hashes count as equal rows."""
-    keys = np.zeros(columns.shape[1], np.uint64)
-    for column in columns:
-        keys += column.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            keys ^= keys >> shift
-            keys *= np.uint64(factor)
+    """A 64-bit hash of each row, for use within a task. Equal hashes count as equal rows.
+
+    It has to differ from that of ``scatter``, whose leading bits all words of a shard share.
+    """
+    keys = columns[0].view(np.uint64) * _GOLDEN_RATIO
+    for column in columns[1:]:
+        keys ^= keys >> 32
+        keys += column.view(np.uint64)
+        keys *= _GOLDEN_RATIO
     return keys
 
 
 def scatter(values: np.ndarray, count: np.ndarray | int) -> np.ndarray:
     """For each value, an evenly drawn number below ``count`` that depends on nothing else."""
-    return (keys_of(values[None]) >> 32).view(np.int64) * count >> 32
+    mixed = values.view(np.uint64) + _GOLDEN_RATIO
+    for shift, factor in _SPLITMIX_STEPS:
+        mixed ^= mixed >> shift
+        mixed *= np.uint64(factor)
+    return (mixed >> 32).view(np.int64) * count >> 32
+
+
+class RowIndex:
+    """Finds rows in a table whose rows all differ.
+
+    Most are found in an array by the leading bits of their key, and pandas gets only those whose
+    slot another row took. It waits for memory at every key once its table outgrows the cache.
+    """
+
+    def __init__(self, columns: np.ndarray):
+        keys = keys_of(columns)
+        self._slots, holders = _fill_slots(keys)
+        displaced = np.flatnonzero(holders != np.arange(len(keys)))
+        self._others = pd.Index(keys[displaced])
+        # Place -1 stands for a missing row.
+        self._keys, self._displaced = np.append(keys, np.uint64(0)), np.append(displaced, -1)
+
+    def places(self, columns: np.ndarray) -> np.ndarray:
+        """Each row's place in the table, or -1."""
+        keys = keys_of(columns)
+        places = self._slots.take(_slot_of(keys, len(self._slots))).astype(np.int64)
+        taken = np.flatnonzero((self._keys.take(places) != keys) & (places >= 0))
+        places[taken] = self._displaced.take(self._others.get_indexer(keys[taken]))
+        return places
+
+
+def _slot_of(keys: np.ndarray, slots: int) -> np.ndarray:
+    scaled = keys >> 32
+    scaled *= slots
+    scaled >>= 32
+    return scaled.view(np.int64)
+
+
+def _fill_slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each slot any one of its rows, or -1, and for each row the one that holds its slot."""
+    slots = np.full(_SLOTS_PER_ROW * len(keys) + 1, -1, np.int32)
+    own = _slot_of(keys, len(slots))
+    slots[own] = np.arange(len(keys), dtype=np.int32)
+    return slots, slots.take(own).astype(np.int64)
 
 
 def groups_of(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's group number, and the distinct rows in order of first appearance."""
-    groups, _ = pd.factorize(keys_of(columns))
-    firsts = np.flatnonzero(np.diff(np.maximum.accumulate(groups), prepend=-1))
-    return groups, columns.take(firsts, axis=1)
+    """Each row's group number, and one row of each group, in the order of the table."""
+    keys = keys_of(columns)
+    leaders = _fill_slots(keys)[1]
+    displaced = np.flatnonzero(keys.take(leaders) != keys)
+    groups, others = pd.factorize(keys[displaced])
+    other_leaders = np.empty(len(others), np.int64)
+    other_leaders[groups] = displaced
+    leaders[displaced] = other_leaders[groups]
+    leads = leaders == np.arange(len(keys))
+    return (np.cumsum(leads) - 1).take(leaders), columns.compress(leads, axis=1)
 
 
 def summed(table: np.ndarray, keys: int) -> np.ndarray:
@@ -138,6 +198,22 @@ def summed(table: np.ndarray, keys: int) -> np.ndarray:
     return np.concatenate([distinct, sums])
 
 
+def summed_neighbours(table: np.ndarray, keys: int) -> np.ndarray:
+    """Like ``summed``, but only rows that stand together are added up, which needs no search."""
+    starts = _changes(table[:keys])
+    sums = table.take(starts, axis=1)
+    ends = np.append(starts, table.shape[1])[1:] - 1
+    sums[keys:] = np.diff(np.cumsum(table[keys:], axis=1).take(ends, axis=1), prepend=0)
+    return sums
+
+
+def _changes(columns: np.ndarray) -> np.ndarray:
+    """The places of the first row and of each that differs from the one before."""
+    differs = np.ones(columns.shape[1], bool)
+    differs[1:] = (columns[:, 1:] != columns[:, :-1]).any(axis=0)
+    return np.flatnonzero(differs)
+
+
 def summed_all(tables: Iterable[np.ndarray], keys: int, width: int) -> np.ndarray:
     """``summed`` over a stream of tables, in memory that follows the distinct keys only."""
     held, rows, limit = [np.empty((width, 0), np.int64)], 0, _MERGE_ROWS
@@ -157,6 +233,20 @@ def sorted_by(table: np.ndarray, column: int) -> np.ndarray:
     return table.take(np.argsort(table[column]), axis=1)
 
 
+def sorted_by_pair(table: np.ndarray, first: int, second: int) -> np.ndarray:
+    """Sorted by one column, and then by the small values of another, whose large ones tie.
+
+    Both go into one integer with the row's place, as sorting values is far cheaper than sorting
+    places. The second gets the bits that are left, which are 21 or more for two million rows.
+    """
+    ranks, distinct = pd.factorize(table[first], sort=True)
+    place_bits = len(ranks).bit_length()
+    second_bits = 63 - place_bits - len(distinct).bit_length()
+    pairs = ranks << second_bits | table[second].clip(0, 2**second_bits - 1)
+    order = np.sort(pairs << place_bits | np.arange(len(ranks))) & 2**place_bits - 1
+    return table.take(order, axis=1)
+
+
 def to_shards(blocks: DataFrame, shards: int) -> DataFrame:
     """Shuffle blocks so that each task gets exactly one shard."""
     return blocks.repartitionById(shards, "shard")

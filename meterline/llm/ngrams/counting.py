@@ -19,9 +19,12 @@ from meterline.llm.ngrams.blocks import (
     groups_of,
     received,
     scatter,
+    sorted_by,
+    sorted_by_pair,
     store,
     summed,
     summed_all,
+    summed_neighbours,
 )
 from meterline.llm.ngrams.lanes import Lanes, plan_lanes
 from meterline.llm.ngrams.layout import BOUNDARY, Layout
@@ -88,13 +91,17 @@ class _Counter:
     def merge_longest(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finish the orders from three up, and send the bigrams on by the word they predict."""
         table = self._merged(batches, self.layout.order)
+        # All rows of a task belong to one shard.
+        shard = self.layout.shard_of(table[:, :1])
         for order in range(self.layout.order, 2, -1):
-            yield deal(ngram_part(order), table, self.layout.shard_of(table))
+            yield deal(ngram_part(order), table, shard)
             yield _spectrum(order, table[-1])
             shorter, counts = table[: order - 1], table[-1]
             if self.continuations:
                 counts = np.where(shorter[-1] == BOUNDARY, counts, 1)
-            table = summed(np.vstack([shorter, counts]), order - 1)
+            # Most equal bigrams stand together, and the next step adds up the others.
+            add_up = summed if order > 3 else summed_neighbours
+            table = add_up(np.vstack([shorter, counts]), order - 1)
         yield self.route.deal(ngram_part(2), table, scatter(table[0], self.route.shards))
 
     def merge_bigrams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,8 +109,9 @@ class _Counter:
         predicted, previous, counts = self._merged(batches, 2)
         groups, words = groups_of(predicted[None])
         totals = np.bincount(groups, None if self.continuations else counts).astype(np.int64)
-        tables = np.vstack([words, totals]), np.stack([predicted, previous, totals[groups], counts])
-        for order, table in enumerate(tables, 1):
+        unigrams = sorted_by(np.vstack([words, totals]), 0)
+        bigrams = np.stack([predicted, previous, totals[groups], counts])
+        for order, table in enumerate((unigrams, bigrams), 1):
             yield _spectrum(order, table[-1])
             copies, shards = self.layout.copied_to_shards(table, order - 1)
             yield self.route.deal(ngram_part(order), copies, shards)
@@ -112,7 +120,7 @@ class _Counter:
         tables = (table for _, _, table in received(batches))
         merged = summed_all(tables, order, order + 1)
         # In order of the previous word and then the predicted one, both columns pack well.
-        return merged.take(np.lexsort(merged[:2]), axis=1)
+        return sorted_by_pair(merged, 1, 0)
 
 
 def _spectrum(order: int, counts: np.ndarray) -> pa.RecordBatch:

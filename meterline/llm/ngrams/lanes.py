@@ -36,8 +36,10 @@ class Lanes:
         self, part: str, table: np.ndarray, shards: np.ndarray, salts: np.ndarray
     ) -> pa.RecordBatch:
         """A row's lane follows from its salt alone, so a task that is run again picks the same."""
-        lanes = scatter(salts, np.diff(self.first_tasks)[shards])
-        return self.route.deal(part, table, self.first_tasks[shards] + lanes)
+        lanes, tasks = np.diff(self.first_tasks), self.first_tasks.take(shards)
+        busy = np.flatnonzero((lanes > 1).take(shards))
+        tasks[busy] += scatter(salts[busy], lanes[shards[busy]])
+        return self.route.deal(part, table, tasks)
 
 
 def copy_to_lanes(blocks: DataFrame, lanes: Lanes) -> DataFrame:

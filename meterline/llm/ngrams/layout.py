@@ -53,8 +53,11 @@ class Layout:
         stream[places] = self._codes(words.distinct)[words.codes]
 
         rows = np.repeat(np.arange(len(texts)), np.bincount(words.rows, minlength=len(texts)) + 1)
-        places = np.arange(len(rows)) + (padding - 1) * rows + padding
-        return rows, np.stack([stream[places - back] for back in range(self.order)])
+        starts = np.arange(len(rows)) + (padding - 1) * rows
+        ngrams = np.empty((self.order, len(rows)), np.int64)
+        for back, column in enumerate(ngrams):
+            stream[padding - back :].take(starts, out=column, mode="clip")
+        return rows, ngrams
 
     def shard_of(self, ngrams: np.ndarray) -> np.ndarray:
         home = scatter(ngrams[1], self.shards)

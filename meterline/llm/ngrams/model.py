@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -20,10 +19,10 @@ from meterline.llm.corpus import text_or_empty
 from meterline.llm.ngrams.blocks import (
     BLOCKS,
     Block,
+    RowIndex,
     by_part,
     deal,
     groups_of,
-    keys_of,
     received,
     sorted_by,
     store,
@@ -109,7 +108,10 @@ def estimated_tables(model: BackoffModel) -> DataFrame:
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
             shard = batches[0]["shard"][0].as_py()
-            for part, table in _estimate_shard(by_part(received(batches)), smoothing):
+            counts = by_part(received(batches))
+            for part in counts:
+                counts[part] = sorted_by(counts[part], 0 if part == ngram_part(1) else 1)
+            for part, table in _estimate_shard(counts, smoothing):
                 yield deal(part, table, shard)
 
     return to_shards(model.tables, model.layout.shards).mapInArrow(estimate, BLOCKS)
@@ -118,19 +120,24 @@ def estimated_tables(model: BackoffModel) -> DataFrame:
 def _estimate_shard(
     counts: dict[str, np.ndarray], smoothing: Smoothing
 ) -> Iterator[tuple[str, np.ndarray]]:
-    words = sorted_by(counts.pop(ngram_part(1)), 0)
+    words = counts.pop(ngram_part(1))
     yield ngram_part(1), np.vstack([words, fixed_log(smoothing.word_probabilities(words[1]))])
 
     ngrams = probabilities = alone = None
     for order in range(2, len(counts) + 2):
-        table = sorted_by(counts.pop(ngram_part(order)), 1)
+        table = counts.pop(ngram_part(order))
         if order == 2:
             shorter = alone = smoothing.word_probabilities(table[2])
         else:
-            places = pd.Index(keys_of(ngrams)).get_indexer(keys_of(table[: order - 1]))
+            places = RowIndex(ngrams).places(table[: order - 1])
             shorter, alone = probabilities[places], alone[places]
         ngrams = table[:order]
         groups, contexts = groups_of(ngrams[1:])
         probabilities, kept, weights = smoothing.level(order, groups, table[-1], shorter)
-        yield ngram_part(order), np.vstack([ngrams, fixed_log(probabilities / alone)])[:, kept]
-        yield backoff_part(order), np.vstack([contexts, fixed_log(weights)])[:, weights != 1]
+        yield ngram_part(order), _with_logs(ngrams, probabilities / alone, kept)
+        yield backoff_part(order), _with_logs(contexts, weights, weights != 1)
+
+
+def _with_logs(columns: np.ndarray, values: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    table = np.vstack([columns, fixed_log(values)])
+    return table if kept.all() else table.compress(kept, axis=1)

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +18,9 @@ from meterline.llm.batches import slices
 from meterline.llm.corpus import text_or_empty
 from meterline.llm.ngrams.blocks import (
     BLOCKS,
+    RowIndex,
     by_part,
     in_runs,
-    keys_of,
     received,
     scatter,
     sorted_by,
@@ -47,6 +46,8 @@ from meterline.sources.scratch import scratch_folder
 _REQUESTS, _SUMS = "requests", "sums"
 _NULL_ID = -(2**63)
 _BASE_UNIT = 2.0**-32
+# Blocks shrink as shards multiply, so they are joined up to this size before they are looked up.
+_LOOKUP_ROWS = 2**16
 
 
 def score_documents(
@@ -103,21 +104,24 @@ class _Lookup:
 
     def __init__(self, table: np.ndarray | None, keys: int, defaults: tuple[int, ...] = (0,)):
         table = np.empty((keys + len(defaults), 0), np.int64) if table is None else table
-        self._index = pd.Index(keys_of(table[:keys]))
+        self._index = RowIndex(table[:keys])
         self._values = np.column_stack([table[keys:], defaults])
 
     def get(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The values for ``rows``, and the places of those that got the defaults."""
-        places = self._index.get_indexer(keys_of(rows))
+        places = self._index.places(rows)
         return self._values.take(places, axis=1), np.flatnonzero(places < 0)
 
 
 class _Shard:
+    """Takes each table out of ``tables``, so that it is freed as soon as it is indexed."""
+
     def __init__(self, tables: dict[str, np.ndarray], order: int, unknown_probability: float):
-        self.words = _Lookup(tables.get(ngram_part(1)), 1, (0, fixed_log(unknown_probability)))
+        unknown = (0, fixed_log(unknown_probability))
+        self.words = _Lookup(tables.pop(ngram_part(1), None), 1, unknown)
         orders = range(2, order + 1)
-        self._lifts = {n: _Lookup(tables.get(ngram_part(n)), n) for n in orders}
-        self._backoffs = {n: _Lookup(tables.get(backoff_part(n)), n - 1) for n in orders}
+        self._lifts = {n: _Lookup(tables.pop(ngram_part(n), None), n) for n in orders}
+        self._backoffs = {n: _Lookup(tables.pop(backoff_part(n), None), n - 1) for n in orders}
 
     def lifts(self, ngrams: np.ndarray) -> np.ndarray:
         """Each n-gram's stored lift, or else its context's weight and its shorter one's lift."""
@@ -156,13 +160,13 @@ class _Scorer:
             if not is_request:
                 shard = _Shard(load_shard(blocks, self.smoothing), order, unknown)
                 continue
-            answers = ((_SUMS, task, self._sums(shard, table)) for _, task, table in blocks)
-            for run in in_runs(answers):
+            requests = (by_part(run)[_REQUESTS] for run in in_runs(blocks, _LOOKUP_ROWS))
+            for run in in_runs((_SUMS, 0, self._sums(shard, table)) for table in requests):
                 sums = sorted_by(by_part(run)[_SUMS], 0)
                 yield self.back.deal(_SUMS, sums, scatter(sums[0], self.back.shards))
 
     def _sums(self, shard: _Shard, requests: np.ndarray) -> np.ndarray:
-        """Per document of a block: its id, tokens, unknown tokens, score and base score.
+        """Per document in the requests: its id, tokens, unknown tokens, score and base score.
 
         A token scores its word's own log probability plus the lift. This shard knows the word
         *before* the token, so it adds the probability of that one. The mark that ends a text also
