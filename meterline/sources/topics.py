replay_send_outcomes: give offsets without sorting the payloads

Symptom: once a single send was refused, the write to a folder topic held each task's whole share of JSON payloads in a sort and a window, and spilled when memory was short.
Evidence: on 1.2 million trips the write took 88 MB in a task, the most of any stage, and two shuffles of the payloads made up 238 of the 370 MB shuffled.
Fix: shuffle only the ids, in tasks of bounded size, to find runs of consecutive ids; each message looks up where its run starts and streams to the writer. Offsets stay the same, and null or repeated ids are numbered as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 946 -> 714 s, shuffle 3.77 -> 1.45 GB, spill 0.86 -> 0.00 GB, read 29.75 -> 29.76 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 419 -> 201 MB; at 6 GB of input CPU 3544 -> 2764 s, shuffle 22.57 -> 8.62 GB, spill 5.46 -> 0.00 GB, read 170.05 -> 168.12 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 453 -> 369 MB; with hot keys, at 1 GB of input CPU 938 -> 796 s, shuffle 3.75 -> 1.45 GB, spill 0.74 -> 0.00 GB, read 29.75 -> 29.76 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 419 -> 201 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterline.errors import JobError
 from meterline.functions.times import utc_clock, utc_now
-from meterline.operators.ordered import running_totals
+from meterline.operators.places import with_place
 from meterline.schemas import MESSAGES
 from meterline.sources import files
 from meterline.sources.tables import (
@@ -117,9 +117,8 @@ class FolderTopic:
         if shipment.count == shipment.last_id - shipment.first_id + 1:
             turn = f"({start} + trip_id - {shipment.first_id})"
         else:
-            ones = messages.withColumn("one", F.lit(1))
-            messages = running_totals(ones, [], ["trip_id"], ["one"])
-            turn = f"({start} + running_one - 1)"
+            messages = with_place(messages, "trip_id", shipment.count)
+            turn = f"({start} + _place)"
         envelope = {
             "msg_key": F.col("msg_key").cast("binary"),
             "msg_value": F.col("msg_value").cast("binary"),

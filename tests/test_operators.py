@@ -15,6 +15,7 @@ from meterline.operators.key_ranges import key_quantiles, sorted_first_per_key
 from meterline.operators.kmeans import kmeans
 from meterline.operators.ordered import running_totals, with_previous
 from meterline.operators.percentiles import percentile_of, rank_values
+from meterline.operators.places import with_place
 from meterline.operators.skew import hot_key_splits
 from meterline.sources.scratch import materialize
 from tests.rows import frame_of, tuples
@@ -57,6 +58,22 @@ def test_one_large_group_is_summed_by_all_tasks_alike(large):
     assert len(tasks) == 8 and max(rows for _, rows in tasks) < 10_000
 
 
+@pytest.mark.parametrize(
+    "ids",
+    [
+        [*range(-2100, 5, 3), *(n for n in range(5, 5000) if n % 701), 2**62],
+        [1, 1, 3],
+        [None, None, 2, 4],
+        [],
+    ],
+    ids=["gaps", "repeats", "nulls", "empty"],
+)
+def test_places_count_the_rows_in_the_order_of_their_ids(session, rng, ids):
+    rows = [(n, f"row {n}") for n in rng.sample(ids, len(ids))]
+    placed = with_place(frame_of(session, rows, "id long, t string"), "id", len(ids))
+    assert tuples(placed, "_place", "id", "t") == [(at, n, f"row {n}") for at, n in enumerate(ids)]
+
+
 def test_percentiles_equal_those_of_numpy(session, rng):
     rows = [(rng.choice(SKEWED_KEYS), round(rng.expovariate(0.1), 1)) for _ in range(700)]
     rows.append(("lone", 2.0))

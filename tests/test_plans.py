@@ -13,9 +13,12 @@ from meterline.operators.joins import lookup_join
 from meterline.plans.cleaning import rules
 from meterline.plans.messages.gate import kept_messages
 from meterline.plans.replay.numbering import TripNumbering
-from meterline.schemas import RAW
+from meterline.schemas import MESSAGE_KEY, RAW
+from meterline.sources import topics
 from meterline.sources.scratch import scratch_folder, shared_folder
 from meterline.sources.tables import read_parquet, read_table, read_trip_files, table_path
+from meterline.sources.topics import FolderTopic, Shipment
+from tests.rows import tuples
 from tests.sessions import session_with
 
 
@@ -91,6 +94,21 @@ def test_a_resumed_replay_skips_the_files_and_rows_that_it_has_sent(spark, sampl
     assert "GreaterThanOrEqual(source_file" in plan and "GreaterThanOrEqual(source_row" in plan
 
 
+@pytest.mark.parametrize(("size", "join"), [("spark", "BroadcastHash"), ("large", "ShuffledHash")])
+def test_messages_with_gaps_are_published_unsorted(request, tmp_path, monkeypatch, size, join):
+    session, topic = request.getfixturevalue(size), FolderTopic(str(tmp_path))
+    columns = ("id AS trip_id", "STRING(id) AS msg_key", "repeat(id, 99) AS msg_value")
+    messages = session.range(1, 10).where("id != 4").selectExpr(*columns)
+    monkeypatch.setattr(topics, "_confirmed", write := Mock(wraps=topics._confirmed))
+    topic.publish(messages, Shipment(1, 9, 8))
+
+    above_messages, _ = plan_of(write.call_args.args[0]).split("Range (1, 10")
+    assert f"{join}Join" in above_messages and not re.search("Sort|Window", above_messages)
+    assert tuples(topic.read(session).selectExpr("INT(STRING(msg_key))", *MESSAGE_KEY)) == [
+        (trip_id, turn % 3, turn // 3) for turn, trip_id in enumerate([1, 2, 3, 5, 6, 7, 8, 9])
+    ]
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [
