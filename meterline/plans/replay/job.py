@@ -48,6 +48,7 @@ def run_replay(
     pause_seconds: float = 0,
     deliveries: DeliveryLog | None = None,
     start_over: bool = False,
+    numbering: TripNumbering | None = None,
 ) -> ReplayReport:
     """Publish the trips after the saved id. A finished replay sends nothing.
 
@@ -61,6 +62,7 @@ def run_replay(
 
     By default the replay goes as fast as the cluster allows. For a steady feed of a live topic,
     publish one batch per commit and pause between them. ``deliveries`` gets each send's outcome.
+    A caller that already has the ``numbering`` of this history spares the run a pass over it.
     """
     spark = history.sparkSession
     if batch_size < 1 or (batches_per_commit is not None and batches_per_commit < 1):
@@ -69,7 +71,7 @@ def run_replay(
     trips_per_commit = batch_size * (batches_per_commit or max(cluster_load // batch_size, 1))
 
     topic.create(spark)
-    numbering = TripNumbering(history)
+    numbering = numbering or TripNumbering(history)
     if start_over:
         save_progress(spark, progress_path, Progress())
         topic.start_over(spark)

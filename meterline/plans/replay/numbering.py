@@ -81,6 +81,23 @@ class TripNumbering:
             .drop("block", "first_id", "first_row")
         )
 
+    def with_source_file(self, rows: DataFrame) -> DataFrame:
+        """Those ``rows`` whose ``trip_id`` is one of this history, each with its ``source_file``.
+
+        The blocks' id ranges tell the file, so the history is not read. Ids and ranges meet in
+        buckets as wide as the average block, which leaves a row only a few ranges to try.
+        """
+        block_count = self._summary.blocks
+        width = self.trips // max(block_count, 1) + 1
+        buckets = f"explode(sequence(first_id DIV {width}, last_id DIV {width})) AS bucket"
+        ranges = self.blocks.selectExpr("source_file", "first_id", "last_id", buckets)
+        return (
+            rows.withColumn("bucket", F.expr(f"trip_id DIV {width}"))
+            .join(broadcast_if_small(ranges, 2 * block_count), "bucket")
+            .where("trip_id BETWEEN first_id AND last_id")
+            .select(*rows.columns, "source_file")
+        )
+
     def source_of(self, trip_id: int) -> tuple[str, int] | None:
         """The file and row that an id stands for, if it is one of this history."""
         if not 1 <= trip_id <= self.trips:

@@ -29,17 +29,23 @@ class StageCount:
 
 
 def run_all_stages(
-    history: DataFrame, work_path: str, cleaned_path: str, start_over: bool = False
+    history: DataFrame,
+    work_path: str,
+    cleaned_path: str,
+    start_over: bool = False,
+    numbering: TripNumbering | None = None,
 ) -> list[StageCount]:
     """Bring ``cleaned_path`` up to date with ``history``.
 
     The ``topic``, the ``raw`` folder and the progress of both stay under ``work_path``. A second
     run thus goes on where the first one stopped, and adds no row if that had finished. With
     ``start_over`` every trip is sent and lands once more, and the cleaning removes the repeats.
+    Runs over the same history can share its ``numbering``.
     """
     spark = history.sparkSession
     topic, raw_path = FolderTopic(f"{work_path}/topic"), f"{work_path}/raw"
-    replay = run_replay(history, topic, f"{work_path}/progress.json", start_over=start_over)
+    progress_path = f"{work_path}/progress.json"
+    replay = run_replay(history, topic, progress_path, start_over=start_over, numbering=numbering)
     run_ingest(spark, topic, raw_path, f"{work_path}/checkpoint")
     cleaning = run_cleaning(spark, [raw_path], cleaned_path)
     counts = [
@@ -52,14 +58,14 @@ def run_all_stages(
     return counts
 
 
-def rows_by_file(history: DataFrame, **tables: DataFrame) -> DataFrame:
+def rows_by_file(numbering: TripNumbering, **tables: DataFrame) -> DataFrame:
     """Per ``source_file``, how many rows of each table carry the ``trip_id`` of one of its rows."""
     marked = (rows.select("trip_id", F.lit(name).alias("table")) for name, rows in tables.items())
     counts = (F.count_if(F.col("table") == name).alias(name) for name in tables)
-    by_trip = union_all(marked).groupBy("trip_id").agg(*counts)
-    numbered = TripNumbering(history.select("source_file", "source_row")).rows()
-    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in tables)
-    return numbered.join(by_trip, "trip_id", "left").groupBy("source_file").agg(*totals)
+    filed = numbering.with_source_file(union_all(marked))
+    # A file with no row in any table is listed too.
+    listed = filed.unionByName(numbering.blocks.select("source_file"), allowMissingColumns=True)
+    return listed.groupBy("source_file").agg(*counts)
 
 
 def resend_outcomes(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.payload import key_number
 from meterline.plans.cleaning.job import NothingSurvived, run_cleaning
+from meterline.plans.replay.numbering import TripNumbering
 from meterline.plans.replay.resend import resend_lost
 from meterline.schemas import CLEANED, DECODED, LANDING_ORDER, RAW, SEND_ORDER
 from meterline.sources.delivery_log import DeliveryLog
@@ -92,13 +93,14 @@ def replay_start_over(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages, start over, and count each file's rows in each output both times."""
     work, cleaned_path = _new_folders(spark, "stages", "cleaned")
     history = read_table(spark, data_dir, "trip_history")
+    numbering = TripNumbering(history)
+    stages = partial(end_to_end.run_all_stages, history, work, numbering=numbering)
 
     def replay(number: int) -> DataFrame:
-        job = partial(end_to_end.run_all_stages, history, work, start_over=number > 1)
-        cleaned = _cleaned_by(spark, job, cleaned_path)
+        cleaned = _cleaned_by(spark, partial(stages, start_over=number > 1), cleaned_path)
         messages = FolderTopic(f"{work}/topic").read(spark)
         counts = end_to_end.rows_by_file(
-            history,
+            numbering,
             topic_messages=messages.withColumn("trip_id", key_number("msg_key")),
             raw_rows=read_parquet(spark, RAW, f"{work}/raw"),
             cleaned_rows=cleaned,

@@ -2,6 +2,7 @@
 
 import json
 import signal
+from unittest.mock import create_autospec
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,9 +19,11 @@ from meterline.sources.delivery_log import DeliveryLog
 from meterline.sources.progress import Progress, load_progress, save_progress
 from meterline.sources.tables import read_parquet, read_table, read_trip_files
 from meterline.sources.topics import FolderTopic
+from meterline.streaming.end_to_end import rows_by_file
 from meterline.streaming.ingest import run_ingest
+from meterline.streaming.queries import replay_start_over
 from tests.hostile import write_tables
-from tests.rows import NAN, frame, trip, tuples, write
+from tests.rows import NAN, frame, frame_of, trip, tuples, write
 from tests.sessions import session_with
 
 TRIPS = 23
@@ -182,6 +185,32 @@ def test_starting_over_sends_every_trip_again_at_the_next_offsets(spark, topic,
     assert tuples(topic.read(spark), *MESSAGE_KEY) == sorted((n % 3, n // 3) for n in range(8))
 
 
+def test_starting_over_numbers_once_and_reads_trips_only_to_send(spark, tmp_path, monkeypatch):
+    for name in ("__init__", "rows"):
+        method = getattr(TripNumbering, name)
+        monkeypatch.setattr(TripNumbering, name, create_autospec(method, side_effect=method))
+    free = trip(source_file="b", source_row=0, fare_amount=0.0)
+    data_dir = write_tables(tmp_path, trip_history=[trip(source_file="a", source_row=4), free])
+    assert tuples(replay_start_over(spark, data_dir)) == [
+        (1, "a", 1, 1, 1),
+        (1, "b", 1, 0, 0),
+        (2, "a", 2, 2, 1),
+        (2, "b", 2, 0, 0),
+    ]
+    assert (TripNumbering.__init__.call_count, TripNumbering.rows.call_count) == (1, 2)
+
+
+@pytest.mark.parametrize("size", ["spark", "large"])
+def test_files_count_repeated_ids_but_no_null_or_foreign_ones(request, size):
+    session = request.getfixturevalue(size)
+    places = [("", 3), *(("a", row) for row in (0, 1, 1, 2, 7, 8, 30)), ("b", 0), ("c", 5)]
+    history = frame_of(session, places, "source_file string, source_row long")
+    ids = [None, -1, 0, *range(1, 9), 2, 8, 10, 11, 2**63 - 1]
+    landed = frame_of(session, [(trip_id,) for trip_id in ids], "trip_id long")
+    counts = rows_by_file(TripNumbering(history, 4), landed=landed, kept=landed.limit(0))
+    assert tuples(counts) == [("", 1, 0), ("a", 9, 0), ("b", 0, 0), ("c", 1, 0)]
+
+
 def with_oversized(count, *trip_ids):
     flags = ("Y" * 600 if row + 1 in trip_ids else "N" for row in range(count))
     return [trip(source_file="a", source_row=n, store_and_fwd_flag=f) for n, f in enumerate(flags)]
