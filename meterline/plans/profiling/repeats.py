duplicate_conflicts: shuffle only the rows of repeated ids, and only once

Symptom: the query shuffled 51 MB for 31 MB of input, and beyond 500,000 repeated ids its join shuffled every raw row in full.
Evidence: two shuffles of all message positions took 29 MB just to find the repeated ids, and two more took 22 MB to compare their versions.
Fix: find repeats on the id alone, pick their rows out with an id set of at most 2^18 rows for any table, and count messages and versions after one shuffle whose tasks grow with those rows. Hot ids are still aggregated before each shuffle, which costs two more scans when there are any.
Effect: at 1 GB of input CPU 361 -> 340 s, shuffle 1.17 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.28 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 255 -> 68 MB; at 6 GB of input CPU 808 -> 742 s, shuffle 7.01 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.66 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 705 -> 168 MB; with hot keys, at 1 GB of input CPU 351 -> 349 s, shuffle 1.22 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.28 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 256 -> 68 MB.

@@ -1,11 +1,14 @@
 """Trip ids that occur more than once, and why."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.values import all_names_where, first_name_where, nan_as_null
-from meterline.operators.joins import lookup_join
+from meterline.operators.id_sets import id_words
+from meterline.operators.joins import lookup_join, sized_join
 from meterline.schemas import LANDED_TRIP_COLUMNS, MESSAGE_KEY
+from meterline.session import session_defaults, shuffle_partitions
+from meterline.sources.scratch import materialize
 
 CAUSES = {
     "conflict": "versions > 1",
@@ -14,46 +17,97 @@ CAUSES = {
     "copied": "true",
 }
 
+# An id with more rows than this is hot: its rows are never gathered in one task.
+HOT_ROWS = 1000
+_ROWS_PER_TASK = 50_000
+# Repeated ids are looked up modulo this, which keeps the lookup within 2**18 rows for any table.
+_ID_MODULUS = 2**24
+# Bare ids shuffle so small that Spark would merge their counts into a few tasks of much memory.
+_UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def repeated_ids(trips: DataFrame) -> DataFrame:
     """Each id with more than one row, and its ``counter``. Rows without an id form one group."""
     return trips.groupBy("trip_id").agg(F.count("*").alias("counter")).where("counter > 1")
 
 
-def explain_repeats(raw: DataFrame) -> DataFrame:
+def explain_repeats(raw: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """For each repeated id, its rows, messages and versions, and the gravest of ``CAUSES``.
 
     A version is one combination of the 20 trip columns, with NaN as null; ``differing_columns``
-    names those that vary. The repeated ids are found on four columns, and only their rows are then
-    compared in full. Every step aggregates before it shuffles, so a hot id stays spread out.
+    names those that vary. The repeated ids are found on the id alone, and only their rows are then
+    shuffled, once, to be compared in full. An id of over ``hot_rows`` rows stays spread out.
     """
-    per_message = (
-        raw.where("trip_id IS NOT NULL")
-        .groupBy("trip_id", *MESSAGE_KEY)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("ingestion_time").alias("first_landed"),
-            F.max("ingestion_time").alias("last_landed"),
-        )
+    with session_defaults(raw.sparkSession, _UNMERGED):
+        repeated = materialize(repeated_ids(raw.where("trip_id IS NOT NULL")))
+    is_hot = f"counter > {hot_rows}"
+    hot_ids, ordinary_rows = repeated.selectExpr(
+        f"count_if({is_hot})", f"zeroifnull(sum(IF({is_hot}, 0, counter)))"
+    ).first()
+    tasks = max(ordinary_rows // _ROWS_PER_TASK, shuffle_partitions(raw.sparkSession))
+    candidates = _possible_repeats(raw, repeated)
+    if hot_ids:
+        ids = repeated.where(is_hot)
+        ordinary = sized_join(candidates, ids, hot_ids, ["trip_id"], "left_anti")
+        hot = sized_join(raw, ids, hot_ids, ["trip_id"], "left_semi")
+        compared = _compare_together(ordinary, tasks).unionByName(_compare_in_steps(hot))
+    else:
+        compared = _compare_together(candidates, tasks)
+    return (
+        compared.where("row_count > 1")
+        .withColumn("cause", first_name_where(CAUSES))
+        .select("trip_id", "row_count", "messages", "versions", "cause", "differing_columns")
+    )
+
+
+def _possible_repeats(raw: DataFrame, repeated: DataFrame) -> DataFrame:
+    """All rows of the ``repeated`` ids, and of any id that leaves the same remainder as one."""
+    remainder = F.pmod("trip_id", F.lit(_ID_MODULUS))
+    words = id_words(repeated.select(remainder.alias("remainder")), "remainder", bits="true")
+    looked_up = lookup_join(raw.withColumn("word", F.shiftright(remainder, 6)), words, ["word"])
+    return looked_up.where(F.getbit("bits", remainder % 64) == 1).select(*raw.columns)
+
+
+def _compare_together(rows: DataFrame, tasks: int) -> DataFrame:
+    """Sum up each id in the one task that gets its rows. Its highest rank is a distinct count."""
+    same_id = Window.partitionBy("trip_id")
+    ranked = (
+        nan_as_null(rows)
+        .repartition(tasks, "trip_id")
+        .withColumn("message_no", F.dense_rank().over(same_id.orderBy(*MESSAGE_KEY)))
+        .withColumn("version_no", F.dense_rank().over(same_id.orderBy(*LANDED_TRIP_COLUMNS)))
     )
-    repeated = (
-        per_message.groupBy("trip_id")
-        .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("count(*) AS messages"),
-            F.expr("min(first_landed) < max(last_landed) AS landed_again"),
-        )
-        .where("row_count > 1")
+    return ranked.groupBy("trip_id").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("BIGINT(max(message_no)) AS messages"),
+        F.expr("min(ingestion_time) < max(ingestion_time) AS landed_again"),
+        F.expr("BIGINT(max(version_no)) AS versions"),
+        _differing_columns(),
     )
-    values = nan_as_null(raw.select("trip_id", *LANDED_TRIP_COLUMNS))
+
+
+def _compare_in_steps(rows: DataFrame) -> DataFrame:
+    """The same for hot ids: this takes more shuffles, but aggregates before each of them."""
+    per_message = rows.groupBy("trip_id", *MESSAGE_KEY).agg(
+        F.count("*").alias("copies"),
+        F.min("ingestion_time").alias("first_landed"),
+        F.max("ingestion_time").alias("last_landed"),
+    )
+    repeated = per_message.groupBy("trip_id").agg(
+        F.expr("sum(copies) AS row_count"),
+        F.expr("count(*) AS messages"),
+        F.expr("min(first_landed) < max(last_landed) AS landed_again"),
+    )
+    values = nan_as_null(rows.select("trip_id", *LANDED_TRIP_COLUMNS))
     versions = lookup_join(values, repeated, ["trip_id"]).distinct()
+    return versions.groupBy(*repeated.columns).agg(
+        F.count("*").alias("versions"), _differing_columns()
+    )
+
+
+def _differing_columns() -> Column:
     varies = {
         name: f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))"
         for name in sorted(LANDED_TRIP_COLUMNS)
     }
-    compared = versions.groupBy(*repeated.columns).agg(
-        F.count("*").alias("versions"), all_names_where(varies).alias("differing_columns")
-    )
-    return compared.withColumn("cause", first_name_where(CAUSES)).select(
-        "trip_id", "row_count", "messages", "versions", "cause", "differing_columns"
-    )
+    return all_names_where(varies).alias("differing_columns")

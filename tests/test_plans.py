@@ -9,7 +9,7 @@ import pytest
 
 from meterline.catalog import QUERIES
 from meterline.errors import JobError
-from meterline.operators.joins import lookup_join
+from meterline.operators.joins import BROADCAST_ROWS_SETTING, lookup_join
 from meterline.plans.cleaning import rules
 from meterline.plans.messages.gate import kept_messages
 from meterline.plans.replay.numbering import TripNumbering
@@ -123,6 +123,14 @@ def test_a_profile_reads_only_its_columns_and_shuffles_once(spark, sample_dir, n
     assert columns_read(result) == columns and len(shuffles(result)) == 1
 
 
+def test_repeats_are_picked_out_before_their_one_shuffle(spark, sample_dir):
+    session = session_with(spark, {BROADCAST_ROWS_SETTING: "300"})
+    explained = QUERIES["duplicate_conflicts"](session, sample_dir)
+    assert shuffles(explained) == ["hashpartitioning"]
+    assert "BroadcastHashJoin" in plan_of(explained).split("Exchange hashpartitioning")[1]
+    assert explained.count() > 300, "more ids repeat than could be broadcast"
+
+
 def test_the_gate_neither_repeats_the_parse_nor_leaves_the_jvm(spark, sample_dir):
     plan = plan_of(kept_messages(read_table(spark, sample_dir, "trip_messages")))
     assert plan.count("from_json(") == 2, "the typed parse, and the strict one for doubtful rows"
